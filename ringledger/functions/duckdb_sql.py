@@ -28,7 +28,8 @@ def parsed_seconds(text: str) -> str:
 def parsed_time(text: str) -> str:
     """Strictly written text as a timestamp, or null."""
     pattern = r"\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?"
-    return f"(CASE WHEN regexp_full_match({text}, '{pattern}') AND {text} >= '0001' THEN TRY_CAST({text} AS TIMESTAMP) END)"
+    readable = f"regexp_full_match({text}, '{pattern}') AND {text} >= '0001'"
+    return f"(CASE WHEN {readable} THEN TRY_CAST({text} AS TIMESTAMP) END)"
 
 
 def trimmed(text: str) -> str:

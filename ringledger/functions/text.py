@@ -1,5 +1,7 @@
 """Identifiers, paths and other text as column expressions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,8 +11,8 @@ LONG_NUMBER_DIGITS = 10
 # Digits in a phone number without its trunk or country prefix.
 PHONE_DIGITS = 10
 
-# Unicode white space and the four information separators.
-_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
+# Unicode white space and the four information separators; the ideographic space is the last of them.
+_SPACES = "".join(filter(str.isspace, map(chr, range(ord("\N{IDEOGRAPHIC SPACE}") + 1))))
 
 
 def has_text(value: Column | str) -> Column:
@@ -40,8 +42,7 @@ def ticket_fallback(ticket: Column, call_id: Column) -> Column:
 
 def strip_space(text: Column) -> Column:
     """Remove Unicode white space from both ends."""
-    # The look-behind tries each inner run of spaces once, which keeps long notes linear.
-    return F.regexp_replace(text, rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z", "")
+    return F.btrim(text, F.lit(_SPACES))
 
 
 def is_long_number(text: Column, min_digits: int = LONG_NUMBER_DIGITS) -> Column:
@@ -71,16 +72,20 @@ def normal_phone(phone: Column) -> Column:
     return F.when(F.length(digits) >= PHONE_DIGITS, F.substring(digits, -PHONE_DIGITS, PHONE_DIGITS))
 
 
-def csv_record(*cells: Column) -> Column:
-    """Join cells into one CSV record, quoting only those that hold a comma, a quote, CR or LF."""
-    record = F.concat_ws(",", *(_csv_cell(blank_if_missing(cell)) for cell in cells))
-    if len(cells) == 1:
-        # A lone empty cell is quoted, since readers skip blank lines.
-        return F.when(record == "", '""').otherwise(record)
-    return record
+def csv_record(columns: Sequence[str]) -> Column:
+    """Join non-null text columns into one CSV record, quoting only the cells that hold a comma, a quote, CR or LF."""
+    # A lone empty cell is quoted too, since readers skip blank lines.
+    cells = [_csv_cell(quoted_name(name), quote_empty=len(columns) == 1) for name in columns]
+    return F.expr(f"concat_ws(',', {', '.join(cells)})")
+
+
+def quoted_name(name: str) -> str:
+    """A column's name as SQL, whatever characters it holds."""
+    return f"`{name.replace('`', '``')}`"
 
 
-def _csv_cell(text: Column) -> Column:
-    quote = F.lit('"')
-    quoted = F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
-    return F.when(text.rlike(r'[,"\r\n]'), quoted).otherwise(text)
+def _csv_cell(cell: str, quote_empty: bool) -> str:
+    reasons = [f"contains({cell}, chr({ord(mark)}))" for mark in ',"\r\n']
+    if quote_empty:
+        reasons.append(f"{cell} = ''")
+    return f"""if({" OR ".join(reasons)}, '"' || replace({cell}, '"', '""') || '"', {cell})"""

@@ -17,7 +17,7 @@ EDGES_PER_TASK = 200_000
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Label each `node` that an edge of `a` and `b` joins to another with its `component`, one of that component's nodes."""
+    """Give each `node` that an edge (`a`, `b`) joins to another its `component`, named after one of its nodes."""
     edges = _simple_edges(edges)
     merges = []
     while edges.count() > edges_per_task:

@@ -103,7 +103,7 @@ def as_of_join(
 
 
 def merge_spans(spans: DataFrame, timeline: Timeline, end: str, gap_seconds: int, totals: Sequence[str]) -> DataFrame:
-    """Merge the spans of a key, from `timeline.time` to `end`, that lie at most `gap_seconds` apart, adding `totals`."""
+    """Merge a key's spans, from `timeline.time` to `end`, that lie at most `gap_seconds` apart, adding `totals`."""
     start = F.col(timeline.time)
     reached = running(spans, timeline, "_reach", MAX, plus_seconds(F.col(end), gap_seconds), inclusive=False)
     marked = reached.withColumn("_opens", F.when(F.isnull("_reach") | (start > F.col("_reach")), start))
@@ -114,9 +114,10 @@ def merge_spans(spans: DataFrame, timeline: Timeline, end: str, gap_seconds: int
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column], name: str) -> DataFrame:
-    """Number the rows of each non-null key from 1, sorting in parallel however large a key is.
+    """Number the rows of a few non-null keys, such as days, each from 1, sorting in parallel however large they are.
 
-    The rows are sorted into ranges and stored, and each range starts counting where the last one ended.
+    The rows are sorted into ranges and stored, and each range starts counting where the last one
+    ended. What is broadcast is one offset per shuffle partition plus one per key.
     """
     order = [*keys, *order_by]
     ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
@@ -129,7 +130,7 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str | C
     sizes = placed.groupBy(*range_keys).agg(F.count("*").alias("_rows"), F.max("_place").alias("_last"))
     rows_so_far = F.sum("_rows").over(preceding(keys, ["_range"]))
     offsets = sizes.select(*range_keys, (rows_so_far - F.col("_last")).alias("_offset"))
-    return placed.join(offsets, range_keys).select(*rows.columns, (F.col("_place") + F.col("_offset")).alias(name))
+    return placed.join(F.broadcast(offsets), range_keys).select(*rows.columns, F.expr("_place + _offset").alias(name))
 
 
 def rank_descending(rows: DataFrame, keys: Sequence[str], score: str, name: str) -> DataFrame:

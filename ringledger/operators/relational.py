@@ -8,13 +8,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.functions.text import blank_if_missing
+from ringledger.functions.text import quoted_name
 from ringledger.functions.times import Period, day_of, wall_clock
 
 
 def project_layout(rows: DataFrame, cells: Mapping[str, Column], keep: Sequence[str] = ()) -> DataFrame:
     """Select text cells in the given order, with null as empty text, followed by the `keep` columns as they are."""
-    return rows.select(*(blank_if_missing(cell).alias(name) for name, cell in cells.items()), *keep)
+    named = rows.select(*cells.values(), *keep).toDF(*cells, *keep)
+    return named.selectExpr(*(f"nvl(string({name}), '') AS {name}" for name in map(quoted_name, cells)), *keep)
 
 
 def with_constants(rows: DataFrame, values: Mapping[str, object]) -> DataFrame:

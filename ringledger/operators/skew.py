@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringledger.functions.text import quoted_name
+
 # Session setting: the number of rows from which a key is hot. When it is unset, a key is hot if it
 # outweighs an average shuffle partition and has at least `MIN_HOT_ROWS` rows.
 HOT_ROWS_SETTING = "spark.ringledger.hotKeyRows"
@@ -47,7 +49,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     hashes = [key for key, count in heaviest.items() if count >= fair_share]
     if not hashes:
         return None
-    return F.expr(f"xxhash64({', '.join(f'`{key}`' for key in keys)}) IN ({', '.join(map(str, hashes))})")
+    return F.expr(f"xxhash64({', '.join(map(quoted_name, keys))}) IN ({', '.join(map(str, hashes))})")
 
 
 def lookup_join(

@@ -53,7 +53,8 @@ def trace_ticket_ids(calls: DataFrame, recordings: DataFrame, crm_tickets: DataF
     listed = lookup_ticket(lookup_join(eligible, logged, ACCOUNT_DAY, "semi"), crm_tickets, eligible)
     stripped = listed.withColumn("candidate", strip_space(ticket_fallback(F.col("ticketid"), F.col("uniqueid"))))
     origin = F.when(F.isnotnull("ticketid"), "crm").when(F.isnotnull("uniqueid"), "call").otherwise("none")
-    outcome = F.when(is_long_number(F.col("candidate")), "numeric").when(has_text("candidate"), "kept").otherwise("empty")
+    candidate = F.col("candidate")
+    outcome = F.when(is_long_number(candidate), "numeric").when(has_text(candidate), "kept").otherwise("empty")
     return count_by(stripped, ["report_day", origin.alias("origin"), outcome.alias("outcome")], "call_count")
 
 

@@ -8,7 +8,7 @@ from ringledger.functions.text import base_name
 from ringledger.functions.times import day_of, seconds_between
 from ringledger.operators.matching import ACCOUNT_DAY, flag_matches, with_report_day
 from ringledger.operators.ordered import MIN, Timeline, as_of_join, preceding, running, trailing_days
-from ringledger.operators.relational import count_by, filter_not_null, sums
+from ringledger.operators.relational import filter_not_null, sums
 from ringledger.operators.skew import hot_keys, lookup_join
 from ringledger.sources.tables import read_tables
 
@@ -77,10 +77,10 @@ def find_orphans(recordings: DataFrame, calls: DataFrame) -> DataFrame:
 
 def measure_coverage(calls: DataFrame, recordings: DataFrame) -> DataFrame:
     """Per campaign and day, the share of connected calls that have an audio file, also over the trailing week."""
-    connected = filter_not_null(calls, "callstartdate").where(is_connected()).select("campid", call_day(), "accountcode")
+    connected = filter_not_null(calls, "callstartdate").where(is_connected())
     audio = recordings.where(base_name(F.col("recfilename")) != "")
     daily = (
-        flag_matches(connected, audio, ["accountcode"], "recorded")
+        flag_matches(connected.select("campid", call_day(), "accountcode"), audio, ["accountcode"], "recorded")
         .groupBy("campid", "call_day")
         .agg(F.count("*").alias("connected_calls"), F.count_if("recorded").alias("recorded_calls"))
     )

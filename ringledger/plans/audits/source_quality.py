@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringledger.functions.text import normal_phone
-from ringledger.operators.relational import count_by, filter_not_null, sums, union_tables
+from ringledger.operators.relational import count_by, filter_not_null, union_tables
 from ringledger.operators.skew import lookup_join
 from ringledger.schemas import BIGINT, INT, SCHEMAS, TEXT, TIME
 from ringledger.sources.tables import read_table, read_tables
@@ -45,8 +45,12 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Exact counts of nulls, blanks, distinct values and the commonest value per column, from one scan per table."""
     value = ["table_name", "column_name", *_VALUE_FIELDS]
     cells = [_cells(table).withColumn("table_name", F.lit(name)) for name, table in tables.items()]
+    counts = count_by(union_tables(cells, value), value, "copies")
+    # These give the columns of an empty table their rows.
+    names = ", ".join(f"('{name}', '{column}', 0L)" for name, table in tables.items() for column in table.columns)
+    every_column = counts.sparkSession.sql(f"VALUES {names} AS names (table_name, column_name, copies)")
     return (
-        count_by(union_tables(cells, value), value, "copies")
+        counts.unionByName(every_column, allowMissingColumns=True)
         .withColumn("present", F.expr("text IS NOT NULL OR number IS NOT NULL OR moment IS NOT NULL"))
         .groupBy("table_name", "column_name")
         .agg(
@@ -103,6 +107,6 @@ def _cells(table: DataFrame) -> DataFrame:
         fields = [f"`{column.name}`" if column.dataType in types else "NULL" for types in _VALUE_FIELDS.values()]
         if set(fields) == {"NULL"}:
             raise TypeError(f"cannot profile {column.name}, which is {column.dataType.simpleString()}")
-        arguments += [f"'{column.name.lower()}'", *fields]
+        arguments += [f"'{column.name}'", *fields]
     stack = f"stack({len(table.columns)}, {', '.join(arguments)})"
     return table.select(F.expr(stack).alias("column_name", *_VALUE_FIELDS))

@@ -18,6 +18,7 @@ DAYS_PER_PASS = 31
 
 
 def backfill_manifest(
+    spark: SparkSession,
     manifest: Manifest,
     source: Source,
     run_time: time,
@@ -33,16 +34,15 @@ def backfill_manifest(
     lookups once for `days_per_pass` days and publishes them before the next begins. After a stop,
     run it again with the same `run_time` and `resume`, and only the missing days are built.
     """
-    calls = source.table("calls")
-    days = days_in(calls, "callstartdate") if period is None else period.days()
+    days = period.days() if period else days_in(source.scan_table("calls", ["callstartdate"]), "callstartdate")
     stamps = {day: datetime.combine(day, run_time.replace(microsecond=0)) for day in days}
-    done = set(outbox.published(calls.sparkSession)) if resume else set()
+    done = set(outbox.published(spark)) if resume else set()
 
     deliveries = []
     for batch in batched((day for day in days if stamps[day] not in done), days_per_pass):
-        rows = filter_in(manifest.rows(source, vendor, Period.of_days(batch[0], batch[-1])), "report_day", batch)
+        rows = filter_in(manifest.entries(source, Period.of_days(batch[0], batch[-1])), "report_day", batch)
         wanted = {day: stamps[day] for day in batch}
-        deliveries += export_series(rows, outbox, manifest.layout, "report_day", wanted, replace_days=True)
+        deliveries += export_series(rows, outbox, manifest.printed(vendor), "report_day", wanted, replace_days=True)
     return deliveries
 
 
@@ -58,5 +58,5 @@ def merchant_manifest_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _backfill_and_read(manifest: Manifest, spark: SparkSession, data_dir: str) -> DataFrame:
     outbox = Outbox(scratch_folder(spark, "outbox"), manifest.name)
-    deliveries = backfill_manifest(manifest, ParquetSource(spark, data_dir), RUN_TIME, VENDOR, outbox)
+    deliveries = backfill_manifest(spark, manifest, ParquetSource(spark, data_dir), RUN_TIME, VENDOR, outbox)
     return read_csv(spark, [delivery.path for delivery in deliveries], manifest.layout)

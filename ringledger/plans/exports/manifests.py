@@ -1,7 +1,7 @@
 """The three daily manifests: which recordings each lists, what it adds to them and how it prints them."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, time, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,13 +20,7 @@ from ringledger.operators.lookups import (
 )
 from ringledger.operators.matching import match_recordings
 from ringledger.operators.merchants import priority_lookup
-from ringledger.operators.relational import (
-    filter_in,
-    filter_not_equal,
-    project_layout,
-    with_constants,
-    with_placeholders,
-)
+from ringledger.operators.relational import filter_in, filter_not_equal
 from ringledger.plans.defaults import DAY_AFTER_REPORT, REPORT_DAY, RUN_TIME, VENDOR
 from ringledger.sources.tables import ParquetSource, Source
 from ringledger.storage.csv_files import Layout, read_csv
@@ -68,30 +62,33 @@ class Manifest:
         """The day that a run on `as_of` lists."""
         return as_of - timedelta(days=self.days_back)
 
-    def rows(self, source: Source, vendor: str, period: Period | None = None) -> DataFrame:
-        """The records of a period, or of all days: text cells, then the typed `report_day` and `callstartdate`."""
+    def entries(self, source: Source, period: Period | None = None) -> DataFrame:
+        """One row of raw values per record of a period, or of all days, with its `report_day`."""
         calls = self.listed(source.table("calls", period))
-        return self.render(match_recordings(source.table("recordings", period), calls), source, calls, vendor)
+        return self.enrich(match_recordings(source.table("recordings", period), calls), source, calls)
+
+    def printed(self, vendor: str) -> Layout:
+        """The layout that turns entries into this manifest's cells."""
+        return replace(self.layout, cells=_shared_cells(vendor) | self.own_cells())
 
-    def render(self, pairs: DataFrame, source: Source, calls: DataFrame, vendor: str) -> DataFrame:
-        """Turn pairs of a recording and one of the listed `calls` into records."""
-        enriched = with_constants(self.enrich(pairs, source, calls), {"vendor": vendor})
-        cells = _shared_cells() | self.own_cells()
-        in_order = {name: cells[name] if name in cells else F.col(name) for name in self.layout.columns}
-        filled = with_placeholders(enriched, ["fileSize", "midnumber"])
-        return project_layout(filled, in_order, keep=["report_day", "callstartdate"])
+    def records(self, source: Source, vendor: str, period: Period | None = None) -> DataFrame:
+        """The records of a period, or of all days, as text cells, without publishing them."""
+        return self.printed(vendor).project(self.entries(source, period))
 
 
-def _shared_cells() -> dict[str, Column]:
+def _shared_cells(vendor: str) -> dict[str, Column]:
     return {
         "ticketId": F.col("uniqueid"),
         "ftpPath": date_key(F.col("report_day")),
         "fileName": base_name(F.col("recfilename")),
         "key1": F.col("accountcode"),
+        "vendor": F.lit(vendor),
         "callType": call_type_label(F.col("calltype")),
         "ANI": F.col("phonenumber"),
         "agentID": F.col("agent_name"),
+        "fileSize": F.lit(""),
         "campaign": F.col("campaign_name"),
+        "midnumber": F.lit(""),
     }
 
 
@@ -123,6 +120,8 @@ def _same_day_cells() -> dict[str, Column]:
     return {
         "callDuration": duration_elapsed(F.col("callduration")),
         "CREATED": timestamp_text(F.col("callstartdate")),
+        "T1": F.col("t1"),
+        "DNIS": F.col("dnis"),
     }
 
 
@@ -157,7 +156,7 @@ def export_manifest(
 ) -> Delivery:
     """Publish one manifest for a run on `as_of`. A failed run raises its error and publishes nothing."""
     day = manifest.report_day(as_of)
-    return export_dated(manifest.rows(source, vendor, Period.of_days(day)), outbox, day, run_time, manifest.layout)
+    return export_dated(manifest.entries(source, Period.of_days(day)), outbox, day, run_time, manifest.printed(vendor))
 
 
 def same_day_manifest(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY) -> DataFrame:

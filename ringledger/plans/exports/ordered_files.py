@@ -36,7 +36,7 @@ def number_daily_records(recordings: DataFrame, calls: DataFrame, agents: DataFr
     }
     pairs = lookup_agent(match_recordings(recordings, listed), agents, listed)
     records = project_layout(pairs, cells, keep=["report_day", "callstartdate"])
-    written = records.withColumn("record_text", csv_record(*map(F.col, cells)))
+    written = records.withColumn("record_text", csv_record(list(cells)))
     return number_rows(written, ["report_day"], ["callstartdate", "record_text"], "record_no")
 
 

@@ -39,7 +39,7 @@ def find_late_recordings(recordings: DataFrame, calls: DataFrame) -> DataFrame:
     late = materialize(unmatched.withColumn("report_day", F.explode(earlier_days)).drop("call_days"))
     pairs = pair_join(dated_calls.where(is_in_or_out()), late, ACCOUNT_DAY)
     added = {"days_late": F.datediff("log_day", "report_day"), "file_name": base_name(F.col("recfilename"))}
-    return pairs.withColumns(added).select(*SUPPLEMENT_LAYOUT.columns)
+    return materialize(pairs.withColumns(added).select(*SUPPLEMENT_LAYOUT.columns))
 
 
 def export_supplements(late: DataFrame, outbox: Outbox, run_time: time) -> list[Delivery]:
@@ -65,7 +65,7 @@ def list_recordings_once(
 
 def late_recording_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish supplements for recordings logged on a later day than their call, and return their rows."""
-    late = materialize(find_late_recordings(*read_tables(spark, data_dir, "recordings", "calls")))
+    late = find_late_recordings(*read_tables(spark, data_dir, "recordings", "calls"))
     export_supplements(late, Outbox(scratch_folder(spark, "outbox"), "supplement"), RUN_TIME)
     return late
 

@@ -18,10 +18,10 @@ from ringledger.functions.durations import (
 from ringledger.functions.text import has_text
 from ringledger.functions.times import day_of, parse_timestamp
 from ringledger.operators.matching import ACCOUNT_DAY, flag_matches, with_report_day
-from ringledger.operators.relational import count_by, sums
+from ringledger.operators.relational import count_by, sums, union_tables
 from ringledger.operators.skew import lookup_join
 from ringledger.schemas import BIGINT, CALL_FEED, CALLS, TEXT, schema_of
-from ringledger.sources.tables import read_table, read_tables
+from ringledger.sources.tables import ParquetSource, Source, read_table, read_tables
 from ringledger.storage.files import Location
 from ringledger.storage.tables import DayTable
 from ringledger.storage.workspace import materialize, scratch_folder
@@ -88,11 +88,11 @@ def screen_feed(feed: DataFrame, folder: str) -> ScreenedFeed:
     return ScreenedFeed(**written, counts=counts)
 
 
-def open_call_table(spark: SparkSession, path: str, calls: DataFrame | None = None) -> DayTable:
-    """The stored call table at `path`. It is filled from `calls` once, when it is first opened with them."""
+def open_call_table(spark: SparkSession, path: str, source: Source | None = None) -> DayTable:
+    """The stored call table at `path`. If it is still empty, it is filled with the calls of `source`."""
     table = DayTable(spark, path, STORED_CALLS, "callstartdate")
-    if calls is not None and not table.days():
-        table.append(calls.withColumns({"feedid": F.lit(None).cast("long"), "merge_action": F.lit("kept")}))
+    if source is not None and not table.days():
+        table.append(source.table("calls").selectExpr("*", "bigint(NULL) AS feedid", "'kept' AS merge_action"))
     return table
 
 
@@ -175,15 +175,15 @@ def text_duration_formats(spark: SparkSession, data_dir: str) -> DataFrame:
 def call_feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen the feed into accepted and quarantined records, and return every delivery's status and typed values."""
     screened = screen_feed(read_table(spark, data_dir, "call_feed"), f"{scratch_folder(spark, 'feed')}/screened")
-    accepted = screened.accepted.selectExpr("feedid", "status", "callstartdate AS started_at", "callduration AS seconds")
-    return accepted.union(screened.quarantined.select(*accepted.columns))
+    accepted = screened.accepted.withColumnsRenamed({"callstartdate": "started_at", "callduration": "seconds"})
+    return union_tables([accepted, screened.quarantined], ["feedid", "status", "started_at", "seconds"])
 
 
 def call_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the calls, merge the feed into them, and return the whole table with what the merge did to each row."""
-    calls, feed = read_tables(spark, data_dir, "calls", "call_feed")
-    table = open_call_table(spark, scratch_folder(spark, "calls"), calls)
-    merge_feed(table, feed)
+    source = ParquetSource(spark, data_dir)
+    table = open_call_table(spark, scratch_folder(spark, "calls"), source)
+    merge_feed(table, source.table("call_feed"))
     return table.read().drop("feedid")
 
 

@@ -21,7 +21,7 @@ DIRECT_SOLVE_LIMIT = 1_000
 _RELATIVE_RESIDUAL = 1e-12
 
 
-def fit_effects(cells: DataFrame, penalty: float, direct_limit: int = DIRECT_SOLVE_LIMIT) -> tuple[DataFrame, DataFrame]:
+def fit_effects(cells: DataFrame, penalty: float, direct_limit: int) -> tuple[DataFrame, DataFrame]:
     """Minimise the squared errors plus `penalty` times the squared effects.
 
     `cells` has one row per `agentid` and `campid`, with its number of `rows` and the `total` of their
@@ -54,7 +54,7 @@ def _solve_directly(cells: DataFrame, campaigns: list[int], penalty: float) -> D
         (F.sum("rows") + penalty).alias("weight"),
         F.sum("total").alias("agent_total"),
     )
-    workload = array_to_vector(F.transform(ids, lambda campid: F.coalesce(F.try_element_at("workload", campid), F.lit(0.0))))
+    workload = array_to_vector(F.transform(ids, lambda campid: F.zeroifnull(F.try_element_at("workload", campid))))
     share = F.col("rows") / F.col("weight")
     equations = sorted(
         lookup_join(cells, agents.withColumn("workload", workload), ["agentid"], "inner")
@@ -72,27 +72,33 @@ def _solve_directly(cells: DataFrame, campaigns: list[int], penalty: float) -> D
 
 
 def _solve_iteratively(cells: DataFrame, penalty: float) -> DataFrame:
-    """Conjugate gradients with a diagonal preconditioner. Only three numbers per step leave the cluster."""
-
-    def residuals(of: DataFrame, effects: DataFrame) -> DataFrame:
-        agents = _agent_effects(of, effects, penalty).selectExpr("agentid", "effect AS agent_effect")
-        left = lookup_join(of, agents, ["agentid"], "inner").groupBy("campid")
-        left = left.agg(F.expr("sum(total - rows * agent_effect) AS total"), (F.sum("rows") + penalty).alias("diagonal"))
-        return left.join(effects, "campid").selectExpr("campid", "diagonal", "total - diagonal * effect AS residual")
+    """Conjugate gradients with a diagonal preconditioner. Only two numbers per step leave the cluster."""
 
     def total(rows: DataFrame, term: str) -> float:
         return rows.selectExpr(f"sum({term})").first()[0]
 
-    start = residuals(cells, cells.select("campid", F.lit(0.0).alias("effect")).distinct())
+    without_values = cells.withColumn("total", F.lit(0.0))
+    start = _residuals(cells, cells.select("campid", F.lit(0.0).alias("effect")).distinct(), penalty)
     state = materialize(start.selectExpr("*", "0D AS effect", "residual / diagonal AS direction"))
     error = first_error = total(state, "residual * residual / diagonal")
     while error > first_error * _RELATIVE_RESIDUAL**2:
-        response = residuals(cells.withColumn("total", F.lit(0.0)), state.selectExpr("campid", "direction AS effect"))
+        response = _residuals(without_values, state.selectExpr("campid", "direction AS effect"), penalty)
         state = materialize(state.join(response.selectExpr("campid", "residual AS response"), "campid"))
         step = -error / total(state, "direction * response")
-        state = state.withColumns(
-            {"effect": F.col("effect") + step * F.col("direction"), "residual": F.col("residual") + step * F.col("response")}
-        ).drop("response")
+        state = state.withColumn("effect", F.col("effect") + step * F.col("direction"))
+        state = state.withColumn("residual", F.col("residual") + step * F.col("response")).drop("response")
         last_error, error = error, total(state, "residual * residual / diagonal")
         state = state.withColumn("direction", F.expr("residual / diagonal") + error / last_error * F.col("direction"))
     return state.select("campid", "effect")
+
+
+def _residuals(cells: DataFrame, effects: DataFrame, penalty: float) -> DataFrame:
+    """By how much each campaign's equation is off, once the agents have adapted to these campaign effects."""
+    agents = _agent_effects(cells, effects, penalty).selectExpr("agentid", "effect AS agent_effect")
+    return (
+        lookup_join(cells, agents, ["agentid"], "inner")
+        .groupBy("campid")
+        .agg(F.expr("sum(total - rows * agent_effect) AS total"), (F.sum("rows") + penalty).alias("diagonal"))
+        .join(effects, "campid")
+        .selectExpr("campid", "diagonal", "total - diagonal * effect AS residual")
+    )

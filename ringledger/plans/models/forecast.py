@@ -2,12 +2,13 @@
 
 from collections import Counter
 from datetime import date, timedelta
+from statistics import median
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringledger.functions.calls import call_day
-from ringledger.functions.times import HOUR, Period, midnight, plus_seconds
+from ringledger.functions.times import HOUR, midnight, plus_seconds
 from ringledger.operators.relational import count_by, filter_not_null
 from ringledger.plans.defaults import FIRST_SCORED_DAY
 from ringledger.sources.tables import read_table
@@ -21,7 +22,7 @@ def forecast_volume(calls: DataFrame, first_day: date, days: int = 7) -> DataFra
     """Forecast every hour of `days` days from `first_day` on, from the calls before it, beside the actual counts.
 
     One hour of one campaign has too few calls to learn from. The forecast is therefore the centre's
-    usual volume on that weekday, times the campaign's share of all calls, times the hour's share of
+    median volume on that weekday, times the campaign's share of all calls, times the hour's share of
     the campaign's day.
     """
     dated = filter_not_null(calls, "campid", "callstartdate")
@@ -52,19 +53,16 @@ def hourly_volume_forecast(spark: SparkSession, data_dir: str, first_day: date =
 
 
 def _centre_pattern(past: DataFrame, first_day: date) -> tuple[Column, Column]:
-    """The share of all past calls on one day of `call_day`'s weekday, and their share in `hour`, from 168 sums."""
-    week = past.groupBy(F.weekday("call_day"), "hour").agg(F.sum("actual_calls"), F.min("call_day")).collect()
-    by_weekday, by_hour = Counter(), Counter()
-    for weekday, hour, calls, _ in week:
-        by_weekday[weekday] += calls
+    """The share of all past calls on a typical day of `call_day`'s weekday, and their share in `hour`."""
+    by_day, by_hour = Counter(), Counter()
+    for day, hour, calls in past.groupBy("call_day", "hour").sum("actual_calls").collect():
+        by_day[day] += calls
         by_hour[hour] += calls
-    earliest = min((day for *_, day in week), default=first_day)
-    times_seen = Counter(day.weekday() for day in Period.of_days(earliest, first_day - timedelta(days=1)).days())
-    everything = max(by_hour.total(), 1)
-    # A weekday that the past does not cover is taken for an average day.
-    weekdays = [
-        by_weekday[weekday] / times_seen[weekday] / everything if times_seen[weekday] else 1 / max(times_seen.total(), 1)
-        for weekday in range(7)
-    ]
+    everything = max(by_day.total(), 1)
+    # After a full week, a weekday without calls is a closing day; before that it is taken for an ordinary one.
+    under_a_week = by_day and (first_day - min(by_day)).days < 7
+    unseen = list(by_day.values()) if under_a_week else [0]
+    volumes = [[calls for day, calls in by_day.items() if day.weekday() == weekday] for weekday in range(7)]
+    weekdays = [median(seen or unseen) / everything for seen in volumes]
     hours = [by_hour[hour] / everything for hour in range(24)]
     return F.get(F.lit(weekdays), F.weekday("call_day")), F.get(F.lit(hours), F.col("hour"))

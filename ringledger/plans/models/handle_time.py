@@ -47,7 +47,7 @@ def predict_durations(calls: DataFrame, model: DataFrame) -> DataFrame:
     """Add `predicted_seconds`. An agent or campaign that the model has not seen counts as average."""
     scored = calls.withColumn("_log_seconds", model.where("factor = 'mean'").select("effect").scalar())
     for factor in ("agentid", "campid"):
-        effects = model.where(F.col("factor") == factor).select(F.col("id").alias(factor), F.col("effect").alias("_add"))
+        effects = model.where(F.col("factor") == factor).selectExpr(f"id AS {factor}", "effect AS _add")
         scored = lookup_join(scored, effects, [factor], keys_from=calls)
         scored = scored.withColumn("_log_seconds", F.expr("_log_seconds + nvl(_add, 0)")).drop("_add")
     return scored.select(*calls.columns, F.exp("_log_seconds").alias("predicted_seconds"))

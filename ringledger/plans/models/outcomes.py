@@ -7,11 +7,10 @@ Calls with equal features are counted first, and the optimiser passes over those
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringledger.functions.calls import call_day, is_outbound
@@ -47,43 +46,38 @@ def label_dials(calls: DataFrame, dispositions: DataFrame) -> DataFrame:
     return flag_success(known, dispositions, dials).drop("dispoid")
 
 
-def train_success_model(dials: DataFrame) -> PipelineModel:
-    """Learn the chance of success from the campaign, the hour and the phone's record on earlier days."""
+def train_success_model(dials: DataFrame, path: str) -> None:
+    """Learn the chance of success from the campaign, the hour and the phone's earlier record; store it at `path`."""
     examples = _dial_features(dials, dials).withColumn("label", F.col("succeeded").cast("double"))
-    return _fit(materialize(count_by(examples, [*_DIAL_CATEGORIES, *_DIAL_NUMBERS, "label"], "calls")), _DIAL_CATEGORIES)
+    counted = materialize(count_by(examples, [*_DIAL_CATEGORIES, *_DIAL_NUMBERS, "label"], "calls"))
+    _fit(_hashed(counted, _DIAL_CATEGORIES, _DIAL_NUMBERS), path)
 
 
-def predict_success(dials: DataFrame, history: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add each dial's `probability` of success. Of the labelled `history`, only days before its own are used."""
-    chance = vector_to_array(F.col("probability"))[1]
-    bounded = F.least(F.greatest(chance, F.lit(_SMALLEST_PROBABILITY)), F.lit(1 - _SMALLEST_PROBABILITY))
-    return model.transform(_dial_features(dials, history)).select(*dials.columns, bounded.alias("probability"))
+def predict_success(dials: DataFrame, history: DataFrame, path: str) -> DataFrame:
+    """Add each dial's `probability` by the model at `path`. Of the labelled `history`, it sees only earlier days."""
+    scored = _score(_hashed(_dial_features(dials, history), _DIAL_CATEGORIES, _DIAL_NUMBERS), path)
+    chance = F.greatest(F.col("chances")[1], F.lit(_SMALLEST_PROBABILITY))
+    return scored.select(*dials.columns, F.least(chance, F.lit(1 - _SMALLEST_PROBABILITY)).alias("probability"))
 
 
 def infer_outcome_types(calls: DataFrame, dispositions: DataFrame, first_scored_day: date) -> DataFrame:
     """Learn the outcome type from earlier calls that have one, and predict it for all other dated calls."""
-    dated = filter_not_null(calls, "callstartdate")
-    # Whether an agent took the call, and its length in half-octaves, say most about how it ended.
-    shape = F.expr("concat_ws('/', agentid IS NULL, least(floor(2 * log2(greatest(callduration, -1) + 2)), 24))")
-    shape = F.concat(shape, F.when(F.isnull("callduration"), "?").otherwise(""))
-    typed = lookup_disposition(dated, one_name_per_id(dispositions)).withColumn("shape", shape)
-    typed = typed.select("uniqueid", "callstartdate", F.col("disposition_type").alias("known_type"), *_CALL_CATEGORIES)
+    dated = filter_not_null(calls, "callstartdate").withColumn("shape", _shape())
+    dated = dated.select("uniqueid", "callstartdate", "dispoid", *_CALL_CATEGORIES)
+    typed = lookup_disposition(dated, one_name_per_id(dispositions)).withColumnRenamed("disposition_type", "known_type")
     is_example = F.isnotnull("known_type") & (day_of("callstartdate") < first_scored_day)
 
     examples = materialize(count_by(typed.where(is_example), [*_CALL_CATEGORIES, "known_type"], "calls"))
-    types = F.lit(sorted(row.known_type for row in examples.select("known_type").distinct().collect()))
-    types = types.cast("array<string>")
-    labelled = examples.withColumn("label", F.array_position(types, F.col("known_type")) - 1.0).drop("known_type")
-    return (
-        _fit(labelled, _CALL_CATEGORIES)
-        .transform(typed.where(~is_example))
-        .select(
-            "uniqueid",
-            "callstartdate",
-            "known_type",
-            F.get(types, F.col("prediction").cast("int")).alias("predicted_type"),
-            F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
-        )
+    types = F.lit(examples.agg(F.sort_array(F.collect_set("known_type"))).first()[0]).cast("array<string>")
+    labelled = examples.withColumn("label", F.array_position(types, F.col("known_type")) - 1.0)
+    path = f"{scratch_folder(calls.sparkSession, 'model')}/outcomes"
+    _fit(_hashed(labelled, _CALL_CATEGORIES), path)
+    return _score(_hashed(typed.where(~is_example), _CALL_CATEGORIES), path).select(
+        "uniqueid",
+        "callstartdate",
+        "known_type",
+        F.element_at(types, F.array_position("chances", F.array_max("chances")).cast("int")).alias("predicted_type"),
+        F.array_max("chances").alias("confidence"),
     )
 
 
@@ -94,11 +88,13 @@ def outbound_success_model(
     dials = label_dials(*read_tables(spark, data_dir, "calls", "dispositions"))
     is_later = day_of("callstartdate") >= first_scored_day
     path = model_path or f"{scratch_folder(spark, 'model')}/success"
-    train_success_model(dials.where(~is_later)).save(path)
-    return predict_success(dials.where(is_later), dials, PipelineModel.load(path))
+    train_success_model(dials.where(~is_later), path)
+    return predict_success(dials.where(is_later), dials, path)
 
 
-def missing_disposition_model(spark: SparkSession, data_dir: str, first_scored_day: date = FIRST_SCORED_DAY) -> DataFrame:
+def missing_disposition_model(
+    spark: SparkSession, data_dir: str, first_scored_day: date = FIRST_SCORED_DAY
+) -> DataFrame:
     """The likely outcome type of calls without a usable disposition, and of all later calls as a check."""
     return infer_outcome_types(*read_tables(spark, data_dir, "calls", "dispositions"), first_scored_day)
 
@@ -121,16 +117,31 @@ def _dial_features(dials: DataFrame, history: DataFrame) -> DataFrame:
     return lookup_join(wanted, records, phone_day).fillna(0.0, _DIAL_NUMBERS)
 
 
-def _fit(examples: DataFrame, categories: Sequence[str]) -> PipelineModel:
-    """Fit `label` on all other columns of counted examples, whose weight is in `calls`."""
+def _shape() -> Column:
+    """Whether an agent took the call, and its length in half-octaves up to about an hour, as one category."""
+    steps = F.least(F.floor(2 * F.log2(F.greatest("callduration", F.lit(-1)) + 2)), F.lit(24))
+    return F.concat_ws("/", F.isnull("agentid"), F.when(F.isnotnull("callduration"), steps))
+
+
+def _hashed(rows: DataFrame, categories: list[str], numbers: Sequence[str] = ()) -> DataFrame:
+    hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=[*categories, *numbers], outputCol="features")
+    return hasher.setCategoricalCols(categories).transform(rows)
+
+
+def _fit(examples: DataFrame, path: str) -> None:
     calls = examples.agg(F.sum("calls")).first()[0]
     if not calls:
         raise ValueError("there are no calls with a known outcome to learn from")
-    features = [name for name in examples.columns if name not in ("label", "calls")]
-    hasher = FeatureHasher(
-        numFeatures=HASHED_FEATURES, inputCols=features, categoricalCols=list(categories), outputCol="features"
-    )
     regression = LogisticRegression(
         weightCol="calls", regParam=PENALTY / calls, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4
     )
-    return PipelineModel([hasher, regression.fit(hasher.transform(examples))])
+    regression.fit(examples).save(path)
+
+
+def _score(rows: DataFrame, path: str) -> DataFrame:
+    """Add the `chances` of each label.
+
+    Models are always loaded from storage. One fresh from training refers to its session, which Spark
+    4.1 cannot send to executors once that session has observed a write.
+    """
+    return LogisticRegressionModel.load(path).transform(rows).withColumn("chances", vector_to_array("probability"))

@@ -33,8 +33,9 @@ def count_transitions(calls: DataFrame) -> DataFrame:
 def success_chances(calls: DataFrame, dispositions: DataFrame, direct_limit: int = DIRECT_SOLVE_LIMIT) -> DataFrame:
     """Per campaign and outcome, its `visits` and the chance that the phone's later visits reach a success."""
     transitions = materialize(flag_success(count_transitions(calls), dispositions, calls))
-    large = transitions.groupBy("campid").agg(F.count_distinct("dispoid").alias("states")).where(F.col("states") > direct_limit)
-    return _solve_per_campaign(transitions) if large.isEmpty() else _solve_by_joins(transitions)
+    sizes = transitions.groupBy("campid").agg(F.count_distinct("dispoid").alias("states"))
+    all_small = sizes.where(F.col("states") > direct_limit).isEmpty()
+    return _solve_per_campaign(transitions) if all_small else _solve_by_joins(transitions)
 
 
 def eventual_success_by_disposition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +78,7 @@ def _solve_by_joins(transitions: DataFrame) -> DataFrame:
     """
     moves = transitions.where("next_dispoid IS DISTINCT FROM dispoid")
     bounds = transitions.selectExpr(*_STATE, "double(succeeded) AS low", "1D AS high").distinct()
-    means = [f"if(first(succeeded), 1, sum(visits * nvl({name}, 0)) / sum(visits)) AS {name}" for name in ("low", "high")]
+    means = [f"if(first(succeeded), 1, sum(visits * nvl({end}, 0)) / sum(visits)) AS {end}" for end in ("low", "high")]
     while not bounds.where(F.col("high") - F.col("low") > _TOLERANCE).isEmpty():
         ahead = lookup_join(moves, bounds.withColumnRenamed("dispoid", "next_dispoid"), ["campid", "next_dispoid"])
         bounds = materialize(ahead.groupBy(*_STATE).agg(*map(F.expr, means)))

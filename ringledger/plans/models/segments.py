@@ -44,8 +44,8 @@ def caller_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _standardise(rows: DataFrame, axes: list[Column]) -> list[Column] | None:
-    """Scale each axis to mean 0 and variance 1, or to 0 if it is constant. None if there are no rows."""
+    """Scale each axis to mean 0 and variance 1, or to 0 if it is constant. None if no axis varies."""
     moments = rows.agg(*(F.array(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
-    if moments[0][0] is None:
+    if not any(spread for _, spread in moments):
         return None
     return [(axis - mean) / spread if spread else axis * 0 for axis, (mean, spread) in zip(axes, moments)]

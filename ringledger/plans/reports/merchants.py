@@ -8,7 +8,7 @@ from ringledger.functions.text import has_text
 from ringledger.operators.components import EDGES_PER_TASK, connected_components
 from ringledger.operators.merchants import best_merchants
 from ringledger.operators.relational import filter_not_null, sums
-from ringledger.operators.skew import lookup_join, pair_join
+from ringledger.operators.skew import lookup_join
 from ringledger.sources.tables import read_tables
 from ringledger.storage.workspace import materialize
 
@@ -21,7 +21,8 @@ def summarise_merchants(calls: DataFrame, merchant_history: DataFrame) -> DataFr
     dated = filter_not_null(calls, "accountcode", "callstartdate").select(
         "accountcode", "phonenumber", "callstartdate", "callduration", "dispoid"
     )
-    attributed = lookup_join(dated, best_merchants(merchant_history).where("merchantid != ''"), ["accountcode"], "inner")
+    merchants = best_merchants(merchant_history).where("merchantid != ''")
+    attributed = lookup_join(dated, merchants, ["accountcode"], "inner")
     # Flipping the bits reverses the order of the ids, and a null id still loses to any other.
     latest = F.max(F.struct("callstartdate", F.bitwise_not("dispoid"), "dispoid"))
     return attributed.groupBy("merchantid").agg(

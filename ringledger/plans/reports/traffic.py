@@ -86,7 +86,8 @@ def trace_transfers(calls: DataFrame, dispositions: DataFrame) -> DataFrame:
 
 def flag_volume_anomalies(calls: DataFrame, factor: float = 2, min_difference: int = 5) -> DataFrame:
     """Compare each campaign's calls on every day, silent ones too, with its median for that weekday's other days."""
-    daily = materialize(count_by(filter_not_null(calls, "campid", "callstartdate"), ["campid", call_day()], "call_count"))
+    dated = filter_not_null(calls, "campid", "callstartdate")
+    daily = materialize(count_by(dated, ["campid", call_day()], "call_count"))
     calendar = daily.agg(F.collect_set("call_day")).scalar()
     grid = daily.select("campid").distinct().withColumn("days", calendar).select("campid", F.explode("days"))
     counts = grid.toDF("campid", "call_day").join(daily, ["campid", "call_day"], "left").fillna(0, "call_count")

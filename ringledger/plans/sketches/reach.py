@@ -56,7 +56,8 @@ def estimate_overlap(calls: DataFrame) -> DataFrame:
     Each campaign is reduced to one theta sketch first, so only campaigns are paired, never calls or phones.
     """
     reached = filter_not_null(calls, "campid").where(has_text("phonenumber"))
-    audiences = materialize(reached.groupBy("campid").agg(F.theta_sketch_agg("phonenumber", SKETCH_BITS).alias("phones")))
+    sketch = F.theta_sketch_agg("phonenumber", SKETCH_BITS).alias("phones")
+    audiences = materialize(reached.groupBy("campid").agg(sketch))
     campaigns = audiences.agg(F.collect_list("campid")).scalar()
     pairs = audiences.toDF("campid_a", "phones_a").withColumn("campaigns", campaigns)
     pairs = pairs.withColumn("campid_b", F.explode("campaigns")).where("campid_a < campid_b").drop("campaigns")

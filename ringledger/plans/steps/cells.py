@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringledger.functions import calls, duckdb_sql, durations, text, times
+from ringledger.operators.merchants import MERCHANT_TABLES
 from ringledger.plans.steps.joins import LOOKUP_TICKET_SQL, lookup_ticket
-from ringledger.schemas import FAMILY_SIZES
 from ringledger.sources.tables import read_table
 
 FIRST_NON_NULL_SQL = """
@@ -22,7 +22,7 @@ FROM merchant_history GROUP BY accountcode
 
 def first_non_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account code's merchant from the first of the campaign histories that names one."""
-    per_table = [F.expr(f"min(merchantid) FILTER (WHERE src = {src})") for src in range(FAMILY_SIZES["merchant_history"])]
+    per_table = [F.expr(f"min(merchantid) FILTER (WHERE src = {src})") for src in range(MERCHANT_TABLES)]
     history = read_table(spark, data_dir, "merchant_history")
     return history.groupBy("accountcode").agg(text.first_non_null(*per_table).alias("merchantid"))
 

@@ -15,11 +15,12 @@ SCAN_TABLE_SQL = "SELECT uniqueid, accountcode, callstartdate FROM calls"
 
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The identifying columns of every call; the other columns are not read."""
-    source = tables.ParquetSource(spark, data_dir)
-    return tables.scan_table(source, "calls", ["uniqueid", "accountcode", "callstartdate"])
+    return tables.ParquetSource(spark, data_dir).scan_table("calls", ["uniqueid", "accountcode", "callstartdate"])
 
 
-PARAMETERIZED_QUERY_SQL = f"SELECT '{REPORT_DAY:%Y%m%d}' AS ftpPath, * FROM recordings WHERE eventdate::DATE = '{REPORT_DAY}'"
+PARAMETERIZED_QUERY_SQL = f"""
+SELECT '{REPORT_DAY:%Y%m%d}' AS ftpPath, * FROM recordings WHERE eventdate::DATE = '{REPORT_DAY}'
+"""
 
 
 def parameterized_query(spark: SparkSession, data_dir: str) -> DataFrame:

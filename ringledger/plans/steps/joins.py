@@ -1,4 +1,7 @@
-"""The manifests' joins, each as a job of its own over all days. The `*_SQL` constants state the results in DuckDB's SQL."""
+"""The manifests' joins, each as a job of its own over all days.
+
+The `*_SQL` constants state the results in DuckDB's SQL.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

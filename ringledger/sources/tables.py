@@ -10,11 +10,11 @@ from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType, StructType
 
 from ringledger.functions.times import Period
 from ringledger.operators.relational import filter_time_range, union_tables
-from ringledger.schemas import FAMILY_SIZES, SCHEMAS, TIME_COLUMNS, conform
+from ringledger.schemas import FAMILY_SIZES, SCHEMAS, TIME_COLUMNS, conform, schema_of
 
 
 class Source(ABC):
@@ -36,24 +36,28 @@ class Source(ABC):
 
     def table(self, role: str, period: Period | None = None) -> DataFrame:
         """The declared columns of a table. `period` limits calls or recordings to a span of time."""
-        schema = self.schema(role)
-        place = self._tables.get(role)
-        if _is_list(place):
-            member = StructType([field for field in schema if field.name != "src"])
-            return union_tables([self._read(role, one, member, None) for one in place], member.names, position="src")
-        rows = self._read(role, place, schema, period)
-        return rows if period is None else filter_time_range(rows, TIME_COLUMNS[role], *period)
+        if period is None:
+            return self.scan_table(role, SCHEMAS[role].names)
+        rows = self._read(role, self._tables.get(role), self._schema(role, SCHEMAS[role].names), period)
+        return filter_time_range(rows, TIME_COLUMNS[role], *period)
 
-    def schema(self, role: str) -> StructType:
-        """The columns and types that this source declares for a table."""
-        types = {field.name: self._types.get(f"{role}.{field.name}", field.dataType) for field in SCHEMAS[role]}
-        return StructType([StructField(name, data_type) for name, data_type in types.items()])
+    def scan_table(self, role: str, columns: Sequence[str]) -> DataFrame:
+        """Only the named columns of a table."""
+        place = self._tables.get(role)
+        if not _is_list(place):
+            return self._read(role, place, self._schema(role, columns), None)
+        stored = self._schema(role, [name for name in SCHEMAS[role].names if name != "src"])
+        members = [self._read(role, member, stored, None) for member in place]
+        return union_tables(members, stored.names, position="src").select(*columns)
 
     def family_size(self, role: str) -> int:
         """How many tables a history family has."""
         place = self._tables.get(role)
         return len(place) if _is_list(place) else FAMILY_SIZES[role]
 
+    def _schema(self, role: str, columns: Sequence[str]) -> StructType:
+        return schema_of(**{name: self._types.get(f"{role}.{name}", SCHEMAS[role][name].dataType) for name in columns})
+
     @abstractmethod
     def _read(self, role: str, place: Any, schema: StructType, period: Period | None) -> DataFrame:
         """Read one table from `place`, or from its default place for None. Rows outside `period` may be skipped."""
@@ -93,11 +97,6 @@ class FrameSource(Source):
         return conform(place, schema, role)
 
 
-def scan_table(source: Source, role: str, columns: Sequence[str]) -> DataFrame:
-    """Read only the named columns of a source table."""
-    return source.table(role).select(*columns)
-
-
 def table_path(folder: str, role: str) -> str:
     """Where a data folder keeps a table."""
     return f"{folder}/{role}.parquet"

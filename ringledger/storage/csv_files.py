@@ -7,6 +7,7 @@ header, whose names sort in record order.
 
 import csv
 import io
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import unquote
@@ -14,7 +15,8 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ringledger.functions.text import csv_record
+from ringledger.functions.text import csv_record, quoted_name
+from ringledger.operators.relational import project_layout
 from ringledger.schemas import TEXT, schema_of
 from ringledger.storage.files import Location, literal_path
 
@@ -30,11 +32,17 @@ _IDS_PER_PARTITION = 2**33
 
 @dataclass(frozen=True)
 class Layout:
-    """The columns of a CSV, their `titles` where the header differs, and the columns that order its records."""
+    """The columns of a CSV.
+
+    `titles` renames columns in the header, and `order_by` names the columns of the rows that order
+    the records. `cells` computes the columns that the rows do not hold ready; this happens after the
+    sort, so that only raw values are sampled and shuffled.
+    """
 
     columns: Sequence[str]
     titles: Mapping[str, str] = field(default_factory=dict)
     order_by: Sequence[str] = ()
+    cells: Mapping[str, Column] = field(default_factory=dict)
 
     @property
     def header(self) -> list[str]:
@@ -48,6 +56,11 @@ class Layout:
         csv.writer(line, lineterminator=LINE_END).writerow(self.header)
         return line.getvalue().removesuffix(LINE_END)
 
+    def project(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """The rows as text cells in file order, followed by the `keep` columns."""
+        cells = {name: self.cells[name] if name in self.cells else F.col(quoted_name(name)) for name in self.columns}
+        return project_layout(rows, cells, keep)
+
 
 def write_csv(rows: DataFrame, path: str, layout: Layout | None = None, single_file: bool = False) -> int:
     """Publish rows as a CSV at a path that does not exist yet, and return the number of records.
@@ -100,53 +113,53 @@ def stage_csvs(
     written by many tasks and joined by the file system; only where that cannot join files does one
     task write it.
     """
-    parts = staging / "parts"
-    joins_files = single_file and staging.can_concatenate()
-    order = {f"_order{index}": F.col(name) for index, name in enumerate(layout.order_by)}
-    record = csv_record(*(F.col(f"`{name}`") for name in layout.columns))
-    lines = rows.withColumns(order).select(slot.alias("slot"), *order, record.alias("line"))
-    if slots > 1 or order or single_file:
-        lines = _arrange(lines, slots, list(order), one_task_each=single_file and not joins_files)
+    # The digest puts tied rows in the same order in every run.
+    lines = rows.withColumns({"_slot": slot, "_is_header": F.lit(False), "_digest": F.xxhash64("*")})
+    arranged = slots > 1 or bool(layout.order_by) or single_file
+    if arranged:
+        lines = _arrange(lines, slots, layout.order_by, one_task_each=single_file and not staging.can_concatenate())
 
     # Counted after the sort, because range partitioning runs its input a second time to sample it.
+    # The frequency sketch is exact, since it has room for every slot.
     counted = Observation()
-    counts = ", ".join(f"count(if(slot = {index}, line, NULL))" for index in range(slots))
-    lines = lines.observe(counted, F.expr(f"concat_ws(',', {counts}) AS records"))
-    text = _with_headers(lines, layout.header_line, in_every_part=not single_file)
-    folders = [parts / f"slot={index}" for index in range(slots)]
+    lines = lines.observe(counted, F.expr(f"to_json(approx_top_k(_slot, {slots}, {2 * slots + 8})) AS lines"))
+    text = _as_text(lines, layout, header_in_every_part=not single_file)
+    folders = [staging / "parts" / f"_slot={index}" for index in range(slots)]
     if slots > 1:
-        text.write.partitionBy("slot").options(**_TEXT_OPTIONS).text(str(parts))
+        text.write.partitionBy("_slot").options(**_TEXT_OPTIONS).text(str(staging / "parts"))
     else:
-        text.drop("slot").write.options(**_TEXT_OPTIONS).text(str(folders[0]))
+        text.drop("_slot").write.options(**_TEXT_OPTIONS).text(str(folders[0]))
         # Spark writes a file for the first partition even if that has no row to carry the header.
         first_part = _part_files(folders[0])[0]
-        if first_part.size() == 0:
+        if first_part.size() == 0 and not single_file:
             first_part.write_text(layout.header_line + LINE_END)
 
-    records = map(int, counted.get["records"].split(","))
+    line_counts = {entry["item"]: entry["count"] for entry in json.loads(counted.get["lines"])}
+    header_rows = 1 if arranged else 0
+    records = [line_counts.get(index, 0) - header_rows for index in range(slots)]
     return list(zip(map(_join_parts, folders) if single_file else folders, records))
 
 
-def _arrange(lines: DataFrame, slots: int, order: list[str], one_task_each: bool) -> DataFrame:
-    """Bring each CSV's records together in order, behind a row without a line that stands for its header."""
-    headers = lines.sparkSession.range(slots, numPartitions=1).select(F.col("id").cast("int").alias("slot"))
+def _arrange(lines: DataFrame, slots: int, order_by: Sequence[str], one_task_each: bool) -> DataFrame:
+    """Bring each CSV's rows together in order, behind one row that stands for its header."""
+    headers = lines.sparkSession.range(slots, numPartitions=1).selectExpr("int(id) AS _slot", "true AS _is_header")
     both = lines.unionByName(headers, allowMissingColumns=True)
-    keys = ["slot", F.isnotnull("line"), *map(F.asc_nulls_last, order), "line"]
+    keys = ["_slot", F.desc("_is_header"), *map(F.asc_nulls_last, order_by), "_digest"]
     if one_task_each:
-        return both.repartition("slot").sortWithinPartitions(*keys)
-    # The partition of origin lets a run of identical records span several ranges.
+        return both.repartition("_slot").sortWithinPartitions(*keys)
+    # The partition of origin lets a run of identical rows span several ranges.
     ranges = both.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*keys, "_origin")
     return ranges.sortWithinPartitions(*keys)
 
 
-def _with_headers(lines: DataFrame, header: str, in_every_part: bool) -> DataFrame:
+def _as_text(lines: DataFrame, layout: Layout, header_in_every_part: bool) -> DataFrame:
     """A part file begins where a CSV does or where a partition does, so those rows carry the header."""
-    text = F.when(F.isnull("line"), header)
-    if in_every_part:
+    cells, record = layout.project(lines, keep=["_slot", "_is_header"]), csv_record(layout.columns)
+    if header_in_every_part:
         # In a column of its own, because inside a branch the id would count only the rows that reach it.
-        lines = lines.withColumn("opens_partition", F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0)
-        text = text.when(F.col("opens_partition"), F.concat(F.lit(header + LINE_END), "line"))
-    return lines.select("slot", text.otherwise(F.col("line")).alias("text"))
+        cells = cells.withColumn("_is_first", F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0)
+        record = F.concat_ws(LINE_END, F.when(F.col("_is_first"), layout.header_line), record)
+    return cells.select("_slot", F.when(F.col("_is_header"), layout.header_line).otherwise(record).alias("text"))
 
 
 def _part_files(folder: Location) -> list[Location]:
@@ -155,7 +168,7 @@ def _part_files(folder: Location) -> list[Location]:
 
 
 def _join_parts(folder: Location) -> Location:
-    parts = _part_files(folder)
+    parts = [part for part in _part_files(folder) if part.size() > 0]
     if len(parts) == 1:
         return parts[0]
     whole = folder / "whole.csv"

@@ -76,10 +76,6 @@ class DayTable:
         """The days that were ever written, or that the load with this label wrote."""
         return {day for _, day in self._slices(self._loads() if label is None else self._labelled(label))}
 
-    def has_load(self, label: str) -> bool:
-        """Whether the load with this label was completed."""
-        return bool(self._labelled(label))
-
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows to the days they fall on."""
         self._commit(rows, _ADDS, label)

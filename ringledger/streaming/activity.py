@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ringledger.functions.calls import is_contact, is_inbound, is_missed, talk_seconds
-from ringledger.functions.times import MINUTE
+from ringledger.functions.times import MINUTE, plus_seconds
 from ringledger.operators.ordered import Timeline, merge_spans
 from ringledger.operators.relational import days_in, filter_not_null, sums
 from ringledger.operators.skew import hot_keys, lookup_join

@@ -34,7 +34,8 @@ def manifest_table(spark: SparkSession, folder: str) -> DayTable:
 
 def unrecorded_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The table of calls without a timely recording that `start_recording_watch` keeps in a folder."""
-    return KeyedTable(spark, f"{folder}/unrecorded", UNRECORDED_CALLS, ["accountcode", "callstartdate"], "callstartdate")
+    key = ["accountcode", "callstartdate"]
+    return KeyedTable(spark, f"{folder}/unrecorded", UNRECORDED_CALLS, key, "callstartdate")
 
 
 def start_live_manifest(
@@ -42,7 +43,7 @@ def start_live_manifest(
 ) -> StreamingQuery:
     """Append each pair's same-day manifest rows in the micro-batch that brings the later of its two sides."""
     stream, arrivals = _arrivals(recordings, SAME_DAY.listed(calls), folder)
-    manifest = manifest_table(stream.sparkSession, folder)
+    manifest, layout = manifest_table(stream.sparkSession, folder), SAME_DAY.printed(vendor)
 
     def apply_batch(batch: DataFrame, label: str) -> None:
         arrivals.append(batch, label)
@@ -51,7 +52,8 @@ def start_live_manifest(
         with_new_call = match_recordings(both.select(*RECORDINGS.names), new.select(*CALLS.names))
         with_new_recording = match_recordings(new.select(*RECORDINGS.names), old.select(*CALLS.names))
         known_calls = both.where(F.isnotnull("callstartdate"))
-        manifest.append(SAME_DAY.render(with_new_call.union(with_new_recording), lookups, known_calls, vendor), label)
+        entries = SAME_DAY.enrich(with_new_call.union(with_new_recording), lookups, known_calls)
+        manifest.append(layout.project(entries, keep=["report_day"]), label)
 
     return start_job(stream, folder, apply_batch, every)
 

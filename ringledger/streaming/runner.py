@@ -8,9 +8,10 @@ Every write is labelled with its micro-batch and applied once. Spark replays an
 after a stop, so no row is lost or doubled.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 # Used unless the session chooses otherwise: state on disk, and checkpoints that upload only its changes.
@@ -30,10 +31,20 @@ def start_job(
     With an interval such as `"1 minute"` in `every` the job keeps running; without one it works off
     what has arrived and stops.
     """
-    settings = stream.sparkSession.conf
-    for name, value in STATE_SETTINGS.items():
-        if settings.get(name, None) is None:
-            settings.set(name, value)
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.foreachBatch(lambda rows, number: apply_batch(rows, f"batch{number}")).start()
+    with _default_settings(stream.sparkSession, STATE_SETTINGS):
+        return writer.foreachBatch(lambda rows, number: apply_batch(rows, f"batch{number}")).start()
+
+
+@contextmanager
+def _default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so they need not stay set afterwards."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -12,10 +12,12 @@ DURATIONS = [0, 0, 1, 9, 30, 65, 1800, 1800, 3600, 14400, 14401, 86400, 90061, 3
 NAMES = ["Kim", "kim", "", " pad ", 'Doe, "J"', "a\nb", "a\r\nb", "end\r", "#1", "back\\slash", "Žöñ 📞", "\uffee", "\0"]
 PHONES = ["1100000000"] * 8 + [f"90000000{n:02d}" for n in range(12)]
 PHONES += ["09000000001", "+9999000000002", "90000-00003", "9000000004 ", "withheld", "", "९०००००००००"]
-TICKETS = ["TK1", "TK2", "tk1", "", " ", "123456789", "1234567890", " 1234567890\n", "\t TK3\xa0", "१२३४५६७८९०", "\x1cTK4\x85"]
+TICKETS = ["TK1", "TK2", "tk1", "", " ", "123456789", "1234567890"]
+TICKETS += [" 1234567890\n", "\t TK3\xa0", "१२३४५६७८९०", "\x1cTK4\x85"]
 FILES = ["a.wav", "b.wav", "A.wav", "", 'q"1,2.wav', "line\r\nbreak.wav", "c:\\a\\b.wav", "é.wav", "e\u0301.wav"]
 TEXT_DURATIONS = ["0", "-0", "65", " 7 ", "\x0b7\x0c", "+7", "5.", ".5", "-0.5", "12.9", "1e3", "1E-2", "1e19", "1e999"]
-TEXT_DURATIONS += ["", " ", "NaN", "inf", "1d", "0x1p3", "1,200", "00:01:05", "७", "\xa07", "-86401", "9" * 13, "9" * 14]
+TEXT_DURATIONS += ["", " ", "NaN", "inf", "1d", "0x1p3", "1,200", "00:01:05", "७", "\xa07"]
+TEXT_DURATIONS += ["-86401", "9" * 13, "9" * 14]
 BAD_STARTS = ["", "pending", "2024-02-30 10:00:00", "0000-01-01 00:00:00", "2024-01-15", "2024-01-15 24:00:00"]
 BAD_STARTS += ["2024-01-15 10:00:60", " 2024-01-15 10:00:00", "2024-01-15 10:00:00\n", "2024-01-15 10:00:00.1234567"]
 

@@ -1,17 +1,24 @@
 """Helpers for building small tables and comparing results."""
 
+import csv
+import io
+import itertools
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ringledger.schemas import SCHEMAS
+from ringledger.storage.files import Location
 
 _DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
 
@@ -48,6 +55,47 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in result.toArrow().columns)))
 
 
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def visible(folder: Path | str) -> list[Path]:
+    """A folder's entries as a receiver sees them."""
+    return sorted(path for path in Path(folder).iterdir() if path.name[0] not in "._")
+
+
+def read_delivery(path: Path | str) -> tuple[list[str], list[list[str]]]:
+    """The header and records of a CSV file or folder of parts, by Python's reader. Every part must have the header."""
+    headers, records = set(), []
+    for part in visible(path) if Path(path).is_dir() else [Path(path)]:
+        header, *rows = csv.reader(io.StringIO(part.read_bytes().decode(), newline=""))
+        headers.add(tuple(header))
+        records += rows
+    [header] = headers
+    return list(header), records
+
+
+class Stopped(Exception):
+    """Stands for a crash or a kill."""
+
+
+@contextmanager
+def stop_at_publication(number: int) -> Iterator[None]:
+    """Let the enclosed job publish `number` results, stop it at the next one, and expect that it fails."""
+    move_to, published = Location.move_to, itertools.count()
+
+    def move_or_stop(source, target):
+        if next(published) == number:
+            raise Stopped("stopped on purpose")
+        move_to(source, target)
+
+    with mock.patch.object(Location, "move_to", move_or_stop), pytest.raises(Exception) as failure:
+        yield
+    assert "stopped on purpose" in f"{failure.value} {failure.value!r}"
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Compare as bags, allowing floats a rounding error."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
