@@ -45,7 +45,8 @@ def backfill(spark: SparkSession, args: Arguments) -> None:
     """Rebuild a manifest for a range of days, or for all days on file."""
     source, outbox = _source(spark, args, args.manifest), _outbox(args, args.manifest)
     manifest, period = MANIFESTS[args.manifest], Period.of_days(*args.days) if args.days else None
-    _show(backfill_manifest(spark, manifest, source, args.run_time, args.vendor, outbox, period, args.resume))
+    run_time, resume = args.resume or args.run_time, args.resume is not None
+    _show(backfill_manifest(spark, manifest, source, run_time, args.vendor, outbox, period, resume))
 
 
 def increments(spark: SparkSession, args: Arguments) -> None:
@@ -127,7 +128,7 @@ def build_parser(now: datetime) -> argparse.ArgumentParser:
         "--until": {"type": moment, "default": now, "help": "time of the last run to deliver (default: now)"},
         "--day": {"type": day, "help": "reload only this day"},
         "--days": {"type": day, "nargs": 2, "metavar": ("FIRST", "LAST"), "help": "default: all days on file"},
-        "--resume": {"action": "store_true", "help": "skip the days already published under this run time"},
+        "--resume": {"type": time.fromisoformat, "metavar": "RUN_TIME", "help": "finish the stopped run of this time"},
         "--between": {"type": moment, "nargs": 2, "required": True, "metavar": ("START", "END")},
         "--call-types": {"nargs": "+", "required": True},
         "--label": {"default": "", "help": "text to stamp on every row"},

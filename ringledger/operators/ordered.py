@@ -4,15 +4,17 @@ A window sorts each of its groups in one task. These operators cut a hot group i
 window within each slice, and carry one summary row per slice across the cuts.
 """
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ringledger.functions.times import MINUTE, floor_time, plus_seconds
 from ringledger.operators.relational import count_by, filter_not_null, nulls_last, sums, union_tables
-from ringledger.operators.skew import hot_keys, lookup_join, salted_join
+from ringledger.operators.skew import hot_keys, lookup_join, salted_join, same_key_types
 from ringledger.storage.workspace import materialize
 
 SLICE_SECONDS = MINUTE
@@ -89,7 +91,7 @@ def as_of_join(
         *keys, F.col(event_time).alias("_at"), nulls_last(*payload).alias("_event")
     )
     probe_keys = probes if keys_from is None else filter_not_null(keys_from, *keys)
-    hot = hot_keys(union_tables([probe_keys, marks], keys), keys)
+    hot = hot_keys(union_tables([probe_keys, marks], keys), keys) if same_key_types(rows, events, keys) else None
     # Rows have no `_event`, so the place of nulls decides whether they see the events of their own instant.
     tie = F.desc_nulls_first("_event") if strict else F.desc_nulls_last("_event")
     timeline = Timeline(keys, "_at", hot, [tie], latest_first=forward)
@@ -117,20 +119,24 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str | C
     """Number the rows of a few non-null keys, such as days, each from 1, sorting in parallel however large they are.
 
     The rows are sorted into ranges and stored, and each range starts counting where the last one
-    ended. What is broadcast is one offset per shuffle partition plus one per key.
+    ended. What is collected and broadcast is one offset per shuffle partition plus one per key.
     """
-    order = [*keys, *order_by]
+    order, range_keys = [*keys, *order_by], [*keys, "_range"]
     ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
     placed = materialize(
         ranges.sortWithinPartitions(*order).select(
             *rows.columns, F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("_place")
         )
     )
-    range_keys = [*keys, "_range"]
     sizes = placed.groupBy(*range_keys).agg(F.count("*").alias("_rows"), F.max("_place").alias("_last"))
-    rows_so_far = F.sum("_rows").over(preceding(keys, ["_range"]))
-    offsets = sizes.select(*range_keys, (rows_so_far - F.col("_last")).alias("_offset"))
-    return placed.join(F.broadcast(offsets), range_keys).select(*rows.columns, F.expr("_place + _offset").alias(name))
+    sizes = sizes.toArrow().sort_by("_range")
+    rows_so_far, offsets = Counter(), []
+    for size in sizes.to_pylist():
+        key = tuple(size[column] for column in keys)
+        rows_so_far[key] += size["_rows"]
+        offsets.append(rows_so_far[key] - size["_last"])
+    shifts = rows.sparkSession.createDataFrame(sizes.append_column("_offset", pa.array(offsets, pa.int64())))
+    return placed.join(F.broadcast(shifts), range_keys).select(*rows.columns, F.expr("_place + _offset").alias(name))
 
 
 def rank_descending(rows: DataFrame, keys: Sequence[str], score: str, name: str) -> DataFrame:

@@ -86,7 +86,7 @@ def salted_join(
 
     Only an inner join may have `hot_right`, since copies of a left row would each go unmatched.
     """
-    if hot_left is None and hot_right is None:
+    if (hot_left is None and hot_right is None) or not same_key_types(left, right, on):
         return left.join(right, list(on), how)
     scatter_left = F.lit(False) if hot_left is None else hot_left
     scatter_right = F.lit(False) if hot_right is None else hot_right & ~scatter_left
@@ -110,6 +110,11 @@ def repeat_rows(rows: DataFrame, copies: str, spread: bool = False, position: st
     return pieces.withColumn(position or "_position", F.explode(positions)).drop(copies, "_first", "_position")
 
 
+def same_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether a condition from `hot_keys` means the same on both sides. Equal values of two types hash differently."""
+    return all(left.schema[key].dataType == right.schema[key].dataType for key in keys)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within `spark.sql.autoBroadcastJoinThreshold`, so that a join will not shuffle."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

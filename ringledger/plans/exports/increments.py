@@ -10,7 +10,7 @@ from ringledger.functions.calls import is_in_or_out
 from ringledger.functions.text import base_name
 from ringledger.functions.times import DAY, HOUR, Period, floor_time, plus_seconds, wall_clock
 from ringledger.operators.matching import match_recordings
-from ringledger.operators.relational import days_in
+from ringledger.operators.relational import days_in, filter_time_range
 from ringledger.sources.tables import ParquetSource, Source
 from ringledger.storage.csv_files import Layout
 from ringledger.storage.files import Location
@@ -42,9 +42,10 @@ def deliver_increments(spark: SparkSession, source: Source, outbox: Outbox, unti
     """
     completed = last_completed_run(spark, outbox)
     recent = None if completed is None else Period(datetime.combine(completed.date(), time.min), until)
+    recordings, calls = source.table("recordings", recent), source.table("calls", recent)
     runs = [
         datetime.combine(day, time.min) + timedelta(seconds=offset)
-        for day in days_in(source.table("calls", recent), "callstartdate")
+        for day in days_in(calls, "callstartdate")
         for offset in range(RUN_INTERVAL_SECONDS, DAY + 1, RUN_INTERVAL_SECONDS)
     ]
     due = [run for run in runs if (completed is None or run > completed) and run <= until]
@@ -53,7 +54,9 @@ def deliver_increments(spark: SparkSession, source: Source, outbox: Outbox, unti
     for batch in batched(due, RUNS_PER_PASS):
         first, last = batch[0], batch[-1]
         seen = Period(datetime.combine((first - timedelta.resolution).date(), time.min), last)
-        rows = assign_runs(source.table("recordings", seen), source.table("calls", seen))
+        rows = assign_runs(
+            filter_time_range(recordings, "eventdate", *seen), filter_time_range(calls, "callstartdate", *seen)
+        )
         new = rows.where(F.col("run_at") >= wall_clock(first))
         deliveries += export_series(new, outbox, INCREMENT_LAYOUT, "run_at", {run: run for run in batch})
         (_progress(spark, outbox) / last.isoformat().replace(":", "")).write_text()

@@ -10,8 +10,11 @@ from ringledger.functions.text import has_text
 from ringledger.sources.tables import read_table
 from ringledger.storage.workspace import materialize
 
-# The clustering sees phones as weighted cells of this many standard deviations, whose number barely grows.
-CELL_WIDTH = 0.05
+# The clustering sees phones as weighted cells of this many standard deviations, so its work does not grow with them.
+CELL_WIDTH = 0.1
+
+# It sees outliers at this many standard deviations, or a gateway number would take a segment for itself.
+FARTHEST_POINT = 3.0
 
 
 def segment_callers(calls: DataFrame, segments: int = 4, seed: int = 42) -> DataFrame:
@@ -28,8 +31,9 @@ def segment_callers(calls: DataFrame, segments: int = 4, seed: int = 42) -> Data
     point = _standardise(phones, [F.ln("call_count"), F.col("inbound_share"), F.log1p("mean_talk_seconds")])
     if point is None:
         return phones.withColumn("segment", F.lit(0))
-    cells = phones.groupBy(*(F.floor(axis / CELL_WIDTH) for axis in point)).agg(
-        array_to_vector(F.array(*map(F.avg, point))).alias("features"), F.count("*").alias("phones")
+    clipped = [F.greatest(F.least(axis, F.lit(FARTHEST_POINT)), F.lit(-FARTHEST_POINT)) for axis in point]
+    cells = phones.groupBy(*(F.floor(axis / CELL_WIDTH) for axis in clipped)).agg(
+        array_to_vector(F.array(*map(F.avg, clipped))).alias("features"), F.count("*").alias("phones")
     )
     centres = KMeans(k=segments, seed=seed, weightCol="phones", maxIter=50, tol=0.005).fit(cells).clusterCenters()
     distances = F.array(

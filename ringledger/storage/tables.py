@@ -76,6 +76,10 @@ class DayTable:
         """The days that were ever written, or that the load with this label wrote."""
         return {day for _, day in self._slices(self._loads() if label is None else self._labelled(label))}
 
+    def has_load(self, label: str) -> bool:
+        """Whether the load with this label was completed."""
+        return bool(self._labelled(label))
+
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows to the days they fall on."""
         self._commit(rows, _ADDS, label)
@@ -94,9 +98,9 @@ class DayTable:
         return [str(self._folder / load.name) for load in self._loads()[:-1] if load not in used]
 
     def _commit(self, rows: DataFrame, kind: str, label: str, days: Collection[Day] = ()) -> None:
-        loads = self._loads()
-        if label and any(load.label == label for load in loads):
+        if label and self.has_load(label):
             return
+        loads = self._loads()
         load = _Load(loads[-1].number + 1 if loads else 1, kind, label)
         day = day_of(self._dated_by) if self._dated_by else F.lit(None).cast("date")
         dated = rows.select(*self._schema.names, day.alias("day"))

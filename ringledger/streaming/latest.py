@@ -11,7 +11,7 @@ from ringledger.schemas import BIGINT, CALL_FEED, INT, TEXT, TIME, schema_of
 from ringledger.sources.streams import stream_table
 from ringledger.storage.tables import KeyedTable
 from ringledger.storage.workspace import scratch_folder
-from ringledger.streaming.runner import start_job
+from ringledger.streaming.runner import start_upserts
 
 _VERSIONED = ["feedid", "accountcode", "calltype", "callduration", "callstartdate", "dispoid"]
 
@@ -39,7 +39,7 @@ def start_merchant_assignment(merchant_history: DataFrame, folder: str, every: s
         .agg(first_choice().alias("choice"), F.count("*").alias("history_rows"))
         .select("accountcode", "choice.*", "history_rows")
     )
-    return start_job(assignments, folder, assignment_table(merchant_history.sparkSession, folder).upsert, every)
+    return start_upserts(assignments, folder, assignment_table(merchant_history.sparkSession, folder), every)
 
 
 def start_latest_versions(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -55,7 +55,7 @@ def start_latest_versions(feed: DataFrame, folder: str, every: str | None = None
         )
         .select("uniqueid", "newest.*", "versions", "first_received")
     )
-    return start_job(latest, folder, latest_version_table(feed.sparkSession, folder).upsert, every)
+    return start_upserts(latest, folder, latest_version_table(feed.sparkSession, folder), every)
 
 
 def stream_merchant_assignment(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

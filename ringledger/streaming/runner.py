@@ -14,6 +14,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ringledger.storage.tables import KeyedTable
+
 # Used unless the session chooses otherwise: state on disk, and checkpoints that upload only its changes.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -37,6 +39,19 @@ def start_job(
         return writer.foreachBatch(lambda rows, number: apply_batch(rows, f"batch{number}")).start()
 
 
+def start_upserts(aggregates: DataFrame, folder: str, table: KeyedTable, every: str | None = None) -> StreamingQuery:
+    """Keep a table in step with a streaming aggregation."""
+
+    def apply_batch(changed: DataFrame, label: str) -> None:
+        if table.has_load(label):
+            # The table has this replayed batch already, but Spark's state advances only if the batch is computed.
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.upsert(changed, label)
+
+    return start_job(aggregates, folder, apply_batch, every)
+
+
 @contextmanager
 def _default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they need not stay set afterwards."""

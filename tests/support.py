@@ -43,12 +43,18 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable]) -> str:
     return str(folder)
 
 
-def run_sql(data_dir: str, statement: str) -> duckdb.DuckDBPyConnection:
-    connection = duckdb.connect()
-    for role in SCHEMAS:
-        path = Path(data_dir, f"{role}.parquet")
-        connection.execute(f"CREATE VIEW {role} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-    return connection.execute(statement)
+@contextmanager
+def connect(data_dir: str) -> Iterator[duckdb.DuckDBPyConnection]:
+    with duckdb.connect() as connection:
+        for role in SCHEMAS:
+            path = Path(data_dir, f"{role}.parquet")
+            connection.execute(f"CREATE VIEW {role} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        yield connection
+
+
+def run_sql(data_dir: str, statement: str) -> list[tuple]:
+    with connect(data_dir) as connection:
+        return connection.execute(statement).fetchall()
 
 
 def rows_of(result: DataFrame) -> list[tuple]:
@@ -82,14 +88,16 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stop_at_publication(number: int) -> Iterator[None]:
-    """Let the enclosed job publish `number` results, stop it at the next one, and expect that it fails."""
+def stop_at_publication(number: int, just_after: bool = False) -> Iterator[None]:
+    """Let the enclosed job publish `number` results, stop it just before or after the next, and expect it to fail."""
     move_to, published = Location.move_to, itertools.count()
 
     def move_or_stop(source, target):
-        if next(published) == number:
+        stops = next(published) == number
+        if just_after or not stops:
+            move_to(source, target)
+        if stops:
             raise Stopped("stopped on purpose")
-        move_to(source, target)
 
     with mock.patch.object(Location, "move_to", move_or_stop), pytest.raises(Exception) as failure:
         yield
@@ -105,10 +113,11 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
-    expected = run_sql(data_dir, statement)
-    columns = [(name, _DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in result.dtypes]
-    assert columns == [(name, str(kind)) for name, kind, *_ in expected.description]
-    assert_same_rows(rows_of(result), expected.fetchall())
+    with connect(data_dir) as connection:
+        expected = connection.execute(statement).fetchall()
+        expected_columns = [(name, str(kind)) for name, kind, *_ in connection.description]
+    assert [(name, _DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in result.dtypes] == expected_columns
+    assert_same_rows(rows_of(result), expected)
 
 
 def _sort_key(row: tuple) -> tuple:

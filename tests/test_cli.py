@@ -15,12 +15,12 @@ def test_export_from_a_snapshot_and_load_it_back(awkward_dir, tmp_path, capsys):
         f"""export prior_day --source {awkward_dir} --snapshot {tmp_path}/snapshot --as-of 2024-01-16
             --run-time 04:36:09 --vendor ACME --prefix calls --single-file --out {tmp_path}/outbox""".split()
     )
-    expected, path = run_sql(awkward_dir, PRIOR_DAY_MANIFEST_SQL).fetchall(), "outbox/calls_20240115_043609.csv"
+    expected, path = run_sql(awkward_dir, PRIOR_DAY_MANIFEST_SQL), "outbox/calls_20240115_043609.csv"
     assert capsys.readouterr().out == f"{tmp_path}/{path}\t{len(expected)}\n"
     assert_same_rows(read_delivery(tmp_path / path)[1], expected)
 
     main(f"unarchive {tmp_path}/outbox --out {tmp_path}/table".split())
-    assert run_sql(awkward_dir, f"SELECT count(*) FROM '{tmp_path}/table/*.parquet'").fetchone() == (len(expected),)
+    assert run_sql(awkward_dir, f"SELECT count(*) FROM '{tmp_path}/table/*.parquet'") == [(len(expected),)]
 
 
 @pytest.mark.parametrize(

@@ -35,7 +35,7 @@ def data_dir(tmp_path_factory):
 
 
 def exact(data_dir, statement):
-    return {row[:-1]: row[-1] for row in run_sql(data_dir, statement).fetchall()}
+    return {row[:-1]: row[-1] for row in run_sql(data_dir, statement)}
 
 
 def daily_phones(data_dir):
@@ -117,7 +117,7 @@ def test_membership_misses_no_known_phone_and_is_reusable(spark, data_dir, tmp_p
 
 def test_sample_draws_different_members_whatever_the_split(spark, strained, awkward_dir):
     populations = defaultdict(set)
-    for agent, day, path in run_sql(awkward_dir, REVIEW_POPULATION_SQL).fetchall():
+    for agent, day, path in run_sql(awkward_dir, REVIEW_POPULATION_SQL):
         populations[agent, day].add(path)
     sample = review_sample(spark, awkward_dir)
     drawn = rows_of(sample)

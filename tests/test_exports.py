@@ -51,7 +51,7 @@ def test_backfill_resumes_and_then_replaces_only_the_days_it_covers(spark, awkwa
     assert len(done) == 3
     assert {one.file_name: one.records for one in resumed} == {name: len(before[name]) for name in set(before) - done}
     assert all(record[1] in name for name, records in before.items() for record in records)
-    expected = run_sql(awkward_dir, expected_sql.PRIOR_DAY_MANIFEST_BACKFILL_SQL).fetchall()
+    expected = run_sql(awkward_dir, expected_sql.PRIOR_DAY_MANIFEST_BACKFILL_SQL)
     assert_same_rows([record for records in before.values() for record in records], expected)
 
     backfill_manifest(spark, PRIOR_DAY, source, time(2), "ACME", outbox, Period.of_days(AS_OF))
@@ -89,7 +89,7 @@ def test_increments_catch_up_without_resending(spark, awkward_dir, tmp_path):
         for path in visible(tmp_path / "received") + visible(outbox.folder)
         for record in read_delivery(path)[1]
     ]
-    pairs = run_sql(awkward_dir, expected_sql.INTRADAY_MANIFEST_INCREMENTS_SQL).fetchall()
+    pairs = run_sql(awkward_dir, expected_sql.INTRADAY_MANIFEST_INCREMENTS_SQL)
     assert_same_rows(sent, [(f"i_{pair[0]:%Y%m%d_%H%M%S}.csv", pair[2], pair[3], pair[7]) for pair in pairs])
 
 
@@ -98,7 +98,7 @@ def test_daily_files_are_byte_exact_and_one_per_day(any_session, awkward_dir, tm
     for hour in (1, 2):
         publish_daily_files(records, str(tmp_path), "r", time(hour))
     expected = {}
-    for day, _, record in sorted(run_sql(awkward_dir, expected_sql.ORDERED_DAILY_FILES_SQL).fetchall()):
+    for day, _, record in sorted(run_sql(awkward_dir, expected_sql.ORDERED_DAILY_FILES_SQL)):
         name = f"r_{day:%Y%m%d}_020000.csv"
         expected[name] = expected.get(name, b"key1,fileName,ANI,CREATED,agentID\r\n") + f"{record}\r\n".encode()
     assert {path.name: path.read_bytes() for path in visible(tmp_path)} == expected
@@ -107,6 +107,6 @@ def test_daily_files_are_byte_exact_and_one_per_day(any_session, awkward_dir, tm
 def test_each_day_with_late_recordings_gets_a_supplement(spark, awkward_dir, tmp_path):
     late = find_late_recordings(*read_tables(spark, awkward_dir, "recordings", "calls"))
     export_supplements(late, Outbox(str(tmp_path), "s"), time(1))
-    days = Counter(row[0] for row in run_sql(awkward_dir, expected_sql.LATE_RECORDING_CATCHUP_SQL).fetchall())
+    days = Counter(row[0] for row in run_sql(awkward_dir, expected_sql.LATE_RECORDING_CATCHUP_SQL))
     written = {name: [record[0] for record in records] for name, records in records_by_name(tmp_path).items()}
     assert written == {f"s_{day:%Y%m%d}_010000.csv": [str(day)] * count for day, count in days.items()}

@@ -60,7 +60,7 @@ def test_snapshot_writes_nothing_if_either_table_does_not_fit(spark, awkward_dir
 def test_screening_types_the_accepted_and_keeps_the_quarantined_raw(spark, awkward_dir, tmp_path):
     feed = read_table(spark, awkward_dir, "call_feed")
     screened = screen_feed(feed, str(tmp_path / "screened"))
-    status = {row[0]: row[1] for row in run_sql(awkward_dir, expected_sql.CALL_FEED_VALIDATION_SQL).fetchall()}
+    status = {row[0]: row[1] for row in run_sql(awkward_dir, expected_sql.CALL_FEED_VALIDATION_SQL)}
     assert screened.counts == Counter(status.values())
     assert spark.read.parquet(str(tmp_path / "screened/accepted")).select(*CALLS.names).schema == CALLS
     rejected = [(*row, status[row[0]]) for row in set(rows_of(feed)) if status[row[0]] in ("no_id", "bad_start")]

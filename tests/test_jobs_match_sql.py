@@ -15,6 +15,7 @@ SETTINGS = {
     "sample": ("spark", "sample_dir"),
     "awkward": ("spark", "awkward_dir"),
     "awkward-strained": ("strained", "awkward_dir"),
+    "empty": ("spark", "empty_dir"),
 }
 
 
@@ -59,4 +60,4 @@ def test_job_matches_its_sql(comparisons, setting, name):
 
 
 def test_awkward_tables_give_every_job_rows_to_get_wrong(awkward_dir):
-    assert [name for name, (_, statement) in JOBS.items() if not run_sql(awkward_dir, statement).fetchone()] == []
+    assert [name for name, (_, statement) in JOBS.items() if not run_sql(awkward_dir, statement)] == []

@@ -29,15 +29,11 @@ LATER = "callstartdate >= '2024-01-22'"
 SUCCEEDS = "ifnull(dispoid IN (SELECT id FROM dispositions WHERE type = 'SUCCESS'), false)"
 
 
-def fetch(data_dir, statement):
-    return run_sql(data_dir, statement).fetchall()
-
-
 @pytest.mark.parametrize("direct_limit", [0, 100])
 def test_agent_pace_is_the_ridge_solution(spark, awkward_dir, direct_limit):
     statement = """SELECT agentid, campid, ln(callduration) FROM calls
                    WHERE agentid IS NOT NULL AND campid IS NOT NULL AND callduration BETWEEN 1 AND 14400"""
-    agents, campaigns, y = map(np.array, zip(*fetch(awkward_dir, statement)))
+    agents, campaigns, y = map(np.array, zip(*run_sql(awkward_dir, statement)))
     y -= y.mean()
     design = np.hstack([ids[:, None] == np.unique(ids) for ids in (agents, campaigns)]).astype(float)
     effects = np.linalg.solve(design.T @ design + 10 * np.eye(design.shape[1]), design.T @ y)
@@ -53,7 +49,7 @@ def test_success_chances_are_the_least_fixed_point(any_session, awkward_dir):
         SELECT campid, phonenumber, callstartdate, min(dispoid) AS dispoid FROM calls
         WHERE campid IS NOT NULL AND dispoid IS NOT NULL AND callstartdate IS NOT NULL AND phonenumber <> ''
         GROUP BY ALL) ORDER BY ALL"""
-    visits = fetch(awkward_dir, statement)
+    visits = run_sql(awkward_dir, statement)
     successors, won = defaultdict(list), {(visit[0], visit[3]) for visit in visits if visit[4]}
     for visit, following in itertools.pairwise([*visits, ()]):
         successors[visit[0], visit[3]].append((visit[0], following[3]) if following[:2] == visit[:2] else None)
@@ -82,7 +78,7 @@ def test_success_chances_with_a_loop_and_a_dead_end(spark, direct_limit):
 
 def test_success_model_beats_the_base_rate(spark, sample_dir):
     scored = outbound_success_model(spark, sample_dir).toPandas()
-    [(rate,)] = fetch(
+    [(rate,)] = run_sql(
         sample_dir,
         f"""SELECT avg({SUCCEEDS}::INT) FROM calls
             WHERE calltype = 'OUT' AND NOT {LATER} AND dispoid IN (SELECT id FROM dispositions)""",
@@ -96,7 +92,7 @@ def test_stored_success_model_scores_every_dial_without_peeking(spark, awkward_d
     scored = rows_of(outbound_success_model(spark, awkward_dir, model_path=str(tmp_path / "model")))
     statement = f"""SELECT uniqueid, phonenumber, campid, callstartdate, {SUCCEEDS} FROM calls
                     WHERE calltype = 'OUT' AND {LATER} AND dispoid IN (SELECT id FROM dispositions)"""
-    assert_same_rows([row[:-1] for row in scored], fetch(awkward_dir, statement))
+    assert_same_rows([row[:-1] for row in scored], run_sql(awkward_dir, statement))
     assert all(0 < row[-1] < 1 for row in scored)
 
     dials = label_dials(*read_tables(spark, awkward_dir, "calls", "dispositions"))
@@ -110,7 +106,7 @@ ANSWERED = "agentid IS NOT NULL AND callduration BETWEEN 1 AND 14400"
 
 def test_duration_model_beats_the_geometric_mean(spark, sample_dir):
     scored = call_duration_model(spark, sample_dir).toPandas()
-    [(mean,)] = fetch(sample_dir, f"SELECT avg(ln(callduration)) FROM calls WHERE {ANSWERED} AND NOT {LATER}")
+    [(mean,)] = run_sql(sample_dir, f"SELECT avg(ln(callduration)) FROM calls WHERE {ANSWERED} AND NOT {LATER}")
     actual = np.log(scored.callduration)
     assert ((actual - np.log(scored.predicted_seconds)) ** 2).mean() < 0.87 * ((actual - mean) ** 2).mean()
 
@@ -118,7 +114,7 @@ def test_duration_model_beats_the_geometric_mean(spark, sample_dir):
 def test_stored_duration_model_scores_null_and_unseen_ids(strained, awkward_dir, tmp_path):
     scored = rows_of(call_duration_model(strained, awkward_dir, model_path=str(tmp_path / "model")))
     statement = f"SELECT uniqueid, agentid, campid, callstartdate, callduration FROM calls WHERE {ANSWERED} AND {LATER}"
-    assert_same_rows([row[:-1] for row in scored], fetch(awkward_dir, statement))
+    assert_same_rows([row[:-1] for row in scored], run_sql(awkward_dir, statement))
     assert all(1 <= row[-1] <= 14400 for row in scored)
 
     strangers = frame(strained, "agentid bigint, campid bigint", [(None, None), (-5, -5)])
@@ -134,7 +130,7 @@ KNOWN_TYPES = """(SELECT *, (SELECT min(type) FROM dispositions WHERE id = dispo
 
 def test_outcome_model_beats_the_commonest_type_and_knows_how_sure_it_is(spark, sample_dir):
     scored = missing_disposition_model(spark, sample_dir).where("known_type IS NOT NULL").toPandas()
-    [(commonest,)] = fetch(sample_dir, f"SELECT mode(known_type) FROM {KNOWN_TYPES} WHERE NOT {LATER}")
+    [(commonest,)] = run_sql(sample_dir, f"SELECT mode(known_type) FROM {KNOWN_TYPES} WHERE NOT {LATER}")
     accuracy = (scored.known_type == scored.predicted_type).mean()
     assert accuracy > (scored.known_type == commonest).mean() + 0.2
     assert scored.confidence.mean() == pytest.approx(accuracy, abs=0.05)
@@ -143,7 +139,7 @@ def test_outcome_model_beats_the_commonest_type_and_knows_how_sure_it_is(spark,
 def test_outcome_model_predicts_a_seen_type_for_every_other_call(spark, awkward_dir):
     scored = rows_of(missing_disposition_model(spark, awkward_dir))
     statement = f"SELECT uniqueid, callstartdate, known_type FROM {KNOWN_TYPES} WHERE {LATER} OR known_type IS NULL"
-    assert_same_rows([row[:3] for row in scored], fetch(awkward_dir, statement))
+    assert_same_rows([row[:3] for row in scored], run_sql(awkward_dir, statement))
     assert all(row[3] in ("SUCCESS", "RETRY", "FAILURE", "success") and 0 <= row[4] <= 1 for row in scored)
 
 
@@ -157,7 +153,7 @@ def test_outcome_model_with_one_type_or_none_to_learn_from(spark):
 
 def test_forecast_beats_repeating_last_week(spark, sample_dir):
     statement = "SELECT campid, date_trunc('hour', callstartdate), count(*) FROM calls GROUP BY ALL"
-    counts = defaultdict(int, {row[:2]: row[2] for row in fetch(sample_dir, statement)})
+    counts = defaultdict(int, {row[:2]: row[2] for row in run_sql(sample_dir, statement)})
     forecast = rows_of(hourly_volume_forecast(spark, sample_dir))
     assert all(actual == counts[campid, hour] for campid, hour, actual, _ in forecast)
     error = sum((actual - expected) ** 2 for *_, actual, expected in forecast)
@@ -183,7 +179,7 @@ def test_segments_are_tight_and_separate(spark, request, data):
     statement = """SELECT phonenumber, count(*), count(*) FILTER (calltype = 'IN') / count(*),
                           ifnull(avg(callduration) FILTER (callduration BETWEEN 1 AND 14400), 0)
                    FROM calls WHERE phonenumber <> '' GROUP BY 1"""
-    assert_same_rows([row[:4] for row in phones], fetch(data_dir, statement))
+    assert_same_rows([row[:4] for row in phones], run_sql(data_dir, statement))
 
     points = np.array([(np.log(count), share, np.log1p(talk)) for _, count, share, talk, _ in phones])
     points, segments = (points - points.mean(0)) / points.std(0), np.array([row[4] for row in phones])
@@ -218,6 +214,6 @@ def test_every_agent_day_gets_a_score_and_a_rank(strained, awkward_dir):
     ranked = unusual_agent_days(strained, awkward_dir).orderBy("anomaly_rank").toPandas()
     statement = """SELECT agentid, callstartdate::DATE, count(*) FROM calls
                    WHERE agentid IS NOT NULL AND callstartdate IS NOT NULL GROUP BY ALL"""
-    assert_same_rows(ranked[["agentid", "call_day", "call_count"]].to_numpy().tolist(), fetch(awkward_dir, statement))
+    assert_same_rows(ranked[["agentid", "call_day", "call_count"]].to_numpy().tolist(), run_sql(awkward_dir, statement))
     assert list(ranked.anomaly_rank) == list(range(1, len(ranked) + 1))
     assert ranked.anomaly_score.is_monotonic_decreasing and np.isfinite(ranked.anomaly_score).all()

@@ -50,6 +50,11 @@ def test_salting_leaves_a_pairing_unchanged(strained):
     assert_same_rows(rows_of(pair_join(left, right, ["key"])), rows_of(left.join(right, "key")))
 
 
+def test_hot_keys_of_different_types_still_match(strained):
+    rows, lookup = frame(strained, "key bigint", [(1,)] * 20), frame(strained, "key int, name string", [(1, "a")])
+    assert rows_of(lookup_join(rows, lookup, ["key"])) == [(1, "a")] * 20
+
+
 def test_copies_of_one_row_are_joined_by_many_tasks(strained):
     copies = strained.range(6400, numPartitions=32).selectExpr("id * 0 AS key")
     single = strained.range(1).selectExpr("id AS key")

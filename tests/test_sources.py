@@ -38,6 +38,12 @@ def test_a_day_is_the_same_however_its_read_is_split(strained, database, awkward
     assert_matches_sql(extract_day(source, DAY), awkward_dir, DAY_EXTRACT_SQL)
 
 
+def test_a_whole_table_is_sliced_without_losing_a_row(spark, database, awkward_dir):
+    fetched = JdbcSource(spark, database, connections=3).table("calls")
+    assert len(fetched.inputFiles()) > 1
+    assert_matches_sql(fetched, awkward_dir, "FROM calls")
+
+
 def test_only_the_day_and_the_named_columns_leave_the_database(spark, database):
     source = JdbcSource(spark, database)
     fetched = spark.read.parquet(*source.table("recordings", Period.of_days(DAY)).inputFiles())

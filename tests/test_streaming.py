@@ -38,6 +38,8 @@ def test_result_depends_on_neither_order_nor_restarts(spark, tmp_path, name):
     arrive(data_dir, **{role: tables[role][1::3] for role in STREAMED})
     with stop_at_publication(1 if name in TWO_WRITES else 0):
         job(*arguments)
+    with stop_at_publication(0, just_after=True):
+        job(*arguments)
 
     arrive(data_dir, **{role: tables[role][2::3] for role in STREAMED})
     assert_matches_sql(job(*arguments), str(data_dir), getattr(expected_sql, f"{name.upper()}_SQL"))
