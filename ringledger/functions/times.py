@@ -27,14 +27,18 @@ class Period(NamedTuple):
         """The whole of one day, or of all days from `first` to `last`."""
         return cls(datetime.combine(first, time.min), datetime.combine(last or first, time.min) + timedelta(days=1))
 
+    @property
+    def last_day(self) -> date:
+        """The date of the period's last instant."""
+        return (self.end - timedelta.resolution).date()
+
     def touches(self, day: date) -> bool:
         """Whether any part of a date lies in the period."""
-        return self.start.date() <= day and datetime.combine(day, time.min) < self.end
+        return self.start.date() <= day <= self.last_day
 
     def days(self) -> list[date]:
         """The dates that the period touches, ascending."""
-        first, last = self.start.date(), (self.end - timedelta.resolution).date()
-        return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
+        return list(map(date.fromordinal, range(self.start.toordinal(), self.last_day.toordinal() + 1)))
 
 
 def wall_clock(moment: datetime) -> Column:

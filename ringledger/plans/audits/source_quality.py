@@ -20,8 +20,8 @@ _VALUE_FIELDS = {"text": [TEXT], "number": [INT, BIGINT], "moment": [TIME]}
 
 def check_lookups(calls: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
     """The ids that calls use but their lookup table lacks, and those that it holds more than once."""
-    references = ", ".join(f"'{name}', {FOREIGN_KEYS[name]}" for name in lookups)
-    used = calls.selectExpr(f"stack({len(lookups)}, {references}) AS (lookup_table, lookup_id)", "callstartdate")
+    id_columns = ", ".join(f"'{name}', {FOREIGN_KEYS[name]}" for name in lookups)
+    used = calls.selectExpr(f"stack({len(lookups)}, {id_columns}) AS (lookup_table, lookup_id)", "callstartdate")
     listed = [
         table.select(F.lit(name).alias("lookup_table"), F.col("id").alias("lookup_id"), F.lit(1).alias("listed"))
         for name, table in lookups.items()

@@ -136,10 +136,11 @@ def restate_manifests(calls: DataFrame, feed: DataFrame, recordings: DataFrame)
     old = flag_matches(listed(calls), versions, ["uniqueid"], "replaced")
     old = old.selectExpr(*ACCOUNT_DAY, *identity, "1 AS before", "int(NOT replaced) AS after")
     new = listed(versions).selectExpr("*", "0 AS before", "1 AS after")
-    compared = old.unionByName(new).groupBy(*ACCOUNT_DAY, *identity).agg(*sums("before", "after"))
     files = count_by(with_report_day(recordings, "eventdate"), ACCOUNT_DAY, "files")
     return (
-        lookup_join(compared, files, ACCOUNT_DAY, "inner", keys_from=listed(calls).union(listed(versions)))
+        lookup_join(old.union(new), files, ACCOUNT_DAY, "inner", keys_from=listed(calls).union(listed(versions)))
+        .groupBy(*ACCOUNT_DAY, *identity, "files")
+        .agg(*sums("before", "after"))
         .groupBy("report_day")
         .agg(
             F.expr("sum(files * before) AS entries_before"),

@@ -1,20 +1,21 @@
 """Caller segments, by k-means over how often, in which direction and how long each phone talks."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringledger.functions.calls import is_conversation, is_inbound
 from ringledger.functions.text import has_text
+from ringledger.session import side_by_side
 from ringledger.sources.tables import read_table
 from ringledger.storage.workspace import materialize
 
-# The clustering sees phones as weighted cells of this many standard deviations, so its work does not grow with them.
+# Phones are clustered as weighted cells this many standard deviations wide, so k-means makes no pass over them.
 CELL_WIDTH = 0.1
 
-# It sees outliers at this many standard deviations, or a gateway number would take a segment for itself.
-FARTHEST_POINT = 3.0
+# About one start in three ends in a clearly worse local optimum.
+STARTS = 4
 
 
 def segment_callers(calls: DataFrame, segments: int = 4, seed: int = 42) -> DataFrame:
@@ -31,15 +32,14 @@ def segment_callers(calls: DataFrame, segments: int = 4, seed: int = 42) -> Data
     point = _standardise(phones, [F.ln("call_count"), F.col("inbound_share"), F.log1p("mean_talk_seconds")])
     if point is None:
         return phones.withColumn("segment", F.lit(0))
-    clipped = [F.greatest(F.least(axis, F.lit(FARTHEST_POINT)), F.lit(-FARTHEST_POINT)) for axis in point]
-    cells = phones.groupBy(*(F.floor(axis / CELL_WIDTH) for axis in clipped)).agg(
-        array_to_vector(F.array(*map(F.avg, clipped))).alias("features"), F.count("*").alias("phones")
+    cells = phones.groupBy(F.array(*(F.floor(axis / CELL_WIDTH) for axis in point)).alias("cell")).agg(
+        array_to_vector(F.array(*map(F.avg, point))).alias("features"), F.count("*").alias("phones")
     )
-    centres = KMeans(k=segments, seed=seed, weightCol="phones", maxIter=50, tol=0.005).fit(cells).clusterCenters()
-    distances = F.array(
-        *(sum((axis - at) ** 2 for axis, at in zip(point, centre)) for centre in sorted(c.tolist() for c in centres))
-    )
-    return phones.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
+    offers = [
+        F.struct(sum((axis - at) ** 2 for axis, at in zip(point, centre)), F.lit(number).alias("segment"))
+        for number, centre in enumerate(_best_centres(materialize(cells), segments, seed))
+    ]
+    return phones.withColumn("segment", F.array_min(F.array(*offers))["segment"])
 
 
 def caller_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,3 +53,12 @@ def _standardise(rows: DataFrame, axes: list[Column]) -> list[Column] | None:
     if not any(spread for _, spread in moments):
         return None
     return [(axis - mean) / spread if spread else axis * 0 for axis, (mean, spread) in zip(axes, moments)]
+
+
+def _best_centres(cells: DataFrame, segments: int, seed: int) -> list[list[float]]:
+    def fit(start: int) -> KMeansModel:
+        return KMeans(k=segments, seed=seed * STARTS + start, weightCol="phones", maxIter=50, tol=0.01).fit(cells)
+
+    models = [fitting.result() for fitting in side_by_side(cells.sparkSession, fit, range(STARTS))]
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return sorted(centre.tolist() for centre in best.clusterCenters())

@@ -36,9 +36,7 @@ def measure_repeat_calls(calls: DataFrame, within_hours: int = 72) -> DataFrame:
     """Per campaign and day, the share of inbound contacts whose phone rang again within `within_hours`."""
     inbound = calls.where(is_inbound() & is_contact()).select("phonenumber", "callstartdate", "campid")
     later = inbound.selectExpr("phonenumber", "callstartdate AS next_start")
-    contacts = as_of_join(
-        inbound.distinct(), later, _PHONE, "callstartdate", "next_start", forward=True, strict=True, keys_from=inbound
-    )
+    contacts = as_of_join(inbound, later, _PHONE, "callstartdate", "next_start", forward=True, strict=True).distinct()
     repeated = F.col("next_start") <= plus_seconds(F.col("callstartdate"), within_hours * HOUR)
     return (
         contacts.groupBy("campid", call_day())
@@ -52,9 +50,7 @@ def find_callbacks(calls: DataFrame, within_hours: int = 24) -> DataFrame:
     contacts = calls.where(is_contact())
     missed = contacts.where(is_missed()).selectExpr("phonenumber", "callstartdate AS missed_at")
     dials = contacts.where(is_outbound()).select("phonenumber", "callstartdate", "agentid")
-    answered = as_of_join(
-        missed.distinct(), dials, _PHONE, "missed_at", "callstartdate", forward=True, strict=True, keys_from=missed
-    )
+    answered = as_of_join(missed, dials, _PHONE, "missed_at", "callstartdate", forward=True, strict=True).distinct()
     missed_at, dialled_at = F.col("missed_at"), F.col("callstartdate")
     in_time = dialled_at <= plus_seconds(missed_at, within_hours * HOUR)
     return answered.select(

@@ -11,6 +11,7 @@ from ringledger.functions.calls import call_day, is_contact
 from ringledger.functions.text import has_text
 from ringledger.operators.ordered import trailing_days
 from ringledger.operators.relational import filter_not_null
+from ringledger.operators.skew import shuffle_partitions
 from ringledger.schemas import BIGINT, schema_of
 from ringledger.sources.tables import read_table
 from ringledger.storage.tables import DayTable
@@ -59,7 +60,9 @@ def estimate_overlap(calls: DataFrame) -> DataFrame:
     sketch = F.theta_sketch_agg("phonenumber", SKETCH_BITS).alias("phones")
     audiences = materialize(reached.groupBy("campid").agg(sketch))
     campaigns = audiences.agg(F.collect_list("campid")).scalar()
-    pairs = audiences.toDF("campid_a", "phones_a").withColumn("campaigns", campaigns)
+    # The sketches are few rows but much work, so they are spread over all tasks.
+    spread = audiences.repartition(shuffle_partitions(calls.sparkSession), "campid")
+    pairs = spread.toDF("campid_a", "phones_a").withColumn("campaigns", campaigns)
     pairs = pairs.withColumn("campid_b", F.explode("campaigns")).where("campid_a < campid_b").drop("campaigns")
     sizes = pairs.join(audiences.toDF("campid_b", "phones_b"), "campid_b").withColumns(
         {

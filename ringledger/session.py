@@ -3,8 +3,10 @@
 The jobs run in any session and give the same rows in any time zone; these settings only tune them.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -22,3 +24,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start a session with the recommended settings. Without `master`, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("ringledger").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, task: Callable, items: Collection) -> list[Future]:
+    """Submit the Spark jobs of `task(item)` for a few items at once, and return the finished futures in order."""
+    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+        # Wrapped per item, so that each thread has its own copy of the job group and other local properties.
+        return [pool.submit(inheritable_thread_target(spark)(task), item) for item in items]

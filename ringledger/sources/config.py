@@ -27,7 +27,7 @@ def load_source(spark: SparkSession, path: str, name: str = DEFAULT_SECTION) ->
     types = {column: DataType.fromDDL(ddl) for column, ddl in section.get("types", {}).items()}
     tables = {role: _place(entry) for role, entry in section.get("tables", {}).items()}
     if "folder" in section:
-        return ParquetSource(spark, section["folder"], tables, types, verify=True)
+        return ParquetSource(spark, section["folder"], tables, types, verify=True, day_column=section.get("day_column"))
 
     properties = {key: str(value) for key, value in section.get("properties", {}).items()}
     if "password_variable" in section:

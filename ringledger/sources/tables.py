@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from ringledger.functions.times import Period
@@ -67,7 +68,8 @@ class ParquetSource(Source):
     """Parquet files or folders, by default `<folder>/<role>.parquet`.
 
     Tables are read by their declared schemas, so a wrong type fails the scan and a missing column is
-    null. `verify` spends a small job per table to refuse both up front.
+    null. `verify` spends a small job per table to refuse both up front. If calls and recordings are
+    partitioned by their date, name that `day_column`, and a period opens only its own folders.
     """
 
     def __init__(
@@ -77,15 +79,17 @@ class ParquetSource(Source):
         tables: Mapping[str, str | Sequence[str]] | None = None,
         types: Mapping[str, DataType] | None = None,
         verify: bool = False,
+        day_column: str | None = None,
     ):
         super().__init__(tables, types)
-        self._spark, self._folder, self._verify = spark, folder, verify
+        self._spark, self._folder, self._verify, self._day_column = spark, folder, verify, day_column
 
     def _read(self, role: str, place: str | None, schema: StructType, period: Period | None) -> DataFrame:
         path = place or table_path(self._folder, role)
-        if self._verify:
-            return conform(self._spark.read.parquet(path), schema, path)
-        return self._spark.read.schema(schema).parquet(path)
+        rows = (self._spark.read if self._verify else self._spark.read.schema(schema)).parquet(path)
+        if period and self._day_column:
+            rows = rows.where(F.col(self._day_column).between(period.start.date(), period.last_day))
+        return conform(rows, schema, path)
 
 
 class FrameSource(Source):

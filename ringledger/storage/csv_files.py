@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ringledger.functions.text import csv_record, quoted_name
 from ringledger.operators.relational import project_layout
+from ringledger.operators.skew import shuffle_partitions
 from ringledger.schemas import TEXT, schema_of
 from ringledger.storage.files import Location, literal_path
 
@@ -148,8 +149,12 @@ def _arrange(lines: DataFrame, slots: int, order_by: Sequence[str], one_task_eac
     if one_task_each:
         return both.repartition("_slot").sortWithinPartitions(*keys)
     # The partition of origin lets a run of identical rows span several ranges.
-    ranges = both.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*keys, "_origin")
-    return ranges.sortWithinPartitions(*keys)
+    traced = both.withColumn("_origin", F.spark_partition_id())
+    partitions = shuffle_partitions(lines.sparkSession)
+    if slots >= partitions:
+        # Merging small ranges would save few files here, and leave one task to open them all.
+        return traced.repartitionByRange(partitions, *keys, "_origin").sortWithinPartitions(*keys)
+    return traced.repartitionByRange(*keys, "_origin").sortWithinPartitions(*keys)
 
 
 def _as_text(lines: DataFrame, layout: Layout, header_in_every_part: bool) -> DataFrame:

@@ -35,7 +35,11 @@ def start_job(
     """
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _default_settings(stream.sparkSession, STATE_SETTINGS):
+    context, settings = stream.sparkSession.sparkContext, dict(STATE_SETTINGS)
+    if context.master.startswith("local"):
+        # Every partition opens a state store, and Spark's default of 200 swamps a single machine.
+        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    with _default_settings(stream.sparkSession, settings):
         return writer.foreachBatch(lambda rows, number: apply_batch(rows, f"batch{number}")).start()
 
 

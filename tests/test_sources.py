@@ -1,6 +1,7 @@
 """Parquet and database sources. The database is Derby, which ships with Spark and runs inside its JVM."""
 
 import re
+from contextlib import contextmanager
 from datetime import date, datetime
 
 import pytest
@@ -11,7 +12,7 @@ from ringledger.plans.exports.expected_sql import PRIOR_DAY_MANIFEST_SQL
 from ringledger.plans.exports.manifests import PRIOR_DAY
 from ringledger.plans.ingest.expected_sql import DAY_EXTRACT_SQL
 from ringledger.plans.ingest.extract import extract_day
-from ringledger.schemas import SCHEMAS, SchemaMismatch
+from ringledger.schemas import SCHEMAS, TIME_COLUMNS, SchemaMismatch
 from ringledger.sources.config import load_source
 from ringledger.sources.jdbc import JdbcSource, time_slices
 from ringledger.sources.tables import FrameSource, ParquetSource, read_table
@@ -20,12 +21,24 @@ from tests.support import assert_matches_sql, frame, rows_of
 DAY = date(2024, 1, 15)
 
 
+@contextmanager
+def machine_zone(spark, name):
+    zones = spark._jvm.java.util.TimeZone
+    original = zones.getDefault()
+    zones.setDefault(zones.getTimeZone(name))
+    try:
+        yield
+    finally:
+        zones.setDefault(original)
+
+
 @pytest.fixture(scope="module")
 def database(spark, awkward_dir):
     url = "jdbc:derby:memory:switch;create=true"
-    for role in SCHEMAS:
-        rows = read_table(spark, awkward_dir, role)
-        rows.toDF(*map(str.upper, rows.columns)).withColumn("UNUSED", F.lit(1)).write.jdbc(url, role)
+    with machine_zone(spark, "UTC"):
+        for role in SCHEMAS:
+            rows = read_table(spark, awkward_dir, role)
+            rows.toDF(*map(str.upper, rows.columns)).withColumn("UNUSED", F.lit(1)).write.jdbc(url, role)
     history = read_table(spark, awkward_dir, "phone_history")
     for name, members in [("desk_a", "src < 3"), ("desk_b", "src >= 3")]:
         history.where(members).drop("src").write.jdbc(url, name)
@@ -38,8 +51,9 @@ def test_a_day_is_the_same_however_its_read_is_split(strained, database, awkward
     assert_matches_sql(extract_day(source, DAY), awkward_dir, DAY_EXTRACT_SQL)
 
 
-def test_a_whole_table_is_sliced_without_losing_a_row(spark, database, awkward_dir):
-    fetched = JdbcSource(spark, database, connections=3).table("calls")
+def test_a_whole_table_is_sliced_without_losing_a_row_or_shifting_a_time(spark, database, awkward_dir):
+    with machine_zone(spark, "Asia/Kolkata"):
+        fetched = JdbcSource(spark, database, connections=3).table("calls")
     assert len(fetched.inputFiles()) > 1
     assert_matches_sql(fetched, awkward_dir, "FROM calls")
 
@@ -77,6 +91,16 @@ def test_time_slices_tile_the_period():
     assert seconds == [["00", "00.333333"], ["00.333333", "00.666666"], ["00.666666", "01"]]
 
 
+def test_a_partitioned_source_opens_only_the_folders_of_the_period(spark, awkward_dir, tmp_path):
+    for role, column in TIME_COLUMNS.items():
+        dated = read_table(spark, awkward_dir, role).withColumn("day", F.to_date(column))
+        dated.write.partitionBy("day").parquet(str(tmp_path / f"{role}.parquet"))
+        # A damaged file, made up for the test, fails the read if another day's folder is opened.
+        (tmp_path / f"{role}.parquet/day=2024-01-16/damaged.parquet").write_text("not Parquet")
+    source = ParquetSource(spark, str(tmp_path), day_column="day")
+    assert_matches_sql(extract_day(source, DAY), awkward_dir, DAY_EXTRACT_SQL)
+
+
 def test_a_verified_source_names_every_misfit(spark, tmp_path):
     frame(spark, "id string, kind string", []).write.parquet(str(tmp_path / "agents.parquet"))
     with pytest.raises(SchemaMismatch, match="id is string, not bigint; name is missing"):
