@@ -51,7 +51,7 @@ def backfill(spark: SparkSession, args: Arguments) -> None:
 
 def increments(spark: SparkSession, args: Arguments) -> None:
     """Deliver the six-hourly increments that are due."""
-    _show(deliver_increments(spark, _source(spark, args), _outbox(args, "increment"), args.until))
+    _show(deliver_increments(spark, _source(spark, args), _outbox(args, "increment"), args.until).deliveries)
 
 
 def supplements(spark: SparkSession, args: Arguments) -> None:

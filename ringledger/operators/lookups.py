@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ringledger.functions.calls import SUCCESS
 from ringledger.operators.matching import flag_matches
 from ringledger.operators.relational import count_by, distinct_on, filter_not_null
-from ringledger.operators.skew import hot_keys, lookup_join, repeat_rows
+from ringledger.operators.skew import hot_keys, lookup_join, make_copies, split_copies
 
 
 def lookup_agent(calls: DataFrame, agents: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
@@ -48,20 +48,20 @@ def history_counts(phone_history: DataFrame) -> DataFrame:
     return count_by(filter_not_null(phone_history, "t1"), [F.col("t1").alias("phonenumber")], "history_rows")
 
 
-def match_phone_history(calls: DataFrame, phone_history: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
-    """Add `t1`, repeating a call once per history row with its phone.
+def count_history_matches(calls: DataFrame, phone_history: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
+    """Add `t1` and, as by `split_copies`, one of the call's `copies` per history row with its phone.
 
-    The repeats are identical, so one count per phone is joined and the copies are made afterwards.
+    The repeats that a plain join would make are identical, so they can stay a count until they are written.
     """
     counted = lookup_join(calls, history_counts(phone_history), ["phonenumber"], keys_from=keys_from)
-    matched = counted.withColumns(
-        {
-            "t1": F.when(F.isnotnull("history_rows"), F.col("phonenumber")),
-            "history_rows": F.coalesce("history_rows", F.lit(1)),
-        }
-    )
+    matched = counted.selectExpr("*", "if(history_rows > 0, phonenumber, NULL) AS t1", "nvl(history_rows, 1) AS copies")
     has_hot_phone = hot_keys(filter_not_null(phone_history, "t1"), ["t1"]) is not None
-    return repeat_rows(matched, "history_rows", spread=has_hot_phone)
+    return split_copies(matched.drop("history_rows"), spread=has_hot_phone)
+
+
+def match_phone_history(calls: DataFrame, phone_history: DataFrame) -> DataFrame:
+    """Add `t1`, repeating a call once per history row with its phone."""
+    return make_copies(count_history_matches(calls, phone_history))
 
 
 def flag_success(calls: DataFrame, dispositions: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:

@@ -21,9 +21,11 @@ MIN_HOT_ROWS = 25_000
 # Only the heaviest keys are split; all others take the ordinary path, with the same result.
 MAX_HOT_KEYS = 4_096
 
+# The most copies that one row may stand for.
+COPIES_PER_PIECE = 100
+
 _PROBES_PER_HOT_KEY = 100
 _STORED_BYTES_PER_ROW = 40
-_COPIES_PER_PIECE = 10_000
 _SALT = "_salt"
 
 
@@ -95,19 +97,25 @@ def salted_join(
     return salted_left.join(salted_right, [*on, _SALT], how).drop(_SALT)
 
 
-def repeat_rows(rows: DataFrame, copies: str, spread: bool = False, position: str | None = None) -> DataFrame:
-    """Repeat each row as often as its `copies` column says, and drop that column.
+def split_copies(rows: DataFrame, spread: bool = False) -> DataFrame:
+    """Cut rows that stand for `copies` identical ones into pieces of at most `COPIES_PER_PIECE`.
 
-    Copies are made in pieces, so a huge count never becomes a huge array; `spread` also shuffles the
-    pieces over all tasks. `position` names a new column that numbers a row's copies from 1.
+    `copies_before` counts the copies in a row's earlier pieces. `spread` also shuffles the pieces
+    over all tasks, for when one row may stand for a large part of the result.
     """
-    count = F.col(copies).cast("long")
-    starts = F.when(count > 0, F.sequence(F.lit(1).cast("long"), count, F.lit(_COPIES_PER_PIECE)))
-    pieces = rows.withColumn("_first", F.explode(starts))
-    if spread:
-        pieces = pieces.repartition(shuffle_partitions(rows.sparkSession))
-    positions = F.sequence("_first", F.least(count, F.col("_first") + (_COPIES_PER_PIECE - 1)))
-    return pieces.withColumn(position or "_position", F.explode(positions)).drop(copies, "_first", "_position")
+    copies = F.col("copies").cast("long")
+    starts = F.when(copies > 0, F.sequence(F.lit(0), copies - 1, F.lit(COPIES_PER_PIECE)))
+    pieces = rows.withColumn("copies_before", F.explode(starts))
+    pieces = pieces.withColumn("copies", F.expr(f"int(least(copies - copies_before, {COPIES_PER_PIECE}))"))
+    return pieces.repartition(shuffle_partitions(rows.sparkSession)) if spread else pieces
+
+
+def make_copies(pieces: DataFrame, position: str | None = None) -> DataFrame:
+    """Turn the pieces of `split_copies` into single rows. `position` names a column that numbers each row's from 1."""
+    copies = pieces.withColumn("_copy", F.expr("explode(sequence(1, copies))"))
+    if position:
+        copies = copies.withColumn(position, F.expr("copies_before + _copy"))
+    return copies.drop("copies", "copies_before", "_copy")
 
 
 def same_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> bool:

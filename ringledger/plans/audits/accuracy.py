@@ -64,8 +64,8 @@ def find_name_collisions(recordings: DataFrame) -> DataFrame:
         day_of("eventdate").alias("log_day"), base_name(F.col("recfilename")).alias("file_name"), "*"
     )
     named = named.where("file_name != ''").withColumn("digest", F.xxhash64("log_day", "file_name"))
-    # Nearly all names occur once. Counting their digests spares those from shuffling their long paths.
-    repeated = named.groupBy("digest").count().where("count > 1")
+    # Nearly all names occur once. Counting their digests keeps those out of the costly distinct counts.
+    repeated = materialize(named.groupBy("digest").count().where("count > 1"))
     return (
         lookup_join(named, repeated, ["digest"], "semi")
         .groupBy("log_day", "file_name")

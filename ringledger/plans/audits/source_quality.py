@@ -5,11 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringledger.functions.text import normal_phone
+from ringledger.functions.text import normal_phone, quoted_name
 from ringledger.operators.relational import count_by, filter_not_null, union_tables
 from ringledger.operators.skew import lookup_join
 from ringledger.schemas import BIGINT, INT, SCHEMAS, TEXT, TIME
 from ringledger.sources.tables import read_table, read_tables
+from ringledger.storage.workspace import materialize
 
 # Each lookup table, and the column of `calls` that refers to it.
 FOREIGN_KEYS = {"agents": "agentid", "campaigns": "campid", "dispositions": "dispoid"}
@@ -43,16 +44,15 @@ def check_lookups(calls: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFra
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Exact counts of nulls, blanks, distinct values and the commonest value per column, from one scan per table."""
-    value = ["table_name", "column_name", *_VALUE_FIELDS]
-    cells = [_cells(table).withColumn("table_name", F.lit(name)) for name, table in tables.items()]
-    counts = count_by(union_tables(cells, value), value, "copies")
-    # These give the columns of an empty table their rows.
-    names = ", ".join(f"('{name}', '{column}', 0L)" for name, table in tables.items() for column in table.columns)
-    every_column = counts.sparkSession.sql(f"VALUES {names} AS names (table_name, column_name, copies)")
-    return (
-        counts.unionByName(every_column, allowMissingColumns=True)
+    labels, cells = [], []
+    for name, table in tables.items():
+        cells.append(_cells(table, first_position=len(labels)))
+        labels += [f"({len(labels) + index}, '{name}', '{column}')" for index, column in enumerate(table.columns)]
+    value = cells[0].columns
+    profiles = (
+        count_by(union_tables(cells, value), value, "copies")
         .withColumn("present", F.expr("text IS NOT NULL OR number IS NOT NULL OR moment IS NOT NULL"))
-        .groupBy("table_name", "column_name")
+        .groupBy("position")
         .agg(
             F.sum("copies").alias("row_count"),
             F.expr("sum(if(present, 0, copies)) AS null_count"),
@@ -62,22 +62,28 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.max(F.length("text")).alias("max_length"),
         )
     )
+    columns = profiles.sparkSession.sql(f"VALUES {', '.join(labels)} AS labels (position, table_name, column_name)")
+    counts = [name for name in profiles.columns if name.endswith("_count")]
+    return columns.join(profiles, "position", "left").drop("position").fillna(0, counts)
 
 
 def find_format_mismatches(calls: DataFrame, phone_history: DataFrame, crm_tickets: DataFrame) -> DataFrame:
     """Per called phone and table, the rows that hold the same ten digits but are missed for their spelling."""
-
-    def spellings(rows: DataFrame, count: str) -> DataFrame:
-        counted = count_by(rows, rows.columns, count).withColumn("normal_form", normal_phone(F.col("phonenumber")))
-        return filter_not_null(counted, "normal_form")
-
-    history = phone_history.selectExpr("'phone_history' AS source_table", "t1 AS phonenumber")
-    held = spellings(history.union(crm_tickets.selectExpr("'crm_tickets'", "phone1")), "exact_rows")
-    alike = held.groupBy("source_table", "normal_form").agg(F.sum("exact_rows").alias("alike_rows"))
+    phones = [calls, phone_history.selectExpr("t1 AS phonenumber"), crm_tickets.selectExpr("phone1 AS phonenumber")]
+    counts = ["call_count", "in_history", "in_crm"]
+    spellings = materialize(
+        union_tables(phones, ["phonenumber"], position="origin")
+        .groupBy("phonenumber")
+        .agg(*(F.count_if(F.col("origin") == origin).alias(name) for origin, name in enumerate(counts)))
+        .withColumn("normal_form", normal_phone(F.col("phonenumber")))
+    )
+    alike = spellings.groupBy("normal_form").agg(
+        F.count("*").alias("spellings"), F.sum("in_history").alias("all_history"), F.sum("in_crm").alias("all_crm")
+    )
+    per_table = "stack(2, 'phone_history', all_history, in_history, 'crm_tickets', all_crm, in_crm)"
     return (
-        lookup_join(spellings(calls.select("phonenumber"), "call_count"), alike, ["normal_form"], "inner")
-        .join(held.drop("normal_form"), ["phonenumber", "source_table"], "left")
-        .fillna(0, "exact_rows")
+        lookup_join(spellings.where("call_count > 0"), alike.where("spellings > 1"), ["normal_form"], "inner")
+        .selectExpr("*", f"{per_table} AS (source_table, alike_rows, exact_rows)")
         .withColumn("missed_rows", F.col("alike_rows") - F.col("exact_rows"))
         .where("missed_rows > 0")
         .select("phonenumber", "source_table", "normal_form", "missed_rows", "exact_rows", "call_count")
@@ -100,13 +106,13 @@ def phone_format_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_format_mismatches(*read_tables(spark, data_dir, "calls", "phone_history", "crm_tickets"))
 
 
-def _cells(table: DataFrame) -> DataFrame:
-    """One row per cell: its `column_name`, and its value in the one of `_VALUE_FIELDS` that fits its type."""
+def _cells(table: DataFrame, first_position: int) -> DataFrame:
+    """One row per cell: its column's `position`, and its value in the one of `_VALUE_FIELDS` that fits its type."""
     arguments = []
-    for column in table.schema:
-        fields = [f"`{column.name}`" if column.dataType in types else "NULL" for types in _VALUE_FIELDS.values()]
+    for position, column in enumerate(table.schema, first_position):
+        fields = [quoted_name(column.name) if column.dataType in types else "NULL" for types in _VALUE_FIELDS.values()]
         if set(fields) == {"NULL"}:
             raise TypeError(f"cannot profile {column.name}, which is {column.dataType.simpleString()}")
-        arguments += [f"'{column.name}'", *fields]
+        arguments += [str(position), *fields]
     stack = f"stack({len(table.columns)}, {', '.join(arguments)})"
-    return table.select(F.expr(stack).alias("column_name", *_VALUE_FIELDS))
+    return table.select(F.expr(stack).alias("position", *_VALUE_FIELDS))

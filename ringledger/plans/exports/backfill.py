@@ -1,6 +1,6 @@
 """Rebuilding a manifest for many days at once."""
 
-from datetime import datetime, time
+from datetime import time
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from ringledger.plans.defaults import RUN_TIME, VENDOR
 from ringledger.plans.exports.manifests import MERCHANT, PRIOR_DAY, Manifest
 from ringledger.sources.tables import ParquetSource, Source
 from ringledger.storage.csv_files import read_csv
-from ringledger.storage.outbox import Delivery, Outbox, export_series
+from ringledger.storage.outbox import Delivery, Outbox, export_days, stamp_of
 from ringledger.storage.workspace import scratch_folder
 
 DAYS_PER_PASS = 31
@@ -35,14 +35,12 @@ def backfill_manifest(
     run it again with the same `run_time` and `resume`, and only the missing days are built.
     """
     days = period.days() if period else days_in(source.scan_table("calls", ["callstartdate"]), "callstartdate")
-    stamps = {day: datetime.combine(day, run_time.replace(microsecond=0)) for day in days}
     done = set(outbox.published(spark)) if resume else set()
 
     deliveries = []
-    for batch in batched((day for day in days if stamps[day] not in done), days_per_pass):
+    for batch in batched((day for day in days if stamp_of(day, run_time) not in done), days_per_pass):
         rows = filter_in(manifest.entries(source, Period.of_days(batch[0], batch[-1])), "report_day", batch)
-        wanted = {day: stamps[day] for day in batch}
-        deliveries += export_series(rows, outbox, manifest.printed(vendor), "report_day", wanted, replace_days=True)
+        deliveries += export_days(rows, outbox, manifest.printed(vendor), batch, run_time)
     return deliveries
 
 

@@ -1,7 +1,8 @@
 """Six-hourly deliveries that each hold only what the runs before them could not see."""
 
 from datetime import datetime, time, timedelta
-from itertools import batched
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,15 +11,14 @@ from ringledger.functions.calls import is_in_or_out
 from ringledger.functions.text import base_name
 from ringledger.functions.times import DAY, HOUR, Period, floor_time, plus_seconds, wall_clock
 from ringledger.operators.matching import match_recordings
-from ringledger.operators.relational import days_in, filter_time_range
+from ringledger.operators.relational import days_in
 from ringledger.sources.tables import ParquetSource, Source
 from ringledger.storage.csv_files import Layout
 from ringledger.storage.files import Location
 from ringledger.storage.outbox import Delivery, Outbox, export_series
-from ringledger.storage.workspace import scratch_folder
+from ringledger.storage.workspace import materialize, scratch_folder
 
 RUN_INTERVAL_SECONDS = 6 * HOUR
-RUNS_PER_PASS = 124
 
 INCREMENT_LAYOUT = Layout(
     ["run_at", "report_day", "accountcode", "file_name", "uniqueid", "calltype", "callstartdate", "eventdate"],
@@ -26,6 +26,13 @@ INCREMENT_LAYOUT = Layout(
 )
 
 
+class CatchUp(NamedTuple):
+    """The deliveries that were due, and the rows that went into them."""
+
+    deliveries: list[Delivery]
+    rows: DataFrame
+
+
 def assign_runs(recordings: DataFrame, calls: DataFrame) -> DataFrame:
     """Pair recordings with inbound and outbound calls, and give each pair `run_at`, the first run that sees both."""
     pairs = match_recordings(recordings, calls.where(is_in_or_out()))
@@ -34,8 +41,8 @@ def assign_runs(recordings: DataFrame, calls: DataFrame) -> DataFrame:
     return pairs.withColumns(added).select(*INCREMENT_LAYOUT.columns)
 
 
-def deliver_increments(spark: SparkSession, source: Source, outbox: Outbox, until: datetime) -> list[Delivery]:
-    """Deliver, in order, every run after the last completed one and up to `until`, and return the new deliveries.
+def deliver_increments(spark: SparkSession, source: Source, outbox: Outbox, until: datetime) -> CatchUp:
+    """Deliver, in order, every run after the last completed one and up to `until`.
 
     Each run of a day with calls has a delivery named for its time, with just the header if nothing
     is new. Only the days of the missed runs are read.
@@ -49,18 +56,11 @@ def deliver_increments(spark: SparkSession, source: Source, outbox: Outbox, unti
         for offset in range(RUN_INTERVAL_SECONDS, DAY + 1, RUN_INTERVAL_SECONDS)
     ]
     due = [run for run in runs if (completed is None or run > completed) and run <= until]
-
-    deliveries = []
-    for batch in batched(due, RUNS_PER_PASS):
-        first, last = batch[0], batch[-1]
-        seen = Period(datetime.combine((first - timedelta.resolution).date(), time.min), last)
-        rows = assign_runs(
-            filter_time_range(recordings, "eventdate", *seen), filter_time_range(calls, "callstartdate", *seen)
-        )
-        new = rows.where(F.col("run_at") >= wall_clock(first))
-        deliveries += export_series(new, outbox, INCREMENT_LAYOUT, "run_at", {run: run for run in batch})
-        (_progress(spark, outbox) / last.isoformat().replace(":", "")).write_text()
-    return deliveries
+    is_due = F.col("run_at").between(wall_clock(due[0]), wall_clock(due[-1])) if due else F.lit(False)
+    rows = materialize(assign_runs(recordings, calls).where(is_due))
+    record = partial(_record_completion, _progress(spark, outbox))
+    deliveries = export_series(rows, outbox, INCREMENT_LAYOUT, "run_at", dict(zip(due, due)), after_each=record)
+    return CatchUp(deliveries, rows)
 
 
 def last_completed_run(spark: SparkSession, outbox: Outbox) -> datetime | None:
@@ -75,10 +75,18 @@ def last_completed_run(spark: SparkSession, outbox: Outbox) -> datetime | None:
 
 def intraday_manifest_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver every six-hourly run on file, and return each delivered pair with its run."""
-    source = ParquetSource(spark, data_dir)
-    deliver_increments(spark, source, Outbox(scratch_folder(spark, "outbox"), "increment"), until=datetime.max)
-    return assign_runs(source.table("recordings"), source.table("calls"))
+    outbox = Outbox(scratch_folder(spark, "outbox"), "increment")
+    return deliver_increments(spark, ParquetSource(spark, data_dir), outbox, until=datetime.max).rows
 
 
 def _progress(spark: SparkSession, outbox: Outbox) -> Location:
-    return Location(spark, outbox.folder) / "_completed_runs" / outbox.prefix
+    return Location(spark, outbox.folder) / "_last_run" / outbox.prefix
+
+
+def _record_completion(progress: Location, delivery: Delivery) -> None:
+    """The record is the name of one empty file, so that it changes by a single rename."""
+    marker, earlier = progress / delivery.stamp.isoformat().replace(":", ""), progress.names()
+    if earlier:
+        (progress / earlier[-1]).move_to(marker)
+    else:
+        marker.write_text()

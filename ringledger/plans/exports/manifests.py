@@ -12,14 +12,14 @@ from ringledger.functions.durations import duration_elapsed, duration_elapsed_or
 from ringledger.functions.text import base_name, blank_if_missing, clean_identifier, ticket_fallback
 from ringledger.functions.times import Period, date_key, format_timestamp, timestamp_text
 from ringledger.operators.lookups import (
+    count_history_matches,
     lookup_agent,
     lookup_campaign,
     lookup_disposition,
     lookup_ticket,
-    match_phone_history,
 )
 from ringledger.operators.matching import match_recordings
-from ringledger.operators.merchants import priority_lookup
+from ringledger.operators.merchants import count_merchant_matches
 from ringledger.operators.relational import filter_in, filter_not_equal
 from ringledger.plans.defaults import DAY_AFTER_REPORT, REPORT_DAY, RUN_TIME, VENDOR
 from ringledger.sources.tables import ParquetSource, Source
@@ -63,13 +63,13 @@ class Manifest:
         return as_of - timedelta(days=self.days_back)
 
     def entries(self, source: Source, period: Period | None = None) -> DataFrame:
-        """One row of raw values per record of a period, or of all days, with its `report_day`."""
+        """The raw values of a period's records, or of all days', with their `report_day` and number of `copies`."""
         calls = self.listed(source.table("calls", period))
         return self.enrich(match_recordings(source.table("recordings", period), calls), source, calls)
 
     def printed(self, vendor: str) -> Layout:
         """The layout that turns entries into this manifest's cells."""
-        return replace(self.layout, cells=_shared_cells(vendor) | self.own_cells())
+        return replace(self.layout, cells=_shared_cells(vendor) | self.own_cells(), has_copies=True)
 
     def records(self, source: Source, vendor: str, period: Period | None = None) -> DataFrame:
         """The records of a period, or of all days, as text cells, without publishing them."""
@@ -102,12 +102,13 @@ def _all_but_inbound(calls: DataFrame) -> DataFrame:
 
 def _add_names_and_history(pairs: DataFrame, source: Source, calls: DataFrame) -> DataFrame:
     named = lookup_campaign(lookup_agent(pairs, source.table("agents"), calls), source.table("campaigns"), calls)
-    return match_phone_history(named, source.table("phone_history"), calls)
+    return count_history_matches(named, source.table("phone_history"), calls)
 
 
 def _add_agent_and_merchant(pairs: DataFrame, source: Source, calls: DataFrame) -> DataFrame:
     named = lookup_agent(pairs, source.table("agents"), calls)
-    return priority_lookup(named, source.table("merchant_history"), source.family_size("merchant_history"), calls)
+    history, tables = source.table("merchant_history"), source.family_size("merchant_history")
+    return count_merchant_matches(named, history, tables, calls)
 
 
 def _add_ticket_and_outcome(pairs: DataFrame, source: Source, calls: DataFrame) -> DataFrame:

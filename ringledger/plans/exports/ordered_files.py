@@ -1,6 +1,6 @@
 """One byte-exact file per day, for receivers that cannot take a folder of parts."""
 
-from datetime import datetime, time
+from datetime import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from ringledger.operators.relational import days_in, project_layout
 from ringledger.plans.defaults import RUN_TIME
 from ringledger.sources.tables import read_tables
 from ringledger.storage.csv_files import Layout
-from ringledger.storage.outbox import Delivery, Outbox, export_series
+from ringledger.storage.outbox import Delivery, Outbox, export_days
 from ringledger.storage.workspace import scratch_folder
 
 RECORDING_LIST_LAYOUT = Layout(["key1", "fileName", "ANI", "CREATED", "agentID"], order_by=["record_no"])
@@ -42,9 +42,8 @@ def number_daily_records(recordings: DataFrame, calls: DataFrame, agents: DataFr
 
 def publish_daily_files(records: DataFrame, folder: str, prefix: str, run_time: time) -> list[Delivery]:
     """Publish numbered records as exactly one file per day, replacing any earlier file of that day."""
-    stamps = {day: datetime.combine(day, run_time) for day in days_in(records, "report_day")}
     outbox = Outbox(folder, prefix, single_file=True)
-    return export_series(records, outbox, RECORDING_LIST_LAYOUT, "report_day", stamps, replace_days=True)
+    return export_days(records, outbox, RECORDING_LIST_LAYOUT, days_in(records, "report_day"), run_time)
 
 
 def ordered_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:

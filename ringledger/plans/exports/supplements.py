@@ -1,6 +1,6 @@
 """Listings that make up for the daily manifests' gaps and repeats."""
 
-from datetime import datetime, time
+from datetime import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from ringledger.operators.skew import lookup_join, pair_join
 from ringledger.plans.defaults import RUN_TIME
 from ringledger.sources.tables import read_tables
 from ringledger.storage.csv_files import Layout
-from ringledger.storage.outbox import Delivery, Outbox, export_series
+from ringledger.storage.outbox import Delivery, Outbox, export_days
 from ringledger.storage.workspace import materialize, scratch_folder
 
 SUPPLEMENT_LAYOUT = Layout(
@@ -44,8 +44,7 @@ def find_late_recordings(recordings: DataFrame, calls: DataFrame) -> DataFrame:
 
 def export_supplements(late: DataFrame, outbox: Outbox, run_time: time) -> list[Delivery]:
     """Publish late recordings as one supplement per day of their calls, replacing that day's earlier supplement."""
-    stamps = {day: datetime.combine(day, run_time) for day in days_in(late, "report_day")}
-    return export_series(late, outbox, SUPPLEMENT_LAYOUT, "report_day", stamps, replace_days=True)
+    return export_days(late, outbox, SUPPLEMENT_LAYOUT, days_in(late, "report_day"), run_time)
 
 
 def list_recordings_once(

@@ -18,7 +18,7 @@ from ringledger.operators.lookups import flag_success, lookup_agent, one_name_pe
 from ringledger.operators.matching import flag_matches
 from ringledger.operators.ordered import preceding, rank_descending
 from ringledger.operators.relational import count_by, filter_not_null
-from ringledger.operators.skew import pair_join
+from ringledger.operators.skew import lookup_join
 from ringledger.sources.tables import read_table, read_tables
 from ringledger.storage.workspace import materialize
 
@@ -84,11 +84,9 @@ def draw_recordings(calls: DataFrame, recordings: DataFrame, picks: int = 2, see
     """
     answered = filter_not_null(calls, "agentid", "accountcode").where(is_in_or_out() & is_connected())
     files = filter_not_null(recordings, "accountcode").where(has_text("recfilename"))
-    pairs = pair_join(
-        answered.select("accountcode", call_day(), "agentid").distinct(),
-        files.select("accountcode", day_of("eventdate").alias("call_day"), "recfilename").distinct(),
-        ["accountcode", "call_day"],
-    )
+    logged = files.select("accountcode", day_of("eventdate").alias("call_day"), "recfilename")
+    handlers = answered.select("accountcode", call_day(), "agentid").distinct()
+    pairs = lookup_join(logged, handlers, ["accountcode", "call_day"], "inner")
     population = pairs.select(*AGENT_DAY, "recfilename").distinct()
     lottery = Window.partitionBy(*AGENT_DAY).orderBy(F.xxhash64(F.lit(seed), *population.columns), "recfilename")
     # Spark applies a limit on `row_number` before the shuffle, so each task sends only its own best picks.

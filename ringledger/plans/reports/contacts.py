@@ -13,7 +13,7 @@ from ringledger.functions.times import HOUR, plus_seconds, seconds_between
 from ringledger.operators.lookups import flag_success
 from ringledger.operators.ordered import MAX, SUM, Timeline, as_of_join, preceding, running
 from ringledger.operators.relational import count_by, filter_not_null, sums
-from ringledger.operators.skew import hot_keys, repeat_rows
+from ringledger.operators.skew import hot_keys, make_copies, split_copies
 from ringledger.sources.tables import read_table, read_tables
 
 _PHONE = ["phonenumber"]
@@ -91,9 +91,9 @@ def measure_attempts(calls: DataFrame, dispositions: DataFrame) -> DataFrame:
             "won_before": F.sum("won").over(shorter),
         }
     ).fillna(0)
-    spans = steps.withColumn("span", F.expr("length - last_length"))
+    spans = split_copies(steps.withColumn("copies", F.expr("length - last_length")), spread=timeline.hot is not None)
     return (
-        repeat_rows(spans, "span", spread=timeline.hot is not None, position="step")
+        make_copies(spans, position="step")
         .withColumns({"attempt_no": F.expr("last_length + step"), "phones_tried": F.expr("phones - ended_before")})
         .withColumn("phones_won", F.expr("if(attempt_no = length, won, 0)"))
         .selectExpr(

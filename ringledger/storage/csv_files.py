@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ringledger.functions.text import csv_record, quoted_name
 from ringledger.operators.relational import project_layout
-from ringledger.operators.skew import shuffle_partitions
+from ringledger.operators.skew import COPIES_PER_PIECE, make_copies, shuffle_partitions
 from ringledger.schemas import TEXT, schema_of
 from ringledger.storage.files import Location, literal_path
 
@@ -37,13 +37,15 @@ class Layout:
 
     `titles` renames columns in the header, and `order_by` names the columns of the rows that order
     the records. `cells` computes the columns that the rows do not hold ready; this happens after the
-    sort, so that only raw values are sampled and shuffled.
+    sort, so that only raw values are sampled and shuffled. With `has_copies`, the rows are pieces
+    from `split_copies`, and each is sorted and formatted once however many records it stands for.
     """
 
     columns: Sequence[str]
     titles: Mapping[str, str] = field(default_factory=dict)
     order_by: Sequence[str] = ()
     cells: Mapping[str, Column] = field(default_factory=dict)
+    has_copies: bool = False
 
     @property
     def header(self) -> list[str]:
@@ -57,10 +59,15 @@ class Layout:
         csv.writer(line, lineterminator=LINE_END).writerow(self.header)
         return line.getvalue().removesuffix(LINE_END)
 
+    def all_cells(self) -> dict[str, Column]:
+        """The expression for every column, in file order."""
+        return {name: self.cells[name] if name in self.cells else F.col(quoted_name(name)) for name in self.columns}
+
     def project(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """The rows as text cells in file order, followed by the `keep` columns."""
-        cells = {name: self.cells[name] if name in self.cells else F.col(quoted_name(name)) for name in self.columns}
-        return project_layout(rows, cells, keep)
+        """One row of text cells per record, followed by the `keep` columns."""
+        if self.has_copies:
+            return make_copies(project_layout(rows, self.all_cells(), [*keep, "copies"]))
+        return project_layout(rows, self.all_cells(), keep)
 
 
 def write_csv(rows: DataFrame, path: str, layout: Layout | None = None, single_file: bool = False) -> int:
@@ -114,16 +121,15 @@ def stage_csvs(
     written by many tasks and joined by the file system; only where that cannot join files does one
     task write it.
     """
+    copies = F.col("copies") if layout.has_copies else F.lit(1)
     # The digest puts tied rows in the same order in every run.
-    lines = rows.withColumns({"_slot": slot, "_is_header": F.lit(False), "_digest": F.xxhash64("*")})
-    arranged = slots > 1 or bool(layout.order_by) or single_file
-    if arranged:
+    lines = rows.withColumns({"_slot": slot, "_copies": copies, "_digest": F.xxhash64("*")})
+    if slots > 1 or layout.order_by or single_file:
         lines = _arrange(lines, slots, layout.order_by, one_task_each=single_file and not staging.can_concatenate())
 
     # Counted after the sort, because range partitioning runs its input a second time to sample it.
-    # The frequency sketch is exact, since it has room for every slot.
-    counted = Observation()
-    lines = lines.observe(counted, F.expr(f"to_json(approx_top_k(_slot, {slots}, {2 * slots + 8})) AS lines"))
+    tally = _Tally(slots)
+    lines = tally.watch(lines)
     text = _as_text(lines, layout, header_in_every_part=not single_file)
     folders = [staging / "parts" / f"_slot={index}" for index in range(slots)]
     if slots > 1:
@@ -135,17 +141,39 @@ def stage_csvs(
         if first_part.size() == 0 and not single_file:
             first_part.write_text(layout.header_line + LINE_END)
 
-    line_counts = {entry["item"]: entry["count"] for entry in json.loads(counted.get["lines"])}
-    header_rows = 1 if arranged else 0
-    records = [line_counts.get(index, 0) - header_rows for index in range(slots)]
-    return list(zip(map(_join_parts, folders) if single_file else folders, records))
+    return list(zip(map(_join_parts, folders) if single_file else folders, tally.records()))
+
+
+class _Tally:
+    """Counts each CSV's records while they are written.
+
+    One sum per CSV would cost every row a step per CSV. A frequency sketch of slot and copies costs
+    it one, and is exact because it has room for every such pair.
+    """
+
+    _BASE = COPIES_PER_PIECE + 1
+
+    def __init__(self, slots: int):
+        self._slots, self._observation = slots, Observation()
+
+    def watch(self, lines: DataFrame) -> DataFrame:
+        pairs = self._slots * self._BASE
+        sketch = f"approx_top_k(_slot * {self._BASE} + _copies, {pairs}, {2 * pairs})"
+        return lines.observe(self._observation, F.expr(f"to_json({sketch}) AS pairs"))
+
+    def records(self) -> list[int]:
+        records = [0] * self._slots
+        for pair in json.loads(self._observation.get["pairs"]):
+            slot, copies = divmod(pair["item"], self._BASE)
+            records[slot] += copies * pair["count"]
+        return records
 
 
 def _arrange(lines: DataFrame, slots: int, order_by: Sequence[str], one_task_each: bool) -> DataFrame:
-    """Bring each CSV's rows together in order, behind one row that stands for its header."""
-    headers = lines.sparkSession.range(slots, numPartitions=1).selectExpr("int(id) AS _slot", "true AS _is_header")
+    """Bring each CSV's rows together in order, behind one row of no copies that stands for its header."""
+    headers = lines.sparkSession.range(slots, numPartitions=1).selectExpr("int(id) AS _slot", "0 AS _copies")
     both = lines.unionByName(headers, allowMissingColumns=True)
-    keys = ["_slot", F.desc("_is_header"), *map(F.asc_nulls_last, order_by), "_digest"]
+    keys = ["_slot", F.col("_copies") > 0, *map(F.asc_nulls_last, order_by), "_digest"]
     if one_task_each:
         return both.repartition("_slot").sortWithinPartitions(*keys)
     # The partition of origin lets a run of identical rows span several ranges.
@@ -159,12 +187,15 @@ def _arrange(lines: DataFrame, slots: int, order_by: Sequence[str], one_task_eac
 
 def _as_text(lines: DataFrame, layout: Layout, header_in_every_part: bool) -> DataFrame:
     """A part file begins where a CSV does or where a partition does, so those rows carry the header."""
-    cells, record = layout.project(lines, keep=["_slot", "_is_header"]), csv_record(layout.columns)
+    cells = project_layout(lines, layout.all_cells(), keep=["_slot", "_copies"])
+    # The id has a column of its own, because inside a branch it would count only the rows that reach it.
+    records = cells.withColumns({"_record": csv_record(layout.columns), "_id": F.monotonically_increasing_id()})
+    text = F.concat(F.repeat(F.concat("_record", F.lit(LINE_END)), F.col("_copies") - 1), "_record")
+    text = F.when(F.col("_copies") == 1, F.col("_record")).otherwise(text)
     if header_in_every_part:
-        # In a column of its own, because inside a branch the id would count only the rows that reach it.
-        cells = cells.withColumn("_is_first", F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0)
-        record = F.concat_ws(LINE_END, F.when(F.col("_is_first"), layout.header_line), record)
-    return cells.select("_slot", F.when(F.col("_is_header"), layout.header_line).otherwise(record).alias("text"))
+        opens_part = F.col("_id") % _IDS_PER_PARTITION == 0
+        text = F.when(opens_part, F.concat(F.lit(layout.header_line + LINE_END), text)).otherwise(text)
+    return records.select("_slot", F.when(F.col("_copies") == 0, layout.header_line).otherwise(text).alias("text"))
 
 
 def _part_files(folder: Location) -> list[Location]:

@@ -78,11 +78,12 @@ def test_increments_catch_up_without_resending(spark, awkward_dir, tmp_path):
         shutil.move(delivery, tmp_path / "received")
     assert last_completed_run(spark, outbox) == datetime(2024, 1, 15, 12)
 
-    with stop_at_publication(2):
+    # The first run is delivered and recorded; the second is delivered, but the job stops before recording it.
+    with stop_at_publication(3):
         deliver_increments(spark, source, outbox, until=datetime(2025, 1, 1))
     assert last_completed_run(spark, outbox) == datetime(2024, 1, 16)
     deliver_increments(spark, source, outbox, until=datetime(2025, 1, 1))
-    assert deliver_increments(spark, source, outbox, until=datetime(2025, 1, 1)) == []
+    assert deliver_increments(spark, source, outbox, until=datetime(2025, 1, 1)).deliveries == []
 
     sent = [
         (path.name, record[2], record[3], datetime.fromisoformat(record[7]))

@@ -13,7 +13,7 @@ from ringledger.operators.components import connected_components
 from ringledger.operators.merchants import priority_lookup, winning_combinations
 from ringledger.operators.ordered import SUM, Timeline, as_of_join, number_rows, running
 from ringledger.operators.relational import distinct_on, sort_by_start
-from ringledger.operators.skew import hot_keys, lookup_join, pair_join, repeat_rows
+from ringledger.operators.skew import hot_keys, lookup_join, make_copies, pair_join, split_copies
 from ringledger.plans.reports.merchants import cluster_merchants
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -85,10 +85,10 @@ def test_as_of_join(any_session, forward, strict):
     assert_same_rows(rows_of(joined), [(key, at, n, *nearest(key, at)) for key, at, n in rows if key and at])
 
 
-def test_repeat_rows_numbers_copies_across_pieces(spark):
+def test_copies_are_numbered_across_pieces(spark):
     rows = frame(spark, "name string, copies int", [("none", 0), ("unknown", None), ("one", 1), ("many", 20_001)])
     expected = [("one", 1), *(("many", place) for place in range(1, 20_002))]
-    assert_same_rows(rows_of(repeat_rows(rows, "copies", spread=True, position="place")), expected)
+    assert_same_rows(rows_of(make_copies(split_copies(rows, spread=True), position="place")), expected)
 
 
 def test_number_rows_counts_on_across_ranges(strained):

@@ -1,7 +1,7 @@
 import csv
 import io
 import itertools
-from datetime import date, datetime
+from datetime import date, datetime, time
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,10 +9,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from ringledger.operators.skew import COPIES_PER_PIECE, split_copies
 from ringledger.schemas import BIGINT, TEXT, TIME, schema_of
 from ringledger.storage.csv_files import Layout, read_csv, write_csv
 from ringledger.storage.files import Location
-from ringledger.storage.outbox import Outbox, export_series
+from ringledger.storage.outbox import Outbox, export_days, export_series
 from ringledger.storage.tables import DayTable, KeyedTable, publish_table
 from ringledger.storage.workspace import SHARED_FOLDER_SETTING, materialize, scratch_folder
 from tests.support import assert_same_rows, frame, read_delivery, rows_of, stop_at_publication, visible
@@ -53,6 +54,15 @@ def test_unordered_parts_have_the_header_even_if_empty(spark, tmp_path, first_ke
     assert read_delivery(tmp_path / "a.csv") == (["id", "gap"], [[str(n), ""] for n in range(first_kept, 100)])
 
 
+@pytest.mark.parametrize("order_by", [[], ["cell"]])
+def test_counted_copies_are_written_and_reported_one_by_one(strained, tmp_path, order_by):
+    counts = {"": 2, "a\r\n": 1, "b": 2 * COPIES_PER_PIECE + 1}
+    pieces = split_copies(frame(strained, "cell string, copies int", counts.items()))
+    written = write_csv(pieces, str(tmp_path / "a.csv"), Layout(["cell"], order_by=order_by, has_copies=True))
+    assert written == sum(counts.values())
+    assert read_delivery(tmp_path / "a.csv")[1] == [[cell] for cell, copies in counts.items() for _ in range(copies)]
+
+
 def test_identical_records_are_spread_over_parts(strained, tmp_path):
     rows = strained.range(4000, numPartitions=8).select(F.lit("same").alias("cell"))
     write_csv(rows, str(tmp_path / "a.csv"), Layout(["cell"], order_by=["cell"]))
@@ -67,6 +77,15 @@ def test_an_existing_path_is_left_alone(spark, tmp_path, publish):
     assert (tmp_path / "taken").read_text() == "mine"
 
 
+def test_a_long_series_is_written_in_several_jobs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ringledger.storage.outbox.DELIVERIES_PER_JOB", 2)
+    days = [date(2024, 1, day) for day in range(1, 6)]
+    rows = frame(spark, "report_day date", [(day,) for day in days for _ in range(day.day - 1)])
+    deliveries = export_days(rows, Outbox(str(tmp_path), "a"), Layout(["report_day"]), days, time(1))
+    assert [read_delivery(path)[1] for path in visible(tmp_path)] == [[[str(day)]] * (day.day - 1) for day in days]
+    assert [delivery.records for delivery in deliveries] == [0, 1, 2, 3, 4]
+
+
 def test_a_row_without_a_delivery_fails_the_series(spark, tmp_path):
     rows = frame(spark, "day date", [(date(2024, 1, 1),), (date(2024, 1, 2),)])
     stamps = {date(2024, 1, 1): datetime(2024, 1, 1)}
