@@ -1,7 +1,7 @@
 """Parquet tables that a stopped job cannot leave half written.
 
 Overwriting Parquet in place deletes the old files before the new ones are there. Here each write
-is a new numbered folder that appears by one rename, and nothing is ever overwritten.
+is a new folder that appears by one rename, and nothing is ever overwritten.
 """
 
 from collections.abc import Collection, Iterable, Sequence
@@ -32,6 +32,21 @@ def publish_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def append_to_days(rows: DataFrame, path: str, day_column: str, label: str) -> None:
+    """Add rows to a plain Parquet table with a folder per day, as `<day_column>=<date>/load=<label>/`.
+
+    Each day's rows appear whole, and a retry with the same label adds only the days still missing.
+    """
+    table = Location(rows.sparkSession, path)
+    with table.staging() as staging:
+        staged = staging / "days"
+        rows.hint("rebalance", day_column).write.partitionBy(day_column).parquet(str(staged))
+        for day in staged.names():
+            if day.startswith(f"{day_column}=") and not (table / day / f"load={label}").exists():
+                (table / day).make_folder()
+                (staged / day).move_to(table / day / f"load={label}")
+
+
 class _Load(NamedTuple):
     number: int
     kind: str

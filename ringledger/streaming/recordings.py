@@ -17,7 +17,8 @@ from ringledger.plans.exports.manifests import SAME_DAY
 from ringledger.schemas import CALLS, RECORDINGS, TEXT, TIME, schema_of
 from ringledger.sources.streams import stream_table
 from ringledger.sources.tables import ParquetSource, Source
-from ringledger.storage.tables import DayTable, KeyedTable
+from ringledger.storage.files import Location
+from ringledger.storage.tables import DayTable, KeyedTable, append_to_days
 from ringledger.storage.workspace import scratch_folder
 from ringledger.streaming.runner import start_job
 
@@ -27,9 +28,9 @@ LIVE_MANIFEST = schema_of(**dict.fromkeys(SAME_DAY.layout.columns, TEXT), report
 UNRECORDED_CALLS = schema_of(accountcode=TEXT, callstartdate=TIME, deadline=TIME)
 
 
-def manifest_table(spark: SparkSession, folder: str) -> DayTable:
-    """The table, with a folder per day, that `start_live_manifest` appends to."""
-    return DayTable(spark, f"{folder}/manifest", LIVE_MANIFEST, "report_day")
+def read_live_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that `start_live_manifest` has appended so far. They are plain Parquet in a folder per `report_day`."""
+    return spark.read.schema(LIVE_MANIFEST).parquet(f"{folder}/manifest").select(*LIVE_MANIFEST.names)
 
 
 def unrecorded_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -43,7 +44,8 @@ def start_live_manifest(
 ) -> StreamingQuery:
     """Append each pair's same-day manifest rows in the micro-batch that brings the later of its two sides."""
     stream, arrivals = _arrivals(recordings, SAME_DAY.listed(calls), folder)
-    manifest, layout = manifest_table(stream.sparkSession, folder), SAME_DAY.printed(vendor)
+    manifest, layout = f"{folder}/manifest", SAME_DAY.printed(vendor)
+    Location(stream.sparkSession, manifest).make_folder()
 
     def apply_batch(batch: DataFrame, label: str) -> None:
         arrivals.append(batch, label)
@@ -53,7 +55,7 @@ def start_live_manifest(
         with_new_recording = match_recordings(new.select(*RECORDINGS.names), old.select(*CALLS.names))
         known_calls = both.where(F.isnotnull("callstartdate"))
         entries = SAME_DAY.enrich(with_new_call.union(with_new_recording), lookups, known_calls)
-        manifest.append(layout.project(entries, keep=["report_day"]), label)
+        append_to_days(layout.project(entries, keep=["report_day"]), manifest, "report_day", label)
 
     return start_job(stream, folder, apply_batch, every)
 
@@ -97,7 +99,7 @@ def stream_same_day_manifest(spark: SparkSession, data_dir: str, folder: str | N
     folder = folder or scratch_folder(spark, "stream")
     recordings, calls = (stream_table(spark, data_dir, role) for role in ("recordings", "calls"))
     start_live_manifest(recordings, calls, ParquetSource(spark, data_dir), VENDOR, folder).awaitTermination()
-    return manifest_table(spark, folder).read().drop("report_day")
+    return read_live_manifest(spark, folder).drop("report_day")
 
 
 def stream_unrecorded_call_alerts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
