@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.functions.calls import SUCCESS
+from ringledger.operators.copies import make_copies, split_copies
 from ringledger.operators.matching import flag_matches
-from ringledger.operators.relational import count_by, distinct_on, filter_not_null
-from ringledger.operators.skew import hot_keys, lookup_join, make_copies, split_copies
+from ringledger.operators.relational import count_by, distinct_on, filter_not_null, sums
+from ringledger.operators.skew import hot_keys, lookup_join
 
 
 def lookup_agent(calls: DataFrame, agents: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
@@ -39,8 +40,7 @@ def one_name_per_id(table: DataFrame) -> DataFrame:
 
 def lookup_ticket(calls: DataFrame, crm_tickets: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
     """Add `ticketid`, the smallest ticket as text that the CRM holds for the phone. Calls never multiply."""
-    tickets = filter_not_null(crm_tickets, "phone1").selectExpr("phone1 AS phonenumber", "string(ticketid) AS ticketid")
-    return lookup_join(calls, distinct_on(tickets, ["phonenumber"]), ["phonenumber"], keys_from=keys_from)
+    return lookup_join(calls, distinct_on(_tickets(crm_tickets), ["phonenumber"]), ["phonenumber"], keys_from=keys_from)
 
 
 def history_counts(phone_history: DataFrame) -> DataFrame:
@@ -48,12 +48,19 @@ def history_counts(phone_history: DataFrame) -> DataFrame:
     return count_by(filter_not_null(phone_history, "t1"), [F.col("t1").alias("phonenumber")], "history_rows")
 
 
-def count_history_matches(calls: DataFrame, phone_history: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
+def count_history_matches(
+    calls: DataFrame, phone_history: DataFrame, keys_from: DataFrame | None = None, crm_tickets: DataFrame | None = None
+) -> DataFrame:
     """Add `t1` and, as by `split_copies`, one of the call's `copies` per history row with its phone.
 
-    The repeats that a plain join would make are identical, so they can stay a count until they are written.
+    Given `crm_tickets`, the same join also does the work of `lookup_ticket`, which saves the calls a shuffle.
     """
-    counted = lookup_join(calls, history_counts(phone_history), ["phonenumber"], keys_from=keys_from)
+    phones = history_counts(phone_history)
+    if crm_tickets is not None:
+        mentions = filter_not_null(phone_history, "t1").selectExpr("t1 AS phonenumber", "1 AS history_rows")
+        both = mentions.unionByName(_tickets(crm_tickets), allowMissingColumns=True)
+        phones = both.groupBy("phonenumber").agg(*sums("history_rows"), F.min("ticketid").alias("ticketid"))
+    counted = lookup_join(calls, phones, ["phonenumber"], keys_from=keys_from)
     matched = counted.selectExpr("*", "if(history_rows > 0, phonenumber, NULL) AS t1", "nvl(history_rows, 1) AS copies")
     has_hot_phone = hot_keys(filter_not_null(phone_history, "t1"), ["t1"]) is not None
     return split_copies(matched.drop("history_rows"), spread=has_hot_phone)
@@ -68,3 +75,7 @@ def flag_success(calls: DataFrame, dispositions: DataFrame, keys_from: DataFrame
     """Add `succeeded`: whether some disposition with the call's `dispoid` is a success."""
     successes = dispositions.where(F.col("type") == SUCCESS).selectExpr("id AS dispoid")
     return flag_matches(calls, successes, ["dispoid"], "succeeded", keys_from)
+
+
+def _tickets(crm_tickets: DataFrame) -> DataFrame:
+    return filter_not_null(crm_tickets, "phone1").selectExpr("phone1 AS phonenumber", "string(ticketid) AS ticketid")

@@ -1,24 +1,43 @@
 """Tying recordings to calls. The only link is the account code, which repeats on both sides."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.functions.times import day_of
 from ringledger.operators.relational import filter_not_null
-from ringledger.operators.skew import lookup_join, pair_join
+from ringledger.operators.skew import hot_sides, lookup_join, salted_join
 
 # A call and a recording belong to the same manifest entry when they agree on these.
 ACCOUNT_DAY = ("accountcode", "report_day")
 
 
+class Matched(NamedTuple):
+    """Pairs of a recording and a call, and the cheapest table that shows their hot keys.
+
+    That is the calls, unless a call has so many recordings that they make its phone or agent hot.
+    """
+
+    pairs: DataFrame
+    keys_from: DataFrame
+
+
 def match_recordings(recordings: DataFrame, calls: DataFrame) -> DataFrame:
     """One row per recording and call with the same account code on the same day, `report_day`.
 
     A call at 23:59 whose recording is logged at 00:01 pairs on neither day.
     """
-    return pair_join(with_report_day(calls, "callstartdate"), with_report_day(recordings, "eventdate"), ACCOUNT_DAY)
+    return match_for_lookups(recordings, calls).pairs
+
+
+def match_for_lookups(recordings: DataFrame, calls: DataFrame) -> Matched:
+    """Like `match_recordings`, for pairs that go on to be joined by phone, agent or the like."""
+    started, logged = with_report_day(calls, "callstartdate"), with_report_day(recordings, "eventdate")
+    hot_calls, hot_recordings = hot_sides(started, logged, ACCOUNT_DAY)
+    pairs = salted_join(started, logged, ACCOUNT_DAY, "inner", hot_calls, hot_recordings)
+    return Matched(pairs, keys_from=started if hot_recordings is None else pairs)
 
 
 def with_report_day(rows: DataFrame, time: str) -> DataFrame:

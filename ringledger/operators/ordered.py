@@ -75,14 +75,15 @@ def as_of_join(
     event_time: str,
     forward: bool = False,
     strict: bool = False,
-    keys_from: DataFrame | None = None,
+    keys_from: Sequence[DataFrame] = (),
 ) -> DataFrame:
     """Give each row the columns of the latest event of its key at or before its time, or nulls without one.
 
     `forward` takes the earliest event at or after that time instead, and `strict` passes over events
     at the very same instant. Simultaneous events tie to the smallest by their other columns, nulls
     last. Rows without a key or time are left out. Rows and events are merged in time order, so they
-    are never paired with each other. `keys_from` is as in `lookup_join`.
+    are never paired with each other. If they are costly to compute, pass the tables that their keys
+    come from as `keys_from`.
     """
     keys = list(on)
     payload = [event_time, *(name for name in events.columns if name not in (*keys, event_time))]
@@ -90,8 +91,8 @@ def as_of_join(
     marks = filter_not_null(events, *keys, event_time).select(
         *keys, F.col(event_time).alias("_at"), nulls_last(*payload).alias("_event")
     )
-    probe_keys = probes if keys_from is None else filter_not_null(keys_from, *keys)
-    hot = hot_keys(union_tables([probe_keys, marks], keys), keys) if same_key_types(rows, events, keys) else None
+    all_keys = filter_not_null(union_tables(keys_from or [probes, marks], keys), *keys)
+    hot = hot_keys(all_keys, keys) if same_key_types(rows, events, keys) else None
     # Rows have no `_event`, so the place of nulls decides whether they see the events of their own instant.
     tie = F.desc_nulls_first("_event") if strict else F.desc_nulls_last("_event")
     timeline = Timeline(keys, "_at", hot, [tie], latest_first=forward)
@@ -104,15 +105,20 @@ def as_of_join(
     return matched.select(*rows.columns, *(f"_match.{name}" for name in payload))
 
 
-def merge_spans(spans: DataFrame, timeline: Timeline, end: str, gap_seconds: int, totals: Sequence[str]) -> DataFrame:
-    """Merge a key's spans, from `timeline.time` to `end`, that lie at most `gap_seconds` apart, adding `totals`."""
-    start = F.col(timeline.time)
-    reached = running(spans, timeline, "_reach", MAX, plus_seconds(F.col(end), gap_seconds), inclusive=False)
-    marked = reached.withColumn("_opens", F.when(F.isnull("_reach") | (start > F.col("_reach")), start))
-    opener_first = timeline._replace(ties=[F.desc_nulls_last("_opens")])
-    members = running(marked, opener_first, "_opened", MAX, F.col("_opens"))
-    merged = members.groupBy(*timeline.keys, F.col("_opened").alias(timeline.time))
-    return merged.agg(F.max(end).alias(end), *sums(*totals))
+def merge_spans(
+    spans: DataFrame, keys: Sequence[str], start: str, end: str, gap_seconds: int, totals: Sequence[str]
+) -> DataFrame:
+    """Merge the spans of a key that lie at most `gap_seconds` apart, adding up their `totals`.
+
+    Spans that start within one stretch of that length always merge, so an aggregate joins those
+    first. That leaves even a hot key with only one row per stretch for the window.
+    """
+    merged = [F.min(start).alias(start), F.max(end).alias(end), *sums(*totals)]
+    stretches = spans.groupBy(*keys, floor_time(F.col(start), gap_seconds).alias("_stretch")).agg(*merged)
+    reach = plus_seconds(F.max(end).over(preceding(keys, [start], inclusive=False)), gap_seconds)
+    marked = stretches.withColumn("_opens", F.col(start) > reach)
+    numbered = marked.withColumn("_number", F.count_if("_opens").over(preceding(keys, [start])))
+    return numbered.groupBy(*keys, "_number").agg(*merged).drop("_number")
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column], name: str) -> DataFrame:

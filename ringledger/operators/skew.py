@@ -21,11 +21,12 @@ MIN_HOT_ROWS = 25_000
 # Only the heaviest keys are split; all others take the ordinary path, with the same result.
 MAX_HOT_KEYS = 4_096
 
-# The most copies that one row may stand for.
-COPIES_PER_PIECE = 100
-
+# The sample is just dense enough to see the lightest hot key this often.
 _PROBES_PER_HOT_KEY = 100
-_STORED_BYTES_PER_ROW = 40
+
+# An input smaller than this many bytes per row of the threshold, 2 MB by default, is one task's work anyway.
+_BYTES_PER_ROW = 80
+
 _SALT = "_salt"
 
 
@@ -39,7 +40,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     configured = spark.conf.get(HOT_ROWS_SETTING, None)
     min_rows = int(configured or MIN_HOT_ROWS)
     key_columns = rows.select(*keys)
-    if estimated_bytes(key_columns) < min_rows * _STORED_BYTES_PER_ROW:
+    if estimated_bytes(key_columns) < min_rows * _BYTES_PER_ROW:
         return None
 
     fraction = min(1.0, _PROBES_PER_HOT_KEY / min_rows)
@@ -71,9 +72,14 @@ def lookup_join(
 
 def pair_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join in which keys may repeat, and be hot, on either side."""
+    return salted_join(left, right, on, "inner", *hot_sides(left, right, on))
+
+
+def hot_sides(left: DataFrame, right: DataFrame, on: Sequence[str]) -> tuple[Column | None, Column | None]:
+    """The hot keys of each side of an inner join; none if Spark will broadcast either side."""
     if fits_broadcast(left) or fits_broadcast(right):
-        return left.join(right, list(on))
-    return salted_join(left, right, on, "inner", hot_keys(left, on), hot_keys(right, on))
+        return None, None
+    return hot_keys(left, on), hot_keys(right, on)
 
 
 def salted_join(
@@ -97,27 +103,6 @@ def salted_join(
     return salted_left.join(salted_right, [*on, _SALT], how).drop(_SALT)
 
 
-def split_copies(rows: DataFrame, spread: bool = False) -> DataFrame:
-    """Cut rows that stand for `copies` identical ones into pieces of at most `COPIES_PER_PIECE`.
-
-    `copies_before` counts the copies in a row's earlier pieces. `spread` also shuffles the pieces
-    over all tasks, for when one row may stand for a large part of the result.
-    """
-    copies = F.col("copies").cast("long")
-    starts = F.when(copies > 0, F.sequence(F.lit(0), copies - 1, F.lit(COPIES_PER_PIECE)))
-    pieces = rows.withColumn("copies_before", F.explode(starts))
-    pieces = pieces.withColumn("copies", F.expr(f"int(least(copies - copies_before, {COPIES_PER_PIECE}))"))
-    return pieces.repartition(shuffle_partitions(rows.sparkSession)) if spread else pieces
-
-
-def make_copies(pieces: DataFrame, position: str | None = None) -> DataFrame:
-    """Turn the pieces of `split_copies` into single rows. `position` names a column that numbers each row's from 1."""
-    copies = pieces.withColumn("_copy", F.expr("explode(sequence(1, copies))"))
-    if position:
-        copies = copies.withColumn(position, F.expr("copies_before + _copy"))
-    return copies.drop("copies", "copies_before", "_copy")
-
-
 def same_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> bool:
     """Whether a condition from `hot_keys` means the same on both sides. Equal values of two types hash differently."""
     return all(left.schema[key].dataType == right.schema[key].dataType for key in keys)

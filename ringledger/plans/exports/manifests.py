@@ -11,14 +11,8 @@ from ringledger.functions.calls import INBOUND, OUTBOUND, call_type_label
 from ringledger.functions.durations import duration_elapsed, duration_elapsed_or_zero, duration_hms, parse_seconds
 from ringledger.functions.text import base_name, blank_if_missing, clean_identifier, ticket_fallback
 from ringledger.functions.times import Period, date_key, format_timestamp, timestamp_text
-from ringledger.operators.lookups import (
-    count_history_matches,
-    lookup_agent,
-    lookup_campaign,
-    lookup_disposition,
-    lookup_ticket,
-)
-from ringledger.operators.matching import match_recordings
+from ringledger.operators.lookups import count_history_matches, lookup_agent, lookup_campaign, lookup_disposition
+from ringledger.operators.matching import Matched, match_for_lookups
 from ringledger.operators.merchants import count_merchant_matches
 from ringledger.operators.relational import filter_in, filter_not_equal
 from ringledger.plans.defaults import DAY_AFTER_REPORT, REPORT_DAY, RUN_TIME, VENDOR
@@ -47,15 +41,15 @@ PRIOR_DAY_LAYOUT = Layout(
 class Manifest:
     """One kind of manifest.
 
-    `listed` picks its calls. `enrich` takes their pairs with recordings, the source and the calls
-    themselves, and adds the lookups. `own_cells` are the cells that the manifests do not all share.
+    `listed` picks its calls, `enrich` adds the source's lookups to their pairs with recordings, and
+    `own_cells` are the cells that the manifests do not all share.
     """
 
     name: str
     days_back: int
     layout: Layout
     listed: Callable[[DataFrame], DataFrame]
-    enrich: Callable[[DataFrame, Source, DataFrame], DataFrame]
+    enrich: Callable[[Matched, Source], DataFrame]
     own_cells: Callable[[], dict[str, Column]]
 
     def report_day(self, as_of: date) -> date:
@@ -65,7 +59,7 @@ class Manifest:
     def entries(self, source: Source, period: Period | None = None) -> DataFrame:
         """The raw values of a period's records, or of all days', with their `report_day` and number of `copies`."""
         calls = self.listed(source.table("calls", period))
-        return self.enrich(match_recordings(source.table("recordings", period), calls), source, calls)
+        return self.enrich(match_for_lookups(source.table("recordings", period), calls), source)
 
     def printed(self, vendor: str) -> Layout:
         """The layout that turns entries into this manifest's cells."""
@@ -100,21 +94,27 @@ def _all_but_inbound(calls: DataFrame) -> DataFrame:
     return filter_not_equal(calls, "calltype", INBOUND)
 
 
-def _add_names_and_history(pairs: DataFrame, source: Source, calls: DataFrame) -> DataFrame:
-    named = lookup_campaign(lookup_agent(pairs, source.table("agents"), calls), source.table("campaigns"), calls)
-    return count_history_matches(named, source.table("phone_history"), calls)
+def _add_names_and_history(matched: Matched, source: Source) -> DataFrame:
+    rows, keys_from = matched
+    rows = lookup_agent(rows, source.table("agents"), keys_from)
+    rows = lookup_campaign(rows, source.table("campaigns"), keys_from)
+    return count_history_matches(rows, source.table("phone_history"), keys_from)
 
 
-def _add_agent_and_merchant(pairs: DataFrame, source: Source, calls: DataFrame) -> DataFrame:
-    named = lookup_agent(pairs, source.table("agents"), calls)
+def _add_agent_and_merchant(matched: Matched, source: Source) -> DataFrame:
+    rows, keys_from = matched
+    rows = lookup_agent(rows, source.table("agents"), keys_from)
     history, tables = source.table("merchant_history"), source.family_size("merchant_history")
-    return count_merchant_matches(named, history, tables, calls)
+    return count_merchant_matches(rows, history, tables, keys_from)
 
 
-def _add_ticket_and_outcome(pairs: DataFrame, source: Source, calls: DataFrame) -> DataFrame:
-    timed = pairs.withColumn("seconds", parse_seconds(F.col("callduration")))
-    ticketed = lookup_ticket(timed, source.table("crm_tickets"), calls)
-    return _add_names_and_history(lookup_disposition(ticketed, source.table("dispositions"), calls), source, calls)
+def _add_names_outcome_and_ticket(matched: Matched, source: Source) -> DataFrame:
+    rows, keys_from = matched
+    rows = lookup_agent(rows, source.table("agents"), keys_from)
+    rows = lookup_campaign(rows, source.table("campaigns"), keys_from)
+    rows = lookup_disposition(rows, source.table("dispositions"), keys_from)
+    rows = count_history_matches(rows, source.table("phone_history"), keys_from, source.table("crm_tickets"))
+    return rows.withColumn("seconds", parse_seconds(F.col("callduration")))
 
 
 def _same_day_cells() -> dict[str, Column]:
@@ -147,7 +147,7 @@ def _prior_day_cells() -> dict[str, Column]:
 
 SAME_DAY = Manifest("same_day", 0, SAME_DAY_LAYOUT, _in_and_out, _add_names_and_history, _same_day_cells)
 MERCHANT = Manifest("merchant", 0, MERCHANT_LAYOUT, _all_but_inbound, _add_agent_and_merchant, _merchant_cells)
-PRIOR_DAY = Manifest("prior_day", 1, PRIOR_DAY_LAYOUT, _in_and_out, _add_ticket_and_outcome, _prior_day_cells)
+PRIOR_DAY = Manifest("prior_day", 1, PRIOR_DAY_LAYOUT, _in_and_out, _add_names_outcome_and_ticket, _prior_day_cells)
 
 MANIFESTS = {manifest.name: manifest for manifest in (SAME_DAY, MERCHANT, PRIOR_DAY)}
 

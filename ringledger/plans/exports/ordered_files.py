@@ -9,7 +9,7 @@ from ringledger.functions.calls import is_in_or_out
 from ringledger.functions.text import base_name, csv_record
 from ringledger.functions.times import format_timestamp
 from ringledger.operators.lookups import lookup_agent
-from ringledger.operators.matching import match_recordings
+from ringledger.operators.matching import match_for_lookups
 from ringledger.operators.ordered import number_rows
 from ringledger.operators.relational import days_in, project_layout
 from ringledger.plans.defaults import RUN_TIME
@@ -26,7 +26,6 @@ def number_daily_records(recordings: DataFrame, calls: DataFrame, agents: DataFr
 
     Records go by call start and then by their text, so the same rows always give the same bytes.
     """
-    listed = calls.where(is_in_or_out())
     cells = {
         "key1": F.col("accountcode"),
         "fileName": base_name(F.col("recfilename")),
@@ -34,8 +33,8 @@ def number_daily_records(recordings: DataFrame, calls: DataFrame, agents: DataFr
         "CREATED": format_timestamp(F.col("callstartdate")),
         "agentID": F.col("agent_name"),
     }
-    pairs = lookup_agent(match_recordings(recordings, listed), agents, listed)
-    records = project_layout(pairs, cells, keep=["report_day", "callstartdate"])
+    pairs, keys_from = match_for_lookups(recordings, calls.where(is_in_or_out()))
+    records = project_layout(lookup_agent(pairs, agents, keys_from), cells, keep=["report_day", "callstartdate"])
     written = records.withColumn("record_text", csv_record(list(cells)))
     return number_rows(written, ["report_day"], ["callstartdate", "record_text"], "record_no")
 

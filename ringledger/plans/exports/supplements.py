@@ -52,12 +52,14 @@ def list_recordings_once(
 ) -> DataFrame:
     """Tie each distinct recording to the last call leg that started before it, with lookups that never multiply."""
     legs = calls.select("accountcode", "callstartdate", "uniqueid", "phonenumber", "agentid")
-    rows = as_of_join(recordings, legs, ["accountcode"], "eventdate", "callstartdate")
+    # Added after the columns that break ties between legs, these follow from them and so decide nothing.
+    named = lookup_agent(legs, one_name_per_id(agents))
+    known = flag_matches(named, phone_history.selectExpr("t1 AS phonenumber"), ["phonenumber"], "in_history", calls)
+    legs = known.select(*legs.columns, "agent_name", "in_history")
+    rows = as_of_join(recordings, legs, ["accountcode"], "eventdate", "callstartdate", keys_from=[recordings, calls])
     # Dropping repeats and adding the merchant reuse the shuffle by account code.
     rows = filter_not_null(rows, "callstartdate").distinct()
     rows = lookup_join(rows, best_merchants(merchant_history), ["accountcode"], keys_from=recordings)
-    rows = lookup_agent(rows, one_name_per_id(agents), calls)
-    rows = flag_matches(rows, phone_history.selectExpr("t1 AS phonenumber"), ["phonenumber"], "in_history", calls)
     return rows.select(
         *recordings.columns, "uniqueid", "callstartdate", "phonenumber", "agent_name", "in_history", "merchantid"
     )

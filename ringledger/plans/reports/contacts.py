@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from ringledger.functions.calls import call_day, is_contact, is_inbound, is_missed, is_outbound
 from ringledger.functions.text import has_text
 from ringledger.functions.times import HOUR, plus_seconds, seconds_between
+from ringledger.operators.copies import make_copies, split_copies
 from ringledger.operators.lookups import flag_success
 from ringledger.operators.ordered import MAX, SUM, Timeline, as_of_join, preceding, running
 from ringledger.operators.relational import count_by, filter_not_null, sums
-from ringledger.operators.skew import hot_keys, make_copies, split_copies
+from ringledger.operators.skew import hot_keys
 from ringledger.sources.tables import read_table, read_tables
 
 _PHONE = ["phonenumber"]

@@ -72,12 +72,10 @@ def trace_transfers(calls: DataFrame, dispositions: DataFrame) -> DataFrame:
     legs = filter_not_null(calls, "accountcode", "callstartdate", "campid")
     transfer_legs = legs.where(F.col("calltype") == TRANSFER)
     transfers = transfer_legs.distinct().selectExpr("accountcode", "callstartdate", "campid AS to_campid", "dispoid")
-    earlier = legs.selectExpr("accountcode", "callstartdate AS leg_start", "campid AS from_campid")
-    traced = as_of_join(
-        transfers, earlier, ["accountcode"], "callstartdate", "leg_start", strict=True, keys_from=transfer_legs
-    )
+    earlier = legs.selectExpr("accountcode", "callstartdate AS started", "campid AS from_campid")
+    traced = as_of_join(transfers, earlier, ["accountcode"], "callstartdate", "started", strict=True, keys_from=[legs])
     return (
-        flag_success(filter_not_null(traced, "leg_start"), dispositions, transfer_legs)
+        flag_success(filter_not_null(traced, "started"), dispositions, transfer_legs)
         .groupBy("from_campid", "to_campid")
         .agg(F.count("*").alias("transfers"), F.count_if("succeeded").alias("successes"))
         .withColumn("from_share", F.col("transfers") / F.sum("transfers").over(Window.partitionBy("from_campid")))

@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ringledger.functions.text import csv_record, quoted_name
+from ringledger.operators.copies import COPIES_PER_PIECE, make_copies
 from ringledger.operators.relational import project_layout
-from ringledger.operators.skew import COPIES_PER_PIECE, make_copies, shuffle_partitions
+from ringledger.operators.skew import shuffle_partitions
 from ringledger.schemas import TEXT, schema_of
 from ringledger.storage.files import Location, literal_path
 

@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ringledger.functions.calls import is_contact, is_inbound, is_missed, talk_seconds
 from ringledger.functions.times import MINUTE, plus_seconds
-from ringledger.operators.ordered import Timeline, merge_spans
+from ringledger.operators.ordered import merge_spans
 from ringledger.operators.relational import days_in, filter_not_null, sums
-from ringledger.operators.skew import hot_keys, lookup_join
+from ringledger.operators.skew import lookup_join
 from ringledger.schemas import BIGINT, CALLS, TEXT, TIME, schema_of
 from ringledger.sources.streams import stream_table
 from ringledger.storage.tables import DayTable, KeyedTable
@@ -42,10 +42,7 @@ def start_traffic_board(calls: DataFrame, folder: str, every: str | None = None)
     board = traffic_table(calls.sparkSession, folder)
 
     def apply_batch(batch: DataFrame, label: str) -> None:
-        fresh = batch.distinct()
-        if seen.days():
-            fresh = fresh.subtract(seen.read(days_in(batch, "callstartdate")))
-        seen.append(fresh, label)
+        seen.append(_not_yet_seen(seen, batch), label)
         gains = seen.read_load(label).select(
             "campid",
             F.window("callstartdate", WINDOW_LENGTH, WINDOW_STEP)["start"].alias("window_start"),
@@ -73,10 +70,9 @@ def start_contact_sessions(calls: DataFrame, folder: str, every: str | None = No
     totals = ["call_count", "inbound_calls", "talk_seconds"]
 
     def apply_batch(batch: DataFrame, label: str) -> None:
-        new = batch.groupBy("phonenumber", "first_start", "last_start").agg(*sums(*totals))
         nearby = _sessions_within_reach(sessions, batch)
-        timeline = Timeline(["phonenumber"], "first_start", hot_keys(batch, ["phonenumber"]))
-        merged = merge_spans(new.unionByName(nearby), timeline, "last_start", SESSION_GAP_SECONDS, totals)
+        spans = batch.unionByName(nearby)
+        merged = merge_spans(spans, ["phonenumber"], "first_start", "last_start", SESSION_GAP_SECONDS, totals)
         sessions.upsert(merged, label, replacing=nearby)
 
     single_calls = calls.where(is_contact()).select(
@@ -104,6 +100,14 @@ def stream_contact_sessions(spark: SparkSession, data_dir: str, folder: str | No
     return session_table(spark, folder).read()
 
 
+def _not_yet_seen(seen: DayTable, batch: DataFrame) -> DataFrame:
+    """The batch's distinct new calls. They are compared only with stored calls that start at the same instants."""
+    if not seen.days():
+        return batch.distinct()
+    same_days, instants = seen.read(days_in(batch, "callstartdate")), batch.select("callstartdate").distinct()
+    return batch.subtract(lookup_join(same_days, instants, ["callstartdate"], "semi").select(*batch.columns))
+
+
 def _sessions_within_reach(sessions: KeyedTable, batch: DataFrame) -> DataFrame:
     """The stored sessions that lie within the gap of the span that their phone's new calls cover."""
     stored_days = sessions.days()

@@ -9,9 +9,10 @@ from pyspark.sql.types import DateType
 
 from ringledger.functions.calls import is_connected
 from ringledger.functions.times import HOUR, plus_seconds, wall_clock
-from ringledger.operators.matching import match_recordings, with_report_day
+from ringledger.operators.matching import Matched, match_for_lookups, with_report_day
 from ringledger.operators.ordered import as_of_join
-from ringledger.operators.relational import filter_not_null, union_tables
+from ringledger.operators.relational import union_tables
+from ringledger.operators.skew import lookup_join
 from ringledger.plans.defaults import VENDOR
 from ringledger.plans.exports.manifests import SAME_DAY
 from ringledger.schemas import CALLS, RECORDINGS, TEXT, TIME, schema_of
@@ -51,10 +52,10 @@ def start_live_manifest(
         arrivals.append(batch, label)
         days = arrivals.days(label)
         new, old, both = arrivals.read_load(label), arrivals.read_except(label, days), arrivals.read(days)
-        with_new_call = match_recordings(both.select(*RECORDINGS.names), new.select(*CALLS.names))
-        with_new_recording = match_recordings(new.select(*RECORDINGS.names), old.select(*CALLS.names))
-        known_calls = both.where(F.isnotnull("callstartdate"))
-        entries = SAME_DAY.enrich(with_new_call.union(with_new_recording), lookups, known_calls)
+        by_new_call = match_for_lookups(both.select(*RECORDINGS.names), new.select(*CALLS.names))
+        by_new_recording = match_for_lookups(new.select(*RECORDINGS.names), old.select(*CALLS.names))
+        completed = Matched(*(one.union(other) for one, other in zip(by_new_call, by_new_recording)))
+        entries = SAME_DAY.enrich(completed, lookups)
         append_to_days(layout.project(entries, keep=["report_day"]), manifest, "report_day", label)
 
     return start_job(stream, folder, apply_batch, every)
@@ -76,10 +77,11 @@ def start_recording_watch(
         arrivals.append(batch, label)
         # A wait can run past midnight, so a row also bears on the days either side of its own.
         days = {day + timedelta(days=offset) for day in arrivals.days(label) for offset in (-1, 0, 1)}
-        waiting = unrecorded.read(days)
-        new = filter_not_null(arrivals.read_load(label), "callstartdate")
-        due = union_tables([new, waiting], watched.columns)
-        logged = arrivals.read(days).select("accountcode", "eventdate")
+        new, old, waiting = arrivals.read_load(label), arrivals.read_except(label, days), unrecorded.read(days)
+        # Waiting calls have been held against the old recordings already, so only new calls need any of those.
+        relevant = lookup_join(old, new.select("accountcode").distinct(), ["accountcode"], "semi")
+        due = union_tables([new, waiting], ["accountcode", "callstartdate"])
+        logged = union_tables([new, relevant], ["accountcode", "eventdate"])
         judged = as_of_join(due, logged, ["accountcode"], "callstartdate", "eventdate", forward=True)
         judged = judged.withColumn("deadline", plus_seconds(F.col("callstartdate"), RECORDING_DEADLINE_SECONDS))
         still_waiting = judged.where("eventdate IS NULL OR eventdate > deadline").drop("eventdate").distinct()

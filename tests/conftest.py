@@ -13,7 +13,7 @@ from tests.support import write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     # The tests run many tiny jobs, on which the optimising compiler would only waste time.
-    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
     derby_log = tmp_path_factory.mktemp("derby") / "derby.log"
     settings = {
         "spark.sql.shuffle.partitions": "4",

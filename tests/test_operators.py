@@ -10,10 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from ringledger.operators.components import connected_components
+from ringledger.operators.copies import make_copies, split_copies
+from ringledger.operators.lookups import lookup_ticket
+from ringledger.operators.matching import match_for_lookups
 from ringledger.operators.merchants import priority_lookup, winning_combinations
 from ringledger.operators.ordered import SUM, Timeline, as_of_join, number_rows, running
 from ringledger.operators.relational import distinct_on, sort_by_start
-from ringledger.operators.skew import hot_keys, lookup_join, make_copies, pair_join, split_copies
+from ringledger.operators.skew import hot_keys, lookup_join, pair_join
 from ringledger.plans.reports.merchants import cluster_merchants
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -62,6 +65,14 @@ def test_copies_of_one_row_are_joined_by_many_tasks(strained):
     assert largest_share(pair_join(single, copies, ["key"])) < 0.5
 
 
+def test_a_phone_made_hot_by_one_calls_recordings_is_looked_up_by_many_tasks(strained):
+    calls = frame(strained, "calls", [{"accountcode": "A", "phonenumber": "1", "callstartdate": START}])
+    recordings = frame(strained, "recordings", [("A", f"{n}.wav", START) for n in range(3000)])
+    pairs, keys_from = match_for_lookups(recordings, calls)
+    ticketed = lookup_ticket(pairs, frame(strained, "crm_tickets", [("1", "TK1")]), keys_from)
+    assert largest_share(ticketed.where("ticketid IS DISTINCT FROM recfilename")) < 0.5
+
+
 def test_a_hot_timeline_is_summed_by_many_tasks(strained):
     rows = strained.range(6000).selectExpr("*", "id * 0 AS key", "timestampadd(SECOND, id, TIMESTAMP_NTZ '2024') AS at")
     summed = running(rows, Timeline(["key"], "at", hot_keys(rows, ["key"])), "total", SUM, F.col("id"))

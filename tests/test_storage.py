@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from ringledger.operators.skew import COPIES_PER_PIECE, split_copies
+from ringledger.operators.copies import COPIES_PER_PIECE, split_copies
 from ringledger.schemas import BIGINT, TEXT, TIME, schema_of
 from ringledger.storage.csv_files import Layout, read_csv, write_csv
 from ringledger.storage.files import Location
