@@ -25,6 +25,8 @@ class Period(NamedTuple):
     @classmethod
     def of_days(cls, first: date, last: date | None = None) -> "Period":
         """The whole of one day, or of all days from `first` to `last`."""
+        if last is not None and last < first:
+            raise ValueError(f"the last day, {last}, comes before the first, {first}")
         return cls(datetime.combine(first, time.min), datetime.combine(last or first, time.min) + timedelta(days=1))
 
     @property
@@ -32,10 +34,6 @@ class Period(NamedTuple):
         """The date of the period's last instant."""
         return (self.end - timedelta.resolution).date()
 
-    def touches(self, day: date) -> bool:
-        """Whether any part of a date lies in the period."""
-        return self.start.date() <= day <= self.last_day
-
     def days(self) -> list[date]:
         """The dates that the period touches, ascending."""
         return list(map(date.fromordinal, range(self.start.toordinal(), self.last_day.toordinal() + 1)))

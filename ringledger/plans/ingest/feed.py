@@ -22,7 +22,7 @@ from ringledger.operators.relational import count_by, sums, union_tables
 from ringledger.operators.skew import lookup_join
 from ringledger.schemas import BIGINT, CALL_FEED, CALLS, TEXT, schema_of
 from ringledger.sources.tables import ParquetSource, Source, read_table, read_tables
-from ringledger.storage.files import Location
+from ringledger.storage.files import Location, literal_path
 from ringledger.storage.tables import DayTable
 from ringledger.storage.workspace import materialize, scratch_folder
 
@@ -84,8 +84,8 @@ def screen_feed(feed: DataFrame, folder: str) -> ScreenedFeed:
         (staging / "screened").move_to(target)
     counts = dict(validated.groupBy("status").count().collect())
     log.info("screened the call feed into %s: %s", folder, counts)
-    written = {name: spark.read.schema(rows.schema).parquet(str(target / name)) for name, rows in tables.items()}
-    return ScreenedFeed(**written, counts=counts)
+    written = (spark.read.schema(rows.schema).parquet(literal_path(target / name)) for name, rows in tables.items())
+    return ScreenedFeed(*written, counts)
 
 
 def open_call_table(spark: SparkSession, path: str, source: Source | None = None) -> DayTable:

@@ -17,7 +17,10 @@ from ringledger.storage.workspace import scratch_folder
 
 
 class Snapshot(Source):
-    """A source that keeps its own copy of `origin`'s calls and recordings, and asks `origin` for the lookups."""
+    """A source that keeps its own copy of `origin`'s calls and recordings, and asks `origin` for the lookups.
+
+    It refuses days that were never loaded, which would otherwise be published as empty manifests.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, origin: Source):
         super().__init__()
@@ -35,7 +38,7 @@ class Snapshot(Source):
         period = None if day is None else Period.of_days(day)
         fresh = {role: conform(self._origin.table(role, period), SCHEMAS[role], role) for role in self._stored}
         for role, table in self._stored.items():
-            table.replace_days(fresh[role], table.days() if day is None else [day])
+            table.replace_days(fresh[role], {*table.days(), None} if day is None else [day])
 
     def summary(self) -> DataFrame:
         """Rows, account codes and first and last time per stored table and day, to reconcile with the source."""
@@ -62,7 +65,17 @@ class Snapshot(Source):
         if role not in self._stored:
             return self._origin.table(role)
         table = self._stored[role]
-        return table.read(None if period is None else {day for day in table.days() if day and period.touches(day)})
+        # Only a whole load writes the null day. It also vouches for the days without rows up to its last.
+        whole_load, loaded = table.days_loaded_with(None), table.days()
+        if period is None:
+            if not whole_load:
+                raise LookupError(f"the snapshot does not hold the whole of {role}")
+            return table.read()
+        complete_through = max(whole_load - {None}, default=date.min)
+        for day in period.days():
+            if day > complete_through and day not in loaded:
+                raise LookupError(f"the snapshot does not hold the {role} of {day}")
+        return table.read(set(period.days()))
 
 
 def dated_source_snapshot(spark: SparkSession, data_dir: str, reload_day: date = REPORT_DAY) -> DataFrame:

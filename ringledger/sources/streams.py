@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ringledger.schemas import SCHEMAS
 from ringledger.sources.tables import table_path
+from ringledger.storage.files import Location, literal_path
 
 # Input per micro-batch, so that a long backlog is worked off in steps that each commit.
 BATCH_BYTES = 64 * 2**30
@@ -12,6 +13,8 @@ BATCH_BYTES = 64 * 2**30
 def stream_table(spark: SparkSession, folder: str, role: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Stream a table of a data folder by its declared schema. Files added to it later arrive as new rows."""
     path = table_path(folder, role)
+    if not Location(spark, path).exists():
+        raise FileNotFoundError(f"{path} does not exist")
     # Spark streams a plain path only if it is a folder; a pattern may match a single file as well.
-    pattern = f"{path[:-1]}[{path[-1]}]"
+    pattern = f"{literal_path(path[:-1])}[{path[-1]}]"
     return spark.readStream.schema(SCHEMAS[role]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)

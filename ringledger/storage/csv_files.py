@@ -137,12 +137,7 @@ def stage_csvs(
         text.write.partitionBy("_slot").options(**_TEXT_OPTIONS).text(str(staging / "parts"))
     else:
         text.drop("_slot").write.options(**_TEXT_OPTIONS).text(str(folders[0]))
-        # Spark writes a file for the first partition even if that has no row to carry the header.
-        first_part = _part_files(folders[0])[0]
-        if first_part.size() == 0 and not single_file:
-            first_part.write_text(layout.header_line + LINE_END)
-
-    return list(zip(map(_join_parts, folders) if single_file else folders, tally.records()))
+    return list(zip((_finish(folder, layout, single_file) for folder in folders), tally.records()))
 
 
 class _Tally:
@@ -199,13 +194,21 @@ def _as_text(lines: DataFrame, layout: Layout, header_in_every_part: bool) -> Da
     return records.select("_slot", F.when(F.col("_copies") == 0, layout.header_line).otherwise(text).alias("text"))
 
 
-def _part_files(folder: Location) -> list[Location]:
+def _finish(folder: Location, layout: Layout, single_file: bool) -> Location:
+    """Turn the text files that the tasks wrote into one file, or into numbered CSV parts."""
     names = [name for name in folder.names() if name.startswith("part-")]
-    return [folder / name for name in sorted(names, key=lambda name: int(name.split("-")[1]))]
-
-
-def _join_parts(folder: Location) -> Location:
-    parts = [part for part in _part_files(folder) if part.size() > 0]
+    parts = [folder / name for name in sorted(names, key=lambda name: int(name.split("-")[1]))]
+    # Spark writes a file for the first partition even if that has no row to carry the header.
+    if parts[0].size() == 0:
+        if single_file:
+            parts.pop(0)
+        else:
+            parts[0].write_text(layout.header_line + LINE_END)
+
+    if not single_file:
+        for number, part in enumerate(parts):
+            part.move_to(folder / f"part-{number:06d}.csv")
+        return folder
     if len(parts) == 1:
         return parts[0]
     whole = folder / "whole.csv"

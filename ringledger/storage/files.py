@@ -15,9 +15,9 @@ from pyspark.sql import SparkSession
 _CONCAT_CAPABILITY = "fs.capability.paths.concat"
 
 
-def literal_path(path: str) -> str:
+def literal_path(path: "str | Location") -> str:
     """Escape the characters of a path that Spark's readers would take for a pattern."""
-    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", str(path))
 
 
 class Location:

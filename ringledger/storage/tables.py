@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from ringledger.functions.times import day_of
-from ringledger.storage.files import Location
+from ringledger.storage.files import Location, literal_path
 
 Day = date | None
 
@@ -29,7 +29,7 @@ def publish_table(rows: DataFrame, path: str) -> DataFrame:
     with target.parent.staging() as staging:
         rows.write.parquet(str(staging / "table"))
         (staging / "table").move_to(target)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
 def append_to_days(rows: DataFrame, path: str, day_column: str, label: str) -> None:
@@ -91,6 +91,10 @@ class DayTable:
         """The days that were ever written, or that the load with this label wrote."""
         return {day for _, day in self._slices(self._loads() if label is None else self._labelled(label))}
 
+    def days_loaded_with(self, day: Day) -> set[Day]:
+        """All the days written by the loads that this day's current rows come from."""
+        return {other for _, other in self._slices(load for load, _ in self._current([day]))}
+
     def has_load(self, label: str) -> bool:
         """Whether the load with this label was completed."""
         return bool(self._labelled(label))
@@ -157,7 +161,7 @@ class DayTable:
         if not slices:
             nothing = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
             return self._spark.range(0).select(*nothing, F.lit("").alias("load")).limit(0)
-        paths = [str(self._folder / load.name / _day_folder(day)) for load, day in slices]
+        paths = [literal_path(self._folder / load.name / _day_folder(day)) for load, day in slices]
         return self._spark.read.schema(self._schema).option("basePath", str(self._folder)).parquet(*paths)
 
 

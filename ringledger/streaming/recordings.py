@@ -18,7 +18,7 @@ from ringledger.plans.exports.manifests import SAME_DAY
 from ringledger.schemas import CALLS, RECORDINGS, TEXT, TIME, schema_of
 from ringledger.sources.streams import stream_table
 from ringledger.sources.tables import ParquetSource, Source
-from ringledger.storage.files import Location
+from ringledger.storage.files import Location, literal_path
 from ringledger.storage.tables import DayTable, KeyedTable, append_to_days
 from ringledger.storage.workspace import scratch_folder
 from ringledger.streaming.runner import start_job
@@ -31,7 +31,7 @@ UNRECORDED_CALLS = schema_of(accountcode=TEXT, callstartdate=TIME, deadline=TIME
 
 def read_live_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that `start_live_manifest` has appended so far. They are plain Parquet in a folder per `report_day`."""
-    return spark.read.schema(LIVE_MANIFEST).parquet(f"{folder}/manifest").select(*LIVE_MANIFEST.names)
+    return spark.read.schema(LIVE_MANIFEST).parquet(literal_path(f"{folder}/manifest")).select(*LIVE_MANIFEST.names)
 
 
 def unrecorded_table(spark: SparkSession, folder: str) -> KeyedTable:

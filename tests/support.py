@@ -93,7 +93,7 @@ def stop_at_publication(number: int, just_after: bool = False) -> Iterator[None]
     move_to, published = Location.move_to, itertools.count()
 
     def move_or_stop(source, target):
-        stops = next(published) == number
+        stops = "_staging" not in str(target) and next(published) == number
         if just_after or not stops:
             move_to(source, target)
         if stops:

@@ -40,8 +40,20 @@ def test_export_from_a_snapshot_and_load_it_back(awkward_dir, tmp_path, capsys):
     ],
 )
 def test_command_writes_its_output(awkward_dir, tmp_path, command, first_output):
-    main([*command.split(), awkward_dir, "--out", str(tmp_path / "out")])
-    assert visible(tmp_path / "out")[0].name.startswith(first_output)
+    main([*command.split(), awkward_dir, "--out", str(tmp_path / "out [1]")])
+    assert visible(tmp_path / "out [1]")[0].name.startswith(first_output)
+
+
+@pytest.mark.parametrize(
+    "command, error",
+    [
+        ("backfill same_day --vendor V --days 2024-01-16 2024-01-15 --source", ValueError),
+        ("stream stream_contact_sessions --data", FileNotFoundError),
+    ],
+)
+def test_a_mistake_is_not_taken_for_nothing_to_do(tmp_path, command, error):
+    with pytest.raises(error):
+        main([*command.split(), str(tmp_path / "missing"), "--out", str(tmp_path / "out")])
 
 
 def test_date_and_time_default_to_one_reading_of_the_clock():

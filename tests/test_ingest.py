@@ -48,6 +48,20 @@ def test_snapshot_survives_a_stop_and_reloads_one_day(spark, awkward_dir, tmp_pa
     assert snapshot.table("recordings").count() == recordings.where(f"date(eventdate) IS DISTINCT FROM '{DAY}'").count()
 
 
+def test_snapshot_refuses_days_that_it_never_loaded(spark, awkward_dir, tmp_path):
+    snapshot, quiet_day = Snapshot(spark, str(tmp_path / "a [1]"), ParquetSource(spark, awkward_dir)), date(2024, 1, 17)
+    snapshot.load(DAY)
+    for period in (None, Period.of_days(DAY, quiet_day)):
+        with pytest.raises(LookupError, match="does not hold"):
+            snapshot.table("calls", period)
+
+    snapshot.load()
+    assert snapshot.table("calls", Period.of_days(quiet_day)).isEmpty()
+    assert not snapshot.table("calls", Period.of_days(DAY, quiet_day)).isEmpty()
+    with pytest.raises(LookupError, match="calls of 2025-01-01"):
+        snapshot.table("calls", Period.of_days(date(2025, 1, 1)))
+
+
 def test_snapshot_writes_nothing_if_either_table_does_not_fit(spark, awkward_dir, tmp_path):
     calls, recordings = read_tables(spark, awkward_dir, "calls", "recordings")
     as_text = recordings.withColumn("eventdate", F.col("eventdate").cast("string"))
