@@ -5,17 +5,25 @@ from pyspark.sql import functions as F
 
 from ringledger.functions.calls import is_connected, is_in_or_out
 from ringledger.operators.relational import count_by, filter_not_null
+from ringledger.operators.skew import shuffle_partitions
 from ringledger.sources.tables import read_table
+from ringledger.storage.workspace import materialize
 
 # A percentile's rank is off by at most one part in this many.
 PERCENTILE_ACCURACY = 2_000
 
+# A heavy phone outweighs this many average hash buckets.
+BUCKETS_PER_HEAVY_PHONE = 16
+
 
 def estimate_durations(calls: DataFrame, percentiles: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
     """Percentiles of the durations of answered calls, per campaign and direction."""
+    spark = calls.sparkSession
     quantiles = F.percentile_approx("callduration", [p / 100 for p in percentiles], PERCENTILE_ACCURACY)
     return (
         calls.where(is_in_or_out() & is_connected())
+        # One task merges all of a group's summaries, so their number must follow the cluster and not the input.
+        .coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
         .groupBy("campid", "calltype")
         .agg(
             F.count("*").alias("call_count"),
@@ -25,16 +33,18 @@ def estimate_durations(calls: DataFrame, percentiles: tuple[int, ...] = (50, 90,
 
 
 def find_heavy_phones(calls: DataFrame, min_share: float = 0.001) -> DataFrame:
-    """The phones with at least `min_share` of the calls that have a phone number.
+    """The phones with at least `min_share`, rounded down, of the calls that have a phone number.
 
-    A frequent-items summary names at most `2 / min_share` candidates and misses no such phone. A
-    second scan counts only those, so the long tail of phones is never shuffled.
+    Calls are first counted in a fixed number of hash buckets. A heavy phone makes its bucket heavy,
+    and at most `2 / min_share` buckets can be, so those are broadcast. A second scan counts only their
+    phones, and the long tail is never shuffled.
     """
-    phones = filter_not_null(calls, "phonenumber").select("phonenumber")
-    candidates = phones.freqItems(["phonenumber"], min_share / 2).select(F.explode("phonenumber_freqItems"))
-    suspects = phones.join(F.broadcast(candidates.toDF("phonenumber")), "phonenumber", "semi")
-    threshold = phones.agg(F.count("*") * min_share).scalar()
-    return count_by(suspects, ["phonenumber"], "estimated_calls").where(F.col("estimated_calls") >= F.floor(threshold))
+    bucket = F.pmod(F.xxhash64("phonenumber"), round(BUCKETS_PER_HEAVY_PHONE / min_share))
+    phones = filter_not_null(calls, "phonenumber").select("phonenumber", bucket.alias("bucket"))
+    loads = materialize(count_by(phones, ["bucket"], "estimated_calls"))
+    is_heavy = F.col("estimated_calls") >= loads.agg(F.floor(F.sum("estimated_calls") * min_share)).scalar()
+    suspects = phones.join(F.broadcast(loads.where(is_heavy)), "bucket", "semi")
+    return count_by(suspects, ["phonenumber"], "estimated_calls").where(is_heavy)
 
 
 def approx_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

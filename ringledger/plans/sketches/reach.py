@@ -17,8 +17,11 @@ from ringledger.sources.tables import read_table
 from ringledger.storage.tables import DayTable
 from ringledger.storage.workspace import materialize, scratch_folder
 
-# Both kinds of sketch keep 2**14 entries, which gives a standard error of about 0.8%.
-SKETCH_BITS = 14
+# Sketch sizes as powers of two. They give standard errors of about 0.6% and 0.8%.
+HLL_BITS, THETA_BITS = 15, 14
+
+# Every input partition yields a sketch per campaign; this many tasks share the merging of one campaign's.
+MERGERS = 256
 
 _SUMMARY = schema_of(campid=BIGINT, call_day=DateType(), phones=BinaryType())
 
@@ -32,7 +35,7 @@ class ReachSummaries:
     def summarise(self, calls: DataFrame) -> None:
         """Sketch the whole days that the calls cover, in place of any earlier sketches of those days."""
         reached = filter_not_null(calls, "campid").where(is_contact())
-        sketch = F.hll_sketch_agg("phonenumber", SKETCH_BITS).alias("phones")
+        sketch = F.hll_sketch_agg("phonenumber", HLL_BITS).alias("phones")
         self._table.replace_days(reached.groupBy("campid", call_day()).agg(sketch))
 
     def over(self, days: Collection[date]) -> DataFrame:
@@ -57,8 +60,9 @@ def estimate_overlap(calls: DataFrame) -> DataFrame:
     Each campaign is reduced to one theta sketch first, so only campaigns are paired, never calls or phones.
     """
     reached = filter_not_null(calls, "campid").where(has_text("phonenumber"))
-    sketch = F.theta_sketch_agg("phonenumber", SKETCH_BITS).alias("phones")
-    audiences = materialize(reached.groupBy("campid").agg(sketch))
+    sketch = F.theta_sketch_agg("phonenumber", THETA_BITS).alias("phones")
+    partial = reached.withColumn("merger", F.spark_partition_id() % MERGERS).groupBy("campid", "merger").agg(sketch)
+    audiences = materialize(partial.groupBy("campid").agg(F.theta_union_agg("phones", THETA_BITS).alias("phones")))
     campaigns = audiences.agg(F.collect_list("campid")).scalar()
     # The sketches are few rows but much work, so they are spread over all tasks.
     spread = audiences.repartition(shuffle_partitions(calls.sparkSession), "campid")
@@ -66,7 +70,7 @@ def estimate_overlap(calls: DataFrame) -> DataFrame:
     pairs = pairs.withColumn("campid_b", F.explode("campaigns")).where("campid_a < campid_b").drop("campaigns")
     sizes = pairs.join(audiences.toDF("campid_b", "phones_b"), "campid_b").withColumns(
         {
-            "either": F.theta_sketch_estimate(F.theta_union("phones_a", "phones_b", SKETCH_BITS + 2)),
+            "either": F.theta_sketch_estimate(F.theta_union("phones_a", "phones_b", THETA_BITS + 2)),
             "both": F.theta_sketch_estimate(F.theta_intersection("phones_a", "phones_b")),
         }
     )

@@ -37,9 +37,9 @@ class Layout:
     """The columns of a CSV.
 
     `titles` renames columns in the header, and `order_by` names the columns of the rows that order
-    the records. `cells` computes the columns that the rows do not hold ready; this happens after the
-    sort, so that only raw values are sampled and shuffled. With `has_copies`, the rows are pieces
-    from `split_copies`, and each is sorted and formatted once however many records it stands for.
+    the records. `cells` computes the columns that the rows do not hold ready, and must accept nulls;
+    this happens after the sort, so that only raw values are sampled and shuffled. With `has_copies`,
+    the rows are pieces from `split_copies`, each of which stands for several records.
     """
 
     columns: Sequence[str]

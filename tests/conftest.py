@@ -20,7 +20,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": f"{java_options} -Dderby.stream.error.file={derby_log}",
     }
-    session = build_session("local[8]", settings)
+    session = build_session("local[8,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -126,7 +126,7 @@ def test_a_failed_run_raises_and_leaves_nothing(frames, tmp_path):
 
 
 @pytest.mark.parametrize("name", MANIFESTS)
-def test_plan_reads_one_day_and_stays_in_the_jvm(spark, sample_dir, name):
+def test_plan_filters_the_day_at_the_scans_and_stays_in_the_jvm(spark, sample_dir, name):
     plan = plan_of(MANIFESTS[name].records(ParquetSource(spark, sample_dir), "V", Period.of_days(DAY)))
     for column in ("callstartdate", "eventdate"):
         assert f"GreaterThanOrEqual({column},2024-01-15T00:00)" in plan

@@ -6,6 +6,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -63,6 +64,18 @@ def test_counted_copies_are_written_and_reported_one_by_one(strained, tmp_path,
     assert read_delivery(tmp_path / "a.csv")[1] == [[cell] for cell, copies in counts.items() for _ in range(copies)]
 
 
+def test_tasks_that_die_half_way_leave_no_trace_in_file_or_count(strained, tmp_path):
+    @F.udf("string")
+    def dies_on_first_attempt(number):
+        if number in range(999, 8000, 1000) and TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+        return str(number)
+
+    layout = Layout(["number"], order_by=["id"], cells={"number": dies_on_first_attempt("id")})
+    assert write_csv(strained.range(8000), str(tmp_path / "a.csv"), layout, single_file=True) == 8000
+    assert read_delivery(tmp_path / "a.csv") == (["number"], [[str(number)] for number in range(8000)])
+
+
 def test_identical_records_are_spread_over_parts(strained, tmp_path):
     rows = strained.range(4000, numPartitions=8).select(F.lit("same").alias("cell"))
     write_csv(rows, str(tmp_path / "a.csv"), Layout(["cell"], order_by=["cell"]))
