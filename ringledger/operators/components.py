@@ -1,43 +1,44 @@
-"""Connected components by repeated contraction.
+"""Connected components by repeated contraction, until no edge is left.
 
-In each pass every node merges into its neighbour with the lowest hash, which removes a steady share
-of the nodes whatever the graph's shape, so even a long chain takes logarithmically many passes
-(Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
+In each pass every node merges into its lowest neighbour. Passes take turns in what "lowest" means:
+the node's own value, which collapses a clique or a star around its smallest node at once, and a
+fresh hash, which removes a steady share of the nodes whatever the graph's shape. Even a long chain
+therefore takes logarithmically many passes (Bögeholz, Brand and Todor, "In-database connected
+component analysis", ICDE 2020).
 """
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.operators.skew import lookup_join
-from ringledger.storage.workspace import materialize
+from ringledger.storage.workspace import interim_tables, materialize
 
-# Once contraction has left no more edges than this, one task finishes the job.
-EDGES_PER_TASK = 200_000
 
-
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Give each `node` that an edge (`a`, `b`) joins to another its `component`, named after one of its nodes."""
-    edges = _simple_edges(edges)
-    merges = []
-    while edges.count() > edges_per_task:
-        merge = materialize(_merge_targets(edges, seed=len(merges)))
-        edges = _simple_edges(_relabel(_relabel(edges, "a", merge), "b", merge, edges))
-        merges.append(merge)
+    with interim_tables(edges.sparkSession) as store:
+        edges = store(_simple_edges(edges))
+        merges = []
+        while not merges or not edges.isEmpty():
+            merge = store(_merge_targets(edges, turn=len(merges)))
+            edges = store(_simple_edges(_relabel(_relabel(edges, "a", merge), "b", merge, edges)))
+            merges.append(merge)
 
-    labels = _label_small_graph(edges)
-    for merge in reversed(merges):
-        labels = _relabel(merge, "component", materialize(labels))
-    return labels
+        labels = merges.pop()
+        while merges:
+            labels = _relabel(merges.pop(), "component", labels)
+            labels = store(labels) if merges else labels
+        return materialize(labels)
 
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
-    return materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the lowest-hashing of itself and its neighbours. It is an aggregate, so hubs do no harm."""
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("component")) for end in "ab"]
+def _merge_targets(edges: DataFrame, turn: int) -> DataFrame:
+    """For each node, the lowest of itself and its neighbours. It is an aggregate, so hubs do no harm."""
+    ranks = {end: F.xxhash64(F.lit(turn), end) if turn % 2 else F.lit(0) for end in "ab"}
+    ends = [F.struct(rank.alias("rank"), F.col(end).alias("component")) for end, rank in ranks.items()]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["component"].alias("component"))
 
@@ -45,23 +46,3 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 def _relabel(rows: DataFrame, column: str, labels: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
     joined = lookup_join(rows, labels.toDF(column, "_label"), [column], keys_from=keys_from)
     return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
-
-
-def _label_small_graph(edges: DataFrame) -> DataFrame:
-    # Nested, so that it is shipped by value and executors need not have this package.
-    def union_find(batches):
-        parents = {}
-
-        def root(node):
-            while (parent := parents.setdefault(node, node)) != node:
-                parents[node] = node = parents[parent]
-            return node
-
-        for batch in batches:
-            for a, b in zip(*batch.to_pydict().values()):
-                parents[root(a)] = root(b)
-        if parents:
-            columns = list(parents), list(map(root, parents))
-            yield pa.record_batch([pa.array(nodes, batch.schema.types[0]) for nodes in columns], ["node", "component"])
-
-    return edges.coalesce(1).mapInArrow(union_find, edges.toDF("node", "component").schema)

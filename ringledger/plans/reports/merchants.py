@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ringledger.functions.calls import talk_seconds
 from ringledger.functions.text import has_text
-from ringledger.operators.components import EDGES_PER_TASK, connected_components
+from ringledger.operators.components import connected_components
 from ringledger.operators.merchants import best_merchants
 from ringledger.operators.relational import filter_not_null, sums
 from ringledger.operators.skew import lookup_join
@@ -39,7 +39,6 @@ def cluster_merchants(
     calls: DataFrame,
     merchant_history: DataFrame,
     shared_line_merchants: int = SHARED_LINE_MERCHANTS,
-    edges_per_task: int = EDGES_PER_TASK,
 ) -> DataFrame:
     """Group the merchants that a chain of common phones links, leaving shared lines out of the chains."""
     phones = calls.where(has_text("accountcode") & has_text("phonenumber")).select("accountcode", "phonenumber")
@@ -48,7 +47,7 @@ def cluster_merchants(
 
     # A star around its first merchant connects a phone's merchants as well as all their pairs would.
     stars = circles.select(F.col("merchants")[0].alias("a"), F.explode("merchants").alias("b"))
-    components = connected_components(stars, edges_per_task).toDF("merchantid", "component")
+    components = connected_components(stars).toDF("merchantid", "component")
 
     called = lookup_join(named, phones.select("accountcode").distinct(), ["accountcode"], "semi")
     tallies = called.selectExpr("merchantid", "0 AS phones").union(circles.selectExpr("merchants[0]", "1"))

@@ -1,13 +1,20 @@
 """Scratch space that every executor can reach and that outlives any one of them."""
 
+import itertools
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringledger.storage.files import Location
+from ringledger.storage.files import Location, literal_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Store = Callable[[DataFrame], DataFrame]
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder in the cluster's shared folder. It is removed when the application ends."""
@@ -19,10 +26,28 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, survives the loss of executors and tells the planner the rows' true size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'rows')}/table"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, f"{scratch_folder(rows.sparkSession, 'rows')}/table")
+
+
+@contextmanager
+def interim_tables(spark: SparkSession) -> Iterator[Store]:
+    """Give a function like `materialize` whose tables are removed when the block ends.
+
+    Meanwhile Spark drops each step's shuffle files as soon as its table is written, so a job of
+    many steps needs the disk of its largest step, not of all of them.
+    """
+    numbers, setting = itertools.count(), spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    with Location(spark, scratch_folder(spark, "steps")).staging() as folder:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+        try:
+            yield lambda rows: _stored(rows, f"{folder}/step-{next(numbers)}", compression="zstd")
+        finally:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, setting)
+
+
+def _stored(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(path, compression=compression)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -30,7 +55,7 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="ringledger-"))
     return context.getCheckpointDir()

@@ -130,12 +130,11 @@ def test_combinations_are_counted_without_being_built(spark):
     assert rows_of(priority_lookup(frame(spark, "accountcode string", [("other",)]), table)) == [("other", None)]
 
 
-@pytest.mark.parametrize("edges_per_task", [8, 10_000])
-def test_components_of_a_chain_a_star_and_a_ring(strained, edges_per_task):
+def test_components_of_a_chain_a_star_and_a_ring(strained):
     chain, star, ring = ([f"{shape}{n}" for n in range(size)] for shape, size in [("c", 60), ("s", 40), ("r", 3)])
     edges = [*itertools.pairwise(chain), *((leaf, star[0]) for leaf in star), *itertools.pairwise([*ring, ring[0]])]
     graph = frame(strained, "a string, b string", [*edges, *edges[:5], ("loop", "loop"), ("c1", None)])
-    labels = rows_of(connected_components(graph, edges_per_task))
+    labels = rows_of(connected_components(graph))
     assert sorted(node for node, _ in labels) == sorted(chain + star + ring)
     assert sorted(Counter(label for node, label in labels if node[0] == label[0]).values()) == [3, 40, 60]
 
