@@ -40,7 +40,7 @@ def map_with_counts(
 
     Both functions get slices of `texts` with one row per `identity`, and in `copies` the number of
     rows that it stands for. `keys_of` returns well-mixed 64-bit keys, about one per `bytes_per_key`
-    bytes of text. `use` also gets a function from such keys to their counts. A key has the same
+    bytes of text. `use` also gets a function from those same keys to their counts. A key has the same
     count everywhere. It is too high for about one key in ten thousand, whose 32-bit tag another key
     of its bucket shares, and never too low, up to 2³¹.
     """

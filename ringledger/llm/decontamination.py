@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringledger.llm.arrays import expand, list_column, portions, run_bounds, window_classes, window_hashes
+from ringledger.llm.arrays import HashSet, expand, list_column, portions, run_bounds, window_classes, window_hashes
 from ringledger.llm.tables import Input, broadcast, read_table, with_computed
 from ringledger.llm.texts import SPACE_OR_PUNCTUATION, SPANS_TYPE, Texts, Words
 from ringledger.storage.workspace import materialize
@@ -40,7 +40,7 @@ class BenchmarkIndex:
             order = np.lexsort([classes, keys])
             bounds = run_bounds(classes[order])
             distinct = order[bounds[:-1]]
-            self._windows[size] = _HashSet(keys[distinct]), places[distinct], bounds, owners[order]
+            self._windows[size] = HashSet(keys[distinct]), places[distinct], bounds, owners[order]
 
     def search(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The start and end of every verified hit, and the sorted distinct pairs `text << 32 | item` that they make."""
@@ -63,22 +63,6 @@ class BenchmarkIndex:
         return np.concatenate(starts), np.concatenate(ends), pairs
 
 
-class _HashSet:
-    """Sorted hashes, behind a table of their leading bits that turns most misses away with one look."""
-
-    def __init__(self, hashes: np.ndarray):
-        bits = len(hashes).bit_length() + 4
-        self._hashes, self._shift, self._used = hashes, 64 - bits, np.zeros(1 << bits, bool)
-        self._used[hashes >> self._shift] = True
-
-    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Every pair of a place in `wanted` and a place in the set that hold the same hash."""
-        maybe = np.flatnonzero(self._used[(wanted >> self._shift).view(np.int64)])
-        first, last = (np.searchsorted(self._hashes, wanted[maybe], side) for side in ("left", "right"))
-        rows, places = expand(first, last - first)
-        return maybe[rows], places
-
-
 def find_contamination(
     documents: DataFrame, benchmark: DataFrame, words: int = 10, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:

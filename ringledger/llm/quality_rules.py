@@ -84,6 +84,12 @@ def judge_quality(
     return result if keep_text else result.drop("text")
 
 
+def drop_low_quality(documents: DataFrame, host: str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
+    """The documents, unchanged, that `judge_quality` keeps."""
+    given = Input(documents, text="text", host=host)
+    return given.result(judge_quality(given.rows, "host", rules).where("kept"))
+
+
 def fit_beta_prior(hosts: DataFrame) -> tuple[float, float]:
     """The beta distribution of failure rates behind the hosts' `documents` and `failures`, by the method of moments.
 

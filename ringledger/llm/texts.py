@@ -40,14 +40,17 @@ def slices(batch: pa.RecordBatch, limit: int = SLICE_BYTES) -> Iterator[pa.Recor
 
 
 class Texts:
-    """UTF-8 texts laid end to end in `data`, each followed by a line feed. A null text is empty."""
+    """UTF-8 texts laid end to end in `data`, each followed by a line feed. A null text is empty.
+
+    With `lower_case`, A to Z are lower-cased for every purpose but `without`.
+    """
 
     def __init__(self, column: pa.Array, lower_case: bool = False):
         texts = column.cast(pa.binary()).fill_null(b"").to_pylist()
         self.sizes = np.fromiter(map(len, texts), np.int64, len(texts))
         self.offsets = offsets_of(self.sizes + 1)
-        joined = b"\n".join([*texts, bytes(8)])
-        self._bytes = joined.lower() if lower_case else joined
+        self._original = b"\n".join([*texts, bytes(8)])
+        self._bytes = self._original.lower() if lower_case else self._original
         self.data = np.frombuffer(self._bytes, np.uint8, self.offsets[-1])
 
     def __len__(self) -> int:
@@ -87,7 +90,7 @@ class Texts:
         removed = covered(len(self.data), starts, ends)
         removed[self.offsets[1:] - 1] = True
         lost_before = offsets_of(ends - starts)[np.searchsorted(starts, self.offsets)] + np.arange(len(self) + 1)
-        return binary_column(self.offsets - lost_before, self.data[~removed])
+        return binary_column(self.offsets - lost_before, np.frombuffer(self._original, np.uint8, len(removed))[~removed])
 
 
 class Units:
