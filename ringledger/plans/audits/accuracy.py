@@ -30,19 +30,15 @@ def measure_fanout(recordings: DataFrame, calls: DataFrame, phone_history: DataF
 
 def find_merchant_conflicts(merchant_history: DataFrame) -> DataFrame:
     """The account codes that the merchant manifest lists more than once, with each merchant's share of the rows."""
-    return (
+    winners = materialize(
         winning_combinations(merchant_history)
         .where("total_combinations IS DISTINCT FROM 1")
         .groupBy("accountcode", "merchantid", "total_combinations")
         .agg(F.expr("if(count(combinations) = count(*), try_sum(combinations), NULL) AS combinations"))
-        .selectExpr(
-            "accountcode",
-            "merchantid",
-            "combinations",
-            "total_combinations",
-            "combinations < total_combinations AS ambiguous",
-        )
     )
+    verdicts = winners.groupBy("accountcode").agg((F.count("*") > 1).alias("ambiguous"))
+    judged = lookup_join(winners, verdicts, ["accountcode"], "inner")
+    return judged.select("accountcode", "merchantid", "combinations", "total_combinations", "ambiguous")
 
 
 def trace_ticket_ids(calls: DataFrame, recordings: DataFrame, crm_tickets: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ringledger.operators.relational import sums
 from ringledger.operators.skew import lookup_join
+from ringledger.plans.models.progress import Progress
 from ringledger.storage.workspace import materialize
 
 # The most campaigns for which the dense system, 8 MB at this size, is solved in one piece.
@@ -81,7 +82,8 @@ def _solve_iteratively(cells: DataFrame, penalty: float) -> DataFrame:
     start = _residuals(cells, cells.select("campid", F.lit(0.0).alias("effect")).distinct(), penalty)
     state = materialize(start.selectExpr("*", "0D AS effect", "residual / diagonal AS direction"))
     error = first_error = total(state, "residual * residual / diagonal")
-    while error > first_error * _RELATIVE_RESIDUAL**2:
+    progress = Progress("solving for the campaign effects")
+    while progress.record(error) > first_error * _RELATIVE_RESIDUAL**2:
         response = _residuals(without_values, state.selectExpr("campid", "direction AS effect"), penalty)
         state = materialize(state.join(response.selectExpr("campid", "residual AS response"), "campid"))
         step = -error / total(state, "direction * response")

@@ -17,6 +17,9 @@ from ringledger.storage.workspace import materialize
 # A campaign's daily rhythm starts from the centre's, which counts for this many of its own calls.
 CENTRE_WEIGHT = 200
 
+# Weekday volumes are learnt from at most this many days, so a placeholder date does not add centuries of silence.
+CALENDAR_DAYS = 364
+
 
 def forecast_volume(calls: DataFrame, first_day: date, days: int = 7) -> DataFrame:
     """Forecast every hour of `days` days from `first_day` on, from the calls before it, beside the actual counts.
@@ -59,10 +62,11 @@ def _centre_pattern(past: DataFrame, first_day: date) -> tuple[Column, Column]:
         by_day[day] += calls
         by_hour[hour] += calls
     everything = max(by_day.total(), 1)
-    # After a full week, a weekday without calls is a closing day; before that it is taken for an ordinary one.
-    under_a_week = by_day and (first_day - min(by_day)).days < 7
-    unseen = list(by_day.values()) if under_a_week else [0]
-    volumes = [[calls for day, calls in by_day.items() if day.weekday() == weekday] for weekday in range(7)]
-    weekdays = [median(seen or unseen) / everything for seen in volumes]
+    # Days without calls count too, from the first call on. A weekday that has not come round yet is an ordinary one.
+    ages = [(first_day - day).days for day in by_day]
+    oldest = max((age for age in ages if age <= CALENDAR_DAYS), default=1)
+    calendar = {day: by_day[day] for day in (first_day - timedelta(days=age) for age in range(1, oldest + 1))}
+    volumes = [[calls for day, calls in calendar.items() if day.weekday() == weekday] for weekday in range(7)]
+    weekdays = [median(seen or calendar.values()) / everything for seen in volumes]
     hours = [by_hour[hour] / everything for hour in range(24)]
     return F.get(F.lit(weekdays), F.weekday("call_day")), F.get(F.lit(hours), F.col("hour"))

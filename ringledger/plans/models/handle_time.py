@@ -64,10 +64,11 @@ def call_duration_model(
     """Train and store the duration model on earlier days, and predict each later answered call's length."""
     calls = filter_not_null(read_table(spark, data_dir, "calls"), "agentid").where(is_conversation())
     is_later = day_of("callstartdate") >= first_scored_day
-    path = model_path or f"{scratch_folder(spark, 'model')}/durations"
-    model = publish_table(train_duration_model(calls.where(~is_later)), path)
     later = calls.where(is_later).select("uniqueid", "agentid", "campid", "callstartdate", "callduration")
-    return predict_durations(later, model)
+    if model_path is None and later.isEmpty():
+        return later.withColumn("predicted_seconds", F.lit(1.0))
+    path = model_path or f"{scratch_folder(spark, 'model')}/durations"
+    return predict_durations(later, publish_table(train_duration_model(calls.where(~is_later)), path))
 
 
 def _fit_pace(calls: DataFrame, direct_limit: int) -> _Pace:

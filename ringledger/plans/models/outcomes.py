@@ -25,7 +25,9 @@ from ringledger.sources.tables import read_tables
 from ringledger.storage.workspace import materialize, scratch_folder
 
 HASHED_FEATURES = 2**12
-MAX_ITERATIONS = 25
+
+# A fit ends when its loss has settled to this tolerance. One that has not after so many steps fails.
+TOLERANCE, MAX_ITERATIONS = 1e-4, 2_000
 
 # The squared coefficients weigh as much as this many calls' loss, so rare categories stay near the average.
 PENALTY = 10.0
@@ -68,6 +70,8 @@ def infer_outcome_types(calls: DataFrame, dispositions: DataFrame, first_scored_
     is_example = F.isnotnull("known_type") & (day_of("callstartdate") < first_scored_day)
 
     examples = materialize(count_by(typed.where(is_example), [*_CALL_CATEGORIES, "known_type"], "calls"))
+    if dated.isEmpty():
+        return typed.selectExpr("uniqueid", "callstartdate", "known_type", "'' AS predicted_type", "1D AS confidence").limit(0)
     types = F.lit(examples.agg(F.sort_array(F.collect_set("known_type"))).first()[0]).cast("array<string>")
     labelled = examples.withColumn("label", F.array_position(types, F.col("known_type")) - 1.0)
     path = f"{scratch_folder(calls.sparkSession, 'model')}/outcomes"
@@ -87,6 +91,8 @@ def outbound_success_model(
     """Train and store the success model on earlier days, and score each later outbound call with it."""
     dials = label_dials(*read_tables(spark, data_dir, "calls", "dispositions"))
     is_later = day_of("callstartdate") >= first_scored_day
+    if dials.isEmpty():
+        return dials.withColumn("probability", F.lit(0.5))
     path = model_path or f"{scratch_folder(spark, 'model')}/success"
     train_success_model(dials.where(~is_later), path)
     return predict_success(dials.where(is_later), dials, path)
@@ -133,9 +139,12 @@ def _fit(examples: DataFrame, path: str) -> None:
     if not calls:
         raise ValueError("there are no calls with a known outcome to learn from")
     regression = LogisticRegression(
-        weightCol="calls", regParam=PENALTY / calls, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4
+        weightCol="calls", regParam=PENALTY / calls, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
     )
-    regression.fit(examples).save(path)
+    model = regression.fit(examples)
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        raise ArithmeticError(f"the fit did not converge in {MAX_ITERATIONS} steps")
+    model.save(path)
 
 
 def _score(rows: DataFrame, path: str) -> DataFrame:

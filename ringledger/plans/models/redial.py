@@ -10,6 +10,7 @@ from ringledger.operators.lookups import flag_success
 from ringledger.operators.ordered import MIN, Timeline, running
 from ringledger.operators.relational import count_by, filter_not_null, sums
 from ringledger.operators.skew import hot_keys, lookup_join
+from ringledger.plans.models.progress import Progress
 from ringledger.sources.tables import read_tables
 from ringledger.storage.workspace import materialize
 
@@ -79,7 +80,8 @@ def _solve_by_joins(transitions: DataFrame) -> DataFrame:
     moves = transitions.where("next_dispoid IS DISTINCT FROM dispoid")
     bounds = transitions.selectExpr(*_STATE, "double(succeeded) AS low", "1D AS high").distinct()
     means = [f"if(first(succeeded), 1, sum(visits * nvl({end}, 0)) / sum(visits)) AS {end}" for end in ("low", "high")]
-    while not bounds.where(F.col("high") - F.col("low") > _TOLERANCE).isEmpty():
+    progress, gap = Progress("solving for the chances of success"), F.col("high") - F.col("low")
+    while progress.record(bounds.where(gap > _TOLERANCE).agg(F.sum(gap)).first()[0] or 0.0):
         ahead = lookup_join(moves, bounds.withColumnRenamed("dispoid", "next_dispoid"), ["campid", "next_dispoid"])
         bounds = materialize(ahead.groupBy(*_STATE).agg(*map(F.expr, means)))
     states = transitions.groupBy(*_STATE).agg(*sums("visits"))

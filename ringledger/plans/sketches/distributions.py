@@ -1,35 +1,30 @@
 """The shape of the traffic, from summaries of fixed size instead of a shuffle of every call."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ringledger.functions.calls import is_connected, is_in_or_out
+from ringledger.operators.ordered import preceding
 from ringledger.operators.relational import count_by, filter_not_null
-from ringledger.operators.skew import shuffle_partitions
 from ringledger.sources.tables import read_table
 from ringledger.storage.workspace import materialize
 
-# A percentile's rank is off by at most one part in this many.
-PERCENTILE_ACCURACY = 2_000
-
 # A heavy phone outweighs this many average hash buckets.
 BUCKETS_PER_HEAVY_PHONE = 16
 
 
 def estimate_durations(calls: DataFrame, percentiles: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
-    """Percentiles of the durations of answered calls, per campaign and direction."""
-    spark = calls.sparkSession
-    quantiles = F.percentile_approx("callduration", [p / 100 for p in percentiles], PERCENTILE_ACCURACY)
-    return (
-        calls.where(is_in_or_out() & is_connected())
-        # One task merges all of a group's summaries, so their number must follow the cluster and not the input.
-        .coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
-        .groupBy("campid", "calltype")
-        .agg(
-            F.count("*").alias("call_count"),
-            *(quantiles[index].alias(f"p{p}_seconds") for index, p in enumerate(percentiles)),
-        )
-    )
+    """Percentiles of the durations of answered calls, per campaign and direction.
+
+    Durations are whole seconds, so a group's summary is its count of each, which does not grow with the
+    calls and gives the percentiles exactly.
+    """
+    group = ["campid", "calltype"]
+    counts = count_by(calls.where(is_in_or_out() & is_connected()), [*group, "callduration"], "calls")
+    so_far, total = F.sum("calls").over(preceding(group, ["callduration"])), F.sum("calls").over(Window.partitionBy(*group))
+    quantiles = (F.expr(f"min(if(100 * so_far >= {p} * total, callduration, NULL)) AS p{p}_seconds") for p in percentiles)
+    ranked = counts.withColumns({"so_far": so_far, "total": total})
+    return ranked.groupBy(*group).agg(F.sum("calls").alias("call_count"), *quantiles)
 
 
 def find_heavy_phones(calls: DataFrame, min_share: float = 0.001) -> DataFrame:

@@ -19,6 +19,7 @@ from ringledger.plans.models.outcomes import (
     outbound_success_model,
     predict_success,
 )
+from ringledger.plans.models.progress import Progress
 from ringledger.plans.models.redial import eventual_success_by_disposition, success_chances
 from ringledger.plans.models.segments import caller_segments, segment_callers
 from ringledger.sources.tables import read_table, read_tables
@@ -217,3 +218,29 @@ def test_every_agent_day_gets_a_score_and_a_rank(strained, awkward_dir):
     assert_same_rows(ranked[["agentid", "call_day", "call_count"]].to_numpy().tolist(), run_sql(awkward_dir, statement))
     assert list(ranked.anomaly_rank) == list(range(1, len(ranked) + 1))
     assert ranked.anomaly_score.is_monotonic_decreasing and np.isfinite(ranked.anomaly_score).all()
+
+
+@pytest.mark.parametrize("job", [call_duration_model, outbound_success_model, missing_disposition_model])
+def test_a_model_with_nothing_to_score_gives_no_rows(spark, empty_dir, awkward_dir, job):
+    result = job(spark, empty_dir)
+    assert (result.dtypes, rows_of(result)) == (job(spark, awkward_dir).dtypes, [])
+
+
+def test_a_fit_that_does_not_converge_fails(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("ringledger.plans.models.outcomes.MAX_ITERATIONS", 2)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        missing_disposition_model(spark, awkward_dir)
+
+
+@pytest.mark.parametrize("errors", [itertools.cycle([1.0, 2.0]), [1.0, float("nan")]])
+def test_a_stalled_solver_fails(errors):
+    with pytest.raises(ArithmeticError, match="has stalled"):
+        list(map(Progress("solving").record, errors))
+
+
+def test_forecast_counts_silent_days_as_zero(spark):
+    busy_sunday, mondays = [datetime(2024, 1, 7, 9)] * 100, [datetime(2024, 1, day, 9) for day in (1, 8, 15)]
+    starts = [datetime(1, 1, 1), *busy_sunday, *mondays]
+    forecast = forecast_volume(frame(spark, "calls", [{"campid": 1, "callstartdate": at} for at in starts]), date(2024, 1, 22))
+    by_weekday = dict(rows_of(forecast.groupBy(F.weekday("hour_start")).sum("forecast_calls")))
+    assert (by_weekday[0], by_weekday[6]) == pytest.approx((1, 0))
