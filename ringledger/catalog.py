@@ -4,11 +4,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from ringledger.plans.audits import accuracy, completeness, source_quality
+from ringledger.plans.audits import accuracy, completeness, reconciliation, source_quality
 from ringledger.plans.exports import supplements
-from ringledger.plans.ingest import deduplicate, feed
+from ringledger.plans.ingest import corrections, deduplicate, feed
 from ringledger.plans.models import agent_outliers, forecast, handle_time, outcomes, redial, segments
-from ringledger.plans.reports import agents, contacts, merchants, traffic
+from ringledger.plans.reports import agents, contacts, merchants, timeline, traffic
 from ringledger.plans.sketches import distributions, membership, reach
 from ringledger.streaming import activity, latest, recordings
 
@@ -24,6 +24,9 @@ REPORTS = _by_name(
     deduplicate.deduplicated_calls,
     feed.text_duration_formats,
     feed.manifest_restatement,
+    corrections.call_correction_history,
+    reconciliation.delivery_reconciliation,
+    timeline.call_leg_timeline,
     completeness.manifest_exclusion_funnel,
     completeness.orphan_recordings,
     completeness.recording_coverage,

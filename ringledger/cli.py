@@ -13,14 +13,15 @@ from ringledger.plans.exports.backfill import backfill_manifest
 from ringledger.plans.exports.daily_run import run_daily_exports
 from ringledger.plans.exports.increments import deliver_increments
 from ringledger.plans.exports.manifests import MANIFESTS, export_manifest
-from ringledger.plans.exports.ordered_files import number_daily_records, publish_daily_files
-from ringledger.plans.exports.supplements import export_supplements, find_late_recordings
+from ringledger.plans.exports.ordered_files import publish_daily_files
+from ringledger.plans.exports.supplements import export_supplements, late_recordings_of
 from ringledger.plans.ingest.archive import load_archive
+from ringledger.plans.ingest.erasure import erase_callers
 from ringledger.plans.ingest.extract import extract_day, search_recordings
 from ringledger.plans.ingest.feed import merge_feed, open_call_table, screen_feed
 from ringledger.plans.ingest.snapshot import Snapshot
 from ringledger.session import build_session
-from ringledger.sources.config import DEFAULT_SECTION, load_source
+from ringledger.sources.config import DEFAULT_SECTION, load_source, section_for
 from ringledger.sources.tables import ParquetSource, Source
 from ringledger.storage.outbox import Delivery, Outbox
 from ringledger.storage.tables import publish_table
@@ -35,8 +36,11 @@ def export(spark: SparkSession, args: Arguments) -> None:
 
 
 def daily(spark: SparkSession, args: Arguments) -> None:
-    """Publish whichever of the three manifests are still missing for a date."""
-    sources = {name: _source(spark, args, name) for name in MANIFESTS}
+    """Publish the three manifests for a date, or those that an unfinished run left missing."""
+    described = args.source.endswith(".toml")
+    sections = {name: section_for(args.source, name) if described else DEFAULT_SECTION for name in MANIFESTS}
+    opened = {section: _source(spark, args, section) for section in set(sections.values())}
+    sources = {name: opened[section] for name, section in sections.items()}
     deliveries = run_daily_exports(spark, sources, args.as_of, args.run_time, args.vendor, args.out, args.single_file)
     _show(deliveries.values())
 
@@ -44,7 +48,7 @@ def daily(spark: SparkSession, args: Arguments) -> None:
 def backfill(spark: SparkSession, args: Arguments) -> None:
     """Rebuild a manifest for a range of days, or for all days on file."""
     source, outbox = _source(spark, args, args.manifest), _outbox(args, args.manifest)
-    manifest, period = MANIFESTS[args.manifest], Period.of_days(*args.days) if args.days else None
+    manifest, period = MANIFESTS[args.manifest], _period(args)
     run_time, resume = args.resume or args.run_time, args.resume is not None
     _show(backfill_manifest(spark, manifest, source, run_time, args.vendor, outbox, period, resume))
 
@@ -56,14 +60,14 @@ def increments(spark: SparkSession, args: Arguments) -> None:
 
 def supplements(spark: SparkSession, args: Arguments) -> None:
     """Publish the recordings that were logged on a later day than their call."""
-    late = find_late_recordings(*map(_source(spark, args).table, ["recordings", "calls"]))
+    late = late_recordings_of(_source(spark, args), _period(args))
     _show(export_supplements(late, _outbox(args, "supplement"), args.run_time))
 
 
 def daily_files(spark: SparkSession, args: Arguments) -> None:
-    """Publish every day's recording list as one byte-exact file."""
-    records = number_daily_records(*map(_source(spark, args).table, ["recordings", "calls", "agents"]))
-    _show(publish_daily_files(records, args.out, args.prefix or "recordings", args.run_time))
+    """Publish each day's recording list as one byte-exact file."""
+    prefix = args.prefix or "recordings"
+    _show(publish_daily_files(_source(spark, args), args.out, prefix, args.run_time, _period(args)))
 
 
 def snapshot(spark: SparkSession, args: Arguments) -> None:
@@ -93,6 +97,11 @@ def merge(spark: SparkSession, args: Arguments) -> None:
     merge_feed(open_call_table(spark, args.out, source), source.table("call_feed"))
 
 
+def erase(spark: SparkSession, args: Arguments) -> None:
+    """Write the tables without the callers who asked to be erased, with a receipt."""
+    erase_callers(_source(spark, args), spark.read.parquet(args.requests), args.out)
+
+
 def unarchive(spark: SparkSession, args: Arguments) -> None:
     """Load a folder of published manifests into a new typed table."""
     load_archive(spark, args.archive, args.out)
@@ -118,6 +127,9 @@ def build_parser(now: datetime) -> argparse.ArgumentParser:
         "archive": {"help": "folder of published manifests"},
         "--data": {"required": True, "help": "folder of Parquet tables"},
         "--source": {"required": True, "help": "folder of Parquet tables, or a .toml file that describes sources"},
+        "--day-column": {"help": "date column by which the folder's calls and recordings are partitioned"},
+        "--zone": {"help": "the centre's time zone, if the folder's times are instants"},
+        "--requests": {"required": True, "help": "Parquet table with a phonenumber column"},
         "--snapshot": {"help": "read calls and recordings from the snapshot in this folder"},
         "--out": {"required": True, "help": "folder to write to"},
         "--vendor": {"required": True, "help": "label in the vendor column"},
@@ -138,22 +150,23 @@ def build_parser(now: datetime) -> argparse.ArgumentParser:
 
     def add(run: Callable[[SparkSession, Arguments], None], *names: str) -> None:
         command = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run, snapshot=None)
+        command.set_defaults(run=run, snapshot=None, day_column=None, zone=None)
         for name in (*names, "--out"):
             command.add_argument(name, **options[name])
 
-    reads, publishes = ("--source", "--snapshot"), ("--prefix", "--single-file")
+    reads, publishes = ("--source", "--day-column", "--zone", "--snapshot"), ("--prefix", "--single-file")
     add(export, "manifest", *reads, *publishes, "--vendor", "--as-of", "--run-time")
     add(daily, *reads, "--single-file", "--vendor", "--as-of", "--run-time")
     add(backfill, "manifest", *reads, *publishes, "--vendor", "--days", "--run-time", "--resume")
     add(increments, *reads, *publishes, "--until")
-    add(supplements, *reads, *publishes, "--run-time")
-    add(daily_files, *reads, "--prefix", "--run-time")
-    add(snapshot, "--source", "--day")
+    add(supplements, *reads, *publishes, "--days", "--run-time")
+    add(daily_files, *reads, "--prefix", "--days", "--run-time")
+    add(snapshot, "--source", "--day-column", "--zone", "--day")
     add(extract, *reads, "--as-of")
     add(search, *reads, "--between", "--call-types", "--label")
     add(screen, "--source")
     add(merge, *reads)
+    add(erase, "--source", "--requests")
     add(unarchive, "archive")
     add(report, "report", "--data")
     add(stream, "stream", "--data")
@@ -169,11 +182,17 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _source(spark: SparkSession, args: Arguments, section: str = DEFAULT_SECTION) -> Source:
-    described = args.source.endswith(".toml")
-    origin = load_source(spark, args.source, section) if described else ParquetSource(spark, args.source, verify=True)
+    if args.source.endswith(".toml"):
+        origin = load_source(spark, args.source, section)
+    else:
+        origin = ParquetSource(spark, args.source, verify=True, day_column=args.day_column, zone=args.zone)
     return Snapshot(spark, args.snapshot, origin) if args.snapshot else origin
 
 
+def _period(args: Arguments) -> Period | None:
+    return Period.of_days(*args.days) if args.days else None
+
+
 def _outbox(args: Arguments, default_prefix: str) -> Outbox:
     return Outbox(args.out, args.prefix or default_prefix, args.single_file)
 

@@ -4,8 +4,10 @@ Call times carry no zone. Spark's `date_format`, `date_trunc` and `timestamp_dif
 through the session zone, which shifts times inside a daylight-saving gap, so they are avoided here.
 """
 
+from collections.abc import Iterable
 from datetime import date, datetime, time, timedelta
 from typing import NamedTuple
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ _TIMESTAMP_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):[0-5]\d:[0-5
 
 
 class Period(NamedTuple):
-    """A half-open span of wall-clock time, `start` included and `end` excluded."""
+    """A half-open span of wall-clock time, `start` included and `end` excluded. At `datetime.max` it has no end."""
 
     start: datetime
     end: datetime
@@ -27,7 +29,7 @@ class Period(NamedTuple):
         """The whole of one day, or of all days from `first` to `last`."""
         if last is not None and last < first:
             raise ValueError(f"the last day, {last}, comes before the first, {first}")
-        return cls(datetime.combine(first, time.min), datetime.combine(last or first, time.min) + timedelta(days=1))
+        return cls(datetime.combine(first, time.min), shifted(datetime.combine(last or first, time.min), DAY))
 
     @property
     def last_day(self) -> date:
@@ -39,6 +41,37 @@ class Period(NamedTuple):
         return list(map(date.fromordinal, range(self.start.toordinal(), self.last_day.toordinal() + 1)))
 
 
+def shifted(moment: datetime, seconds: float) -> datetime:
+    """A time moved by some seconds, but no further than the ends of the calendar, where placeholder dates lie."""
+    return moment + max(datetime.min - moment, min(timedelta(seconds=seconds), datetime.max - moment))
+
+
+def neighbouring_days(days: Iterable[date], before: int, after: int) -> set[date]:
+    """These days and so many before and after each, as far as the calendar goes."""
+    midnights = [datetime.combine(day, time.min) for day in days]
+    return {shifted(start, step * DAY).date() for start in midnights for step in range(-before, after + 1)}
+
+
+def day_literal(day: date) -> Column:
+    """A date literal. `F.lit` fails on years before 1000."""
+    return F.lit(day.isoformat()).cast("date")
+
+
+def local_time(instant: Column, zone: str) -> Column:
+    """What the clocks of a zone show at an instant, whatever the session's own zone."""
+    utc = F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+
+
+def in_utc(period: Period, zone: str) -> Period:
+    """The span of UTC that holds a period of a zone's wall-clock time, which may skip or repeat an hour."""
+    starts, ends = (
+        [shifted(moment, -ZoneInfo(zone).utcoffset(moment.replace(fold=fold)).total_seconds()) for fold in (0, 1)]
+        for moment in period
+    )
+    return Period(min(starts), max(ends))
+
+
 def wall_clock(moment: datetime) -> Column:
     """A zoneless timestamp literal. `F.lit` would read the value in this machine's zone."""
     if moment.tzinfo is not None:
@@ -109,6 +142,14 @@ def timestamp_text(moment: Column) -> Column:
     return F.when(text.contains("."), F.rpad(text, F.instr(text, ".") + 6, "0")).otherwise(text)
 
 
+def offset_text(instant: Column, zone: str) -> Column:
+    """A zone's offset from UTC at an instant, as `+05:30`, with seconds only if it has any."""
+    seconds = seconds_between(local_time(instant, "UTC"), local_time(instant, zone))
+    size = F.abs(seconds)
+    text = F.format_string("%02d:%02d:%02d", F.floor(size / HOUR), F.floor(size / MINUTE) % 60, size % 60)
+    return F.concat(F.when(seconds < 0, "-").otherwise("+"), F.regexp_replace(text, r":00\z", ""))
+
+
 def parse_timestamp(text: Column) -> Column:
     """Read a real time written exactly as `yyyy-MM-dd HH:mm:ss[.ffffff]`, with a space or `T`; else null."""
     return F.when(text.rlike(_TIMESTAMP_PATTERN), text.try_cast("timestamp_ntz"))

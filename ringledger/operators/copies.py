@@ -11,7 +11,8 @@ from ringledger.operators.skew import shuffle_partitions
 
 COPIES_PER_PIECE = 100
 
-_COPIES_PER_SHARE = 10_000
+# What one task makes of one row, when the copies are spread.
+COPIES_PER_SHARE = 10_000
 
 
 def split_copies(rows: DataFrame, spread: bool = False) -> DataFrame:
@@ -22,7 +23,7 @@ def split_copies(rows: DataFrame, spread: bool = False) -> DataFrame:
     """
     pieces = rows.withColumn("copies_before", F.lit(0))
     if spread:
-        pieces = _cut(pieces, _COPIES_PER_SHARE).repartition(shuffle_partitions(rows.sparkSession))
+        pieces = _cut(pieces, COPIES_PER_SHARE).repartition(shuffle_partitions(rows.sparkSession))
     return _cut(pieces, COPIES_PER_PIECE)
 
 

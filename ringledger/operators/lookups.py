@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.functions.calls import SUCCESS
-from ringledger.operators.copies import make_copies, split_copies
+from ringledger.operators.copies import COPIES_PER_SHARE, make_copies, split_copies
 from ringledger.operators.matching import flag_matches
-from ringledger.operators.relational import count_by, distinct_on, filter_not_null, sums
-from ringledger.operators.skew import hot_keys, lookup_join
+from ringledger.operators.relational import distinct_on, filter_not_null, sums
+from ringledger.operators.skew import fits_broadcast, hot_keys, likely_matches, lookup_join
+from ringledger.storage.workspace import materialize
+
+_PHONE = ["phonenumber"]
 
 
 def lookup_agent(calls: DataFrame, agents: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
@@ -40,12 +43,12 @@ def one_name_per_id(table: DataFrame) -> DataFrame:
 
 def lookup_ticket(calls: DataFrame, crm_tickets: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
     """Add `ticketid`, the smallest ticket as text that the CRM holds for the phone. Calls never multiply."""
-    return lookup_join(calls, distinct_on(_tickets(crm_tickets), ["phonenumber"]), ["phonenumber"], keys_from=keys_from)
+    return lookup_join(calls, distinct_on(_tickets(crm_tickets), _PHONE), _PHONE, keys_from=keys_from)
 
 
 def history_counts(phone_history: DataFrame) -> DataFrame:
     """One row per `phonenumber` in the histories, with its number of `history_rows`."""
-    return count_by(filter_not_null(phone_history, "t1"), [F.col("t1").alias("phonenumber")], "history_rows")
+    return _mentions(phone_history).groupBy("phonenumber").agg(*sums("history_rows"))
 
 
 def count_history_matches(
@@ -53,16 +56,22 @@ def count_history_matches(
 ) -> DataFrame:
     """Add `t1` and, as by `split_copies`, one of the call's `copies` per history row with its phone.
 
-    Given `crm_tickets`, the same join also does the work of `lookup_ticket`, which saves the calls a shuffle.
+    The histories may be given as their `history_counts`. Given `crm_tickets`, the same join also does
+    the work of `lookup_ticket`, which saves the calls a shuffle. Both tables are undated and outgrow
+    any day's calls, so unless they are small they are cut to the phones of `keys_from` as they are read.
     """
-    phones = history_counts(phone_history)
+    mentions, totals = _mentions(phone_history), sums("history_rows")
     if crm_tickets is not None:
-        mentions = filter_not_null(phone_history, "t1").selectExpr("t1 AS phonenumber", "1 AS history_rows")
-        both = mentions.unionByName(_tickets(crm_tickets), allowMissingColumns=True)
-        phones = both.groupBy("phonenumber").agg(*sums("history_rows"), F.min("ticketid").alias("ticketid"))
-    counted = lookup_join(calls, phones, ["phonenumber"], keys_from=keys_from)
+        mentions = mentions.unionByName(_tickets(crm_tickets), allowMissingColumns=True)
+        totals.append(F.min("ticketid").alias("ticketid"))
+    if fits_broadcast(mentions):
+        phones, has_hot_phone = mentions.groupBy("phonenumber").agg(*totals), hot_keys(mentions, _PHONE) is not None
+    else:
+        wanted = mentions if keys_from is None else likely_matches(mentions, keys_from, _PHONE)
+        phones = materialize(wanted.groupBy("phonenumber").agg(*totals))
+        has_hot_phone = not phones.where(F.col("history_rows") > COPIES_PER_SHARE).isEmpty()
+    counted = lookup_join(calls, phones, _PHONE, keys_from=keys_from)
     matched = counted.selectExpr("*", "if(history_rows > 0, phonenumber, NULL) AS t1", "nvl(history_rows, 1) AS copies")
-    has_hot_phone = hot_keys(filter_not_null(phone_history, "t1"), ["t1"]) is not None
     return split_copies(matched.drop("history_rows"), spread=has_hot_phone)
 
 
@@ -77,5 +86,11 @@ def flag_success(calls: DataFrame, dispositions: DataFrame, keys_from: DataFrame
     return flag_matches(calls, successes, ["dispoid"], "succeeded", keys_from)
 
 
+def _mentions(phone_history: DataFrame) -> DataFrame:
+    if "history_rows" in phone_history.columns:
+        return phone_history
+    return filter_not_null(phone_history, "t1").selectExpr("t1 AS phonenumber", "1L AS history_rows")
+
+
 def _tickets(crm_tickets: DataFrame) -> DataFrame:
     return filter_not_null(crm_tickets, "phone1").selectExpr("phone1 AS phonenumber", "string(ticketid) AS ticketid")

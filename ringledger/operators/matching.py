@@ -8,17 +8,15 @@ from pyspark.sql import functions as F
 
 from ringledger.functions.times import day_of
 from ringledger.operators.relational import filter_not_null
-from ringledger.operators.skew import hot_sides, lookup_join, salted_join
+from ringledger.operators.skew import fits_broadcast, lookup_join, pair_join
+from ringledger.storage.workspace import materialize
 
 # A call and a recording belong to the same manifest entry when they agree on these.
 ACCOUNT_DAY = ("accountcode", "report_day")
 
 
 class Matched(NamedTuple):
-    """Pairs of a recording and a call, and the cheapest table that shows their hot keys.
-
-    That is the calls, unless a call has so many recordings that they make its phone or agent hot.
-    """
+    """Pairs of a recording and a call, and a table with all their keys that is cheap to read again."""
 
     pairs: DataFrame
     keys_from: DataFrame
@@ -29,15 +27,20 @@ def match_recordings(recordings: DataFrame, calls: DataFrame) -> DataFrame:
 
     A call at 23:59 whose recording is logged at 00:01 pairs on neither day.
     """
-    return match_for_lookups(recordings, calls).pairs
+    return pair_join(with_report_day(calls, "callstartdate"), with_report_day(recordings, "eventdate"), ACCOUNT_DAY)
 
 
 def match_for_lookups(recordings: DataFrame, calls: DataFrame) -> Matched:
-    """Like `match_recordings`, for pairs that go on to be joined by phone, agent or the like."""
-    started, logged = with_report_day(calls, "callstartdate"), with_report_day(recordings, "eventdate")
-    hot_calls, hot_recordings = hot_sides(started, logged, ACCOUNT_DAY)
-    pairs = salted_join(started, logged, ACCOUNT_DAY, "inner", hot_calls, hot_recordings)
-    return Matched(pairs, keys_from=started if hot_recordings is None else pairs)
+    """Like `match_recordings`, for pairs that go on to be joined by phone, agent or the like.
+
+    Unless both tables are small the pairs are stored, so that a lookup's search for hot keys reads
+    one column of them rather than the calls.
+    """
+    pairs = match_recordings(recordings, calls)
+    if fits_broadcast(calls) and fits_broadcast(recordings):
+        return Matched(pairs, keys_from=calls)
+    stored = materialize(pairs)
+    return Matched(stored, keys_from=stored.select(*calls.columns))
 
 
 def with_report_day(rows: DataFrame, time: str) -> DataFrame:

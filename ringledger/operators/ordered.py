@@ -12,9 +12,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ringledger.functions.times import MINUTE, floor_time, plus_seconds
+from ringledger.functions.times import MINUTE, floor_time, plus_seconds, seconds_between
 from ringledger.operators.relational import count_by, filter_not_null, nulls_last, sums, union_tables
-from ringledger.operators.skew import hot_keys, lookup_join, salted_join, same_key_types
+from ringledger.operators.skew import hot_keys, hot_salts, lookup_join, salted_join, same_key_types, stored_if_large
 from ringledger.storage.workspace import materialize
 
 SLICE_SECONDS = MINUTE
@@ -37,6 +37,7 @@ class Timeline(NamedTuple):
 
     `hot` is the condition from `hot_keys`; those groups are cut into one-minute slices. Rows of one
     instant always share a slice, so collapse repeats first. `ties` orders the rows of an instant.
+    If `time` is no timestamp, give its `slices`: a whole number that never falls as it rises.
     """
 
     keys: Sequence[str]
@@ -44,6 +45,7 @@ class Timeline(NamedTuple):
     hot: Column | None
     ties: Sequence[str | Column] = ()
     latest_first: bool = False
+    slices: Column | None = None
 
 
 def running(
@@ -57,8 +59,8 @@ def running(
         return rows.withColumn(name, fold.aggregate(value).over(preceding(keys, order, inclusive)))
 
     slice_keys = [*keys, "_slice"]
-    unsliced = F.lit("1970-01-01").cast("timestamp_ntz")
-    sliced = rows.withColumn("_slice", F.when(hot, floor_time(F.col(timeline.time), SLICE_SECONDS)).otherwise(unsliced))
+    minutes = F.floor(seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01'"), F.col(timeline.time)) / SLICE_SECONDS)
+    sliced = rows.withColumn("_slice", F.when(hot, minutes if timeline.slices is None else timeline.slices).otherwise(0))
     totals = sliced.where(hot).groupBy(*slice_keys).agg(fold.aggregate(value).alias("_total"))
     earlier_slices = preceding(keys, [direction("_slice")], inclusive=False)
     carried = totals.select(*slice_keys, fold.aggregate(F.col("_total")).over(earlier_slices).alias("_carried"))
@@ -82,8 +84,8 @@ def as_of_join(
     `forward` takes the earliest event at or after that time instead, and `strict` passes over events
     at the very same instant. Simultaneous events tie to the smallest by their other columns, nulls
     last. Rows without a key or time are left out. Rows and events are merged in time order, so they
-    are never paired with each other. If they are costly to compute, pass the tables that their keys
-    come from as `keys_from`.
+    are never paired with each other. Both are computed once, and stored unless they are small. With
+    `keys_from`, cheap tables that hold their keys, they are stored only if a key is hot.
     """
     keys = list(on)
     payload = [event_time, *(name for name in events.columns if name not in (*keys, event_time))]
@@ -91,17 +93,20 @@ def as_of_join(
     marks = filter_not_null(events, *keys, event_time).select(
         *keys, F.col(event_time).alias("_at"), nulls_last(*payload).alias("_event")
     )
-    all_keys = filter_not_null(union_tables(keys_from or [probes, marks], keys), *keys)
+    merged = probes.unionByName(marks, allowMissingColumns=True)
+    merged = merged if keys_from else stored_if_large(merged)
+    all_keys = filter_not_null(union_tables(keys_from or [merged], keys), *keys)
     hot = hot_keys(all_keys, keys) if same_key_types(rows, events, keys) else None
     # Rows have no `_event`, so the place of nulls decides whether they see the events of their own instant.
     tie = F.desc_nulls_first("_event") if strict else F.desc_nulls_last("_event")
     timeline = Timeline(keys, "_at", hot, [tie], latest_first=forward)
 
     if hot is None:
-        matched = _match_whole_groups(probes, marks, timeline)
+        matched = _match_whole_groups(merged, timeline)
     else:
-        ordinary = _match_whole_groups(probes.where(~hot), marks.where(~hot), timeline)
-        matched = ordinary.unionByName(_match_in_slices(probes.where(hot), marks.where(hot), timeline))
+        merged = materialize(merged) if keys_from else merged
+        ordinary = _match_whole_groups(merged.where(~hot), timeline)
+        matched = ordinary.unionByName(_match_in_slices(merged.where(hot), timeline))
     return matched.select(*rows.columns, *(f"_match.{name}" for name in payload))
 
 
@@ -167,19 +172,17 @@ def trailing_days(keys: Sequence[str], day: str, days: int) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(F.unix_date(day)).rangeBetween(1 - days, Window.currentRow)
 
 
-def _match_whole_groups(probes: DataFrame, marks: DataFrame, timeline: Timeline) -> DataFrame:
+def _match_whole_groups(merged: DataFrame, timeline: Timeline) -> DataFrame:
     direction = F.desc if timeline.latest_first else F.asc
     seen = preceding(timeline.keys, [direction("_at"), *timeline.ties])
-    merged = probes.unionByName(marks, allowMissingColumns=True)
     matched = merged.withColumn("_match", F.last("_event", ignorenulls=True).over(seen))
     return matched.where(F.isnull("_event")).drop("_event")
 
 
-def _match_in_slices(probes: DataFrame, marks: DataFrame, timeline: Timeline) -> DataFrame:
+def _match_in_slices(merged: DataFrame, timeline: Timeline) -> DataFrame:
     """Match each distinct instant once, then hand the answer to all the rows of that instant."""
-    instant = [*timeline.keys, "_at"]
-    best = marks.groupBy(*instant).agg(F.min("_event").alias("_event"))
-    merged = probes.select(*instant).distinct().unionByName(best, allowMissingColumns=True)
-    matched = running(merged, timeline, "_match", MIN if timeline.latest_first else MAX, F.col("_event"))
-    answers = matched.where(F.isnull("_event")).drop("_event")
-    return salted_join(probes, answers, instant, "inner", hot_left=hot_keys(probes, instant))
+    instant, is_probe = [*timeline.keys, "_at"], F.isnull("_event")
+    instants = materialize(merged.groupBy(*instant, is_probe.alias("_probe")).agg(F.min("_event").alias("_event")))
+    matched = running(instants, timeline, "_match", MIN if timeline.latest_first else MAX, F.col("_event"))
+    probes, answers = merged.where(is_probe).drop("_event"), matched.where("_probe").select(*instant, "_match")
+    return salted_join(probes, answers, instant, "inner", left_salts=hot_salts(probes, instant))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.functions.text import quoted_name
-from ringledger.functions.times import Period, day_of, wall_clock
+from ringledger.functions.times import Period, day_of, in_utc, local_time, wall_clock
 
 
 def project_layout(rows: DataFrame, cells: Mapping[str, Column], keep: Sequence[str] = ()) -> DataFrame:
@@ -29,8 +29,19 @@ def with_placeholders(rows: DataFrame, names: Iterable[str]) -> DataFrame:
 
 
 def filter_time_range(rows: DataFrame, column: str, start: datetime, end: datetime) -> DataFrame:
-    """Keep rows from `start` up to, but not including, `end`."""
-    return rows.where((F.col(column) >= wall_clock(start)) & (F.col(column) < wall_clock(end)))
+    """Keep rows from `start` up to, but not including, `end`, unless that is the end of the calendar."""
+    since = rows.where(F.col(column) >= wall_clock(start))
+    return since if end == datetime.max else since.where(F.col(column) < wall_clock(end))
+
+
+def with_local_time(rows: DataFrame, column: str, zone: str, period: Period | None = None) -> DataFrame:
+    """Turn a column of instants into a zone's wall-clock time, keeping only the rows of a `period` of that time."""
+    if period is None:
+        return rows.withColumn(column, local_time(F.col(column), zone))
+    # The scan can use bounds on the instants, but not on what is computed from them.
+    start, end = (F.lit(f"{moment.isoformat()}Z").cast("timestamp") for moment in in_utc(period, zone))
+    near = rows.where(F.col(column).between(start, end)) if date.min < period.last_day < date.max else rows
+    return filter_time_range(with_local_time(near, column, zone), column, *period)
 
 
 def filter_on_day(rows: DataFrame, column: str, day: date) -> DataFrame:

@@ -2,24 +2,31 @@
 
 One gateway number or placeholder can hold a third of all calls. Adaptive execution splits such a
 key only where both sides of a join come straight from a shuffle, which is not so when one side was
-aggregated on the join key. These joins therefore salt hot keys themselves. Which keys count as hot
-changes the plan only, never the result.
+aggregated on the join key. These joins therefore salt hot keys themselves, each according to its
+weight. Which keys count as hot changes the plan only, never the result.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringledger.functions.text import quoted_name
+from ringledger.storage.workspace import materialize
 
 # Session setting: the number of rows from which a key is hot. When it is unset, a key is hot if it
 # outweighs an average shuffle partition and has at least `MIN_HOT_ROWS` rows.
 HOT_ROWS_SETTING = "spark.ringledger.hotKeyRows"
 MIN_HOT_ROWS = 25_000
 
-# Only the heaviest keys are split; all others take the ordinary path, with the same result.
-MAX_HOT_KEYS = 4_096
+# No more keys than there are partitions can outweigh one. With a fixed threshold there may be more;
+# then this many further keys are split, and the rest take the ordinary path, with the same result.
+SPARE_HOT_KEYS = 4_096
+
+# The 64-bit words of the Bloom filter in `likely_matches`. It stays sharp up to about ten keys a word.
+BLOOM_WORDS = 1 << 21
 
 # The sample is just dense enough to see the lightest hot key this often.
 _PROBES_PER_HOT_KEY = 100
@@ -30,15 +37,15 @@ _BYTES_PER_ROW = 80
 _SALT = "_salt"
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition on `keys` that holds for the keys too heavy for one task, or None if there are none.
+def hot_salts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Into how many pieces to cut the rows of each key, which is 1 unless it is hot; None if no key is.
 
     This runs a small job that counts a thin sample of the key columns, unless the input is small.
-    Null counts as a key, and the condition itself is never null.
+    Null counts as a key. A piece weighs at most about half of what makes a key hot.
     """
     spark = rows.sparkSession
     configured = spark.conf.get(HOT_ROWS_SETTING, None)
-    min_rows = int(configured or MIN_HOT_ROWS)
+    min_rows, partitions = int(configured or MIN_HOT_ROWS), shuffle_partitions(spark)
     key_columns = rows.select(*keys)
     if estimated_bytes(key_columns) < min_rows * _BYTES_PER_ROW:
         return None
@@ -46,13 +53,24 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     fraction = min(1.0, _PROBES_PER_HOT_KEY / min_rows)
     probes = key_columns.sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key"))
     counts = probes.rollup("key").count().where(F.col("count") >= min_rows * fraction)
-    heaviest = dict(counts.orderBy(F.desc("count"), "key").take(MAX_HOT_KEYS + 1))
+    heaviest = dict(counts.orderBy(F.desc("count"), "key").take(1 + partitions + SPARE_HOT_KEYS))
     total = heaviest.pop(None, 0)
-    fair_share = 0 if configured else total / shuffle_partitions(spark)
-    hashes = [key for key, count in heaviest.items() if count >= fair_share]
-    if not hashes:
+    threshold = max(min_rows * fraction, 0 if configured else total / partitions)
+    hashes_by_salts = defaultdict(list)
+    for key, count in heaviest.items():
+        if count >= threshold:
+            hashes_by_salts[min(2 << math.ceil(math.log2(count / threshold)), 4 * partitions)].append(str(key))
+    if not hashes_by_salts:
         return None
-    return F.expr(f"xxhash64({', '.join(map(quoted_name, keys))}) IN ({', '.join(map(str, hashes))})")
+    key_hash = f"xxhash64({', '.join(map(quoted_name, keys))})"
+    cases = (f"WHEN {key_hash} IN ({', '.join(hashes)}) THEN {salts}" for salts, hashes in hashes_by_salts.items())
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition, never null, that holds for the keys which `hot_salts` finds too heavy for one task; else None."""
+    salts = hot_salts(rows, keys)
+    return None if salts is None else salts > 1
 
 
 def lookup_join(
@@ -66,20 +84,15 @@ def lookup_join(
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"unsupported join type: {how}")
-    hot = None if fits_broadcast(lookup) else hot_keys(rows if keys_from is None else keys_from, on)
-    return salted_join(rows, lookup, on, how, hot_left=hot)
+    salts = None if fits_broadcast(lookup) else hot_salts(rows if keys_from is None else keys_from, on)
+    return salted_join(rows, lookup, on, how, left_salts=salts, by_value=keys_from is not None)
 
 
 def pair_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join in which keys may repeat, and be hot, on either side."""
-    return salted_join(left, right, on, "inner", *hot_sides(left, right, on))
-
-
-def hot_sides(left: DataFrame, right: DataFrame, on: Sequence[str]) -> tuple[Column | None, Column | None]:
-    """The hot keys of each side of an inner join; none if Spark will broadcast either side."""
     if fits_broadcast(left) or fits_broadcast(right):
-        return None, None
-    return hot_keys(left, on), hot_keys(right, on)
+        return left.join(right, list(on))
+    return salted_join(left, right, on, "inner", hot_salts(left, on), hot_salts(right, on), by_value=True)
 
 
 def salted_join(
@@ -87,24 +100,51 @@ def salted_join(
     right: DataFrame,
     on: Sequence[str],
     how: str,
-    hot_left: Column | None = None,
-    hot_right: Column | None = None,
+    left_salts: Column | None = None,
+    right_salts: Column | None = None,
+    by_value: bool = False,
 ) -> DataFrame:
-    """Scatter each hot key's rows over salts on the side where it is hot, and copy the other side's to every salt.
+    """Scatter a hot key's rows over its salts on the side where it is heavier, and copy the other side's to each.
 
-    Only an inner join may have `hot_right`, since copies of a left row would each go unmatched.
+    Only an inner join may have `right_salts`, since copies of a left row would each go unmatched.
+
+    A row's salt must survive a rerun, so it is not random. It follows the row's partition, which suits
+    the even partitions of a scan and reads no column. `by_value` also hashes the whole row, for rows
+    that a join has multiplied or is about to.
     """
-    if (hot_left is None and hot_right is None) or not same_key_types(left, right, on):
+    if (left_salts is None and right_salts is None) or not same_key_types(left, right, on):
         return left.join(right, list(on), how)
-    scatter_left = F.lit(False) if hot_left is None else hot_left
-    scatter_right = F.lit(False) if hot_right is None else hot_right & ~scatter_left
-    salted_left = _with_salt(left, scatter_left, None if hot_right is None else scatter_right)
-    salted_right = _with_salt(right, scatter_right, hot_left)
+    origin = F.hash("*", F.spark_partition_id()) if by_value else F.spark_partition_id()
+    if left_salts is not None and right_salts is not None:
+        left_is_heavier = left_salts >= right_salts
+        left_salts = F.when(left_is_heavier, left_salts).otherwise(1)
+        right_salts = F.when(left_is_heavier, 1).otherwise(right_salts)
+    salted_left = _with_salt(left, origin, left_salts, right_salts)
+    salted_right = _with_salt(right, origin, right_salts, left_salts)
     return salted_left.join(salted_right, [*on, _SALT], how).drop(_SALT)
 
 
+def likely_matches(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
+    """All rows whose key is among those of `others`, and few besides, without shuffling the rows.
+
+    What is broadcast is a Bloom filter of at most `BLOOM_WORDS` words, however many keys there are.
+    """
+    if not same_key_types(rows, others, on):
+        return rows
+    key_hash = f"xxhash64({', '.join(map(quoted_name, on))})"
+    word = F.expr(f"pmod({key_hash}, {BLOOM_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {shift}) & 63))" for shift in (40, 46, 52, 58)))
+    words = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "semi")
+
+
+def stored_if_large(rows: DataFrame) -> DataFrame:
+    """Rows that are about to be probed for hot keys and then read again, computed once unless they are few."""
+    return rows if fits_broadcast(rows) else materialize(rows)
+
+
 def same_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether a condition from `hot_keys` means the same on both sides. Equal values of two types hash differently."""
+    """Whether a key's hash means the same on both sides. Equal values of two types hash differently."""
     return all(left.schema[key].dataType == right.schema[key].dataType for key in keys)
 
 
@@ -125,13 +165,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _with_salt(rows: DataFrame, scatter: Column, copy: Column | None) -> DataFrame:
-    # Several salts per partition even out the collisions between them.
-    salts = 4 * shuffle_partitions(rows.sparkSession)
-    # The partition id tells identical rows apart. Unlike a random number, it is the same when a task is rerun.
-    own = F.when(scatter, F.pmod(F.hash("*", F.spark_partition_id()), salts)).otherwise(0)
+def _with_salt(rows: DataFrame, origin: Column, scatter_over: Column | None, copy_to: Column | None) -> DataFrame:
+    own = F.lit(0) if scatter_over is None else F.pmod(origin, scatter_over)
     salted = rows.withColumn(_SALT, own)
-    if copy is None:
+    if copy_to is None:
         return salted
-    every = F.sequence(F.lit(0), F.lit(salts - 1))
-    return salted.withColumn(_SALT, F.explode(F.when(copy, every).otherwise(F.array(_SALT))))
+    return salted.withColumn(_SALT, F.explode(F.sequence(_SALT, F.col(_SALT) + copy_to - 1)))

@@ -1,7 +1,8 @@
 """What the audits return, stated the plain way in DuckDB's SQL. The tests compare the jobs with it."""
 
-from ringledger.functions.duckdb_sql import file_name, stripped
-from ringledger.schemas import SCHEMAS, TEXT
+from ringledger.functions.duckdb_sql import file_name, hms, stripped
+from ringledger.plans.exports.expected_sql import PRIOR_DAY_MANIFEST_BACKFILL_SQL
+from ringledger.schemas import MANIFEST_TABLES, SCHEMAS, TEXT
 
 MANIFEST_EXCLUSION_FUNNEL_SQL = """
 SELECT call_day, reason, count(*) AS call_count
@@ -166,7 +167,7 @@ SOURCE_COLUMN_PROFILE_SQL = " UNION ALL ".join(
     """
     for table, schema in SCHEMAS.items()
     for field in schema
-    if table != "call_feed"
+    if table in MANIFEST_TABLES
 )
 
 PHONE_FORMAT_MISMATCHES_SQL = r"""
@@ -186,3 +187,27 @@ FROM spellings c JOIN spellings o USING (normal_form)
 WHERE c.origin = 'calls' AND o.origin <> 'calls'
 GROUP BY ALL HAVING missed_rows > 0
 """
+
+DELIVERY_RECONCILIATION_SQL = f"""
+WITH latest AS (
+    SELECT reportday AS report_day, max(deliveryid) AS deliveryid FROM deliveries GROUP BY ALL
+), sent AS (
+    SELECT report_day, created, {hms("ifnull(seconds, 0)")}, [ifnull(cell, '') FOR cell IN
+        [accountcode, filename, ticketid, direction, phonenumber, agent, t1, campaign, disposition]]
+    FROM delivered_records JOIN latest USING (deliveryid)
+), due AS (
+    SELECT CREATED::DATE AS report_day, CREATED::TIMESTAMP, callDuration,
+           [key1, fileName, ticketId, callType, ANI, agentID, T1, campaign, disposition_name]
+    FROM ({PRIOR_DAY_MANIFEST_BACKFILL_SQL})
+), days AS (
+    SELECT report_day, deliveryid,
+           (SELECT count(*) FROM sent r WHERE r.report_day = d.report_day) AS published_records,
+           (SELECT count(*) FROM due r WHERE r.report_day = d.report_day) AS current_records,
+           (SELECT count(*) FROM (FROM due EXCEPT ALL FROM sent) r WHERE r.report_day = d.report_day) AS missing_records,
+           (SELECT count(*) FROM (FROM sent EXCEPT ALL FROM due) r WHERE r.report_day = d.report_day) AS surplus_records
+    FROM (FROM latest FULL JOIN (SELECT DISTINCT report_day FROM due) USING (report_day)) d
+)
+SELECT *, CASE WHEN deliveryid IS NULL THEN 'undelivered' WHEN missing_records + surplus_records = 0 THEN 'fresh'
+               ELSE 'stale' END AS status
+FROM days
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ringledger.functions.text import normal_phone, quoted_name
 from ringledger.operators.relational import count_by, filter_not_null, union_tables
 from ringledger.operators.skew import lookup_join
-from ringledger.schemas import BIGINT, INT, SCHEMAS, TEXT, TIME
+from ringledger.schemas import BIGINT, INT, MANIFEST_TABLES, TEXT, TIME
 from ringledger.sources.tables import read_table, read_tables
 from ringledger.storage.workspace import materialize
 
@@ -98,7 +98,7 @@ def dimension_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every column that the manifests read."""
-    return profile_columns({role: read_table(spark, data_dir, role) for role in SCHEMAS if role != "call_feed"})
+    return profile_columns({role: read_table(spark, data_dir, role) for role in MANIFEST_TABLES})
 
 
 def phone_format_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,19 @@
 """Rebuilding a manifest for many days at once."""
 
-from datetime import time
+from datetime import datetime, time
 from itertools import batched
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringledger.functions.times import Period
+from ringledger.functions.times import Period, day_literal
 from ringledger.operators.relational import days_in, filter_in
 from ringledger.plans.defaults import RUN_TIME, VENDOR
 from ringledger.plans.exports.manifests import MERCHANT, PRIOR_DAY, Manifest
 from ringledger.sources.tables import ParquetSource, Source
 from ringledger.storage.csv_files import read_csv
-from ringledger.storage.outbox import Delivery, Outbox, export_days, stamp_of
+from ringledger.storage.files import Location
+from ringledger.storage.outbox import RUNS_FOLDER, Delivery, Outbox, export_days, stamp_of
 from ringledger.storage.workspace import scratch_folder
 
 DAYS_PER_PASS = 31
@@ -32,14 +34,16 @@ def backfill_manifest(
 
     Each replaces whatever was published for its day; other days are left alone. A pass joins the
     lookups once for `days_per_pass` days and publishes them before the next begins. After a stop,
-    run it again with the same `run_time` and `resume`, and only the missing days are built.
+    run it again with the same `run_time` and `resume`, and only the days that the stopped run did not
+    publish are built.
     """
     days = period.days() if period else days_in(source.scan_table("calls", ["callstartdate"]), "callstartdate")
-    done = set(outbox.published(spark)) if resume else set()
+    done = _begin_run(spark, outbox, run_time, resume)
 
     deliveries = []
     for batch in batched((day for day in days if stamp_of(day, run_time) not in done), days_per_pass):
-        rows = filter_in(manifest.entries(source, Period.of_days(batch[0], batch[-1])), "report_day", batch)
+        entries = manifest.entries(source, Period.of_days(batch[0], batch[-1]))
+        rows = filter_in(entries, "report_day", map(day_literal, batch))
         deliveries += export_days(rows, outbox, manifest.printed(vendor), batch, run_time)
     return deliveries
 
@@ -54,6 +58,16 @@ def merchant_manifest_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return _backfill_and_read(MERCHANT, spark, data_dir)
 
 
+def _begin_run(spark: SparkSession, outbox: Outbox, run_time: time, resume: bool) -> set[datetime]:
+    """Record a new run's start, or return what the resumed one has published. Earlier runs may have used its names."""
+    journal = Location(spark, outbox.folder) / RUNS_FOLDER / f"{outbox.prefix}_{run_time:%H%M%S}"
+    if resume and (starts := journal.names()):
+        began = max((journal / name).modified() for name in starts)
+        return {stamp for stamp in outbox.published(spark) if Location(spark, outbox.path_for(stamp)).modified() > began}
+    (journal / f"started-{uuid4().hex}").write_text()
+    return set()
+
+
 def _backfill_and_read(manifest: Manifest, spark: SparkSession, data_dir: str) -> DataFrame:
     outbox = Outbox(scratch_folder(spark, "outbox"), manifest.name)
     deliveries = backfill_manifest(spark, manifest, ParquetSource(spark, data_dir), RUN_TIME, VENDOR, outbox)

@@ -1,6 +1,6 @@
 """Six-hourly deliveries that each hold only what the runs before them could not see."""
 
-from datetime import datetime, time, timedelta
+from datetime import datetime, time
 from functools import partial
 from typing import NamedTuple
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ringledger.functions.calls import is_in_or_out
 from ringledger.functions.text import base_name
-from ringledger.functions.times import DAY, HOUR, Period, floor_time, plus_seconds, wall_clock
+from ringledger.functions.times import DAY, HOUR, Period, floor_time, plus_seconds, shifted, wall_clock
 from ringledger.operators.matching import match_recordings
 from ringledger.operators.relational import days_in
 from ringledger.sources.tables import ParquetSource, Source
@@ -20,6 +20,9 @@ from ringledger.storage.workspace import materialize, scratch_folder
 
 RUN_INTERVAL_SECONDS = 6 * HOUR
 
+# Placeholder calls are dated on the calendar's last day, which no midnight follows.
+LAST_RUN = datetime.max.replace(microsecond=0)
+
 INCREMENT_LAYOUT = Layout(
     ["run_at", "report_day", "accountcode", "file_name", "uniqueid", "calltype", "callstartdate", "eventdate"],
     order_by=["callstartdate"],
@@ -37,7 +40,8 @@ def assign_runs(recordings: DataFrame, calls: DataFrame) -> DataFrame:
     """Pair recordings with inbound and outbound calls, and give each pair `run_at`, the first run that sees both."""
     pairs = match_recordings(recordings, calls.where(is_in_or_out()))
     last_run = floor_time(F.greatest("callstartdate", "eventdate"), RUN_INTERVAL_SECONDS)
-    added = {"run_at": plus_seconds(last_run, RUN_INTERVAL_SECONDS), "file_name": base_name(F.col("recfilename"))}
+    run_at = F.least(plus_seconds(last_run, RUN_INTERVAL_SECONDS), wall_clock(LAST_RUN))
+    added = {"run_at": run_at, "file_name": base_name(F.col("recfilename"))}
     return pairs.withColumns(added).select(*INCREMENT_LAYOUT.columns)
 
 
@@ -45,13 +49,14 @@ def deliver_increments(spark: SparkSession, source: Source, outbox: Outbox, unti
     """Deliver, in order, every run after the last completed one and up to `until`.
 
     Each run of a day with calls has a delivery named for its time, with just the header if nothing
-    is new. Only the days of the missed runs are read.
+    is new. Only the days of the missed runs are read. A pair that reaches the tables after its own
+    run was delivered is in no increment; the daily manifests have it.
     """
     completed = last_completed_run(spark, outbox)
     recent = None if completed is None else Period(datetime.combine(completed.date(), time.min), until)
     recordings, calls = source.table("recordings", recent), source.table("calls", recent)
     runs = [
-        datetime.combine(day, time.min) + timedelta(seconds=offset)
+        min(shifted(datetime.combine(day, time.min), offset), LAST_RUN)
         for day in days_in(calls, "callstartdate")
         for offset in range(RUN_INTERVAL_SECONDS, DAY + 1, RUN_INTERVAL_SECONDS)
     ]

@@ -1,6 +1,6 @@
 """The three daily manifests: which recordings each lists, what it adds to them and how it prints them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
 from datetime import date, time, timedelta
 
@@ -16,20 +16,21 @@ from ringledger.operators.matching import Matched, match_for_lookups
 from ringledger.operators.merchants import count_merchant_matches
 from ringledger.operators.relational import filter_in, filter_not_equal
 from ringledger.plans.defaults import DAY_AFTER_REPORT, REPORT_DAY, RUN_TIME, VENDOR
-from ringledger.sources.tables import ParquetSource, Source
+from ringledger.schemas import TIME_COLUMNS
+from ringledger.sources.tables import ParquetSource, Reading, Source
 from ringledger.storage.csv_files import Layout, read_csv
 from ringledger.storage.outbox import Delivery, Outbox, export_dated
 from ringledger.storage.workspace import scratch_folder
 
 # The headers that receivers expect, in file order.
-SAME_DAY_LAYOUT = Layout(
-    "ticketId ftpPath fileName key1 vendor callType callDuration ANI CREATED agentID T1 fileSize DNIS campaign "
-    "midnumber".split()
-)
-MERCHANT_LAYOUT = Layout(
-    "ticketId phonenumber ftpPath fileName key1 vendor callType callDuration ANI CREATED agentID fileSize T1 "
-    "merchantid".split()
-)
+SAME_DAY_LAYOUT = Layout([
+    "ticketId", "ftpPath", "fileName", "key1", "vendor", "callType", "callDuration", "ANI", "CREATED", "agentID",
+    "T1", "fileSize", "DNIS", "campaign", "midnumber",
+])
+MERCHANT_LAYOUT = Layout([
+    "ticketId", "phonenumber", "ftpPath", "fileName", "key1", "vendor", "callType", "callDuration", "ANI", "CREATED",
+    "agentID", "fileSize", "T1", "merchantid",
+])
 PRIOR_DAY_LAYOUT = Layout(
     [*SAME_DAY_LAYOUT.columns, "disposition_type", "disposition_name"],
     titles={"disposition_type": "Disposition Type", "disposition_name": "Disposition Name"},
@@ -41,7 +42,7 @@ PRIOR_DAY_LAYOUT = Layout(
 class Manifest:
     """One kind of manifest.
 
-    `listed` picks its calls, `enrich` adds the source's lookups to their pairs with recordings, and
+    `listed` picks its calls, `enrich` adds the source's `lookups` to their pairs with recordings, and
     `own_cells` are the cells that the manifests do not all share.
     """
 
@@ -49,6 +50,7 @@ class Manifest:
     days_back: int
     layout: Layout
     listed: Callable[[DataFrame], DataFrame]
+    lookups: tuple[str, ...]
     enrich: Callable[[Matched, Source], DataFrame]
     own_cells: Callable[[], dict[str, Column]]
 
@@ -145,37 +147,61 @@ def _prior_day_cells() -> dict[str, Column]:
     }
 
 
-SAME_DAY = Manifest("same_day", 0, SAME_DAY_LAYOUT, _in_and_out, _add_names_and_history, _same_day_cells)
-MERCHANT = Manifest("merchant", 0, MERCHANT_LAYOUT, _all_but_inbound, _add_agent_and_merchant, _merchant_cells)
-PRIOR_DAY = Manifest("prior_day", 1, PRIOR_DAY_LAYOUT, _in_and_out, _add_names_outcome_and_ticket, _prior_day_cells)
+_NAMES_AND_HISTORY = "agents", "campaigns", "phone_history"
+
+SAME_DAY = Manifest(
+    "same_day", 0, SAME_DAY_LAYOUT, _in_and_out, _NAMES_AND_HISTORY, _add_names_and_history, _same_day_cells
+)
+MERCHANT = Manifest(
+    "merchant", 0, MERCHANT_LAYOUT, _all_but_inbound, ("agents", "merchant_history"), _add_agent_and_merchant,
+    _merchant_cells,
+)
+PRIOR_DAY = Manifest(
+    "prior_day", 1, PRIOR_DAY_LAYOUT, _in_and_out, (*_NAMES_AND_HISTORY, "dispositions", "crm_tickets"),
+    _add_names_outcome_and_ticket, _prior_day_cells,
+)
 
 MANIFESTS = {manifest.name: manifest for manifest in (SAME_DAY, MERCHANT, PRIOR_DAY)}
 
 
+def read_for(manifests: Collection[Manifest], source: Source, as_of: date) -> Reading:
+    """Read once all that some manifests need for a run on `as_of`: their lookups, and the rows of their days."""
+    days = [manifest.report_day(as_of) for manifest in manifests]
+    lookups = sorted({role for manifest in manifests for role in manifest.lookups})
+    return Reading.of(source, [*TIME_COLUMNS, *lookups], Period.of_days(min(days), max(days)))
+
+
 def export_manifest(
     manifest: Manifest, source: Source, as_of: date, run_time: time, vendor: str, outbox: Outbox
 ) -> Delivery:
     """Publish one manifest for a run on `as_of`. A failed run raises its error and publishes nothing."""
     day = manifest.report_day(as_of)
-    return export_dated(manifest.entries(source, Period.of_days(day)), outbox, day, run_time, manifest.printed(vendor))
+    entries = manifest.entries(read_for([manifest], source, as_of), Period.of_days(day))
+    return export_dated(entries, outbox, day, run_time, manifest.printed(vendor))
 
 
-def same_day_manifest(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
+def same_day_manifest(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY, day_column: str | None = None
+) -> DataFrame:
     """The day's inbound and outbound recordings, with agent, campaign and phone-history match."""
-    return _export_and_read(SAME_DAY, spark, data_dir, as_of)
+    return _export_and_read(SAME_DAY, spark, ParquetSource(spark, data_dir, day_column=day_column), as_of)
 
 
-def merchant_manifest(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
+def merchant_manifest(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY, day_column: str | None = None
+) -> DataFrame:
     """The day's recordings of all but inbound calls, with the agent and the merchant discussed."""
-    return _export_and_read(MERCHANT, spark, data_dir, as_of)
+    return _export_and_read(MERCHANT, spark, ParquetSource(spark, data_dir, day_column=day_column), as_of)
 
 
-def prior_day_manifest(spark: SparkSession, data_dir: str, as_of: date = DAY_AFTER_REPORT) -> DataFrame:
+def prior_day_manifest(
+    spark: SparkSession, data_dir: str, as_of: date = DAY_AFTER_REPORT, day_column: str | None = None
+) -> DataFrame:
     """The previous day's inbound and outbound recordings, with a cleaned ticket id and the call's outcome."""
-    return _export_and_read(PRIOR_DAY, spark, data_dir, as_of)
+    return _export_and_read(PRIOR_DAY, spark, ParquetSource(spark, data_dir, day_column=day_column), as_of)
 
 
-def _export_and_read(manifest: Manifest, spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
+def _export_and_read(manifest: Manifest, spark: SparkSession, source: Source, as_of: date) -> DataFrame:
     outbox = Outbox(scratch_folder(spark, "outbox"), manifest.name)
-    delivery = export_manifest(manifest, ParquetSource(spark, data_dir), as_of, RUN_TIME, VENDOR, outbox)
+    delivery = export_manifest(manifest, source, as_of, RUN_TIME, VENDOR, outbox)
     return read_csv(spark, [delivery.path], manifest.layout)

@@ -1,5 +1,6 @@
 """One byte-exact file per day, for receivers that cannot take a folder of parts."""
 
+from collections.abc import Sequence
 from datetime import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,22 +8,24 @@ from pyspark.sql import functions as F
 
 from ringledger.functions.calls import is_in_or_out
 from ringledger.functions.text import base_name, csv_record
-from ringledger.functions.times import format_timestamp
+from ringledger.functions.times import Period, format_timestamp
 from ringledger.operators.lookups import lookup_agent
-from ringledger.operators.matching import match_for_lookups
-from ringledger.operators.ordered import number_rows
+from ringledger.operators.matching import match_recordings
 from ringledger.operators.relational import days_in, project_layout
+from ringledger.operators.skew import lookup_join
 from ringledger.plans.defaults import RUN_TIME
-from ringledger.sources.tables import read_tables
-from ringledger.storage.csv_files import Layout
+from ringledger.sources.tables import ParquetSource, Source
+from ringledger.storage.csv_files import Layout, read_csv
 from ringledger.storage.outbox import Delivery, Outbox, export_days
-from ringledger.storage.workspace import scratch_folder
+from ringledger.storage.workspace import materialize, scratch_folder
 
-RECORDING_LIST_LAYOUT = Layout(["key1", "fileName", "ANI", "CREATED", "agentID"], order_by=["record_no"])
+RECORDING_LIST_LAYOUT = Layout(["key1", "fileName", "ANI", "CREATED", "agentID"], order_by=["callstartdate", "record_text"])
 
 
-def number_daily_records(recordings: DataFrame, calls: DataFrame, agents: DataFrame) -> DataFrame:
-    """Each day's recording list: the cells, the `record_text` they make and its `record_no` in the file.
+def publish_daily_files(
+    source: Source, folder: str, prefix: str, run_time: time, period: Period | None = None
+) -> list[Delivery]:
+    """Publish the recording list of each day of `period`, or of every day, as one file in place of any earlier one.
 
     Records go by call start and then by their text, so the same rows always give the same bytes.
     """
@@ -33,20 +36,28 @@ def number_daily_records(recordings: DataFrame, calls: DataFrame, agents: DataFr
         "CREATED": format_timestamp(F.col("callstartdate")),
         "agentID": F.col("agent_name"),
     }
-    pairs, keys_from = match_for_lookups(recordings, calls.where(is_in_or_out()))
-    records = project_layout(lookup_agent(pairs, agents, keys_from), cells, keep=["report_day", "callstartdate"])
-    written = records.withColumn("record_text", csv_record(list(cells)))
-    return number_rows(written, ["report_day"], ["callstartdate", "record_text"], "record_no")
-
-
-def publish_daily_files(records: DataFrame, folder: str, prefix: str, run_time: time) -> list[Delivery]:
-    """Publish numbered records as exactly one file per day, replacing any earlier file of that day."""
-    outbox = Outbox(folder, prefix, single_file=True)
-    return export_days(records, outbox, RECORDING_LIST_LAYOUT, days_in(records, "report_day"), run_time)
-
-
-def ordered_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    pairs = match_recordings(source.table("recordings", period), source.table("calls", period).where(is_in_or_out()))
+    pairs = materialize(pairs.select("report_day", "accountcode", "recfilename", "phonenumber", "callstartdate", "agentid"))
+    records = project_layout(lookup_agent(pairs, source.table("agents")), cells, keep=["report_day", "callstartdate"])
+    written, outbox = records.withColumn("record_text", csv_record(list(cells))), Outbox(folder, prefix, single_file=True)
+    return export_days(written, outbox, RECORDING_LIST_LAYOUT, days_in(pairs, "report_day"), run_time)
+
+
+def list_published_records(spark: SparkSession, deliveries: Sequence[Delivery]) -> DataFrame:
+    """Each record of these daily files, with its `record_no` in its file. That is counted in reading, not sorted anew."""
+    records = materialize(
+        read_csv(spark, [delivery.path for delivery in deliveries], RECORDING_LIST_LAYOUT).select(
+            F.col("CREATED").cast("date").alias("report_day"),
+            F.monotonically_increasing_id().alias("place"),
+            csv_record(RECORDING_LIST_LAYOUT.columns).alias("record_text"),
+        )
+    )
+    starts = materialize(records.groupBy("report_day").agg(F.min("place").alias("first")))
+    placed = lookup_join(records, starts, ["report_day"], "inner")
+    return placed.selectExpr("report_day", "place - first + 1 AS record_no", "record_text")
+
+
+def ordered_daily_files(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """Publish every day's recording list as one file, and return each record with its place in that file."""
-    records = number_daily_records(*read_tables(spark, data_dir, "recordings", "calls", "agents"))
-    publish_daily_files(records, scratch_folder(spark, "outbox"), "recordings", RUN_TIME)
-    return records.select("report_day", "record_no", "record_text")
+    source, folder = ParquetSource(spark, data_dir), scratch_folder(spark, "outbox")
+    return list_published_records(spark, publish_daily_files(source, folder, "recordings", RUN_TIME, period))

@@ -1,20 +1,21 @@
 """Listings that make up for the daily manifests' gaps and repeats."""
 
-from datetime import time
+from datetime import datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringledger.functions.calls import is_in_or_out
 from ringledger.functions.text import base_name
+from ringledger.functions.times import Period
 from ringledger.operators.lookups import lookup_agent, one_name_per_id
 from ringledger.operators.matching import ACCOUNT_DAY, flag_matches, with_report_day
 from ringledger.operators.merchants import best_merchants
 from ringledger.operators.ordered import as_of_join
-from ringledger.operators.relational import days_in, filter_not_null
-from ringledger.operators.skew import lookup_join, pair_join
+from ringledger.operators.relational import days_in, filter_not_null, filter_time_range
+from ringledger.operators.skew import lookup_join, pair_join, stored_if_large
 from ringledger.plans.defaults import RUN_TIME
-from ringledger.sources.tables import read_tables
+from ringledger.sources.tables import ParquetSource, Source, read_tables
 from ringledger.storage.csv_files import Layout
 from ringledger.storage.outbox import Delivery, Outbox, export_days
 from ringledger.storage.workspace import materialize, scratch_folder
@@ -42,6 +43,13 @@ def find_late_recordings(recordings: DataFrame, calls: DataFrame) -> DataFrame:
     return materialize(pairs.withColumns(added).select(*SUPPLEMENT_LAYOUT.columns))
 
 
+def late_recordings_of(source: Source, period: Period | None = None) -> DataFrame:
+    """`find_late_recordings` for the calls of `period`, or of all days. Nothing from before the period is read."""
+    since = period and Period(period.start, datetime.max)
+    late = find_late_recordings(source.table("recordings", since), source.table("calls", since))
+    return filter_time_range(late, "callstartdate", *period) if period else late
+
+
 def export_supplements(late: DataFrame, outbox: Outbox, run_time: time) -> list[Delivery]:
     """Publish late recordings as one supplement per day of their calls, replacing that day's earlier supplement."""
     return export_days(late, outbox, SUPPLEMENT_LAYOUT, days_in(late, "report_day"), run_time)
@@ -51,11 +59,11 @@ def list_recordings_once(
     recordings: DataFrame, calls: DataFrame, agents: DataFrame, phone_history: DataFrame, merchant_history: DataFrame
 ) -> DataFrame:
     """Tie each distinct recording to the last call leg that started before it, with lookups that never multiply."""
-    legs = calls.select("accountcode", "callstartdate", "uniqueid", "phonenumber", "agentid")
+    calls = stored_if_large(calls.select("accountcode", "callstartdate", "uniqueid", "phonenumber", "agentid"))
     # Added after the columns that break ties between legs, these follow from them and so decide nothing.
-    named = lookup_agent(legs, one_name_per_id(agents))
+    named = lookup_agent(calls, one_name_per_id(agents))
     known = flag_matches(named, phone_history.selectExpr("t1 AS phonenumber"), ["phonenumber"], "in_history", calls)
-    legs = known.select(*legs.columns, "agent_name", "in_history")
+    legs = known.select(*calls.columns, "agent_name", "in_history")
     rows = as_of_join(recordings, legs, ["accountcode"], "eventdate", "callstartdate", keys_from=[recordings, calls])
     # Dropping repeats and adding the merchant reuse the shuffle by account code.
     rows = filter_not_null(rows, "callstartdate").distinct()
@@ -65,9 +73,9 @@ def list_recordings_once(
     )
 
 
-def late_recording_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_recording_catchup(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """Publish supplements for recordings logged on a later day than their call, and return their rows."""
-    late = find_late_recordings(*read_tables(spark, data_dir, "recordings", "calls"))
+    late = late_recordings_of(ParquetSource(spark, data_dir), period)
     export_supplements(late, Outbox(scratch_folder(spark, "outbox"), "supplement"), RUN_TIME)
     return late
 

@@ -8,23 +8,18 @@ from pyspark.sql import functions as F
 
 from ringledger.functions.durations import read_duration
 from ringledger.functions.times import parse_timestamp
-from ringledger.operators.relational import union_tables
 from ringledger.plans.exports.manifests import MANIFESTS
-from ringledger.storage.csv_files import read_csv, sort_files_by_header
+from ringledger.storage.csv_files import read_by_header
 from ringledger.storage.tables import publish_table
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """One typed row per record of the manifests in or below a folder, with its file's `layout`.
 
-    A file with an unknown header is refused at once; an unreadable time or duration fails the read.
+    An unknown header, time or duration fails the read.
     """
     layouts = {name: manifest.layout for name, manifest in MANIFESTS.items()}
-    by_layout = [
-        read_csv(spark, paths, layouts[name]).withColumn("layout", F.lit(name))
-        for name, paths in sort_files_by_header(spark, folder, layouts).items()
-    ]
-    return union_tables(by_layout, ["layout", "CREATED", "callDuration", "key1", "ANI", "agentID"]).select(
+    return read_by_header(spark, folder, layouts, ["CREATED", "callDuration", "key1", "ANI", "agentID"]).select(
         "layout",
         _required(parse_timestamp(F.col("CREATED")), "CREATED").alias("started_at"),
         _required(read_duration(F.col("callDuration")), "callDuration").alias("seconds"),

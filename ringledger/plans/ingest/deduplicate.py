@@ -17,14 +17,12 @@ def deduplicate(calls: DataFrame) -> DataFrame:
     """
     values = [name for name in calls.columns if name != "uniqueid"]
     gaps = sum(F.isnull(name).cast("int") for name in values)
-    identified = (
-        calls.where(has_text("uniqueid"))
-        .withColumn("gaps", gaps)
-        .groupBy("uniqueid")
+    return (
+        calls.withColumn("gaps", gaps)
+        .groupBy("uniqueid", F.when(~has_text("uniqueid"), F.struct(*values)))
         .agg(F.min(nulls_last("gaps", *values)).alias("best"), F.count("*").alias("copies"))
         .select("uniqueid", *(f"best.{name}" for name in values), "copies")
     )
-    return count_by(calls.where(~has_text("uniqueid")), calls.columns, "copies").unionByName(identified)
 
 
 def deduplicated_calls(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """What the ingest jobs return, stated the plain way in DuckDB's SQL. The tests compare the jobs with it."""
 
 from ringledger.functions.duckdb_sql import elapsed, hms, parsed_seconds, parsed_time, trimmed
+from ringledger.schemas import CALLS
 
 DAY_EXTRACT_SQL = """
 SELECT * FROM recordings JOIN calls USING (accountcode)
@@ -82,3 +83,22 @@ SELECT report_day, sum(was)::BIGINT AS entries_before, sum(now)::BIGINT AS entri
        sum(greatest(now - was, 0))::BIGINT AS added, sum(greatest(was - now, 0))::BIGINT AS removed
 FROM entries GROUP BY ALL
 """
+
+_CHANGES = ", ".join(f"if({name} IS DISTINCT FROM lag({name}) OVER trail, '{name}', NULL)" for name in CALLS.names[1:])
+
+CALL_CORRECTION_HISTORY_SQL = f"""
+WITH states AS (
+    SELECT * EXCLUDE (copies) FROM ({DEDUPLICATED_CALLS_SQL})
+    UNION ALL BY NAME
+    SELECT DISTINCT * REPLACE (
+        ifnull({parsed_seconds("callduration")}, 0) AS callduration, {parsed_time("callstartdate")} AS callstartdate
+    )
+    FROM call_feed WHERE {parsed_time("call_feed.callstartdate")} IS NOT NULL
+), versions AS (
+    SELECT *, if(row_number() OVER trail = 1, '', nullif(concat_ws(',', {_CHANGES}), '')) AS changed_columns
+    FROM states WHERE uniqueid <> '' WINDOW trail AS (PARTITION BY uniqueid ORDER BY feedid NULLS FIRST)
+)
+SELECT uniqueid, row_number() OVER trail AS version_no, feedid, receivedat AS valid_from,
+       lead(receivedat) OVER trail AS valid_to, changed_columns, {", ".join(CALLS.names[1:])}
+FROM versions WHERE changed_columns IS NOT NULL WINDOW trail AS (PARTITION BY uniqueid ORDER BY feedid NULLS FIRST)
+"""

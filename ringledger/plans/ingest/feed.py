@@ -1,6 +1,7 @@
 """The feed of late and corrected call records, whose start and duration arrive as text."""
 
 import logging
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,10 +57,10 @@ def validate(feed: DataFrame) -> DataFrame:
     return typed.withColumns({"status": status, "seconds": F.coalesce("seconds", F.lit(0))})
 
 
-def accepted_calls(validated: DataFrame) -> DataFrame:
-    """The usable records with the column types of `calls`, followed by `feedid` and `status`."""
+def accepted_calls(validated: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The usable records with the column types of `calls`, followed by `feedid`, `status` and the `keep` columns."""
     typed = validated.withColumns({"callstartdate": F.col("started_at"), "callduration": F.col("seconds")})
-    return typed.where(F.col("status").isin(*ACCEPTED_STATUSES)).select(*CALLS.names, "feedid", "status")
+    return typed.where(F.col("status").isin(*ACCEPTED_STATUSES)).select(*CALLS.names, "feedid", "status", *keep)
 
 
 def latest_versions(feed: DataFrame) -> DataFrame:

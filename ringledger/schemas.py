@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ByteType,
     DataType,
+    DateType,
     IntegerType,
     LongType,
     ShortType,
@@ -63,8 +64,26 @@ SCHEMAS = {
     "crm_tickets": schema_of(phone1=TEXT, ticketid=TEXT),
     "phone_history": schema_of(src=INT, t1=TEXT),
     "merchant_history": schema_of(src=INT, accountcode=TEXT, merchantid=TEXT),
+    "deliveries": schema_of(deliveryid=BIGINT, reportday=DateType(), publishedat=TIME),
+    "delivered_records": schema_of(
+        deliveryid=BIGINT,
+        accountcode=TEXT,
+        filename=TEXT,
+        ticketid=TEXT,
+        direction=TEXT,
+        seconds=BIGINT,
+        phonenumber=TEXT,
+        created=TIME,
+        agent=TEXT,
+        t1=TEXT,
+        campaign=TEXT,
+        disposition=TEXT,
+    ),
 }
 
+# The tables that the manifests are made from. The others are the feed of corrections and the log of past exports.
+MANIFEST_TABLES = [role for role in SCHEMAS if role not in ("call_feed", "deliveries", "delivered_records")]
+
 # The column that dates each row of the two fact tables.
 TIME_COLUMNS = {"calls": "callstartdate", "recordings": "eventdate"}
 

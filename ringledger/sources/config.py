@@ -20,19 +20,29 @@ DEFAULT_SECTION = "default"
 
 def load_source(spark: SparkSession, path: str, name: str = DEFAULT_SECTION) -> Source:
     """The source in the section `name`, or in the default section if the file has no such section."""
-    sections = tomllib.loads(Path(path).read_text(encoding="utf-8"))
-    section = sections.get(name, sections.get(DEFAULT_SECTION))
+    section = _sections(path).get(section_for(path, name))
     if section is None or ("folder" in section) == ("url" in section):
         raise ValueError(f"{path} needs a [{name}] or [{DEFAULT_SECTION}] section with either a folder or a url")
     types = {column: DataType.fromDDL(ddl) for column, ddl in section.get("types", {}).items()}
     tables = {role: _place(entry) for role, entry in section.get("tables", {}).items()}
+    zone = section.get("zone")
     if "folder" in section:
-        return ParquetSource(spark, section["folder"], tables, types, verify=True, day_column=section.get("day_column"))
+        day_column = section.get("day_column")
+        return ParquetSource(spark, section["folder"], tables, types, verify=True, day_column=day_column, zone=zone)
 
     properties = {key: str(value) for key, value in section.get("properties", {}).items()}
     if "password_variable" in section:
         properties["password"] = os.environ[section["password_variable"]]
-    return JdbcSource(spark, section["url"], properties, tables, types, section.get("connections", CONNECTIONS))
+    return JdbcSource(spark, section["url"], properties, tables, types, section.get("connections", CONNECTIONS), zone)
+
+
+def section_for(path: str, name: str) -> str:
+    """The section that describes the source `name`."""
+    return name if name in _sections(path) else DEFAULT_SECTION
+
+
+def _sections(path: str) -> dict[str, Any]:
+    return tomllib.loads(Path(path).read_text(encoding="utf-8"))
 
 
 def _place(entry: Any) -> Any:

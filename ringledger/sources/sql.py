@@ -14,11 +14,18 @@ def parameterized_query(
     """Run SQL whose `:name` or `?` markers take `values` and whose `{name}` markers take `tables`.
 
     Values are bound as literals once the text is parsed, so none of them can change what it means.
-    A list becomes an array, and a datetime without a zone stays a wall-clock time.
+    A list becomes an array, or in `IN (:name)` a marker for each member, which a scan can use. A
+    datetime without a zone stays a wall-clock time.
     """
-    if isinstance(values, Mapping):
-        return spark.sql(text, {name: _literal(value) for name, value in values.items()}, **tables)
-    return spark.sql(text, [_literal(value) for value in values], **tables)
+    if not isinstance(values, Mapping):
+        return spark.sql(text, [_literal(value) for value in values], **tables)
+    bound = dict(values)
+    for name, value in values.items():
+        if isinstance(value, (list, tuple)):
+            members = {f"{name}__{place}": member for place, member in enumerate(value or [None])}
+            text = text.replace(f"IN (:{name})", f"IN ({', '.join(f':{member}' for member in members)})")
+            bound |= members
+    return spark.sql(text, {name: _literal(value) for name, value in bound.items()}, **tables)
 
 
 def _literal(value: Any) -> Column:

@@ -6,15 +6,16 @@ stacked with each table's position in `src`.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, StructType, TimestampType
 
-from ringledger.functions.times import Period
-from ringledger.operators.relational import filter_time_range, union_tables
+from ringledger.functions.times import Period, day_literal
+from ringledger.operators.relational import filter_time_range, union_tables, with_local_time
+from ringledger.operators.skew import stored_if_large
 from ringledger.schemas import FAMILY_SIZES, SCHEMAS, TIME_COLUMNS, conform, schema_of
 
 
@@ -23,12 +24,19 @@ class Source(ABC):
 
     `tables` maps a role to where it is kept, or to a list of such places for a history family.
     `types` redeclares single columns, as in `{"calls.callduration": DoubleType()}`; the manifests
-    accept durations and ids of any numeric or text type.
+    accept durations and ids of any numeric or text type. If the times of calls and recordings are
+    stored as instants, name the centre's `zone`, and jobs get them as its wall-clock time.
     """
 
-    def __init__(self, tables: Mapping[str, Any] | None = None, types: Mapping[str, DataType] | None = None):
-        self._tables = dict(tables or {})
-        self._types = dict(types or {})
+    def __init__(
+        self, tables: Mapping[str, Any] | None = None, types: Mapping[str, DataType] | None = None, zone: str | None = None
+    ):
+        self._tables, self._types, self._zone = dict(tables or {}), dict(types or {}), zone
+        for role, column in TIME_COLUMNS.items():
+            if zone:
+                self._types[f"{role}.{column}"] = TimestampType()
+            elif self._types.get(f"{role}.{column}") == TimestampType():
+                raise ValueError(f"{role}.{column} holds instants, so the source needs a zone")
         for role, place in self._tables.items():
             if role not in SCHEMAS:
                 raise ValueError(f"unknown table {role!r}; expected one of {', '.join(SCHEMAS)}")
@@ -40,17 +48,25 @@ class Source(ABC):
         if period is None:
             return self.scan_table(role, SCHEMAS[role].names)
         rows = self._read(role, self._tables.get(role), self._schema(role, SCHEMAS[role].names), period)
+        if self._zone:
+            return with_local_time(rows, TIME_COLUMNS[role], self._zone, period)
         return filter_time_range(rows, TIME_COLUMNS[role], *period)
 
     def scan_table(self, role: str, columns: Sequence[str]) -> DataFrame:
         """Only the named columns of a table."""
         place = self._tables.get(role)
         if not _is_list(place):
-            return self._read(role, place, self._schema(role, columns), None)
+            rows = self._read(role, place, self._schema(role, columns), None)
+            is_zoned = self._zone and TIME_COLUMNS.get(role) in columns
+            return with_local_time(rows, TIME_COLUMNS[role], self._zone) if is_zoned else rows
         stored = self._schema(role, [name for name in SCHEMAS[role].names if name != "src"])
         members = [self._read(role, member, stored, None) for member in place]
         return union_tables(members, stored.names, position="src").select(*columns)
 
+    def fetch(self, role: str, period: Period) -> DataFrame:
+        """A period of the calls or recordings that is cheap to read again."""
+        return stored_if_large(self.table(role, period))
+
     def family_size(self, role: str) -> int:
         """How many tables a history family has."""
         place = self._tables.get(role)
@@ -80,15 +96,16 @@ class ParquetSource(Source):
         types: Mapping[str, DataType] | None = None,
         verify: bool = False,
         day_column: str | None = None,
+        zone: str | None = None,
     ):
-        super().__init__(tables, types)
+        super().__init__(tables, types, zone)
         self._spark, self._folder, self._verify, self._day_column = spark, folder, verify, day_column
 
     def _read(self, role: str, place: str | None, schema: StructType, period: Period | None) -> DataFrame:
         path = place or table_path(self._folder, role)
         rows = (self._spark.read if self._verify else self._spark.read.schema(schema)).parquet(path)
         if period and self._day_column:
-            rows = rows.where(F.col(self._day_column).between(period.start.date(), period.last_day))
+            rows = rows.where(F.col(self._day_column).between(*map(day_literal, [period.start.date(), period.last_day])))
         return conform(rows, schema, path)
 
 
@@ -101,6 +118,30 @@ class FrameSource(Source):
         return conform(place, schema, role)
 
 
+class Reading(Source):
+    """Tables as one reading of `origin` gave them, so that all jobs of a run see the same rows and none reads anew."""
+
+    def __init__(self, origin: Source, tables: Mapping[str, DataFrame]):
+        super().__init__(tables)
+        self._origin = origin
+
+    @classmethod
+    def of(cls, origin: Source, roles: Iterable[str], period: Period) -> "Reading":
+        """Read some tables now, and of the calls and recordings only a period."""
+        return cls(origin, {role: origin.fetch(role, period) if role in TIME_COLUMNS else origin.table(role) for role in roles})
+
+    def fetch(self, role: str, period: Period) -> DataFrame:
+        """A period of the calls or recordings that were read."""
+        return self.table(role, period)
+
+    def family_size(self, role: str) -> int:
+        """How many tables a history family has at the origin."""
+        return self._origin.family_size(role)
+
+    def _read(self, role: str, place: DataFrame | None, schema: StructType, period: Period | None) -> DataFrame:
+        return self._tables[role]
+
+
 def table_path(folder: str, role: str) -> str:
     """Where a data folder keeps a table."""
     return f"{folder}/{role}.parquet"

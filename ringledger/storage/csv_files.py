@@ -8,10 +8,13 @@ header, whose names sort in record order.
 import csv
 import io
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,23 +97,46 @@ def read_csv(spark: SparkSession, paths: Sequence[str], layout: Layout) -> DataF
     return cells.toDF(*layout.columns).fillna("")
 
 
-def sort_files_by_header(spark: SparkSession, folder: str, layouts: Mapping[str, Layout]) -> dict[str, list[str]]:
-    """List the files in or below a folder under the name of the layout whose header they open with.
+def read_by_header(spark: SparkSession, folder: str, layouts: Mapping[str, Layout], columns: Sequence[str]) -> DataFrame:
+    """Some columns of all CSVs in or below a folder, each read by the `layout` whose header it opens with.
 
-    Tasks look at each file's first block and only the paths come back. Any other header raises `ValueError`.
+    Every file is read once, from start to end, by a task that carries its header's layout on to its
+    records. Any other header fails the read, and so does a record with more cells than its header.
     """
-    lines = spark.read.options(lineSep=LINE_END, recursiveFileLookup=True).text(literal_path(folder))
-    opening = lines.where("_metadata.file_block_start = 0").select(
-        "_metadata.file_path", "value", F.monotonically_increasing_id().alias("place")
+    width = max(len(layout.columns) for layout in layouts.values()) + 1
+    places = [f"cell{place}" for place in range(width)]
+    reader = spark.read.schema(schema_of(**dict.fromkeys(places, TEXT)))
+    lines = reader.options(**_DIALECT | {"header": False}, recursiveFileLookup=True).csv(literal_path(folder))
+    headers = F.array(*(F.lit([*layout.header, *[""] * width][:width]) for layout in layouts.values()))
+    cells = [F.coalesce(place, F.lit("")).alias(place) for place in places]
+    wanted = {layout.columns.index(name) for layout in layouts.values() for name in columns}
+    wanted |= {len(layout.columns) for layout in layouts.values()}
+    numbered = lines.select(
+        "_metadata.file_path",
+        F.array_position(headers, F.array(*cells)).alias("layout"),
+        *(cells[place] for place in sorted(wanted)),
     )
-    layout_number = F.array_position(F.lit([layout.header_line for layout in layouts.values()]), F.col("value"))
     names = list(layouts)
-    files = {name: [] for name in names}
-    for uri, number in opening.groupBy("file_path").agg(F.min_by(layout_number, "place")).collect():
-        if number == 0:
-            raise ValueError(f"{unquote(uri)} has the header of none of the layouts {', '.join(names)}")
-        files[names[number - 1]].append(unquote(uri))
-    return files
+
+    # Nested, so that it is shipped by value and executors need not have this package.
+    def carry_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        path, carried = None, [0]
+        for batch in batches:
+            paths = batch["file_path"]
+            opens_file = np.append(paths[0].as_py() != path, pc.not_equal(paths[1:], paths[:-1]))
+            path, carried = paths[-1].as_py(), np.append(carried[-1], batch["layout"].filter(opens_file))
+            for stray in paths.filter(opens_file).filter(carried[1:] == 0):
+                raise ValueError(f"{unquote(stray.as_py())} has the header of none of the layouts {', '.join(names)}")
+            labelled = batch.set_column(1, "layout", pa.array(carried[np.cumsum(opens_file)]))
+            yield labelled.drop_columns("file_path").filter(~opens_file)
+
+    def cell(place_in: Callable[[Layout], int]) -> Column:
+        return F.elt(F.col("layout").cast("int"), *(places[place_in(layout)] for layout in layouts.values()))
+
+    fits = cell(lambda layout: len(layout.columns)) == ""
+    name = F.when(fits, F.lit(names)[F.col("layout") - 1]).otherwise(F.raise_error("a record has too many cells"))
+    records = numbered.mapInArrow(carry_layouts, numbered.drop("file_path").schema.toNullable())
+    return records.select(name.alias("layout"), *(cell(lambda it: it.columns.index(one)).alias(one) for one in columns))
 
 
 def stage_csvs(
@@ -119,8 +145,8 @@ def stage_csvs(
     """Write `slots` CSVs in one job, each row going to the one that `slot` numbers from 0.
 
     Returns the place in `staging` and the record count of each. Even a single file is sorted and
-    written by many tasks and joined by the file system; only where that cannot join files does one
-    task write it.
+    written by many tasks and joined by the file system; where that cannot join files, each is written
+    by a task of its own. No record passes through the submitting process.
     """
     copies = F.col("copies") if layout.has_copies else F.lit(1)
     # The digest puts tied rows in the same order in every run.
@@ -171,7 +197,7 @@ def _arrange(lines: DataFrame, slots: int, order_by: Sequence[str], one_task_eac
     both = lines.unionByName(headers, allowMissingColumns=True)
     keys = ["_slot", F.col("_copies") > 0, *map(F.asc_nulls_last, order_by), "_digest"]
     if one_task_each:
-        return both.repartition("_slot").sortWithinPartitions(*keys)
+        return both.repartitionById(slots, "_slot").sortWithinPartitions(*keys)
     # The partition of origin lets a run of identical rows span several ranges.
     traced = both.withColumn("_origin", F.spark_partition_id())
     partitions = shuffle_partitions(lines.sparkSession)
@@ -195,7 +221,7 @@ def _as_text(lines: DataFrame, layout: Layout, header_in_every_part: bool) -> Da
 
 
 def _finish(folder: Location, layout: Layout, single_file: bool) -> Location:
-    """Turn the text files that the tasks wrote into one file, or into numbered CSV parts."""
+    """Turn the text files that the tasks wrote into one file, or into a folder of parts."""
     names = [name for name in folder.names() if name.startswith("part-")]
     parts = [folder / name for name in sorted(names, key=lambda name: int(name.split("-")[1]))]
     # Spark writes a file for the first partition even if that has no row to carry the header.
@@ -206,8 +232,9 @@ def _finish(folder: Location, layout: Layout, single_file: bool) -> Location:
             parts[0].write_text(layout.header_line + LINE_END)
 
     if not single_file:
-        for number, part in enumerate(parts):
-            part.move_to(folder / f"part-{number:06d}.csv")
+        # Spark numbers parts with five digits, so their names sort in record order up to 100,000 tasks.
+        for number, part in enumerate(parts if [part.name for part in parts] != names else []):
+            part.move_to(folder / f"part-{number:09d}.txt")
         return folder
     if len(parts) == 1:
         return parts[0]

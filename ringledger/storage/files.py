@@ -53,6 +53,10 @@ class Location:
         """This file's length in bytes."""
         return self._files.getFileStatus(self._path).getLen()
 
+    def modified(self) -> int:
+        """When this file or folder was last written, in milliseconds by the store's clock."""
+        return self._files.getFileStatus(self._path).getModificationTime()
+
     def names(self) -> list[str]:
         """The sorted names of this folder's entries; none if it does not exist."""
         if not self.exists():
@@ -80,8 +84,8 @@ class Location:
             raise OSError(f"could not move {self} to {target}")
 
     def can_concatenate(self) -> bool:
-        """Whether the file system joins files by itself, as HDFS does by relinking their blocks."""
-        return self._unchecked_files().hasPathCapability(self._path, _CONCAT_CAPABILITY)
+        """Whether the store joins files by relinking their blocks, as HDFS does. A mounted one would copy them here."""
+        return self._files.getUri().getScheme() != "file" and self._files.hasPathCapability(self._path, _CONCAT_CAPABILITY)
 
     def concatenate(self, parts: Sequence["Location"]) -> None:
         """Have the file system create this file from `parts`, which lie in the same folder."""

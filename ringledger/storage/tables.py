@@ -4,6 +4,7 @@ Overwriting Parquet in place deletes the old files before the new ones are there
 is a new folder that appears by one rename, and nothing is ever overwritten.
 """
 
+from collections import Counter
 from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 from typing import NamedTuple
@@ -12,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from ringledger.functions.times import day_of
+from ringledger.functions.times import day_literal, day_of
 from ringledger.storage.files import Location, literal_path
 
 Day = date | None
 
+MAX_LOADS_PER_DAY = 8
+RETIRED_FOLDER = "_retired"
+
 _ADDS, _REPLACES = "add", "replace"
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
@@ -111,6 +115,22 @@ class DayTable:
         """Rewrite days that many small loads built up as one load, with the same rows."""
         self.replace_days(self.read(days), self.days() if days is None else days)
 
+    def tidy(self, next_label: str) -> None:
+        """Keep a table that a stream feeds cheap to read. Call it before each micro-batch, with that batch's label.
+
+        Days that `MAX_LOADS_PER_DAY` loads built up are compacted. Loads that an earlier compaction left
+        unused move to `_retired`, so that readers have had time to finish and listings stay short.
+        """
+        if self.has_load(next_label):
+            return
+        crowded = [day for day, loads in Counter(day for _, day in self._current(None)).items() if loads >= MAX_LOADS_PER_DAY]
+        if crowded:
+            (self._folder / RETIRED_FOLDER).make_folder()
+            for unused in (Location(self._spark, path) for path in self.unused_loads()):
+                unused.move_to(self._folder / RETIRED_FOLDER / unused.name)
+            self._days_by_load.clear()
+            self.compact(crowded)
+
     def unused_loads(self) -> list[str]:
         """Folders whose days have all been replaced since. The table keeps them; a retention job may clear them."""
         used = {load for load, _ in self._current(None)}
@@ -122,6 +142,9 @@ class DayTable:
         loads = self._loads()
         load = _Load(loads[-1].number + 1 if loads else 1, kind, label)
         day = day_of(self._dated_by) if self._dated_by else F.lit(None).cast("date")
+        # What lies beyond the ends of the calendar is filed under its first or last day.
+        first, last = day_literal(date.min), day_literal(date.max)
+        day = F.when(day < first, first).when(day > last, last).otherwise(day)
         dated = rows.select(*self._schema.names, day.alias("day"))
         # A rebalance gives each day few files, yet splits a day that is too large for one task.
         clustered = dated.hint("rebalance", "day") if self._dated_by else dated

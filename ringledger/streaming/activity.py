@@ -1,13 +1,13 @@
 """Live views of the calls themselves: traffic per campaign, and contact sessions per phone."""
 
-from datetime import timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ringledger.functions.calls import is_contact, is_inbound, is_missed, talk_seconds
-from ringledger.functions.times import MINUTE, plus_seconds
+from ringledger.functions.times import MINUTE, day_of, neighbouring_days, plus_seconds
 from ringledger.operators.ordered import merge_spans
 from ringledger.operators.relational import days_in, filter_not_null, sums
 from ringledger.operators.skew import lookup_join
@@ -42,6 +42,8 @@ def start_traffic_board(calls: DataFrame, folder: str, every: str | None = None)
     board = traffic_table(calls.sparkSession, folder)
 
     def apply_batch(batch: DataFrame, label: str) -> None:
+        seen.tidy(label)
+        board.tidy(label)
         seen.append(_not_yet_seen(seen, batch), label)
         gains = seen.read_load(label).select(
             "campid",
@@ -52,7 +54,7 @@ def start_traffic_board(calls: DataFrame, folder: str, every: str | None = None)
             F.lit(True).alias("changed"),
         )
         # The first calls of a day also fall in windows that opened the day before.
-        stored = board.read({day - timedelta(days=offset) for day in seen.days(label) for offset in (0, 1)})
+        stored = board.read(neighbouring_days(seen.days(label), before=1, after=0))
         windows = gains.unionByName(stored, allowMissingColumns=True).groupBy("campid", "window_start")
         totals = windows.agg(*sums("call_count", "missed_calls", "talk_seconds"), F.bool_or("changed").alias("changed"))
         board.upsert(totals.where("changed"), label)
@@ -70,6 +72,7 @@ def start_contact_sessions(calls: DataFrame, folder: str, every: str | None = No
     totals = ["call_count", "inbound_calls", "talk_seconds"]
 
     def apply_batch(batch: DataFrame, label: str) -> None:
+        sessions.tidy(label)
         nearby = _sessions_within_reach(sessions, batch)
         spans = batch.unionByName(nearby)
         merged = merge_spans(spans, ["phonenumber"], "first_start", "last_start", SESSION_GAP_SECONDS, totals)
@@ -110,15 +113,12 @@ def _not_yet_seen(seen: DayTable, batch: DataFrame) -> DataFrame:
 
 def _sessions_within_reach(sessions: KeyedTable, batch: DataFrame) -> DataFrame:
     """The stored sessions that lie within the gap of the span that their phone's new calls cover."""
-    stored_days = sessions.days()
-    earliest = batch.agg(F.min("first_start")).first()[0] if stored_days else None
+    stored_days, since = sessions.days(), plus_seconds(F.min("first_start"), -SESSION_GAP_SECONDS)
+    earliest = batch.agg(F.unix_date(day_of(since))).first()[0] if stored_days else None
     if earliest is None:
         return sessions.read(days=[])
-    first_day = (earliest - timedelta(seconds=SESSION_GAP_SECONDS)).date()
-    reach = batch.groupBy("phonenumber").agg(
-        plus_seconds(F.min("first_start"), -SESSION_GAP_SECONDS).alias("since"),
-        plus_seconds(F.max("last_start"), SESSION_GAP_SECONDS).alias("till"),
-    )
-    recent = sessions.read({day for day in stored_days if day >= first_day})
+    till = plus_seconds(F.max("last_start"), SESSION_GAP_SECONDS)
+    reach = batch.groupBy("phonenumber").agg(since.alias("since"), till.alias("till"))
+    recent = sessions.read({day for day in stored_days if (day - date(1970, 1, 1)).days >= earliest})
     reached = lookup_join(recent, reach, ["phonenumber"], "inner").where("last_start >= since AND first_start <= till")
     return reached.select(*SESSIONS.names)

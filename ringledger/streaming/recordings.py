@@ -1,6 +1,6 @@
 """Matching calls with recordings as both arrive: the live manifest, and alerts for calls left unrecorded."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType
 
 from ringledger.functions.calls import is_connected
-from ringledger.functions.times import HOUR, plus_seconds, wall_clock
+from ringledger.functions.times import HOUR, neighbouring_days, plus_seconds, wall_clock
+from ringledger.operators.lookups import history_counts
 from ringledger.operators.matching import Matched, match_for_lookups, with_report_day
 from ringledger.operators.ordered import as_of_join
 from ringledger.operators.relational import union_tables
@@ -17,10 +18,10 @@ from ringledger.plans.defaults import VENDOR
 from ringledger.plans.exports.manifests import SAME_DAY
 from ringledger.schemas import CALLS, RECORDINGS, TEXT, TIME, schema_of
 from ringledger.sources.streams import stream_table
-from ringledger.sources.tables import ParquetSource, Source
+from ringledger.sources.tables import ParquetSource, Reading, Source
 from ringledger.storage.files import Location, literal_path
 from ringledger.storage.tables import DayTable, KeyedTable, append_to_days
-from ringledger.storage.workspace import scratch_folder
+from ringledger.storage.workspace import materialize, scratch_folder
 from ringledger.streaming.runner import start_job
 
 RECORDING_DEADLINE_SECONDS = 2 * HOUR
@@ -43,12 +44,18 @@ def unrecorded_table(spark: SparkSession, folder: str) -> KeyedTable:
 def start_live_manifest(
     recordings: DataFrame, calls: DataFrame, lookups: Source, vendor: str, folder: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append each pair's same-day manifest rows in the micro-batch that brings the later of its two sides."""
+    """Append each pair's same-day manifest rows in the micro-batch that brings the later of its two sides.
+
+    The lookups are read as they stand when the job starts, and the phone histories are counted then, once.
+    """
+    static = {role: lookups.table(role) for role in SAME_DAY.lookups}
+    lookups = Reading(lookups, static | {"phone_history": materialize(history_counts(static["phone_history"]))})
     stream, arrivals = _arrivals(recordings, SAME_DAY.listed(calls), folder)
     manifest, layout = f"{folder}/manifest", SAME_DAY.printed(vendor)
     Location(stream.sparkSession, manifest).make_folder()
 
     def apply_batch(batch: DataFrame, label: str) -> None:
+        arrivals.tidy(label)
         arrivals.append(batch, label)
         days = arrivals.days(label)
         new, old, both = arrivals.read_load(label), arrivals.read_except(label, days), arrivals.read(days)
@@ -74,9 +81,11 @@ def start_recording_watch(
     unrecorded = unrecorded_table(stream.sparkSession, folder)
 
     def apply_batch(batch: DataFrame, label: str) -> None:
+        unrecorded.tidy(label)
+        arrivals.tidy(label)
         arrivals.append(batch, label)
         # A wait can run past midnight, so a row also bears on the days either side of its own.
-        days = {day + timedelta(days=offset) for day in arrivals.days(label) for offset in (-1, 0, 1)}
+        days = neighbouring_days(arrivals.days(label), before=1, after=1)
         new, old, waiting = arrivals.read_load(label), arrivals.read_except(label, days), unrecorded.read(days)
         # Waiting calls have been held against the old recordings already, so only new calls need any of those.
         relevant = lookup_join(old, new.select("accountcode").distinct(), ["accountcode"], "semi")

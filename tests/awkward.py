@@ -64,6 +64,7 @@ def awkward_tables(seed: int = 0, call_count: int = 700) -> dict[str, list[tuple
             (2, "RETRY", None),
             (2, "RETRY", "Rang out"),
             (3, None, "Bad line"),
+            (-1, "FAILURE", "Wrong party"),
             (4, "FAILURE", "Shut"),
             (4, "SUCCESS", "Open"),
             (5, "success", "Done"),
@@ -74,4 +75,12 @@ def awkward_tables(seed: int = 0, call_count: int = 700) -> dict[str, list[tuple
         "merchant_history": with_repeats(
             [(rng.choice([0, 0, 3, 3, 4, 9, 10]), pick(accounts[10:]), pick(merchants)) for _ in range(call_count // 3)]
         ),
+        "deliveries": [(2**33 + n, day.date(), None) for n, day in enumerate([*DAYS[1:7], datetime(2024, 2, 1)])],
+        "delivered_records": with_repeats(
+            [
+                (2**33 + rng.randrange(9), pick(accounts), pick(FILES), pick(TICKETS), "INBOUND", pick(DURATIONS))
+                + (pick(PHONES), pick([moment().replace(microsecond=0)]), pick(NAMES), None, pick(NAMES), "")
+                for _ in range(60)
+            ]
+        ),
     }

@@ -12,11 +12,11 @@ from ringledger.plans.exports.backfill import backfill_manifest
 from ringledger.plans.exports.daily_run import run_daily_exports
 from ringledger.plans.exports.increments import deliver_increments, last_completed_run
 from ringledger.plans.exports.manifests import MANIFESTS, PRIOR_DAY
-from ringledger.plans.exports.ordered_files import number_daily_records, publish_daily_files
-from ringledger.plans.exports.supplements import export_supplements, find_late_recordings
-from ringledger.sources.tables import FrameSource, ParquetSource, read_tables
+from ringledger.plans.exports.ordered_files import publish_daily_files
+from ringledger.plans.exports.supplements import export_supplements, late_recordings_of
+from ringledger.sources.tables import FrameSource, ParquetSource
 from ringledger.storage.outbox import SUPERSEDED_FOLDER, Outbox
-from tests.support import assert_same_rows, read_delivery, run_sql, stop_at_publication, visible
+from tests.support import assert_same_rows, read_delivery, run_sql, stop_at_publication, visible, write_tables
 
 AS_OF = date(2024, 1, 16)
 
@@ -60,6 +60,34 @@ def test_backfill_resumes_and_then_replaces_only_the_days_it_covers(spark, awkwa
     assert [path.name for path in tmp_path.glob(f"{SUPERSEDED_FOLDER}/*/*")] == ["m_20240116_010000.csv"]
 
 
+def recorded_calls(spark, folder, *starts):
+    calls = [{"accountcode": f"A{n}", "calltype": "OUT", "callstartdate": start} for n, start in enumerate(starts)]
+    recordings = [(f"A{n}", "a.wav", start) for n, start in enumerate(starts)]
+    return ParquetSource(spark, write_tables(folder, {"calls": calls, "recordings": recordings}))
+
+
+def test_a_run_after_a_completed_one_publishes_newer_rows_but_a_repeated_run_nothing(spark, tmp_path):
+    def run(hour, *starts):
+        sources = {"same_day": recorded_calls(spark, tmp_path / f"data{len(starts)}", *starts)}
+        return run_daily_exports(spark, sources, AS_OF, time(hour), "ACME", str(tmp_path / "out"))["same_day"]
+
+    morning, evening = datetime(2024, 1, 16, 9), datetime(2024, 1, 16, 20)
+    assert (run(10, morning).records, run(23, morning, evening).records) == (1, 2)
+    assert run(23, morning, evening, evening).records == 2
+    assert list(map(len, records_by_name(tmp_path / "out").values())) == [1, 2]
+
+
+def test_a_stopped_rerun_at_the_same_run_time_leaves_no_stale_day(spark, tmp_path):
+    starts, outbox = [datetime(2024, 1, 1), datetime(2024, 1, 2)], Outbox(str(tmp_path / "out"), "m")
+    backfill_manifest(spark, PRIOR_DAY, recorded_calls(spark, tmp_path / "old", *starts), time(1), "ACME", outbox)
+    newer = recorded_calls(spark, tmp_path / "new", *starts, *starts)
+    with stop_at_publication(2):
+        backfill_manifest(spark, PRIOR_DAY, newer, time(1), "ACME", outbox)
+    resumed = backfill_manifest(spark, PRIOR_DAY, newer, time(1), "ACME", outbox, resume=True)
+    assert [delivery.file_name for delivery in resumed] == ["m_20240102_010000.csv"]
+    assert list(map(len, records_by_name(outbox.folder).values())) == [2, 2]
+
+
 def test_backfilled_days_ascend_across_their_parts(strained, awkward_dir, tmp_path):
     source = ParquetSource(strained, awkward_dir)
     deliveries = backfill_manifest(strained, PRIOR_DAY, source, time(1), "ACME", Outbox(str(tmp_path), "m"))
@@ -95,9 +123,10 @@ def test_increments_catch_up_without_resending(spark, awkward_dir, tmp_path):
 
 
 def test_daily_files_are_byte_exact_and_one_per_day(any_session, awkward_dir, tmp_path):
-    records = number_daily_records(*read_tables(any_session, awkward_dir, "recordings", "calls", "agents"))
-    for hour in (1, 2):
-        publish_daily_files(records, str(tmp_path), "r", time(hour))
+    source = ParquetSource(any_session, awkward_dir)
+    [first] = publish_daily_files(source, str(tmp_path), "r", time(1), Period.of_days(AS_OF))
+    assert first.file_name == "r_20240116_010000.csv"
+    publish_daily_files(source, str(tmp_path), "r", time(2))
     expected = {}
     for day, _, record in sorted(run_sql(awkward_dir, expected_sql.ORDERED_DAILY_FILES_SQL)):
         name = f"r_{day:%Y%m%d}_020000.csv"
@@ -105,9 +134,11 @@ def test_daily_files_are_byte_exact_and_one_per_day(any_session, awkward_dir, tm
     assert {path.name: path.read_bytes() for path in visible(tmp_path)} == expected
 
 
-def test_each_day_with_late_recordings_gets_a_supplement(spark, awkward_dir, tmp_path):
-    late = find_late_recordings(*read_tables(spark, awkward_dir, "recordings", "calls"))
+@pytest.mark.parametrize("period", [None, Period.of_days(date(2024, 1, 14), date(2024, 1, 15))])
+def test_each_day_with_late_recordings_gets_a_supplement(spark, awkward_dir, tmp_path, period):
+    late = late_recordings_of(ParquetSource(spark, awkward_dir), period)
     export_supplements(late, Outbox(str(tmp_path), "s"), time(1))
-    days = Counter(row[0] for row in run_sql(awkward_dir, expected_sql.LATE_RECORDING_CATCHUP_SQL))
+    all_late = run_sql(awkward_dir, expected_sql.LATE_RECORDING_CATCHUP_SQL)
+    days = Counter(day for day, *_ in all_late if period is None or day in period.days())
     written = {name: [record[0] for record in records] for name, records in records_by_name(tmp_path).items()}
     assert written == {f"s_{day:%Y%m%d}_010000.csv": [str(day)] * count for day, count in days.items()}

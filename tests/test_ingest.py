@@ -122,7 +122,7 @@ def test_published_manifests_load_back(spark, tmp_path, single_file):
 @pytest.mark.parametrize(
     "content, error, message",
     [
-        ("key1,other\r\n", ValueError, "bad.csv has the header of none"),
+        ("key1,other\r\n", PySparkException, "bad.csv has the header of none"),
         (f"{SAME_DAY_LAYOUT.header_line}\r\n{'x,' * 14}x\r\n", PySparkException, "unreadable CREATED"),
     ],
 )

@@ -2,17 +2,18 @@
 
 import re
 from contextlib import contextmanager
-from datetime import date, datetime
+from datetime import date, datetime, time
 
 import pytest
 from pyspark.sql import functions as F
 
 from ringledger.functions.times import Period
+from ringledger.plans.exports.daily_run import run_daily_exports
 from ringledger.plans.exports.expected_sql import PRIOR_DAY_MANIFEST_SQL
-from ringledger.plans.exports.manifests import PRIOR_DAY
+from ringledger.plans.exports.manifests import MANIFESTS, PRIOR_DAY
 from ringledger.plans.ingest.expected_sql import DAY_EXTRACT_SQL
-from ringledger.plans.ingest.extract import extract_day
-from ringledger.schemas import SCHEMAS, TIME_COLUMNS, SchemaMismatch
+from ringledger.plans.ingest.extract import extract_day, extract_local_day
+from ringledger.schemas import MANIFEST_TABLES, SCHEMAS, TIME_COLUMNS, SchemaMismatch
 from ringledger.sources.config import load_source
 from ringledger.sources.jdbc import JdbcSource, time_slices
 from ringledger.sources.tables import FrameSource, ParquetSource, read_table
@@ -85,6 +86,47 @@ def test_a_manifest_from_a_described_database(spark, database, awkward_dir, tmp_
     assert_matches_sql(PRIOR_DAY.records(source, "ACME", Period.of_days(DAY)), awkward_dir, PRIOR_DAY_MANIFEST_SQL)
 
 
+@pytest.mark.parametrize("connections", [1, 4, 16])
+def test_an_undated_table_is_split_by_its_text_key(spark, database, awkward_dir, connections):
+    fetched = JdbcSource(spark, database, connections=connections).table("merchant_history")
+    assert len(fetched.inputFiles()) == min(connections, 10)
+    assert_matches_sql(fetched, awkward_dir, "FROM merchant_history")
+
+
+def test_a_daily_run_fetches_each_table_once(spark, database, tmp_path, monkeypatch):
+    read, fetched = JdbcSource._read, []
+    monkeypatch.setattr(JdbcSource, "_read", lambda *given: fetched.append((given[1], given[4])) or read(*given))
+    run_daily_exports(spark, dict.fromkeys(MANIFESTS, JdbcSource(spark, database)), DAY, time(1), "V", str(tmp_path))
+    two_days = Period.of_days(date(2024, 1, 14), DAY)
+    assert sorted(fetched) == sorted((role, two_days if role in TIME_COLUMNS else None) for role in MANIFEST_TABLES)
+
+
+@pytest.mark.parametrize("kind", ["files", "database"])
+def test_instants_in_a_declared_zone_give_the_same_manifest(spark, database, awkward_dir, tmp_path, kind):
+    zone = "Asia/Kolkata"
+    for role, column in TIME_COLUMNS.items():
+        instant = F.expr(f"CAST(string({column}) || '+05:30' AS TIMESTAMP_LTZ)")
+        read_table(spark, awkward_dir, role).withColumn(column, instant).write.parquet(str(tmp_path / role))
+    sources = {
+        "files": ParquetSource(spark, awkward_dir, {role: str(tmp_path / role) for role in TIME_COLUMNS}, zone=zone),
+        # Derby has no zoned type, but can hand out its times as instants of the machine's zone.
+        "database": JdbcSource(spark, database, {"preferTimestampNTZ": "false"}, zone=zone),
+    }
+    with machine_zone(spark, zone):
+        records = PRIOR_DAY.records(sources[kind], "ACME", Period.of_days(DAY))
+        assert_matches_sql(records, awkward_dir, PRIOR_DAY_MANIFEST_SQL)
+        assert_matches_sql(sources[kind].table("calls"), awkward_dir, "FROM calls")
+
+
+def test_a_local_day_may_have_25_hours(strained):
+    hours = strained.range(48).selectExpr("string(id) AS accountcode", "timestamp_seconds(1730592000 + 3600 * id) AS at")
+    calls = hours.selectExpr("accountcode", "at AS callstartdate", "'U' AS uniqueid", "'IN' AS calltype")
+    recordings = hours.selectExpr("accountcode", "'a.wav' AS recfilename", "at AS eventdate")
+    pairs = extract_local_day(recordings, calls, date(2024, 11, 3), "America/New_York")
+    printed = sorted(text for (text,) in rows_of(pairs.select("created_with_offset")))
+    assert len(printed) == 25 and printed[1:3] == ["2024-11-03 01:00:00-04:00", "2024-11-03 01:00:00-05:00"]
+
+
 def test_time_slices_tile_the_period():
     slices = time_slices("at", Period(datetime(2024, 1, 1), datetime(2024, 1, 1, 0, 0, 1)), 3)
     seconds = [re.findall(r":([\d.]+)'", condition) for condition in slices]

@@ -31,8 +31,8 @@ def tricky_rows(session):
 
 @pytest.mark.parametrize("file_system_joins", [True, False])
 def test_single_file_is_byte_exact(strained, tmp_path, monkeypatch, file_system_joins):
-    if not file_system_joins:
-        monkeypatch.setattr(Location, "can_concatenate", lambda self: False)
+    assert not Location(strained, str(tmp_path)).can_concatenate()
+    monkeypatch.setattr(Location, "can_concatenate", lambda self: file_system_joins)
     expected = io.StringIO()
     csv.writer(expected).writerows([ORDERED.header, *((cell, cell[::-1]) for cell in CELLS)])
     assert write_csv(tricky_rows(strained), str(tmp_path / "a.csv"), ORDERED, single_file=True) == len(CELLS)

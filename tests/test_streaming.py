@@ -8,11 +8,12 @@ import pytest
 from ringledger.catalog import STREAMS
 from ringledger.schemas import SCHEMAS
 from ringledger.sources.streams import stream_table
+from ringledger.storage.tables import MAX_LOADS_PER_DAY, DayTable
 from ringledger.streaming import expected_sql
 from ringledger.streaming.activity import session_table, start_contact_sessions
 from ringledger.streaming.recordings import overdue_calls, start_recording_watch
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, assert_matches_sql, assert_same_rows, rows_of, stop_at_publication
+from tests.support import arrow_table, assert_matches_sql, assert_same_rows, rows_of, stop_at_publication, visible
 
 STREAMED = ["calls", "recordings", "call_feed", "merchant_history"]
 
@@ -29,7 +30,8 @@ def arrive(data_dir, **tables):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_result_depends_on_neither_order_nor_restarts(spark, tmp_path, name):
+def test_result_depends_on_neither_order_nor_restarts_nor_compaction(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr("ringledger.storage.tables.MAX_LOADS_PER_DAY", 2)
     job, data_dir, tables = STREAMS[name], tmp_path / "data", awkward_tables(seed=1)
     arguments = spark, str(data_dir), str(tmp_path / "job")
     arrive(data_dir, **{role: rows[0::3] if role in STREAMED else rows for role, rows in tables.items()})
@@ -45,6 +47,18 @@ def test_result_depends_on_neither_order_nor_restarts(spark, tmp_path, name):
     assert_matches_sql(job(*arguments), str(data_dir), getattr(expected_sql, f"{name.upper()}_SQL"))
 
 
+def test_the_files_that_a_long_running_job_opens_and_lists_stay_bounded(spark, tmp_path, monkeypatch):
+    batches, scan, opened = 32, DayTable._scan, []
+    monkeypatch.setattr(DayTable, "_scan", lambda *given: opened.append(len((rows := scan(*given)).inputFiles())) or rows)
+    for batch in range(batches):
+        arrive(tmp_path, calls=[{"phonenumber": "1", "callstartdate": datetime(2024, 1, 1, 9, batch), "callduration": 1}])
+    folder = tmp_path / "job"
+    start_contact_sessions(stream_table(spark, str(tmp_path), "calls", batch_bytes=1), str(folder)).awaitTermination()
+    assert rows_of(session_table(spark, str(folder)).read().select("call_count")) == [(batches,)]
+    assert len(opened) > batches and max(opened) <= MAX_LOADS_PER_DAY
+    assert len(visible(folder / "sessions")) <= 2 * MAX_LOADS_PER_DAY
+
+
 def test_a_late_call_joins_two_sessions_across_midnight(strained, tmp_path):
     first, middle, last = datetime(2024, 1, 1, 23, 15), datetime(2024, 1, 1, 23, 45), datetime(2024, 1, 2, 0, 15)
     folder = str(tmp_path / "job")
