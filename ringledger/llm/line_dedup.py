@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ringledger.llm.arrays import ODD_MULTIPLIER, expand, mix, portions, run_bounds, whole_groups
 from ringledger.llm.corpus_counts import CountsOf, map_with_counts
 from ringledger.llm.edit_distance import MAX_EDITS, within_edits
-from ringledger.llm.tables import KEY, Documents, Input, batch_maker, read_table
+from ringledger.llm.tables import KEY, Documents, Input, batch_maker, computed_once, read_table
 from ringledger.llm.texts import WORD, Texts
 from ringledger.storage.workspace import interim_tables, materialize
 
@@ -91,7 +91,8 @@ def remove_repeated_lines(
     numbers = F.transform("lines", lambda _, number: number)
     worded_numbers = F.array_compact(F.transform("lines", lambda line, number: F.when(line.rlike(WORD), number)))
     judged = split.withColumn("removed_lines", F.array_except(worded_numbers, F.coalesce("staying", F.array())))
-    kept = F.transform(F.array_except(numbers, "removed_lines"), lambda number: F.col("lines")[number])
+    kept_numbers = F.array_except(numbers, "removed_lines")
+    kept = computed_once(F.col("lines"), lambda own: F.transform(kept_numbers, lambda number: own[number]))
     return given.result(
         judged,
         F.size("lines").cast("long").alias("n_lines"),

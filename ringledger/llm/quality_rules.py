@@ -5,13 +5,12 @@ to pass. But two bad pages out of three prove little, so each host's failure rat
 a beta prior that is fitted to all hosts. Only built-in Spark functions are used.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringledger.llm.tables import Input, read_table
+from ringledger.llm.tables import Input, computed_once, read_table
 from ringledger.llm.texts import SPACE, WORD
 from ringledger.operators.skew import lookup_join
 from ringledger.storage.workspace import materialize
@@ -149,15 +148,10 @@ def _repeated_words(words: Column, width: int) -> Column:
         gains = F.transform(repeats, lambda start, place: F.least(F.lit(width), start - F.get(repeats, place - 1)))
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-    exact = _computed_once(_computed_once(F.sort_array(F.transform(starts, window)), twins), coverage)
+    exact = computed_once(computed_once(F.sort_array(F.transform(starts, window)), twins), coverage)
     return F.when(windows < 2, 0).when(F.size(F.array_distinct(hashes)) == windows, 0).otherwise(exact)
 
 
-def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`. Spark would compute a value anew wherever a lambda mentions it."""
-    return F.transform(F.array(value), use)[0]
-
-
 QUALITY_MEASURES_SQL = rf"""
 WITH split AS (
     SELECT doc_id, coalesce(text, '') AS text, regexp_extract_all(coalesce(text, ''), '{WORD}') AS words,

@@ -29,6 +29,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(literal_path(f"{data_dir}/{name}.parquet"))
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`. Spark would compute a value anew wherever a lambda mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def batch_maker(schema: str) -> Callable[..., pa.RecordBatch]:
     """A function for tasks that makes a batch of this Spark schema from its columns, given in order."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
