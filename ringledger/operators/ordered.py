@@ -60,7 +60,8 @@ def running(
 
     slice_keys = [*keys, "_slice"]
     minutes = F.floor(seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01'"), F.col(timeline.time)) / SLICE_SECONDS)
-    sliced = rows.withColumn("_slice", F.when(hot, minutes if timeline.slices is None else timeline.slices).otherwise(0))
+    slices = minutes if timeline.slices is None else timeline.slices
+    sliced = rows.withColumn("_slice", F.when(hot, slices).otherwise(0))
     totals = sliced.where(hot).groupBy(*slice_keys).agg(fold.aggregate(value).alias("_total"))
     earlier_slices = preceding(keys, [direction("_slice")], inclusive=False)
     carried = totals.select(*slice_keys, fold.aggregate(F.col("_total")).over(earlier_slices).alias("_carried"))

@@ -203,7 +203,7 @@ WITH latest AS (
     SELECT report_day, deliveryid,
            (SELECT count(*) FROM sent r WHERE r.report_day = d.report_day) AS published_records,
            (SELECT count(*) FROM due r WHERE r.report_day = d.report_day) AS current_records,
-           (SELECT count(*) FROM (FROM due EXCEPT ALL FROM sent) r WHERE r.report_day = d.report_day) AS missing_records,
+           (SELECT count(*) FROM (FROM due EXCEPT ALL FROM sent) WHERE report_day = d.report_day) AS missing_records,
            (SELECT count(*) FROM (FROM sent EXCEPT ALL FROM due) r WHERE r.report_day = d.report_day) AS surplus_records
     FROM (FROM latest FULL JOIN (SELECT DISTINCT report_day FROM due) USING (report_day)) d
 )

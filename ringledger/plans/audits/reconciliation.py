@@ -58,7 +58,8 @@ def reconcile_deliveries(source: Source) -> DataFrame:
         )
     )
     agrees = F.col("missing_records") + F.col("surplus_records") == 0
-    return days.withColumn("status", F.when(F.isnull("deliveryid"), "undelivered").when(agrees, "fresh").otherwise("stale"))
+    status = F.when(F.isnull("deliveryid"), "undelivered").when(agrees, "fresh").otherwise("stale")
+    return days.withColumn("status", status)
 
 
 def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,7 +63,8 @@ def _begin_run(spark: SparkSession, outbox: Outbox, run_time: time, resume: bool
     journal = Location(spark, outbox.folder) / RUNS_FOLDER / f"{outbox.prefix}_{run_time:%H%M%S}"
     if resume and (starts := journal.names()):
         began = max((journal / name).modified() for name in starts)
-        return {stamp for stamp in outbox.published(spark) if Location(spark, outbox.path_for(stamp)).modified() > began}
+        written = {stamp: Location(spark, outbox.path_for(stamp)).modified() for stamp in outbox.published(spark)}
+        return {stamp for stamp, moment in written.items() if moment > began}
     (journal / f"started-{uuid4().hex}").write_text()
     return set()
 

@@ -19,7 +19,9 @@ from ringledger.storage.csv_files import Layout, read_csv
 from ringledger.storage.outbox import Delivery, Outbox, export_days
 from ringledger.storage.workspace import materialize, scratch_folder
 
-RECORDING_LIST_LAYOUT = Layout(["key1", "fileName", "ANI", "CREATED", "agentID"], order_by=["callstartdate", "record_text"])
+RECORDING_LIST_LAYOUT = Layout(
+    ["key1", "fileName", "ANI", "CREATED", "agentID"], order_by=["callstartdate", "record_text"]
+)
 
 
 def publish_daily_files(
@@ -37,14 +39,16 @@ def publish_daily_files(
         "agentID": F.col("agent_name"),
     }
     pairs = match_recordings(source.table("recordings", period), source.table("calls", period).where(is_in_or_out()))
-    pairs = materialize(pairs.select("report_day", "accountcode", "recfilename", "phonenumber", "callstartdate", "agentid"))
+    listed = "report_day", "accountcode", "recfilename", "phonenumber", "callstartdate", "agentid"
+    pairs = materialize(pairs.select(*listed))
     records = project_layout(lookup_agent(pairs, source.table("agents")), cells, keep=["report_day", "callstartdate"])
-    written, outbox = records.withColumn("record_text", csv_record(list(cells))), Outbox(folder, prefix, single_file=True)
+    written = records.withColumn("record_text", csv_record(list(cells)))
+    outbox = Outbox(folder, prefix, single_file=True)
     return export_days(written, outbox, RECORDING_LIST_LAYOUT, days_in(pairs, "report_day"), run_time)
 
 
 def list_published_records(spark: SparkSession, deliveries: Sequence[Delivery]) -> DataFrame:
-    """Each record of these daily files, with its `record_no` in its file. That is counted in reading, not sorted anew."""
+    """Each record of these daily files with its `record_no`, which is counted in reading and needs no sort."""
     records = materialize(
         read_csv(spark, [delivery.path for delivery in deliveries], RECORDING_LIST_LAYOUT).select(
             F.col("CREATED").cast("date").alias("report_day"),

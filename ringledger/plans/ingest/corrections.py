@@ -15,7 +15,9 @@ from ringledger.storage.tables import DayTable
 from ringledger.storage.workspace import materialize, scratch_folder
 
 _VALUES = CALLS.names[1:]
-_TRAIL = schema_of(uniqueid=TEXT, version_no=BIGINT, feedid=BIGINT, valid_from=TIME, valid_to=TIME, changed_columns=TEXT)
+_TRAIL = schema_of(
+    uniqueid=TEXT, version_no=BIGINT, feedid=BIGINT, valid_from=TIME, valid_to=TIME, changed_columns=TEXT
+)
 VERSIONS = StructType([*_TRAIL, *CALLS.fields[1:]])
 
 # The states of a call with very many corrections are compared in slices of this many delivery numbers.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringledger.functions.text import has_text
-from ringledger.operators.relational import count_by, nulls_last
+from ringledger.operators.relational import nulls_last
 from ringledger.sources.tables import read_table
 from ringledger.storage.tables import publish_table
 from ringledger.storage.workspace import scratch_folder

@@ -51,7 +51,7 @@ def _erase(source: Source, asked: DataFrame) -> dict[str, DataFrame]:
     for role, phone in PHONE_COLUMNS.items():
         rows = tables[role].withColumn("normal_form", normal_phone(F.col(phone)))
         results[role] = lookup_join(rows, asked, ["normal_form"], "anti").select(*tables[role].columns)
-        account = F.when(has_text("accountcode"), F.col("accountcode")) if "accountcode" in rows.columns else F.lit(None)
+        account = F.nullif("accountcode", F.lit("")) if "accountcode" in rows.columns else F.lit(None)
         keys = ["normal_form", F.lit(role).alias("role"), account.alias("accountcode")]
         erased.append(count_by(lookup_join(rows, asked, ["normal_form"], "semi"), keys, "rows"))
     by_phone = materialize(union_tables(erased, erased[0].columns))

@@ -71,7 +71,7 @@ def infer_outcome_types(calls: DataFrame, dispositions: DataFrame, first_scored_
 
     examples = materialize(count_by(typed.where(is_example), [*_CALL_CATEGORIES, "known_type"], "calls"))
     if dated.isEmpty():
-        return typed.selectExpr("uniqueid", "callstartdate", "known_type", "'' AS predicted_type", "1D AS confidence").limit(0)
+        return typed.selectExpr("uniqueid", "callstartdate", "known_type", "'' AS predicted_type", "1D AS confidence")
     types = F.lit(examples.agg(F.sort_array(F.collect_set("known_type"))).first()[0]).cast("array<string>")
     labelled = examples.withColumn("label", F.array_position(types, F.col("known_type")) - 1.0)
     path = f"{scratch_folder(calls.sparkSession, 'model')}/outcomes"

@@ -23,7 +23,8 @@ def list_entries(calls: DataFrame, recordings: DataFrame) -> DataFrame:
     hot = hot_keys(both, ["accountcode"])
     identity = ["accountcode", "entry_time", "entry_kind", "uniqueid", "recfilename"]
     # Without a hot account code, one shuffle serves for dropping repeats and for both windows.
-    entries = distinct_on(both.repartition("accountcode") if hot is None else both, identity, ["callduration", "dispoid"])
+    gathered = both.repartition("accountcode") if hot is None else both
+    entries = distinct_on(gathered, identity, ["callduration", "dispoid"])
     entries = (entries if hot is None else materialize(entries)).withColumns(
         {"at": F.coalesce("entry_time", F.expr(_AFTER_ALL_TIMES)), "tie": nulls_last(*identity[2:])}
     )

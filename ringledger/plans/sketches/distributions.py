@@ -21,8 +21,11 @@ def estimate_durations(calls: DataFrame, percentiles: tuple[int, ...] = (50, 90,
     """
     group = ["campid", "calltype"]
     counts = count_by(calls.where(is_in_or_out() & is_connected()), [*group, "callduration"], "calls")
-    so_far, total = F.sum("calls").over(preceding(group, ["callduration"])), F.sum("calls").over(Window.partitionBy(*group))
-    quantiles = (F.expr(f"min(if(100 * so_far >= {p} * total, callduration, NULL)) AS p{p}_seconds") for p in percentiles)
+    so_far = F.sum("calls").over(preceding(group, ["callduration"]))
+    total = F.sum("calls").over(Window.partitionBy(*group))
+    quantiles = (
+        F.expr(f"min(if(100 * so_far >= {p} * total, callduration, NULL)) AS p{p}_seconds") for p in percentiles
+    )
     ranked = counts.withColumns({"so_far": so_far, "total": total})
     return ranked.groupBy(*group).agg(F.sum("calls").alias("call_count"), *quantiles)
 

@@ -29,7 +29,10 @@ class Source(ABC):
     """
 
     def __init__(
-        self, tables: Mapping[str, Any] | None = None, types: Mapping[str, DataType] | None = None, zone: str | None = None
+        self,
+        tables: Mapping[str, Any] | None = None,
+        types: Mapping[str, DataType] | None = None,
+        zone: str | None = None,
     ):
         self._tables, self._types, self._zone = dict(tables or {}), dict(types or {}), zone
         for role, column in TIME_COLUMNS.items():
@@ -105,7 +108,8 @@ class ParquetSource(Source):
         path = place or table_path(self._folder, role)
         rows = (self._spark.read if self._verify else self._spark.read.schema(schema)).parquet(path)
         if period and self._day_column:
-            rows = rows.where(F.col(self._day_column).between(*map(day_literal, [period.start.date(), period.last_day])))
+            first, last = day_literal(period.start.date()), day_literal(period.last_day)
+            rows = rows.where(F.col(self._day_column).between(first, last))
         return conform(rows, schema, path)
 
 
@@ -128,7 +132,8 @@ class Reading(Source):
     @classmethod
     def of(cls, origin: Source, roles: Iterable[str], period: Period) -> "Reading":
         """Read some tables now, and of the calls and recordings only a period."""
-        return cls(origin, {role: origin.fetch(role, period) if role in TIME_COLUMNS else origin.table(role) for role in roles})
+        tables = {role: origin.fetch(role, period) if role in TIME_COLUMNS else origin.table(role) for role in roles}
+        return cls(origin, tables)
 
     def fetch(self, role: str, period: Period) -> DataFrame:
         """A period of the calls or recordings that were read."""

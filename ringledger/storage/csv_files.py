@@ -97,7 +97,9 @@ def read_csv(spark: SparkSession, paths: Sequence[str], layout: Layout) -> DataF
     return cells.toDF(*layout.columns).fillna("")
 
 
-def read_by_header(spark: SparkSession, folder: str, layouts: Mapping[str, Layout], columns: Sequence[str]) -> DataFrame:
+def read_by_header(
+    spark: SparkSession, folder: str, layouts: Mapping[str, Layout], columns: Sequence[str]
+) -> DataFrame:
     """Some columns of all CSVs in or below a folder, each read by the `layout` whose header it opens with.
 
     Every file is read once, from start to end, by a task that carries its header's layout on to its

@@ -85,7 +85,8 @@ class Location:
 
     def can_concatenate(self) -> bool:
         """Whether the store joins files by relinking their blocks, as HDFS does. A mounted one would copy them here."""
-        return self._files.getUri().getScheme() != "file" and self._files.hasPathCapability(self._path, _CONCAT_CAPABILITY)
+        is_mounted = self._files.getUri().getScheme() == "file"
+        return not is_mounted and self._files.hasPathCapability(self._path, _CONCAT_CAPABILITY)
 
     def concatenate(self, parts: Sequence["Location"]) -> None:
         """Have the file system create this file from `parts`, which lie in the same folder."""

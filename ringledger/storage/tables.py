@@ -123,7 +123,8 @@ class DayTable:
         """
         if self.has_load(next_label):
             return
-        crowded = [day for day, loads in Counter(day for _, day in self._current(None)).items() if loads >= MAX_LOADS_PER_DAY]
+        loads_by_day = Counter(day for _, day in self._current(None))
+        crowded = [day for day, loads in loads_by_day.items() if loads >= MAX_LOADS_PER_DAY]
         if crowded:
             (self._folder / RETIRED_FOLDER).make_folder()
             for unused in (Location(self._spark, path) for path in self.unused_loads()):

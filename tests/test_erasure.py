@@ -12,7 +12,7 @@ TABLES = {
     "call_feed": [{"feedid": 1, "accountcode": "F", "phonenumber": "90000-00001"}],
     "crm_tickets": [(ONE, "T1"), (ONE, "T1"), ("000000001", "T2")],
     "phone_history": [(0, f"+999 {TWO}"), (0, OTHER)],
-    "recordings": [("A", "a.wav", None), ("A", "a.wav", None), ("F", None, None), ("", "e.wav", None), ("B", "b.wav", None)],
+    "recordings": [("A", "a.wav", None)] * 2 + [("F", None, None), ("", "e.wav", None), ("B", "b.wav", None)],
     "merchant_history": [(0, "A", "M"), (0, None, "N")],
 }
 

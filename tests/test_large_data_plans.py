@@ -73,7 +73,7 @@ def test_an_undated_table_is_cut_to_the_wanted_keys_before_any_shuffle(strained)
 def test_keys_get_salts_by_their_weight(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "20000")
-    rows = session.range(3_000_000).selectExpr("CASE WHEN id % 3 = 0 THEN -1 WHEN id % 81 = 1 THEN -2 ELSE id END AS key")
+    rows = session.range(3_000_000).selectExpr("if(id % 3 = 0, -1, if(id % 81 = 1, -2, id)) AS key")
     salts = hot_salts(rows, ["key"])
     assert rows_of(session.range(-2, 1).toDF("key").select(salts)) == [(4,), (128,), (1,)]
 

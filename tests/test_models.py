@@ -241,6 +241,7 @@ def test_a_stalled_solver_fails(errors):
 def test_forecast_counts_silent_days_as_zero(spark):
     busy_sunday, mondays = [datetime(2024, 1, 7, 9)] * 100, [datetime(2024, 1, day, 9) for day in (1, 8, 15)]
     starts = [datetime(1, 1, 1), *busy_sunday, *mondays]
-    forecast = forecast_volume(frame(spark, "calls", [{"campid": 1, "callstartdate": at} for at in starts]), date(2024, 1, 22))
+    calls = frame(spark, "calls", [{"campid": 1, "callstartdate": at} for at in starts])
+    forecast = forecast_volume(calls, date(2024, 1, 22))
     by_weekday = dict(rows_of(forecast.groupBy(F.weekday("hour_start")).sum("forecast_calls")))
     assert (by_weekday[0], by_weekday[6]) == pytest.approx((1, 0))

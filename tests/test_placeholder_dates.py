@@ -19,7 +19,8 @@ QUARTERS += [f"9999-12-31 23:{minute:02d}:00" for minute in (0, 15, 30, 45)]
 def data_dir(tmp_path_factory):
     starts, call = (datetime.min, datetime.max), {"calltype": "OUT", "callduration": 5, "phonenumber": "1"}
     calls = [{**call, "accountcode": account, "callstartdate": start} for start in starts for account in "AB"]
-    return write_tables(tmp_path_factory.mktemp("ends"), {"calls": calls, "recordings": [("A", "a", at) for at in starts]})
+    recordings = [("A", "a", start) for start in starts]
+    return write_tables(tmp_path_factory.mktemp("ends"), {"calls": calls, "recordings": recordings})
 
 
 @pytest.mark.parametrize(

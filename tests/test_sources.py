@@ -119,7 +119,8 @@ def test_instants_in_a_declared_zone_give_the_same_manifest(spark, database, awk
 
 
 def test_a_local_day_may_have_25_hours(strained):
-    hours = strained.range(48).selectExpr("string(id) AS accountcode", "timestamp_seconds(1730592000 + 3600 * id) AS at")
+    instant = "timestamp_seconds(1730592000 + 3600 * id) AS at"
+    hours = strained.range(48).selectExpr("string(id) AS accountcode", instant)
     calls = hours.selectExpr("accountcode", "at AS callstartdate", "'U' AS uniqueid", "'IN' AS calltype")
     recordings = hours.selectExpr("accountcode", "'a.wav' AS recfilename", "at AS eventdate")
     pairs = extract_local_day(recordings, calls, date(2024, 11, 3), "America/New_York")

@@ -49,9 +49,14 @@ def test_result_depends_on_neither_order_nor_restarts_nor_compaction(spark, tmp_
 
 def test_the_files_that_a_long_running_job_opens_and_lists_stay_bounded(spark, tmp_path, monkeypatch):
     batches, scan, opened = 32, DayTable._scan, []
-    monkeypatch.setattr(DayTable, "_scan", lambda *given: opened.append(len((rows := scan(*given)).inputFiles())) or rows)
+
+    def counting_scan(table, slices):
+        opened.append(len((rows := scan(table, slices)).inputFiles()))
+        return rows
+
+    monkeypatch.setattr(DayTable, "_scan", counting_scan)
     for batch in range(batches):
-        arrive(tmp_path, calls=[{"phonenumber": "1", "callstartdate": datetime(2024, 1, 1, 9, batch), "callduration": 1}])
+        arrive(tmp_path, calls=[{"phonenumber": "1", "callstartdate": datetime(2024, 1, 1, 9, batch)}])
     folder = tmp_path / "job"
     start_contact_sessions(stream_table(spark, str(tmp_path), "calls", batch_bytes=1), str(folder)).awaitTermination()
     assert rows_of(session_table(spark, str(folder)).read().select("call_count")) == [(batches,)]

@@ -16,7 +16,9 @@ NOON = at(1, 12)
 WON = [(1, "SUCCESS", "Paid"), (1, "SUCCESS", "Paid"), (2, "success", "Typo")]
 
 
-def call(account=None, start=NOON, kind="OUT", seconds=None, phone=None, agent=None, campaign=None, outcome=None, id=None):
+def call(
+    account=None, start=NOON, kind="OUT", seconds=None, phone=None, agent=None, campaign=None, outcome=None, id=None
+):
     return id, account, kind, seconds, phone, start, agent, campaign, outcome, None
 
 
@@ -129,7 +131,12 @@ EXAMPLES = {
     "source_column_profile": (
         {"agents": [(1, ""), (1, None), (None, "é🙂"), (2, "")]},
         [("agents", "id", 4, 1, 0, 2, 2, None), ("agents", "name", 4, 1, 2, 2, 2, 2)]
-        + [(role, name, 0, 0, 0, 0, 0, None) for role in MANIFEST_TABLES if role != "agents" for name in SCHEMAS[role].names],
+        + [
+            (role, name, 0, 0, 0, 0, 0, None)
+            for role in MANIFEST_TABLES
+            for name in SCHEMAS[role].names
+            if role != "agents"
+        ],
     ),
     "phone_format_mismatches": (
         {
@@ -141,7 +148,8 @@ EXAMPLES = {
     ),
     "merchant_contact_summary": (
         {
-            "merchant_history": [(0, "A", None), (1, "A", "N"), (1, "A", "M"), (2, "A", "B"), (0, "E", ""), (1, "E", "M")],
+            "merchant_history": [(0, "A", None), (1, "A", "N"), (1, "A", "M"), (2, "A", "B")]
+            + [(0, "E", ""), (1, "E", "M")],
             "calls": [call("A", seconds=-5, phone="", outcome=1), call("A", at(2, 0), seconds=7, phone="1", outcome=9)]
             + [call("A", at(2, 0), phone="1"), call("A", None), call("E")],
         },
@@ -192,7 +200,8 @@ EXAMPLES = {
     "contact_frequency_breaches": (
         {
             "calls": [call(None, start, phone="1") for start in (NOON, at(1, 13), at(1, 13), at(1, 14), at(2, 12))]
-            + [call(None, start, phone="2") for start in (at(1, 12, 0, 0, 1), at(1, 13), at(1, 14), at(2, 1), at(2, 12))]
+            + [call(None, start, phone="2") for start in (at(1, 12, 0, 0, 1), at(1, 13), at(1, 14))]
+            + [call(None, start, phone="2") for start in (at(2, 1), at(2, 12))]
         },
         [("2", day(2), 2, 5, at(2, 1))],
     ),
@@ -230,8 +239,12 @@ EXAMPLES = {
         + [(None, None, None, None, None, 2, 1.0, 4 / 3)],
     ),
     "call_volume_rollup": (
-        {"calls": [call(seconds=5, phone="1", campaign=1), call(seconds=-2, phone="1"), call(start=None, kind="in", phone="")]},
-        [(0, None, None, None, None, 3, 5, 1), (1, day(1), None, None, None, 2, 5, 1), (1, None, None, None, None, 1, 0, 0)]
+        {
+            "calls": [call(seconds=5, phone="1", campaign=1), call(seconds=-2, phone="1")]
+            + [call(start=None, kind="in", phone="")]
+        },
+        [(0, None, None, None, None, 3, 5, 1)]
+        + [(1, day(1), None, None, None, 2, 5, 1), (1, None, None, None, None, 1, 0, 0)]
         + [(2, day(1), "OUTBOUND", None, None, 2, 5, 1)]
         + [(depth, None, "in", None, None, 1, 0, 0) for depth in (2, 3, 4)]
         + [(depth, day(1), "OUTBOUND", 1, None, 1, 5, 1) for depth in (3, 4)]
@@ -274,16 +287,25 @@ EXAMPLES = {
     ),
     "one_row_per_recording_manifest": (
         {
-            "calls": [call("A", id="V"), call("A", phone="1", agent=1, id="U"), call("A"), call("A", at(1, 13), id="W")],
+            "calls": [call("A", id="V"), call("A", phone="1", agent=1, id="U"), call("A")]
+            + [call("A", at(1, 13), id="W")],
             "recordings": [("A", "a", NOON), ("A", "a", NOON), ("A", "early", at(1, 11)), ("A", None, at(3, 0))],
             "agents": [(1, "Lee"), (1, "Kim")],
             "phone_history": [(0, "1"), (1, "1"), (0, None)],
             "merchant_history": [(0, "A", None), (1, "A", ""), (1, "A", "M")],
         },
-        [("A", "a", NOON, "U", NOON, "1", "Kim", True, ""), ("A", None, at(3, 0), "W", at(1, 13), None, None, False, "")],
+        [
+            ("A", "a", NOON, "U", NOON, "1", "Kim", True, ""),
+            ("A", None, at(3, 0), "W", at(1, 13), None, None, False, ""),
+        ],
     ),
     "text_duration_formats": (
-        {"call_feed": [delivery(n, "U", seconds=text) for n, text in enumerate([None, "", " -1 ", "12.9", "360000", "1d"])]},
+        {
+            "call_feed": [
+                delivery(feedid, "U", seconds=text)
+                for feedid, text in enumerate([None, "", " -1 ", "12.9", "360000", "1d"])
+            ]
+        },
         [
             (0, 0, "00:00:00", "00:00:00", "00:00:00"),
             (1, 0, "00:00:00", None, "00:00:00"),
