@@ -102,7 +102,8 @@ def _add_up(packs: pa.Table) -> pa.Table:
 
 def _pack(homes: np.ndarray, buckets: np.ndarray, bounds: np.ndarray, tags: np.ndarray, counts: np.ndarray) -> pa.Table:
     keys, counts = (list_column(bounds, values.astype(np.int32)) for values in (tags, counts))
-    return pa.table({"home": homes.astype(np.int32), "bucket": buckets.astype(np.int32), "keys": keys, "counts": counts})
+    homes, buckets = homes.astype(np.int32), buckets.astype(np.int32)
+    return pa.table({"home": homes, "bucket": buckets, "keys": keys, "counts": counts})
 
 
 def _unpack(packs: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -80,7 +80,8 @@ def find_contamination(
         raise ValueError("a window cannot be empty")
     given = Input(documents, text="text")
     items = Input(benchmark, item_id="item_id", text="text").rows.select(F.col("item_id").cast("string"), "text")
-    rows = given.rows.withColumns({"hit_spans": F.array().cast(SPANS_TYPE), "item_ids": F.array().cast("array<string>")})
+    no_hits = {"hit_spans": F.array().cast(SPANS_TYPE), "item_ids": F.array().cast("array<string>")}
+    rows = given.rows.withColumns(no_hits)
     for number, shard in enumerate(_shards(items.distinct(), shard_bytes)):
         rows = _scan(materialize(rows) if number else rows, BenchmarkIndex(shard.toArrow(), words))
     contaminated = (F.col("n_hit") > 0).alias("contaminated")
@@ -148,7 +149,9 @@ WITH split AS (
     SELECT is_item, id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (
+        SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark
+    )
 ), words AS (
     SELECT is_item, id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
 ), windows AS (

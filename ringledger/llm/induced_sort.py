@@ -30,7 +30,7 @@ Block = tuple[np.ndarray, np.ndarray]
 
 
 def sorted_suffixes(text: np.ndarray, max_lcp: int, memory_bytes: int = MEMORY_BYTES) -> Iterator[Block]:
-    """All suffixes of an array of small natural numbers, largest first, with common prefixes counted up to `max_lcp`."""
+    """The suffixes of an array of small natural numbers, largest first, with common prefixes of up to `max_lcp`."""
     if not 0 < max_lcp <= MAX_LCP:
         raise ValueError(f"common prefixes can be counted up to a limit from 1 to {MAX_LCP}")
     if len(text):
@@ -90,7 +90,8 @@ class _Level:
         for numbers, shared_names in reduced:
             positions = stars[numbers].astype(np.int64)
             lcps = np.minimum(stars[numbers + shared_names] - positions, max_lcp)
-            lcps += common_prefix(self.text, np.append(previous, positions[:-1]) + lcps, positions + lcps, max_lcp - lcps)
+            neighbours = np.append(previous, positions[:-1])
+            lcps += common_prefix(self.text, neighbours + lcps, positions + lcps, max_lcp - lcps)
             previous = positions[-1]
             yield positions, lcps
 
@@ -178,7 +179,9 @@ class _Level:
             lcps = np.append(lcps[-1], tuples & MAX_LCP)
             yield tuples >> _LCP_BITS, lcps[:-1], np.ones(len(tuples), bool)
 
-    def _sort_page(self, page: int, queue: SpillingQueue, seeds: SpillingQueue, direction: int, max_lcp: int) -> Iterator:
+    def _sort_page(
+        self, page: int, queue: SpillingQueue, seeds: SpillingQueue, direction: int, max_lcp: int
+    ) -> Iterator:
         """Sort a page of several symbols in memory, with the suffixes that are induced within the page."""
         arrived, seeded = queue.pop(page, len(self.text)), seeds.pop(page, len(self.text), newest_first=True)
         given = np.concatenate([arrived, seeded]) >> _LCP_BITS

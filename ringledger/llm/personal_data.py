@@ -57,7 +57,7 @@ class Detector:
         self._ahead = re.compile(f"(?<!{run}){pattern}") if run else self._here
 
     def find(self, text: str) -> Iterator[tuple[int, int]]:
-        """The leftmost non-overlapping matches that pass. One that fails is dropped, and its text not searched again."""
+        """The leftmost non-overlapping matches that pass. The text of one that fails is not searched again."""
         position = 0
         while match := self._here.match(text, position) or self._ahead.search(text, position):
             position = match.end()
@@ -88,7 +88,7 @@ DETECTORS = {
 
 
 class Alignment(NamedTuple):
-    """Where a transducer's output came from. Edit `i` made `starts[i]` to `ends[i]` of the source range `sources[i]`."""
+    """Where a transducer's output came from: edit `i` turned the range `sources[i]` into `starts[i]` to `ends[i]`."""
 
     starts: list[int]
     ends: list[int]
@@ -168,7 +168,7 @@ _COULD_IDENTIFY = re.compile("[0-9@]")
 
 
 def find_spans(text: str) -> list[Span]:
-    """The identifiers of one text, by kind and then by start. A disguised one never lies within a plain one of its kind."""
+    """The identifiers of one text, by kind and then by start. No disguised one lies within a plain one of its kind."""
     normalised, alignments = text, []
     for transducer in TRANSDUCERS:
         normalised, alignment = transducer.apply(normalised)

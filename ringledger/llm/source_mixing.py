@@ -93,7 +93,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fly(shares: np.ndarray, totals: np.ndarray, random: np.random.Generator, until: int) -> np.ndarray:
-    """Drive all but `until` (2 or more) of the shares to 0 or 1, keeping `shares @ totals` and each share's expectation.
+    """Drive all but `until` (2 or more) shares to 0 or 1, keeping `shares @ totals` and each share's expectation.
 
     `totals` has two columns, so any three units have a direction that changes neither sum. All units
     take a step in threes at once, as far as they can go one way or the other, and each step decides one.

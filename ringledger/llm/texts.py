@@ -90,7 +90,8 @@ class Texts:
         removed = covered(len(self.data), starts, ends)
         removed[self.offsets[1:] - 1] = True
         lost_before = offsets_of(ends - starts)[np.searchsorted(starts, self.offsets)] + np.arange(len(self) + 1)
-        return binary_column(self.offsets - lost_before, np.frombuffer(self._original, np.uint8, len(removed))[~removed])
+        original = np.frombuffer(self._original, np.uint8, len(removed))
+        return binary_column(self.offsets - lost_before, original[~removed])
 
 
 class Units:

@@ -63,7 +63,7 @@ _TALLIES = ("labelled", "bad")
 def filter_urls(
     pages: DataFrame, rules: Sequence[Rule] = (), label: str = "is_bad", settings: TreeSettings = TreeSettings()
 ) -> DataFrame:
-    """Give each page's `url` a `verdict`, `allow` or `block`: that of the longest `rule` that fits, else its template's.
+    """Give each `url` a `verdict`, `allow` or `block`: that of the longest `rule` that fits, else its template's.
 
     The tree learns from the rules' verdicts and, where no rule fits, from the boolean column `label`,
     which is null for an unlabelled page. Adds `host` (A to Z lower-cased), `path`, `rule`, `verdict`,
@@ -99,7 +99,8 @@ def looks_like_spam(html: Column) -> Column:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, by the site rules or else by how much spam its path template holds."""
-    pages = read_table(spark, data_dir, "pages").select("page_id", "url", looks_like_spam(F.col("html")).alias("is_bad"))
+    is_bad = looks_like_spam(F.col("html")).alias("is_bad")
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", is_bad)
     return filter_urls(pages, SITE_RULES).drop("url", "is_bad")
 
 

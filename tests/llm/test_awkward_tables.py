@@ -22,13 +22,14 @@ from tests.support import assert_same_rows, frame, rows_of
 SCHEMA = "doc_id long, text string, source string, url string, is_bad boolean"
 
 # Names that the operators use while they work, and names that need quoting or come twice.
-EXTRA_COLUMNS = ["doc", "variant", "home", "first", "lines", "words", "runs", "stratum", "_column0", "a.b `c`", "x", "x"]
+EXTRA_COLUMNS = ["doc", "variant", "home", "first", "lines", "words", "runs", "stratum", "_column0"]
+EXTRA_COLUMNS += ["a.b `c`", "x", "x"]
 
 # Each operator, with the name of one of its result columns.
 OPERATORS = {
     "n_links": jaccard_join,
     "kept": judge_quality,
-    "item_ids": lambda table: find_contamination(table, table.selectExpr("doc_id AS item_id", "left(text, 99) AS text")),
+    "item_ids": lambda table: find_contamination(table, table.selectExpr("doc_id item_id", "left(text, 99) text")),
     "removed_lines": remove_repeated_lines,
     "verdict": lambda table: filter_urls(table, SITE_RULES),
     "score": lambda table: score_toxicity(table, train_toxicity(table, table.where("is_bad"), prior=0.3)),
@@ -44,7 +45,8 @@ def rows():
     chance = random.Random(0)
     repeated = (1, prose(chance, 80), "a", "http://a.com/1", True)
     very_long = (2, prose(chance, 150_000), "a", "http://a.com/" + "x" * 50_000, False)
-    return [repeated, repeated, very_long, (None,) * 5, (None,) * 5, (3, "", "", "", None), (3, "y" * 300_000, *[None] * 3)]
+    one_long_word = (3, "y" * 300_000, None, None, None)
+    return [repeated, repeated, very_long, (None,) * 5, (None,) * 5, (3, "", "", "", None), one_long_word]
 
 
 def with_extra_columns(table, *more):

@@ -19,7 +19,8 @@ def plain_spans(text):
         return re.findall("[0-9]", match)
 
     def luhn(match):
-        return sum(sum(map(int, str(int(d) * (1 + place % 2)))) for place, d in enumerate(digits(match)[::-1])) % 10 == 0
+        weighted = "".join(str(int(digit) * (1 + place % 2)) for place, digit in enumerate(digits(match)[::-1]))
+        return sum(map(int, weighted)) % 10 == 0
 
     kinds = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
@@ -27,7 +28,12 @@ def plain_spans(text):
         "card": (r"[0-9]([ -]?[0-9])+", lambda match: 13 <= len(digits(match)) <= 19 and luhn(match)),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 9 <= len(digits(match)) <= 15),
     }
-    return [(kind, *m.span()) for kind, (pattern, test) in kinds.items() for m in re.finditer(pattern, text) if test(m[0])]
+    return [
+        (kind, *match.span())
+        for kind, (pattern, passes) in kinds.items()
+        for match in re.finditer(pattern, text)
+        if passes(match[0])
+    ]
 
 
 @pytest.mark.parametrize(
@@ -56,13 +62,17 @@ def test_a_disguised_identifier_maps_back_to_exactly_its_characters(kind, disgui
     ]
 
 
-@pytest.mark.parametrize("text", ["open at example.org", "meet at the dot", "one or two, at six", "v1.2.3", "Привет, мир"])
+@pytest.mark.parametrize(
+    "text", ["open at example.org", "meet at the dot", "one or two, at six", "v1.2.3", "Привет, мир"]
+)
 def test_everyday_text_is_left_alone(text):
     assert find_spans(text) == []
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.lists(st.sampled_from([*"a@._-+ 0(é", "b.c", "1.", "256", "007", "4111111111111111", " at ", "two", "\u200b"])))
+@given(
+    st.lists(st.sampled_from([*"a@._-+ 0(é", "b.c", "1.", "256", "007", "4111111111111111", " at ", "two", "​"]))
+)
 def test_plain_spans_are_those_of_the_plain_patterns(pieces):
     text = "".join(pieces)
     assert [span[:3] for span in find_spans(text) if not span.disguised] == plain_spans(text)

@@ -30,7 +30,7 @@ def test_measures_equal_plain_python(spark):
 def test_a_bad_host_loses_its_good_pages_but_a_small_host_is_given_the_benefit_of_the_doubt(strained):
     good, spam = prose(random.Random(0), 60), " ".join(f"buy{number}$$$" for number in range(30))
     hosts = {f"fine{number}": (36, 4) for number in range(30)} | {"spam": (10, 90), "new": (1, 2), None: (1, 50)}
-    rows = [(0, text, host) for host, (passing, failing) in hosts.items() for text in [good] * passing + [spam] * failing]
+    rows = [(0, text, host) for host, (fine, bad) in hosts.items() for text in [good] * fine + [spam] * bad]
     result = judge_quality(frame(strained, SCHEMA, [*rows, (1, "too short", "fine0"), (1, None, "fine0")]))
     dropped = result.where("NOT kept").groupBy("source", "base_failed", "host_rejected").count()
     assert_same_rows(rows_of(dropped), [("spam", False, True, 100), ("fine0", True, False, 2)])

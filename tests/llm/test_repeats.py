@@ -80,7 +80,8 @@ def assert_sorts(text: bytes, max_lcp: int, memory_bytes: int):
     order = sorted(range(len(text)), key=lambda start: text[start:], reverse=True)
     heads = [text[start : start + max_lcp] for start in order]
     assert [position for positions, _ in blocks for position in positions] == order
-    assert [lcp for _, lcps in blocks for lcp in lcps] == [len(os.path.commonprefix(p)) for p in zip([b"", *heads], heads)]
+    shared = [len(os.path.commonprefix(pair)) for pair in zip([b"", *heads], heads)]
+    assert [lcp for _, lcps in blocks for lcp in lcps] == shared
 
 
 @settings(max_examples=120, deadline=None)

@@ -23,7 +23,7 @@ def test_targets_stop_at_twice_the_size_and_the_rest_is_reshared(strained):
 
 def test_a_large_source_is_balanced_over_several_passes_whatever_the_partitioning(spark):
     chance = random.Random(0)
-    rows = [(number, "w " * int(chance.lognormvariate(3, 1)), "hot" if number % 4 else "cold") for number in range(3_000)]
+    rows = [(n, "w " * int(chance.lognormvariate(3, 1)), "hot" if n % 4 else "cold") for n in range(3_000)]
     corpus = frame(spark, SCHEMA, [*rows, *rows[:40], (None, "w w", "hot"), (1, "w", "unlisted")])
     one, other = (
         plan_mix(table, {"hot": 1, "cold": 1}, budget=0.7, block_documents=100).toPandas()
