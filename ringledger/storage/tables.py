@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from ringledger.functions.times import day_literal, day_of
+from ringledger.operators.skew import fits_broadcast, likely_matches
 from ringledger.storage.files import Location, literal_path
 
 Day = date | None
@@ -78,18 +79,21 @@ class DayTable:
         self._spark, self._folder, self._schema, self._dated_by = spark, Location(spark, path), schema, dated_by
         self._days_by_load: dict[_Load, list[Day]] = {}
 
-    def read(self, days: Collection[Day] | None = None) -> DataFrame:
-        """The current rows of the given days, or of all days."""
-        return self._scan(self._current(days)).select(*self._schema.names)
+    def read(self, days: Collection[Day] | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows of the given days, or of all days.
+
+        With `keys`, a table of some of the columns, a large scan drops nearly all rows with other values.
+        """
+        return self._scan(self._current(days), keys).select(*self._schema.names)
 
     def read_load(self, label: str) -> DataFrame:
         """The rows that the load with this label wrote."""
         return self._scan(self._slices(self._labelled(label))).select(*self._schema.names)
 
-    def read_except(self, label: str, days: Collection[Day] | None = None) -> DataFrame:
-        """The current rows of the given days, without those that the load with this label added."""
+    def read_except(self, label: str, days: Collection[Day] | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """Like `read`, without the rows that the load with this label added."""
         others = [(load, day) for load, day in self._current(days) if load.label != label]
-        return self._scan(others).select(*self._schema.names)
+        return self._scan(others, keys).select(*self._schema.names)
 
     def days(self, label: str | None = None) -> set[Day]:
         """The days that were ever written, or that the load with this label wrote."""
@@ -181,12 +185,13 @@ class DayTable:
                     replaced.add(day)
         return current
 
-    def _scan(self, slices: Sequence[tuple[_Load, Day]]) -> DataFrame:
+    def _scan(self, slices: Sequence[tuple[_Load, Day]], keys: DataFrame | None = None) -> DataFrame:
         if not slices:
             nothing = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
             return self._spark.range(0).select(*nothing, F.lit("").alias("load")).limit(0)
         paths = [literal_path(self._folder / load.name / _day_folder(day)) for load, day in slices]
-        return self._spark.read.schema(self._schema).option("basePath", str(self._folder)).parquet(*paths)
+        rows = self._spark.read.schema(self._schema).option("basePath", str(self._folder)).parquet(*paths)
+        return rows if keys is None or fits_broadcast(rows) else likely_matches(rows, keys, keys.columns)
 
 
 class KeyedTable(DayTable):
@@ -203,10 +208,10 @@ class KeyedTable(DayTable):
         super().__init__(spark, path, StructType([*schema, StructField("_live", BooleanType())]), dated_by)
         self._columns, self._key = schema.names, list(key)
 
-    def read(self, days: Collection[Day] | None = None) -> DataFrame:
-        """The current row of each key on the given days, or on all days."""
+    def read(self, days: Collection[Day] | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The current row of each key on the given days, or on all days. `keys` may hold columns of the key only."""
         slices = self._current(days)
-        rows = self._scan(slices)
+        rows = self._scan(slices, keys)
         # A load holds each key once, so versions need merging only where several loads wrote a day.
         if len(slices) > len({day for _, day in slices}):
             values = [name for name in self._schema.names if name not in self._key]

@@ -54,7 +54,7 @@ def start_traffic_board(calls: DataFrame, folder: str, every: str | None = None)
             F.lit(True).alias("changed"),
         )
         # The first calls of a day also fall in windows that opened the day before.
-        stored = board.read(neighbouring_days(seen.days(label), before=1, after=0))
+        stored = board.read(neighbouring_days(seen.days(label), before=1, after=0), gains.select("window_start"))
         windows = gains.unionByName(stored, allowMissingColumns=True).groupBy("campid", "window_start")
         totals = windows.agg(*sums("call_count", "missed_calls", "talk_seconds"), F.bool_or("changed").alias("changed"))
         board.upsert(totals.where("changed"), label)
@@ -107,7 +107,8 @@ def _not_yet_seen(seen: DayTable, batch: DataFrame) -> DataFrame:
     """The batch's distinct new calls. They are compared only with stored calls that start at the same instants."""
     if not seen.days():
         return batch.distinct()
-    same_days, instants = seen.read(days_in(batch, "callstartdate")), batch.select("callstartdate").distinct()
+    instants = batch.select("callstartdate").distinct()
+    same_days = seen.read(days_in(batch, "callstartdate"), instants)
     return batch.subtract(lookup_join(same_days, instants, ["callstartdate"], "semi").select(*batch.columns))
 
 
@@ -119,6 +120,7 @@ def _sessions_within_reach(sessions: KeyedTable, batch: DataFrame) -> DataFrame:
         return sessions.read(days=[])
     till = plus_seconds(F.max("last_start"), SESSION_GAP_SECONDS)
     reach = batch.groupBy("phonenumber").agg(since.alias("since"), till.alias("till"))
-    recent = sessions.read({day for day in stored_days if (day - date(1970, 1, 1)).days >= earliest})
+    days = {day for day in stored_days if (day - date(1970, 1, 1)).days >= earliest}
+    recent = sessions.read(days, batch.select("phonenumber"))
     reached = lookup_join(recent, reach, ["phonenumber"], "inner").where("last_start >= since AND first_start <= till")
     return reached.select(*SESSIONS.names)

@@ -13,7 +13,6 @@ from ringledger.operators.lookups import history_counts
 from ringledger.operators.matching import Matched, match_for_lookups, with_report_day
 from ringledger.operators.ordered import as_of_join
 from ringledger.operators.relational import union_tables
-from ringledger.operators.skew import lookup_join
 from ringledger.plans.defaults import VENDOR
 from ringledger.plans.exports.manifests import SAME_DAY
 from ringledger.schemas import CALLS, RECORDINGS, TEXT, TIME, schema_of
@@ -57,9 +56,9 @@ def start_live_manifest(
     def apply_batch(batch: DataFrame, label: str) -> None:
         arrivals.tidy(label)
         arrivals.append(batch, label)
-        days = arrivals.days(label)
-        new, old, both = arrivals.read_load(label), arrivals.read_except(label, days), arrivals.read(days)
-        by_new_call = match_for_lookups(both.select(*RECORDINGS.names), new.select(*CALLS.names))
+        new = arrivals.read_load(label)
+        old = arrivals.read_except(label, arrivals.days(label), new.select("accountcode"))
+        by_new_call = match_for_lookups(old.union(new).select(*RECORDINGS.names), new.select(*CALLS.names))
         by_new_recording = match_for_lookups(new.select(*RECORDINGS.names), old.select(*CALLS.names))
         completed = Matched(*(one.union(other) for one, other in zip(by_new_call, by_new_recording)))
         entries = SAME_DAY.enrich(completed, lookups)
@@ -86,11 +85,11 @@ def start_recording_watch(
         arrivals.append(batch, label)
         # A wait can run past midnight, so a row also bears on the days either side of its own.
         days = neighbouring_days(arrivals.days(label), before=1, after=1)
-        new, old, waiting = arrivals.read_load(label), arrivals.read_except(label, days), unrecorded.read(days)
-        # Waiting calls have been held against the old recordings already, so only new calls need any of those.
-        relevant = lookup_join(old, new.select("accountcode").distinct(), ["accountcode"], "semi")
+        new = arrivals.read_load(label)
+        touched = new.select("accountcode")
+        old, waiting = arrivals.read_except(label, days, touched), unrecorded.read(days, touched)
         due = union_tables([new, waiting], ["accountcode", "callstartdate"])
-        logged = union_tables([new, relevant], ["accountcode", "eventdate"])
+        logged = union_tables([new, old], ["accountcode", "eventdate"])
         judged = as_of_join(due, logged, ["accountcode"], "callstartdate", "eventdate", forward=True)
         judged = judged.withColumn("deadline", plus_seconds(F.col("callstartdate"), RECORDING_DEADLINE_SECONDS))
         still_waiting = judged.where("eventdate IS NULL OR eventdate > deadline").drop("eventdate").distinct()

@@ -2,8 +2,8 @@
 
 Records arrive hours or days late and must still count, so no job uses a watermark. Jobs whose state
 is one row per result keep it in Spark's state store, on disk. Jobs that must remember raw rows keep
-them in tables stored by day, and a micro-batch reads only the days that it touches. The jobs
-compact their tables as they go, so the number of files that a batch or a reader opens stays bounded.
+them in tables stored by day, and a micro-batch scans only the days, and shuffles only the keys, that it
+touches. The jobs compact their tables as they go, so a batch or a reader opens a bounded number of loads.
 
 Every write is labelled with its micro-batch and applied once. Spark replays an unfinished batch
 after a stop, so no row is lost or doubled.

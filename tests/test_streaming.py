@@ -30,10 +30,10 @@ def arrive(data_dir, **tables):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_result_depends_on_neither_order_nor_restarts_nor_compaction(spark, tmp_path, monkeypatch, name):
+def test_result_depends_on_neither_order_nor_restarts_nor_compaction(strained, tmp_path, monkeypatch, name):
     monkeypatch.setattr("ringledger.storage.tables.MAX_LOADS_PER_DAY", 2)
     job, data_dir, tables = STREAMS[name], tmp_path / "data", awkward_tables(seed=1)
-    arguments = spark, str(data_dir), str(tmp_path / "job")
+    arguments = strained, str(data_dir), str(tmp_path / "job")
     arrive(data_dir, **{role: rows[0::3] if role in STREAMED else rows for role, rows in tables.items()})
     job(*arguments)
 
@@ -50,8 +50,8 @@ def test_result_depends_on_neither_order_nor_restarts_nor_compaction(spark, tmp_
 def test_the_files_that_a_long_running_job_opens_and_lists_stay_bounded(spark, tmp_path, monkeypatch):
     batches, scan, opened = 32, DayTable._scan, []
 
-    def counting_scan(table, slices):
-        opened.append(len((rows := scan(table, slices)).inputFiles()))
+    def counting_scan(*arguments):
+        opened.append(len((rows := scan(*arguments)).inputFiles()))
         return rows
 
     monkeypatch.setattr(DayTable, "_scan", counting_scan)
