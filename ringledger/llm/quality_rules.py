@@ -17,7 +17,7 @@ from ringledger.storage.workspace import materialize
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-# A document that breaks one of these is dropped. The other rules count only against its host.
+# A document that breaks one of these is dropped. By default the other rules count only against its host.
 BASE_RULES = ("too_short", "repetitive")
 
 # The prior weighs as much as this many documents at least, and at most. The upper bound holds
@@ -29,7 +29,10 @@ _SYMBOL = "[#*$%&|<>]"
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The thresholds of the rules, and the shrunk failure rate above which a host is rejected."""
+    """The thresholds of the rules, and the shrunk failure rate above which a host is rejected.
+
+    `also_fatal` names further rules, beside the base rules, that drop a document whatever its host.
+    """
 
     min_words: int = 20
     repeat_window: int = 8
@@ -38,6 +41,7 @@ class QualityRules:
     max_dup_line_percent: int = 30
     mean_word_length: tuple[int, int] = (2, 12)
     max_host_failure_rate: float = 0.5
+    also_fatal: tuple[str, ...] = ()
 
     def failures(self) -> dict[str, Column]:
         """Each rule's name, and whether a measured document breaks it."""
@@ -57,9 +61,9 @@ def judge_quality(
 ) -> DataFrame:
     """Add the `MEASURES` of each `text`, the rules it fails, its host's verdict, and whether it is `kept`.
 
-    A document is kept unless it breaks a base rule (`base_failed`) or its host is rejected
-    (`host_rejected`, from the shrunk `host_failure_rate`). Texts are measured once and stored;
-    `keep_text=False` leaves the texts themselves out of that table and of the result.
+    A document is kept unless it breaks a base rule (`base_failed`) or another fatal one, or its host
+    is rejected (`host_rejected`, from the shrunk `host_failure_rate`). Texts are measured once and
+    stored; `keep_text=False` leaves the texts themselves out of that table and of the result.
 
     A null text has no words and so is too short. Documents without a host have no host verdict and
     stand or fall by the base rules. Repeated rows each count. An empty table gives no rows.
@@ -76,8 +80,9 @@ def judge_quality(
     judged = lookup_join(measured, hosts.select("host", rate.alias("host_failure_rate")), ["host"])
 
     base_failed = F.arrays_overlap("failed_rules", F.lit(list(BASE_RULES)))
+    fatal = F.arrays_overlap("failed_rules", F.lit([*BASE_RULES, *rules.also_fatal]))
     rejected = F.coalesce(F.col("host_failure_rate") > rules.max_host_failure_rate, F.lit(False))
-    verdicts = [base_failed.alias("base_failed"), (~base_failed & ~rejected).alias("kept")]
+    verdicts = [base_failed.alias("base_failed"), (~fatal & ~rejected).alias("kept")]
     reasons = ["failed_rules", "host_failure_rate", rejected.alias("host_rejected")]
     result = given.result(judged, *MEASURES, *verdicts, *reasons)
     return result if keep_text else result.drop("text")

@@ -5,7 +5,14 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from ringledger.llm.quality_rules import MEASURES, QUALITY_MEASURES_SQL, document_quality, fit_beta_prior, judge_quality
+from ringledger.llm.quality_rules import (
+    MEASURES,
+    QUALITY_MEASURES_SQL,
+    QualityRules,
+    document_quality,
+    fit_beta_prior,
+    judge_quality,
+)
 from tests.llm.corpora import assert_matches_corpus_sql, prose, tangled_corpus, words_of
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -36,6 +43,12 @@ def test_a_bad_host_loses_its_good_pages_but_a_small_host_is_given_the_benefit_o
     assert_same_rows(rows_of(dropped), [("spam", False, True, 100), ("fine0", True, False, 2)])
 
 
+def test_a_further_rule_can_be_made_fatal(spark):
+    spam = frame(spark, SCHEMA, [(1, " ".join(f"buy{number}$$$" for number in range(30)), None)])
+    result = judge_quality(spam, rules=QualityRules(also_fatal=("symbols",)))
+    assert rows_of(result.select("failed_rules", "base_failed", "kept")) == [(["symbols"], False, False)]
+
+
 def test_the_prior_is_recovered_from_hosts_drawn_from_it(spark):
     chance = np.random.default_rng(0)
     sizes = chance.integers(1, 60, 4_000)
