@@ -92,13 +92,15 @@ def common_prefix(symbols: np.ndarray, one: np.ndarray, other: np.ndarray, limit
     lengths = np.minimum(limits, len(symbols) - np.maximum(one, other))
     open_pairs, done = np.flatnonzero(lengths > 0), 0
     while len(open_pairs):
-        steps = done + np.arange(max(1, min(done, _COMPARISONS_AT_ONCE // len(open_pairs))))
-        left, right = (symbols.take(side[open_pairs, None] + steps, mode="clip") for side in (one, other))
+        # Most pairs differ at once, so the strides start at one symbol and then double.
+        stride = max(1, min(done, _COMPARISONS_AT_ONCE // len(open_pairs)))
+        steps = np.arange(done, done + stride)[:, None]
+        left, right = (symbols.take(side[open_pairs] + steps, mode="clip") for side in (one, other))
         differs = left != right
-        ended = differs.any(axis=1)
-        closed = open_pairs[ended]
-        lengths[closed] = np.minimum(lengths[closed], done + differs[ended].argmax(axis=1))
-        done += len(steps)
+        ended = np.flatnonzero(differs.any(axis=0))
+        closed, first = open_pairs[ended], differs[:, ended].argmax(axis=0) if stride > 1 else 0
+        lengths[closed] = np.minimum(lengths[closed], done + first)
+        done += stride
         open_pairs = open_pairs[lengths[open_pairs] > done]
     return lengths
 

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from ringledger.llm.arrays import list_column, offsets_of, run_bounds
 from ringledger.llm.texts import slices
 
+# The most text in a home, and the most keys in a home or a bucket, on average.
 HOME_BYTES = 4 << 20
-BUCKET_KEYS = 1 << 19
+KEYS_PER_GROUP = 1 << 19
 
 _PACKS = "home int, bucket int, keys array<int>, counts array<int>"
 _ROW_BYTES = 32
@@ -46,8 +47,8 @@ def map_with_counts(
     """
     size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
     tasks = texts.sparkSession.sparkContext.defaultParallelism
-    homes = max(tasks, math.ceil(size / HOME_BYTES))
-    buckets = max(tasks, math.ceil(size / bytes_per_key / BUCKET_KEYS))
+    buckets = max(tasks, math.ceil(size / bytes_per_key / KEYS_PER_GROUP))
+    homes = max(buckets, math.ceil(size / HOME_BYTES))
 
     def address(keys: np.ndarray) -> np.ndarray:
         return ((keys >> 32) * buckets >> 32 << 32 | keys & 0xFFFFFFFF).view(np.int64)

@@ -6,8 +6,9 @@ a single string, a *super-k-mer* or *piece*, to the bucket where all its equals
 others, "KMC 2", 2015). Hashes only choose the bucket; what is equal is decided there, on the text.
 
 Three things keep buckets small. A piece whose minimiser occurs nowhere else stays at home. Equal
-pieces are merged before they travel. And a minimiser with too many different pieces, as in a line
-that a third of all documents quote, is split: each of its windows goes by a hash of its own.
+pieces are merged before they travel. And if a minimiser has too many different pieces, as in a line
+that a third of all documents quote, those are dealt again by longer stretches, and in the end by
+whole windows.
 """
 
 from collections.abc import Callable, Iterator
@@ -15,52 +16,55 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringledger.llm.arrays import expand, mix, run_bounds, struct_column, whole_groups, window_hashes
+from ringledger.llm.arrays import mix, run_bounds, whole_groups, window_hashes
 from ringledger.llm.corpus_counts import CountsOf, map_with_counts
 from ringledger.llm.tables import KEY, Documents, batch_maker, with_computed
-from ringledger.llm.texts import Bytes, Texts, Words, slices
+from ringledger.llm.texts import Bytes, Texts, Words
+from ringledger.operators.relational import union_tables
 from ringledger.operators.skew import shuffle_partitions
-from ringledger.storage.workspace import interim_tables, materialize
+from ringledger.storage.workspace import Store, interim_tables, materialize
 
 SHARD_BYTES = 4 << 20
 MAX_BUCKET_BYTES = 16 << 20
 
-# A minimiser is also split if it outweighs an average shuffle partition, provided it has this many bytes.
+# A minimiser is also dealt again if it outweighs an average shuffle partition, provided it has this many bytes.
 _MIN_SPLIT_BYTES = 1 << 18
 
 # In window widths.
 _LONGEST_RUN = 16
 
-_ORIGIN = "struct<doc: long, variant: long, start: long>"
-_PIECES = f"minimiser long, origin {_ORIGIN}, windows long, copies long, text binary"
+# Where a piece was cut from: a document, and the number of its first window there.
+ORIGIN = (*KEY, "start")
+
 _RUNS = "doc long, variant long, start long, windows long"
+_PIECES = f"{_RUNS}, minimiser long, occurrences long, text binary"
 
 
 class Windows(NamedTuple):
-    """Windows of `width` consecutive `units`, each unit about `unit_bytes` long."""
+    """Windows of `width` consecutive `units`, each unit about `unit_bytes` long, and the way to choose among equals.
+
+    `choose` gets the distinct pieces of some whole buckets, as units and as rows with their earliest
+    `ORIGIN` and their number of `occurrences`. It returns the places of the windows that stay at that
+    origin. Unless `keeps_first`, a bucket whose pieces all occur twice has nothing to choose from.
+    """
 
     units: type[Words] | type[Bytes]
     width: int
     unit_bytes: int
+    choose: Callable[[Words | Bytes, pa.RecordBatch], np.ndarray]
+    keeps_first: bool
 
     @property
-    def stretch(self) -> int:
-        """The units in a minimiser: enough to be rare by chance, yet few enough for long runs."""
-        return max(1, 2 * self.width // 5)
+    def stretches(self) -> list[int]:
+        """The units in a minimiser, pass by pass. The first are enough to be rare by chance, yet give long runs."""
+        return sorted({max(1, tenths * self.width // 10) for tenths in (4, 9, 10)})
 
 
-# Gets the distinct pieces of some whole buckets, as units and as rows with their earliest `origin`
-# and their number of `copies`. Returns the places of the windows that stay at that origin.
-Judge = Callable[[Words | Bytes, pa.RecordBatch], np.ndarray]
-
-
-def remove_windows(
-    given: Documents, windows: Windows, judge: Judge, schema: str, max_bucket_bytes: int = MAX_BUCKET_BYTES
-) -> DataFrame:
-    """Cut out of the documents every window that has an equal, unless `judge` lets it stay.
+def remove_windows(given: Documents, windows: Windows, schema: str, max_bucket_bytes: int) -> DataFrame:
+    """Cut out of the documents every window that has an equal, unless it is chosen to stay.
 
     `schema` names the four columns that are added to `given.rows`: the number of units, what is left
     of the text, the number of units removed, and their spans.
@@ -68,36 +72,27 @@ def remove_windows(
     if windows.width < 1:
         raise ValueError("a window cannot be empty")
     with interim_tables(given.rows.sparkSession) as store:
-        pieces = store(_shared_pieces(given.texts, windows))
-        distinct = store(_merged(pieces).withColumn("bytes", F.length("text")))
-        fair_share = (distinct.agg(F.sum("bytes")).first()[0] or 0) / shuffle_partitions(distinct.sparkSession)
-        limit = min(max_bucket_bytes, max(fair_share, _MIN_SPLIT_BYTES))
-        loads = distinct.groupBy("minimiser").agg(F.sum("bytes").alias("load"))
-        hot = store(loads.where(F.col("load") > limit).select("minimiser"))
-        travelling = distinct.drop("bytes")
-        if not hot.isEmpty():
-            crowded = travelling.join(hot, "minimiser", "semi").repartition("text")
-            travelling = travelling.join(hot, "minimiser", "anti").unionByName(_merged(_split(crowded, windows)))
-
-        staying = _judge_buckets(travelling, windows, judge).withColumn("stays", F.lit(True))
-        runs = pieces.select("origin.*", "windows", F.lit(False).alias("stays")).unionByName(staying)
-        edits = materialize(runs.groupBy(*KEY).agg(F.collect_list(F.struct("start", "windows", "stays")).alias("runs")))
+        texts = given.texts.withColumns({"start": F.lit(0), "occurrences": F.lit(1)})
+        found = _runs(texts, windows, max_bucket_bytes, store)
+        marked = [table.withColumn("stays", F.lit(stays)) for table, stays in found]
+        runs = F.collect_list(F.struct("start", "windows", "stays")).alias("runs")
+        edits = materialize(union_tables(marked, [*ORIGIN, "windows", "stays"]).groupBy(*KEY).agg(runs))
 
     def cut(part: pa.RecordBatch) -> tuple:
         units, runs = windows.units(Texts(part["text"])), part["runs"].flatten()
         starts = np.repeat(units.offsets[:-1], part["runs"].value_lengths().fill_null(0)) + runs.field("start")
         ends, stays = starts + runs.field("windows"), runs.field("stays").to_numpy(zero_copy_only=False)
-        # The runs that stay lie within the others, so each one ends a removed run and starts another.
+        # A run that stays lies within one that goes, so it ends a removed run and starts another.
         starts, ends = np.sort(np.where(stays, ends, starts)), np.sort(np.where(stays, starts, ends))
         return units.counts, *units.remove(starts[starts < ends], ends[starts < ends] + windows.width - 1)
 
     return with_computed(given.joined(edits), cut, schema)
 
 
-def minimiser_runs(units: Words | Bytes, windows: Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def minimiser_runs(units: Words | Bytes, width: int, stretch: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Part all windows into runs. For each: its minimiser, its first window, and its number of windows."""
-    choices = windows.width - windows.stretch + 1
-    stretches = smallest = window_hashes(units.hashes(), windows.stretch)
+    choices = width - stretch + 1
+    stretches = smallest = window_hashes(units.hashes(), stretch)
     reach = 1
     while reach < choices:
         step = min(reach, choices - reach)
@@ -105,7 +100,7 @@ def minimiser_runs(units: Words | Bytes, windows: Windows) -> tuple[np.ndarray,
         reach += step
     # A run also ends where its minimiser occurs anew, so a window that repeats in its own text is in a second run.
     breaks = np.flatnonzero((smallest[1:] != smallest[:-1]) | (smallest[1:] == stretches[choices:])) + 1
-    last_windows = units.offsets[:-1] + units.window_counts(windows.width)
+    last_windows = units.offsets[:-1] + units.window_counts(width)
     bounds = np.sort(np.concatenate([breaks, units.offsets, last_windows]))
     starts, sizes = bounds[:-1], np.diff(bounds)
     starts, sizes = starts[sizes > 0], sizes[sizes > 0]
@@ -113,74 +108,78 @@ def minimiser_runs(units: Words | Bytes, windows: Windows) -> tuple[np.ndarray,
     return mix(smallest[starts[whole]]), starts[whole], sizes[whole]
 
 
-def _shared_pieces(texts: DataFrame, windows: Windows) -> DataFrame:
+def _runs(texts: DataFrame, windows: Windows, max_bucket_bytes: int, store: Store) -> Iterator[tuple[DataFrame, bool]]:
+    """Tables of runs of windows, and whether those stay. Each one that stays takes back a part of one that goes."""
+    for stretch in windows.stretches:
+        pieces = store(_shared_pieces(texts, windows, stretch))
+        yield pieces, False
+        distinct = store(
+            pieces.groupBy("minimiser", "windows", "text")
+            .agg(F.min(F.struct(*ORIGIN)).alias("first"), F.sum("occurrences").alias("occurrences"))
+            .select("first.*", "windows", "minimiser", "occurrences", "text", F.length("text").alias("bytes"))
+        )
+        if stretch == windows.width or (hot := store(_hot_minimisers(distinct, max_bucket_bytes))).isEmpty():
+            yield _staying_runs(distinct, windows), True
+            return
+        yield _staying_runs(distinct.join(hot, "minimiser", "anti"), windows), True
+        crowded = distinct.join(hot, "minimiser", "semi")
+        yield crowded, True
+        texts = crowded.select(*ORIGIN, "occurrences", "text")
+
+
+def _shared_pieces(texts: DataFrame, windows: Windows, stretch: int) -> DataFrame:
     """The pieces whose minimiser is that of another piece too."""
     make = batch_maker(_PIECES)
 
     def minimisers_of(part: pa.RecordBatch) -> np.ndarray:
-        return minimiser_runs(windows.units(Texts(part["text"])), windows)[0]
+        return minimiser_runs(windows.units(Texts(part["text"])), windows.width, stretch)[0]
 
     def pack(part: pa.RecordBatch, counts_of: CountsOf) -> pa.RecordBatch:
         units = windows.units(Texts(part["text"]))
-        minimisers, starts, sizes = minimiser_runs(units, windows)
+        minimisers, starts, sizes = minimiser_runs(units, windows.width, stretch)
         owners = units.owners(starts)
         # Periodic text has a run per period. Those are joined again, up to a bounded length.
-        stretches = owners << 32 | (starts - units.offsets[owners]) // (_LONGEST_RUN * windows.width)
-        joined = np.union1d(run_bounds(minimisers), run_bounds(stretches))[:-1]
-        minimisers, starts, owners = minimisers[joined], starts[joined], owners[joined]
-        sizes, copies = np.add.reduceat(sizes, joined), part["copies"].to_numpy()[owners]
-        shared = np.flatnonzero((counts_of(minimisers) > 1) | (copies > 1))
-        owners, starts, sizes = owners[shared], starts[shared], sizes[shared]
-        origins = _origins(part["doc"], part["variant"], owners, starts - units.offsets[owners])
+        sections = owners << 32 | (starts - units.offsets[owners]) // (_LONGEST_RUN * windows.width)
+        joined = np.union1d(run_bounds(minimisers), run_bounds(sections))[:-1]
+        minimisers, starts, sizes = minimisers[joined], starts[joined], np.add.reduceat(sizes, joined)
+        occurrences = (part["copies"].to_numpy() * part["occurrences"].to_numpy())[owners[joined]]
+        shared = np.flatnonzero((counts_of(minimisers) > 1) | (occurrences > 1))
+        starts, sizes = starts[shared], sizes[shared]
         pieces = units.take(starts, starts + sizes + windows.width - 1)
-        return make(minimisers[shared].view(np.int64), origins, sizes, copies[shared], pieces)
-
-    bytes_per_run = windows.unit_bytes * (windows.width - windows.stretch + 2) / 2
-    return map_with_counts(texts, KEY, minimisers_of, pack, _PIECES, bytes_per_run)
+        origins = _origins(part, units, starts)
+        return make(*origins, sizes, minimisers[shared].view(np.int64), occurrences[shared], pieces)
 
+    bytes_per_run = windows.unit_bytes * (windows.width - stretch + 2) / 2
+    return map_with_counts(texts, ORIGIN, minimisers_of, pack, _PIECES, bytes_per_run)
 
-def _merged(pieces: DataFrame) -> DataFrame:
-    return pieces.groupBy("minimiser", "text").agg(F.min("origin").alias("origin"), F.sum("copies").alias("copies"))
 
+def _hot_minimisers(pieces: DataFrame, max_bucket_bytes: int) -> DataFrame:
+    fair_share = (pieces.agg(F.sum("bytes")).first()[0] or 0) / shuffle_partitions(pieces.sparkSession)
+    loads = pieces.groupBy("minimiser").agg(F.sum("bytes").alias("load"))
+    return loads.where(F.col("load") > min(max_bucket_bytes, max(fair_share, _MIN_SPLIT_BYTES))).select("minimiser")
 
-def _split(pieces: DataFrame, windows: Windows) -> DataFrame:
-    """Make every window of these pieces a piece, with a hash of all its units in place of the minimiser."""
-    make = batch_maker(_PIECES)
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in slices(batch, SHARD_BYTES // windows.width)):
-            units = windows.units(Texts(part["text"]))
-            owners, starts = expand(units.offsets[:-1], units.window_counts(windows.width))
-            hashes = window_hashes(units.hashes(), windows.width)[starts].view(np.int64)
-            origins = _shifted(part["origin"], owners, starts - units.offsets[owners])
-            singles = units.take(starts, starts + windows.width)
-            yield make(hashes, origins, np.ones_like(starts), part["copies"].take(owners), singles)
-
-    return pieces.mapInArrow(split, _PIECES)
 
-
-def _judge_buckets(pieces: DataFrame, windows: Windows, judge: Judge) -> DataFrame:
-    """The runs of windows that stay. Whole buckets are judged together, a shard of a few megabytes at a time."""
+def _staying_runs(pieces: DataFrame, windows: Windows) -> DataFrame:
+    """The runs of windows that stay. Whole buckets are sorted together, a shard of a few megabytes at a time."""
     make = batch_maker(_RUNS)
 
-    def judge_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sort_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in whole_groups(batches, "minimiser", SHARD_BYTES):
             units = windows.units(Texts(shard["text"]))
-            places = np.sort(judge(units, shard))
-            owners = units.owners(places)
-            runs = run_bounds(places - np.arange(len(places)) + owners)
-            owners, starts = owners[runs[:-1]], places[runs[:-1]]
-            yield make(*_shifted(shard["origin"], owners, starts - units.offsets[owners]).flatten(), np.diff(runs))
+            places = np.sort(windows.choose(units, shard))
+            runs = run_bounds(places - np.arange(len(places)) + units.owners(places))
+            yield make(*_origins(shard, units, places[runs[:-1]]), np.diff(runs))
 
-    # Judging is slow for its bytes, so the number of tasks is fixed where adaptive execution would lower it.
+    # Sorting is slow for its bytes, so the number of tasks is fixed where adaptive execution would lower it.
     buckets = pieces.repartition(shuffle_partitions(pieces.sparkSession), "minimiser")
-    return buckets.sortWithinPartitions("minimiser").mapInArrow(judge_shards, _RUNS)
-
-
-def _origins(docs: pa.Array, variants: pa.Array, rows: np.ndarray, starts: np.ndarray) -> pa.StructArray:
-    return struct_column(doc=docs.take(rows), variant=variants.take(rows), start=starts)
+    if not windows.keeps_first:
+        fewest = F.min("occurrences").over(Window.partitionBy("minimiser"))
+        buckets = buckets.withColumn("fewest", fewest).where("fewest = 1")
+    return buckets.sortWithinPartitions("minimiser").mapInArrow(sort_shards, _RUNS)
 
 
-def _shifted(origins: pa.StructArray, rows: np.ndarray, shifts: np.ndarray) -> pa.StructArray:
-    docs, variants, starts = origins.flatten()
-    return _origins(docs, variants, rows, starts.to_numpy()[rows] + shifts)
+def _origins(texts: pa.RecordBatch, units: Words | Bytes, places: np.ndarray) -> tuple:
+    """The `ORIGIN` of some units of texts that have an origin themselves."""
+    owners = units.owners(places)
+    starts = texts["start"].to_numpy()[owners] + places - units.offsets[owners]
+    return texts["doc"].take(owners), texts["variant"].take(owners), starts

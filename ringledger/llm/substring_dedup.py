@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringledger.llm.arrays import expand, run_bounds, window_classes
-from ringledger.llm.minimisers import MAX_BUCKET_BYTES, Windows, remove_windows
+from ringledger.llm.minimisers import MAX_BUCKET_BYTES, ORIGIN, Windows, remove_windows
 from ringledger.llm.tables import Documents, read_table
 from ringledger.llm.texts import SPACE, SPANS_TYPE, WORD, Words
 
@@ -32,16 +32,16 @@ def remove_repeated_passages(
 
     def earliest_windows(pieces: Words, shard: pa.RecordBatch) -> np.ndarray:
         owners, places = expand(pieces.offsets[:-1], pieces.window_counts(words))
-        docs, variants, starts = (field.to_numpy() for field in shard["origin"].flatten())
         # The pieces of one document hold different windows, so ordering the pieces orders the windows.
-        seniority = np.argsort(np.lexsort([starts, variants, docs]))
+        seniority = np.argsort(np.lexsort([shard[name].to_numpy() for name in reversed(ORIGIN)]))
         places = places[np.argsort(seniority[owners], kind="stable")]
         ordered = np.sort(window_classes(pieces.symbols(), words)[places] << 32 | np.arange(len(places)))
         return places[ordered[run_bounds(ordered >> 32)[:-1]] & 0xFFFFFFFF]
 
     given = Documents(documents)
     added = f"n_words long, kept_text string, n_removed long, removed_spans {SPANS_TYPE}"
-    rows = remove_windows(given, Windows(Words, words, unit_bytes=6), earliest_windows, added, max_bucket_bytes)
+    passages = Windows(Words, words, unit_bytes=6, choose=earliest_windows, keeps_first=True)
+    rows = remove_windows(given, passages, added, max_bucket_bytes)
     return given.result(rows, "n_words", "n_removed", "removed_spans", "kept_text")
 
 

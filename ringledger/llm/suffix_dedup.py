@@ -36,7 +36,7 @@ def remove_repeated_bytes(
 
     def unique_strings(pieces: Bytes, shard: pa.RecordBatch) -> np.ndarray:
         data, starts = pieces.texts.data, pieces.offsets[:-1]
-        ends, single = starts + pieces.window_counts(length), shard["copies"].to_numpy() == 1
+        ends, single = starts + pieces.window_counts(length), shard["occurrences"].to_numpy() == 1
         whole, unique = covered(len(data), starts, ends), covered(len(data), starts[single], ends[single])
         suffixes = sorted_suffixes(data, length, memory_bytes)
         neighbours = [0]
@@ -48,7 +48,8 @@ def remove_repeated_bytes(
 
     given = Documents(documents)
     added = f"n_bytes long, kept_bytes binary, n_removed long, removed_spans {SPANS_TYPE}"
-    rows = remove_windows(given, Windows(Bytes, length, unit_bytes=1), unique_strings, added, max_bucket_bytes)
+    strings = Windows(Bytes, length, unit_bytes=1, choose=unique_strings, keeps_first=False)
+    rows = remove_windows(given, strings, added, max_bucket_bytes)
     return given.result(rows, "n_bytes", "n_removed", "removed_spans", "kept_bytes")
 
 
