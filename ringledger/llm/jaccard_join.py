@@ -25,14 +25,17 @@ from ringledger.llm.corpus_counts import CountsOf, map_with_counts
 from ringledger.llm.tables import KEY, MISSING_ID, Documents, batch_maker, read_table
 from ringledger.llm.texts import WORD, Texts, Words
 from ringledger.operators.components import connected_components
-from ringledger.operators.skew import lookup_join
+from ringledger.operators.skew import lookup_join, shuffle_partitions
 from ringledger.storage.workspace import Store, interim_tables, materialize
 
-BLOCK_SHINGLES = 1 << 17
+# A block is sent to each of its tiles. Once a family has enough tiles to keep all tasks busy, its blocks
+# therefore grow rather than multiply, by up to this factor.
+BLOCK_SHINGLES, BLOCK_GROWTH = 1 << 17, 8
 
 # In filling a block, each set counts for this many shingles more, which bounds the number of tiny sets.
 _SET_OVERHEAD = 256
 _BYTES_PER_WORD = 6
+_CROWDED_TILE = 16
 
 _SETS = "doc long, variant long, copies long, n_shingles long, digest binary, family long, prefix array<long>, "
 _SETS += "shingles binary"
@@ -149,10 +152,12 @@ def _profiles(texts: DataFrame, width: int, similarity: Fraction) -> DataFrame:
 
 
 def _blocks(sets: DataFrame, similarity: Fraction, block_shingles: int) -> DataFrame:
-    """Gather the sets of each family and size band, salted into blocks of about `block_shingles` shingles."""
+    """Gather the sets of each family and size band, salted into blocks of bounded size."""
     band = F.floor(F.log("n_shingles") / math.log(max(1 / similarity, 1.05)))
     banded = sets.withColumn("shelf", F.xxhash64("family", band))
-    salts = F.ceil(F.sum(F.col("n_shingles") + _SET_OVERHEAD) / block_shingles).alias("salts")
+    filled = F.sum(F.col("n_shingles") + _SET_OVERHEAD) / block_shingles
+    enough = F.lit(2 * math.sqrt(shuffle_partitions(sets.sparkSession)))
+    salts = F.ceil(F.greatest(F.least(filled, enough), filled / BLOCK_GROWTH)).alias("salts")
     salted = lookup_join(banded, banded.groupBy("shelf").agg(salts).where("salts > 1"), ["shelf"])
     block = F.xxhash64("shelf", F.pmod(F.xxhash64("digest"), F.col("salts")))
     return salted.groupBy(block.alias("block")).agg(
@@ -177,7 +182,10 @@ def _tiles(blocks: DataFrame, similarity: Fraction) -> DataFrame:
         .distinct()
     )
     contents = blocks.select("block", "sets")
-    between = pairs.join(contents.toDF("one", "left"), "one").join(contents.toDF("other", "right"), "other")
+    # Tiles are slow for their bytes, so the number of tasks is fixed where adaptive execution would lower it.
+    tasks = shuffle_partitions(blocks.sparkSession)
+    halves = pairs.join(contents.toDF("one", "left"), "one").repartition(tasks, "other")
+    between = halves.join(contents.toDF("other", "right"), "other")
     within = blocks.where("size > 1").select(F.col("sets").alias("left"))
     return between.select("left", "right").unionByName(within, allowMissingColumns=True)
 
@@ -199,8 +207,8 @@ def _link_tiles(tiles: DataFrame, similarity: Fraction) -> DataFrame:
                 for one, others in _linked_pairs(shingles, len(left), similarity):
                     partners[one] += copies[others].sum()
                     partners[others] += copies[one]
-                    merged = np.append(roots[others], roots[one])
-                    roots[np.isin(roots, merged)] = merged.min()
+                    if len(merged := np.union1d(roots[others], roots[one])) > 1:
+                        roots[np.isin(roots, merged)] = merged[0]
                 found += [(nodes[one], nodes[in_order[roots[one]]], partners[one]) for one in np.flatnonzero(partners)]
             if found:
                 yield make(*zip(*found))
@@ -211,30 +219,41 @@ def _link_tiles(tiles: DataFrame, similarity: Fraction) -> DataFrame:
 def _linked_pairs(sets: list[np.ndarray], left: int, similarity: Fraction) -> Iterator[tuple[int, np.ndarray]]:
     """Each of the first `left` sets with those of the rest that it links to; without a rest, with later ones."""
     sizes = np.array([len(shingles) for shingles in sets])
-    bitmaps = bitmap_signatures(sets)
+    sets = _deviations(sets) if len(sets) >= _CROWDED_TILE else sets
+    bitmaps, members = bitmap_signatures(sets), np.concatenate(sets)
+    counts = np.array([len(shingles) for shingles in sets])
+    starts = offsets_of(counts)
     for one in range(left):
         first = left if left < len(sets) else one + 1
         totals = sizes[one] + sizes[first:]
         needed = -(-totals * similarity.numerator // (similarity.numerator + similarity.denominator))
-        at_most = (totals - np.bitwise_count(bitmaps[first:] ^ bitmaps[one]).sum(axis=1, dtype=np.int64)) // 2
+        at_most = totals - np.bitwise_count(bitmaps[:, first:] ^ bitmaps[:, one, None]).sum(axis=0, dtype=np.int32) >> 1
         hopeful = np.flatnonzero(np.minimum(at_most, np.minimum(sizes[one], sizes[first:])) >= needed)
         if len(hopeful):
-            others = np.concatenate([sets[first + other] for other in hopeful])
-            common = sets[one].take(np.searchsorted(sets[one], others), mode="clip") == others
-            overlaps = np.add.reduceat(common, offsets_of(sizes[first + hopeful])[:-1], dtype=np.int64)
-            if len(linked := hopeful[overlaps >= needed[hopeful]]):
+            owners, places = expand(starts[first + hopeful], counts[first + hopeful])
+            theirs = members[places]
+            common = sets[one].take(np.searchsorted(sets[one], theirs), mode="clip") == theirs if counts[one] else []
+            differing = counts[one] + counts[first + hopeful] - 2 * np.bincount(owners[common], minlength=len(hopeful))
+            if len(linked := hopeful[totals[hopeful] - differing >= 2 * needed[hopeful]]):
                 yield one, first + linked
 
 
+def _deviations(sets: list[np.ndarray]) -> list[np.ndarray]:
+    """How each set differs from the majority. These differ just as the sets do, but for near copies they are small."""
+    shingles, holders = np.unique(np.concatenate(sets), return_counts=True)
+    usual = shingles[2 * holders > len(sets)]
+    return [np.setxor1d(own, usual, assume_unique=True) for own in sets]
+
+
 def bitmap_signatures(sets: list[np.ndarray]) -> np.ndarray:
-    """A row of 64-bit words per set, in which each member sets the bit that it hashes to.
+    """A column of 64-bit words per set, in which each member sets the bit that it hashes to.
 
-    A bit on which two rows differ stands for a member of only one of the sets.
+    A bit on which two columns differ stands for a member of only one of the sets.
     """
     sizes = [len(members) for members in sets]
     bits = np.zeros((len(sets), max(64, 2 << max(sizes).bit_length())), bool)
     bits[np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets) & (bits.shape[1] - 1)] = True
-    return np.packbits(bits, axis=1).view(np.uint64)
+    return np.packbits(bits, axis=1).view(np.uint64).T.copy()
 
 
 def _groups(sets: DataFrame, links: DataFrame, store: Store) -> DataFrame:

@@ -11,7 +11,15 @@ from ringledger.llm.jaccard_join import (
     jaccard_join,
     near_duplicate_components,
 )
-from tests.llm.corpora import ascii_lower, assert_matches_corpus_sql, documents, mutated, prose, tangled_corpus, words_of
+from tests.llm.corpora import (
+    ascii_lower,
+    assert_matches_corpus_sql,
+    documents,
+    mutated,
+    prose,
+    tangled_corpus,
+    words_of,
+)
 from tests.support import assert_same_rows, rows_of
 
 
@@ -19,7 +27,8 @@ def join_all_pairs(rows, width, threshold):
     sets = {}
     for doc_id, text in rows:
         words = words_of(ascii_lower(text))
-        sets[doc_id] = {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))}
+        starts = range(max(len(words) - width + 1, bool(words)))
+        sets[doc_id] = {tuple(words[start : start + width]) for start in starts}
 
     def linked(one, other):
         common = len(one & other)
@@ -48,7 +57,8 @@ def test_a_pair_exactly_at_the_threshold_links(strained):
         return " ".join(f"w{number}" for number in range(first, last))
 
     rows = [(1, run(0, 20)), (2, run(0, 17)), (3, run(4, 20)), (None, run(3, 20)), (2, run(0, 17)), (2, "other")]
-    result = jaccard_join(documents(strained, rows), words=1, threshold=0.85).select("doc_id", "component_id", "n_links")
+    joined = jaccard_join(documents(strained, rows), words=1, threshold=0.85)
+    result = joined.select("doc_id", "component_id", "n_links")
     assert_same_rows(rows_of(result), [(1, 1, 3), (2, 1, 2), (2, 1, 2), (None, 1, 2), (3, 1, 1), (2, 2, 0)])
 
 
@@ -61,7 +71,7 @@ def test_bitmaps_never_overstate_a_difference():
     chance = np.random.default_rng(0)
     universe = chance.integers(0, 1 << 63, 300).astype(np.uint64)
     sets = [np.unique(chance.choice(universe, size)) for size in chance.integers(1, 300, 30)]
-    bitmaps = bitmap_signatures(sets)
+    bitmaps = bitmap_signatures(sets).T
     for members, bitmap in zip(sets, bitmaps):
         assert np.bitwise_count(bitmap ^ bitmaps[0]).sum() <= len(np.setxor1d(members, sets[0]))
 
