@@ -51,7 +51,7 @@ def list_published_records(spark: SparkSession, deliveries: Sequence[Delivery])
     """Each record of these daily files with its `record_no`, which is counted in reading and needs no sort."""
     records = materialize(
         read_csv(spark, [delivery.path for delivery in deliveries], RECORDING_LIST_LAYOUT).select(
-            F.col("CREATED").cast("date").alias("report_day"),
+            F.col("CREATED").try_cast("date").alias("report_day"),
             F.monotonically_increasing_id().alias("place"),
             csv_record(RECORDING_LIST_LAYOUT.columns).alias("record_text"),
         )
