@@ -11,33 +11,36 @@ MAX_EDITS = 31
 def within_edits(symbols: np.ndarray, longer: np.ndarray, shorter: np.ndarray, edits: np.ndarray) -> np.ndarray:
     """Whether each pair's Levenshtein distance is at most its `edits`.
 
-    `longer` and `shorter` hold the starts (row 0) and ends (row 1) of the strings in `symbols`. Once
-    the common ends are cut off, a band of the distance matrix slides down its diagonal as bit vectors,
-    a word per pair (Hyyrö, "A bit-vector algorithm for computing Levenshtein and Damerau edit
-    distances", 2003). Values never fall along a diagonal, so a pair is given up once it is too far.
+    `longer` and `shorter` hold the starts (row 0) and ends (row 1) of the strings in `symbols`. A band
+    of the distance matrix slides down its diagonal as bit vectors, a word per pair (Hyyrö, "A
+    bit-vector algorithm for computing Levenshtein and Damerau edit distances", 2003). Values never fall
+    along a diagonal. So a pair is given up once it is too far, and the band leaps over the columns in
+    which its lowest diagonals all match. The number of steps depends on `edits`, not on the lengths.
     """
-    sizes = shorter[1] - shorter[0]
-    excess = longer[1] - longer[0] - sizes
-    head = common_prefix(symbols, longer[0], shorter[0], sizes)
-    tail = common_prefix(symbols[::-1].copy(), len(symbols) - longer[1], len(symbols) - shorter[1], sizes - head)
-    columns, distances = sizes - head - tail, excess.copy()
-
-    reach = int(edits.max(initial=0))
+    heights, widths = longer[1] - longer[0], shorter[1] - shorter[0]
+    distances, reach = heights - widths, int(edits.max(initial=0))
     band = np.arange(-reach, reach + 1)
     bits = np.uint64(1) << np.arange(len(band), dtype=np.uint64)
     # Going down the first column, values fall in the rows above the matrix and rise within it.
-    falls = np.full(len(sizes), (1 << reach) - 1, np.uint64)
+    falls = np.full(len(widths), (1 << reach) - 1, np.uint64)
     rises = ~falls
-    pairs, column = np.arange(len(sizes)), 0
-    while (going_on := (columns[pairs] > column) & (distances[pairs] <= edits[pairs])).any():
-        pairs, rises, falls = pairs[going_on], rises[going_on], falls[going_on]
-        rows, skipped = column + band, head[pairs, None]
-        same = symbols.take(longer[0, pairs, None] + skipped + rows, mode="clip")
-        same = same == symbols[shorter[0, pairs, None] + skipped + column]
-        matches = (same & (rows >= 0) & (rows < columns[pairs, None] + excess[pairs, None])) @ bits
+    pairs, columns = np.arange(len(widths)), common_prefix(symbols, longer[0], shorter[0], widths)
+    while (going_on := (columns < widths[pairs]) & (distances[pairs] <= edits[pairs])).any():
+        pairs, columns, rises, falls = pairs[going_on], columns[going_on], rises[going_on], falls[going_on]
+        down, across, rows = longer[0, pairs], shorter[0, pairs], columns[:, None] + band
+        same = symbols.take(down[:, None] + rows, mode="clip") == symbols[across + columns, None]
+        matches = (same & (rows >= 0) & (rows < heights[pairs, None])) @ bits
         level = (((matches & rises) + rises) ^ rises) | matches | falls
         gains, losses = falls | ~(level | rises), rises & level
         rises, falls = losses | ~(level >> 1 | gains), level >> 1 & gains
-        distances[pairs] += level & bits[reach + excess[pairs]] == 0
-        column += 1
+        distances[pairs] += level & bits[reach + heights[pairs] - widths[pairs]] == 0
+        columns = columns + 1
+
+        # A diagonal that is one above a neighbour keeps its value for as long as that neighbour does.
+        hopeful = distances[pairs, None] <= edits[pairs, None]
+        owners, lowest = np.nonzero(((rises << 1 | falls)[:, None] & bits == 0) & hopeful)
+        rows, leaps = columns[owners] + band[lowest], widths[pairs] - columns
+        room = np.minimum(heights[pairs[owners]] - rows, leaps[owners])
+        np.minimum.at(leaps, owners, common_prefix(symbols, down[owners] + rows, (across + columns)[owners], room))
+        columns += np.maximum(leaps, 0)
     return distances <= edits

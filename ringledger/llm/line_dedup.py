@@ -9,6 +9,7 @@ Exact copies are merged first, so boilerplate is joined once. A line travels onl
 it really shares, crowded segments are cut into tiles, and a tile returns lines, never pairs.
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -17,22 +18,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringledger.llm.arrays import ODD_MULTIPLIER, expand, mix, portions, run_bounds, whole_groups
+from ringledger.llm.arrays import expand, mix, portions, run_bounds, whole_groups
 from ringledger.llm.corpus_counts import CountsOf, map_with_counts
 from ringledger.llm.edit_distance import MAX_EDITS, within_edits
 from ringledger.llm.tables import KEY, Documents, Input, batch_maker, computed_once, read_table
 from ringledger.llm.texts import WORD, Texts
+from ringledger.operators.skew import shuffle_partitions
 from ringledger.storage.workspace import interim_tables, materialize
 
-# A tile pairs two blocks of a segment's lines, each of at most about this many lines and characters.
-BLOCK_LINES = 1024
-BLOCK_CHARACTERS = 1 << 19
+# A tile pairs two blocks of a segment's lines, and a block is sent to each of its tiles. Once a segment has
+# enough tiles to keep all tasks busy, its blocks therefore grow from this many lines up to this many characters.
+BLOCK_LINES, BLOCK_CHARACTERS = 1024, 1 << 20
 
 _PLACE = (*KEY, "number")
 _PLACES = "doc long, variant long, number int"
 _POSTINGS = f"{_PLACES}, text string, segment long, indexed boolean, blocks long"
 _VERIFIED_BYTES = 1 << 20
 _PAIRS_AT_ONCE = 1 << 18
+_LARGE_TILE = 256
 
 
 class _Tolerance(NamedTuple):
@@ -151,6 +154,7 @@ def _segments(part: pa.RecordBatch, tolerance: _Tolerance) -> tuple[np.ndarray,
 def _near_copies(lines: DataFrame, tolerance: _Tolerance, block_lines: int) -> DataFrame:
     """The places of those of the distinct lines that are close to an earlier one, some of them repeatedly."""
     make_postings, make_places = batch_maker(_POSTINGS), batch_maker(_PLACES)
+    tasks = shuffle_partitions(lines.sparkSession)
 
     def keys_of(part: pa.RecordBatch) -> np.ndarray:
         return _segments(part, tolerance)[1]
@@ -159,7 +163,11 @@ def _near_copies(lines: DataFrame, tolerance: _Tolerance, block_lines: int) -> D
         rows, keys, lengths, own = _segments(part, tolerance)
         crowds = counts_of(keys)
         live = np.flatnonzero(crowds > 1)
-        blocks = -(-crowds[live] // np.clip(BLOCK_CHARACTERS // lengths[live], 1, block_lines))
+        # Several probes of a periodic line can have one key. The line is sent once, as indexed if it is.
+        live = live[np.lexsort([~own[live], keys[live], rows[live]])]
+        live = live[np.union1d(run_bounds(keys[live]), run_bounds(rows[live]))[:-1]]
+        by_lines, by_size = crowds[live] / block_lines, crowds[live] * np.minimum(lengths[live] / BLOCK_CHARACTERS, 1)
+        blocks = np.ceil(np.maximum(np.minimum(by_lines, math.sqrt(tasks)), by_size)).astype(np.int64)
         posted = part.select([*_PLACE, "text"]).take(rows[live])
         return make_postings(*posted.columns, keys[live].view(np.int64), own[live], blocks)
 
@@ -173,34 +181,44 @@ def _near_copies(lines: DataFrame, tolerance: _Tolerance, block_lines: int) -> D
     paired = postings.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     tile = F.xxhash64("segment", F.least(own_block, "other"), F.greatest(own_block, "other"))
     tiled = paired.select(*_PLACE, "text", "indexed", tile.alias("tile"))
-    return tiled.repartition("tile").sortWithinPartitions("tile").mapInArrow(verify, _PLACES)
+    return tiled.repartition(tasks, "tile").sortWithinPartitions("tile", *_PLACE).mapInArrow(verify, _PLACES)
 
 
 def _has_earlier_partner(tiles: pa.RecordBatch, tolerance: _Tolerance) -> np.ndarray:
-    """Try each indexed line against the lines of its tile, and mark the later one of every close pair."""
+    """Which lines are close to an earlier line of their tile. The rows are sorted by tile and then by place."""
     lines = _Characters(tiles["text"])
     symbols, allowed = lines.symbols(), tolerance.edits(lines.lengths)
     extents = np.array([lines.firsts, lines.firsts + lines.lengths])
-    places = np.column_stack([tiles[name].to_numpy() for name in _PLACE])
-    seniority = np.unique(places, axis=0, return_inverse=True)[1]
     # Each pair of neighbouring characters flips one bit of a line's signature, so an edit flips four at most.
-    flips = np.uint64(1) << ((symbols << 32 | np.roll(symbols, -1)) * ODD_MULTIPLIER >> 58)
+    flips = np.uint64(1) << (mix(symbols << 32 | np.roll(symbols, -1)) >> 58)
     flips[extents[1]] = 0
     signatures = np.bitwise_xor.reduceat(flips, lines.firsts)
 
-    bounds = run_bounds(tiles["tile"].to_numpy())
-    indexed = np.flatnonzero(tiles["indexed"].to_numpy(zero_copy_only=False))
-    tile_of = np.searchsorted(bounds, indexed, "right") - 1
-    tile_starts, tile_sizes = bounds[tile_of], np.diff(bounds)[tile_of]
-    marked = np.zeros(tiles.num_rows, bool)
-    for some in portions(tile_sizes, _PAIRS_AT_ONCE):
-        rows, longer = expand(tile_starts[some], tile_sizes[some])
-        shorter = indexed[some][rows]
-        alike = np.bitwise_count(signatures[longer] ^ signatures[shorter]) <= 4 * allowed[shorter]
-        longer, shorter = longer[alike], shorter[alike]
-        later = np.where(seniority[longer] > seniority[shorter], longer, shorter)
-        different = seniority[longer] != seniority[shorter]
-        undecided = different & ~marked[later] & (lines.lengths[longer] >= lines.lengths[shorter])
-        longer, shorter, later = longer[undecided], shorter[undecided], later[undecided]
+    indexed, marked = tiles["indexed"].to_numpy(zero_copy_only=False), np.zeros(tiles.num_rows, bool)
+    for earlier, later in _pairs(run_bounds(tiles["tile"].to_numpy()), indexed, marked):
+        alike = np.bitwise_count(signatures[earlier] ^ signatures[later]) <= 4 * tolerance.max_edits
+        chosen = np.unravel_index(np.flatnonzero(alike), alike.shape)
+        earlier, later = (side[chosen] for side in np.broadcast_arrays(earlier, later))
+        longer, shorter = np.where(lines.lengths[earlier] > lines.lengths[later], [earlier, later], [later, earlier])
+        longer, shorter, later = (side[indexed[shorter]] for side in (longer, shorter, later))
         marked[later[within_edits(symbols, extents[:, longer], extents[:, shorter], allowed[shorter])]] = True
     return marked
+
+
+def _pairs(bounds: np.ndarray, indexed: np.ndarray, marked: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Earlier and later rows of the tiles that index a line. In a large tile, rows drop out as they get `marked`."""
+    sizes = np.diff(bounds) * np.logical_or.reduceat(indexed, bounds[:-1])
+    tiles, rows = expand(bounds[:-1], np.where(sizes <= _LARGE_TILE, sizes, 0))
+    before = rows - bounds[tiles]
+    for some in portions(before, _PAIRS_AT_ONCE):
+        owners, earlier = expand(bounds[tiles[some]], before[some])
+        yield earlier, rows[some][owners]
+    for tile in np.flatnonzero(sizes > _LARGE_TILE):
+        start, end = bounds[tile], bounds[tile + 1]
+        while len(later := start + 1 + np.flatnonzero(~marked[start + 1 : end])):
+            earlier = np.arange(start, min(end, start + max(1, _PAIRS_AT_ONCE // len(later))))
+            start += len(earlier)
+            # Rows within this stretch take their own predecessor in place of themselves and of what follows them.
+            within, beyond = later[later < start, None], later[later >= start]
+            yield np.minimum(earlier, within - 1), within
+            yield earlier[:, None], beyond

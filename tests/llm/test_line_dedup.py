@@ -48,6 +48,14 @@ def test_equals_comparing_with_all_earlier_lines(spark, max_edits, characters_pe
     assert_same_rows(rows_of(result), compare_with_all_earlier_lines(rows, max_edits, characters_per_edit))
 
 
+def test_a_segment_that_all_lines_share_loses_no_pair(spark):
+    chance = random.Random(3)
+    readers = [chance.randrange(10 ** chance.randint(7, 9)) for _ in range(900)]
+    rows = list(enumerate(f"This page was viewed by {count} readers" for count in readers))
+    result = remove_repeated_lines(documents(spark, rows), block_lines=500).drop("text")
+    assert_same_rows(rows_of(result), compare_with_all_earlier_lines(rows, 2, 16))
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.text("abé", max_size=14), st.text("abé", max_size=14), st.integers(0, 6))
 def test_banded_distance_equals_trying_every_edit(one, other, edits):
