@@ -110,6 +110,7 @@ def minimiser_runs(units: Words | Bytes, width: int, stretch: int) -> tuple[np.n
 
 def _runs(texts: DataFrame, windows: Windows, max_bucket_bytes: int, store: Store) -> Iterator[tuple[DataFrame, bool]]:
     """Tables of runs of windows, and whether those stay. Each one that stays takes back a part of one that goes."""
+    settled = []
     for stretch in windows.stretches:
         pieces = store(_shared_pieces(texts, windows, stretch))
         yield pieces, False
@@ -119,9 +120,9 @@ def _runs(texts: DataFrame, windows: Windows, max_bucket_bytes: int, store: Stor
             .select("first.*", "windows", "minimiser", "occurrences", "text", F.length("text").alias("bytes"))
         )
         if stretch == windows.width or (hot := store(_hot_minimisers(distinct, max_bucket_bytes))).isEmpty():
-            yield _staying_runs(distinct, windows), True
+            yield _staying_runs(union_tables([*settled, distinct], distinct.columns), windows), True
             return
-        yield _staying_runs(distinct.join(hot, "minimiser", "anti"), windows), True
+        settled.append(distinct.join(hot, "minimiser", "anti"))
         crowded = distinct.join(hot, "minimiser", "semi")
         yield crowded, True
         texts = crowded.select(*ORIGIN, "occurrences", "text")
