@@ -71,7 +71,7 @@ def test_everyday_text_is_left_alone(text):
 
 @settings(max_examples=400, deadline=None)
 @given(
-    st.lists(st.sampled_from([*"a@._-+ 0(é", "b.c", "1.", "256", "007", "4111111111111111", " at ", "two", "​"]))
+    st.lists(st.sampled_from([*"a@._-+ 0(é", "b.c", "1.", "256", "007", "4111111111111111", " at ", "two", "\u200b"]))
 )
 def test_plain_spans_are_those_of_the_plain_patterns(pieces):
     text = "".join(pieces)
