@@ -4,6 +4,9 @@ A join of exploded keys would shuffle a row per word, and send all of a hot key
 the texts are dealt to *homes* of a few megabytes. Each home counts its own keys and sends them,
 packed in arrays, to the *buckets* that add them up. Only the totals of repeated keys come back.
 However hot a key is, its bucket gets one count per home.
+
+With very many buckets a pack would hold a single key. Packs then pass through *relays*, each of which
+serves √n of the homes and √n of the buckets, so that they still hold dozens of keys at 100 TB.
 """
 
 import math
@@ -22,7 +25,12 @@ from ringledger.llm.texts import slices
 HOME_BYTES = 4 << 20
 KEYS_PER_GROUP = 1 << 19
 
+# Up to this many buckets, a home's packs are full enough without relays.
+DIRECT_BUCKETS = 1 << 15
+
+# A key's address is its bucket and a 32-bit tag. A pack for a bucket holds tags, and one for a relay addresses.
 _PACKS = "home int, bucket int, keys array<int>, counts array<int>"
+_RELAYED_PACKS = "home int, bucket int, keys array<long>, counts array<int>"
 _ROW_BYTES = 32
 _MAX_COUNT = np.iinfo(np.int32).max
 
@@ -49,6 +57,7 @@ def map_with_counts(
     tasks = texts.sparkSession.sparkContext.defaultParallelism
     buckets = max(tasks, math.ceil(size / bytes_per_key / KEYS_PER_GROUP))
     homes = max(buckets, math.ceil(size / HOME_BYTES))
+    span = math.ceil(math.sqrt(buckets)) if buckets > DIRECT_BUCKETS else 1
 
     def address(keys: np.ndarray) -> np.ndarray:
         return ((keys >> 32) * buckets >> 32 << 32 | keys & 0xFFFFFFFF).view(np.int64)
@@ -56,25 +65,11 @@ def map_with_counts(
     def count_at_home(home: pa.Table) -> pa.Table:
         addresses = np.sort(np.concatenate([address(keys_of(part)) for part in _parts(home)]))
         runs = run_bounds(addresses)
-        addresses = addresses[runs[:-1]]
-        packs = run_bounds(addresses >> 32)
-        sender = np.full(len(packs) - 1, home["home"][0].as_py())
-        return _pack(sender, addresses[packs[:-1]] >> 32, packs, addresses, np.diff(runs))
+        return _send(home["home"][0].as_py(), addresses[runs[:-1]], np.diff(runs), span)
 
     def use_at_home(home: pa.Table, answers: pa.Table) -> pa.Table:
-        answers = answers.sort_by("bucket")
-        sizes, tags, counts = _unpack(answers)
-        known = np.append(np.repeat(answers["bucket"].to_numpy().astype(np.int64), sizes) << 32 | tags, buckets << 32)
-        counts = np.append(counts, 0)
-
-        def counts_of(keys: np.ndarray) -> np.ndarray:
-            wanted = address(keys)
-            order = np.argsort(wanted)
-            places = np.empty_like(order)
-            places[order] = np.searchsorted(known, wanted[order])
-            return np.where(known[places] == wanted, counts[places], 1)
-
-        return pa.Table.from_batches([use(part, counts_of) for part in _parts(home)])
+        totals_at = _totals_in(answers)
+        return pa.Table.from_batches([use(part, lambda keys: totals_at(address(keys))) for part in _parts(home)])
 
     others = [F.first(name).alias(name) for name in texts.columns if name not in identity]
     at_home = (
@@ -84,32 +79,87 @@ def map_with_counts(
         .agg(*others, F.count("*").alias("copies"))
         .groupBy("home")
     )
-    answers = at_home.applyInArrow(count_at_home, _PACKS).groupBy("bucket").applyInArrow(_add_up, _PACKS)
+    if span > 1:
+        answers = _ask_relays(at_home.applyInArrow(count_at_home, _RELAYED_PACKS), span)
+    else:
+        answers = _ask_buckets(at_home.applyInArrow(count_at_home, _PACKS))
     return at_home.cogroup(answers.groupBy("home")).applyInArrow(use_at_home, schema)
 
 
-def _add_up(packs: pa.Table) -> pa.Table:
-    """Return each pack of a bucket with its keys' totals, leaving out the keys that occur only once."""
-    sizes, tags, counts = _unpack(packs)
-    entries = np.sort(tags.astype(np.int64) << 32 | np.arange(len(tags)))
-    order, runs = entries & 0xFFFFFFFF, run_bounds(entries >> 32)
-    totals = np.empty_like(counts)
-    totals[order] = np.repeat(np.add.reduceat(counts[order], runs[:-1]), np.diff(runs))
+def _ask_buckets(packs: DataFrame) -> DataFrame:
+    """The answers to packs that are each for one bucket."""
+
+    def add_up(received: pa.Table) -> pa.Table:
+        _, tags, counts = _unpack(received)
+        entries = np.sort(tags.astype(np.int64) << 32 | np.arange(len(tags)))
+        order, runs = entries & 0xFFFFFFFF, run_bounds(entries >> 32)
+        totals = np.empty_like(counts)
+        totals[order] = np.repeat(np.add.reduceat(counts[order], runs[:-1]), np.diff(runs))
+        return _answer(received, totals)
+
+    return packs.groupBy("bucket").applyInArrow(add_up, _PACKS)
+
+
+def _ask_relays(packs: DataFrame, span: int) -> DataFrame:
+    """The answers to packs that are each for `span` buckets. Towards those, a relay acts as one home for `span`."""
+
+    def pass_on(received: pa.Table) -> pa.Table:
+        _, addresses, counts = _unpack(received)
+        distinct, which = np.unique(addresses, return_inverse=True)
+        return _send(received["district"][0].as_py(), distinct, np.bincount(which, counts), span=1)
+
+    def pass_back(received: pa.Table, answers: pa.Table) -> pa.Table:
+        return _answer(received, _totals_in(answers)(_unpack(received)[1]))
+
+    relays = packs.withColumn("district", F.floor(F.col("home") / span).cast("int")).groupBy("district", "bucket")
+    answers = _ask_buckets(relays.applyInArrow(pass_on, _PACKS))
+    returning = answers.withColumn("region", F.floor(F.col("bucket") / span).cast("int")).groupBy("home", "region")
+    return relays.cogroup(returning).applyInArrow(pass_back, _RELAYED_PACKS)
+
+
+def _send(home: int, addresses: np.ndarray, counts: np.ndarray, span: int) -> pa.Table:
+    """Cut sorted addresses into one pack for every `span` buckets."""
+    receivers = (addresses >> 32) // span
+    bounds = run_bounds(receivers)
+    keys = addresses if span > 1 else addresses.astype(np.int32)
+    return _pack(np.full(len(bounds) - 1, home), receivers[bounds[:-1]], bounds, keys, counts)
+
+
+def _answer(packs: pa.Table, totals: np.ndarray) -> pa.Table:
+    """The packs with their keys' totals, leaving out the keys that occur only once."""
+    sizes, keys, _ = _unpack(packs)
     repeated = np.flatnonzero(totals > 1)
     bounds = np.searchsorted(repeated, offsets_of(sizes))
-    senders = packs["home"].to_numpy(), packs["bucket"].to_numpy()
-    return _pack(*senders, bounds, tags[repeated], np.minimum(totals[repeated], _MAX_COUNT)).filter(np.diff(bounds) > 0)
+    routes = packs["home"].to_numpy(), packs["bucket"].to_numpy()
+    return _pack(*routes, bounds, keys[repeated], totals[repeated]).filter(np.diff(bounds) > 0)
+
+
+def _totals_in(answers: pa.Table) -> CountsOf:
+    """A function from the addresses that were asked about to their totals."""
+    answers = answers.sort_by("bucket")
+    sizes, keys, totals = _unpack(answers)
+    if keys.dtype == np.int32:
+        keys = np.repeat(answers["bucket"].to_numpy().astype(np.int64), sizes) << 32 | keys.view(np.uint32)
+    known, totals = np.append(keys, np.iinfo(np.int64).max), np.append(totals, 0)
+
+    def totals_at(wanted: np.ndarray) -> np.ndarray:
+        order = np.argsort(wanted)
+        places = np.empty_like(order)
+        places[order] = np.searchsorted(known, wanted[order])
+        return np.where(known[places] == wanted, totals[places], 1)
+
+    return totals_at
 
 
-def _pack(homes: np.ndarray, buckets: np.ndarray, bounds: np.ndarray, tags: np.ndarray, counts: np.ndarray) -> pa.Table:
-    keys, counts = (list_column(bounds, values.astype(np.int32)) for values in (tags, counts))
+def _pack(homes: np.ndarray, buckets: np.ndarray, bounds: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+    keys, counts = list_column(bounds, keys), list_column(bounds, np.minimum(counts, _MAX_COUNT).astype(np.int32))
     homes, buckets = homes.astype(np.int32), buckets.astype(np.int32)
     return pa.table({"home": homes, "bucket": buckets, "keys": keys, "counts": counts})
 
 
 def _unpack(packs: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    tags, counts = (pc.list_flatten(packs[name]).to_numpy() for name in ("keys", "counts"))
-    return pc.list_value_length(packs["keys"]).to_numpy(), tags.view(np.uint32), counts.astype(np.int64)
+    keys, counts = (pc.list_flatten(packs[name]).to_numpy() for name in ("keys", "counts"))
+    return pc.list_value_length(packs["keys"]).to_numpy(), keys, counts.astype(np.int64)
 
 
 def _parts(home: pa.Table) -> list[pa.RecordBatch]:
