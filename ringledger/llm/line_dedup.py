@@ -6,11 +6,14 @@ could have, only the few substrings at which such a segment could lie (Li, Deng,
 "Pass-Join", VLDB 2011). Lines that meet are verified by banded bit-parallel edit distance.
 
 Exact copies are merged first, so boilerplate is joined once. A line travels only to the segments that
-it really shares, crowded segments are cut into tiles, and a tile returns lines, never pairs.
+it really shares. The lines of a crowded segment, such as those of one template, are cut once more so
+that each new segment holds an equal part of what varies among them. What is still crowded then is
+split into tiles, and a tile returns lines, never pairs.
 """
 
+import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -23,8 +26,8 @@ from ringledger.llm.corpus_counts import CountsOf, map_with_counts
 from ringledger.llm.edit_distance import MAX_EDITS, within_edits
 from ringledger.llm.tables import KEY, Documents, Input, batch_maker, computed_once, read_table
 from ringledger.llm.texts import WORD, Texts
-from ringledger.operators.skew import shuffle_partitions
-from ringledger.storage.workspace import interim_tables, materialize
+from ringledger.operators.skew import lookup_join, shuffle_partitions
+from ringledger.storage.workspace import Store, interim_tables, materialize
 
 # A tile pairs two blocks of a segment's lines, and a block is sent to each of its tiles. Once a segment has
 # enough tiles to keep all tasks busy, its blocks therefore grow from this many lines up to this many characters.
@@ -32,7 +35,9 @@ BLOCK_LINES, BLOCK_CHARACTERS = 1024, 1 << 20
 
 _PLACE = (*KEY, "number")
 _PLACES = "doc long, variant long, number int"
-_POSTINGS = f"{_PLACES}, text string, segment long, indexed boolean, blocks long"
+_POSTINGS = f"{_PLACES}, text string, segment long, length long, indexed boolean, crowd long"
+# A segment with more blocks of lines than this is cut again, at places chosen from a sample of this many lines.
+_CROWDED_BLOCKS, _SAMPLED_LINES = 4, 32
 _VERIFIED_BYTES = 1 << 20
 _PAIRS_AT_ONCE = 1 << 18
 _LARGE_TILE = 256
@@ -62,6 +67,15 @@ class _Tolerance(NamedTuple):
         )
 
 
+class _Probes(NamedTuple):
+    """For each probe: its line, the segment's key, the length probed, and whether the line is indexed there."""
+
+    rows: np.ndarray
+    keys: np.ndarray
+    lengths: np.ndarray
+    indexed: np.ndarray
+
+
 def remove_repeated_lines(
     documents: DataFrame, max_edits: int = 2, characters_per_edit: int = 16, block_lines: int = BLOCK_LINES
 ) -> DataFrame:
@@ -86,7 +100,7 @@ def remove_repeated_lines(
         firsts = store(worded.groupBy("text").agg(F.min(F.struct(*_PLACE)).alias("first")).select("first.*", "text"))
         staying = firsts.select(*_PLACE)
         if max_edits:
-            near_copies = _near_copies(firsts, _Tolerance(max_edits, characters_per_edit), block_lines)
+            near_copies = _near_copies(firsts, _Tolerance(max_edits, characters_per_edit), block_lines, store)
             staying = staying.join(store(near_copies), list(_PLACE), "anti")
         edits = materialize(staying.groupBy(*KEY).agg(F.collect_list("number").alias("staying")))
 
@@ -140,48 +154,104 @@ class _Characters:
         return self.texts.leading_bytes(self.starts, np.diff(self.starts, append=len(self.texts.data)))
 
 
-def _segments(part: pa.RecordBatch, tolerance: _Tolerance) -> tuple[np.ndarray, ...]:
-    """Every probe of every line: the line, the segment's key, the length probed, and whether it is the line's own."""
-    lines, probes = _Characters(part["text"]), tolerance.probes()
-    rows, kinds = np.nonzero(tolerance.edits(lines.lengths[:, None] - probes[:, 1]) == probes[:, 0])
-    edits, excess, segment, shift = probes[kinds].T
-    lengths, origins = lines.lengths[rows] - excess, lines.firsts[rows] + shift
-    starts, ends = (lines.starts[origins + cut * lengths // (edits + 1)] for cut in (segment, segment + 1))
-    keys = mix(lines.texts.hashes(starts, ends) + (lengths << 8 | segment).view(np.uint64))
-    return rows, keys, lengths, (excess == 0) & (shift == 0)
+def _near_copies(lines: DataFrame, tolerance: _Tolerance, block_lines: int, store: Store) -> DataFrame:
+    """The places of those of the distinct lines that are close to an earlier one, some of them repeatedly."""
+    postings = store(_postings(lines, _PLACE, _even_segments, tolerance))
+    crowded = F.col("crowd") > _CROWDED_BLOCKS * block_lines
+    if not (crowds := postings.where(crowded)).isEmpty():
+        with_cuts = lookup_join(crowds, store(_choose_cuts(crowds, tolerance)), ["segment", "length"], "inner")
+        postings = postings.where(~crowded).union(_postings(with_cuts, (*_PLACE, "segment"), _cut_segments, tolerance))
+    make = batch_maker(_PLACES)
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tiles in whole_groups(batches, "tile", _VERIFIED_BYTES):
+            yield make(*tiles.select(_PLACE).filter(_has_earlier_partner(tiles, tolerance)).columns)
 
+    return _tiles(postings, block_lines).mapInArrow(verify, _PLACES)
 
-def _near_copies(lines: DataFrame, tolerance: _Tolerance, block_lines: int) -> DataFrame:
-    """The places of those of the distinct lines that are close to an earlier one, some of them repeatedly."""
-    make_postings, make_places = batch_maker(_POSTINGS), batch_maker(_PLACES)
-    tasks = shuffle_partitions(lines.sparkSession)
+
+def _postings(
+    lines: DataFrame,
+    identity: Sequence[str],
+    probe: Callable[[pa.RecordBatch, _Tolerance], _Probes],
+    tolerance: _Tolerance,
+) -> DataFrame:
+    """A row for each line and each `segment` that it shares, with the number of probes there as `crowd`."""
+    make = batch_maker(_POSTINGS)
 
     def keys_of(part: pa.RecordBatch) -> np.ndarray:
-        return _segments(part, tolerance)[1]
+        return probe(part, tolerance).keys
 
     def post(part: pa.RecordBatch, counts_of: CountsOf) -> pa.RecordBatch:
-        rows, keys, lengths, own = _segments(part, tolerance)
+        rows, keys, lengths, indexed = probe(part, tolerance)
         crowds = counts_of(keys)
         live = np.flatnonzero(crowds > 1)
         # Several probes of a periodic line can have one key. The line is sent once, as indexed if it is.
-        live = live[np.lexsort([~own[live], keys[live], rows[live]])]
+        live = live[np.lexsort([~indexed[live], keys[live], rows[live]])]
         live = live[np.union1d(run_bounds(keys[live]), run_bounds(rows[live]))[:-1]]
-        by_lines, by_size = crowds[live] / block_lines, crowds[live] * np.minimum(lengths[live] / BLOCK_CHARACTERS, 1)
-        blocks = np.ceil(np.maximum(np.minimum(by_lines, math.sqrt(tasks)), by_size)).astype(np.int64)
         posted = part.select([*_PLACE, "text"]).take(rows[live])
-        return make_postings(*posted.columns, keys[live].view(np.int64), own[live], blocks)
+        return make(*posted.columns, keys[live].view(np.int64), lengths[live], indexed[live], crowds[live])
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tiles in whole_groups(batches, "tile", _VERIFIED_BYTES):
-            yield make_places(*tiles.select(_PLACE).filter(_has_earlier_partner(tiles, tolerance)).columns)
+    return map_with_counts(lines, identity, keys_of, post, _POSTINGS, bytes_per_key=256 / len(tolerance.probes()))
+
+
+def _even_segments(part: pa.RecordBatch, tolerance: _Tolerance) -> _Probes:
+    """Every probe of every line, for segments of equal length."""
+    lines, probes = _Characters(part["text"]), tolerance.probes()
+    rows, kinds = np.nonzero(tolerance.edits(lines.lengths[:, None] - probes[:, 1]) == probes[:, 0])
+    edits, excess, segment, shift = probes[kinds].T
+    lengths, origins = lines.lengths[rows] - excess, lines.firsts[rows] + shift
+    starts, ends = (lines.starts[origins + cut * lengths // (edits + 1)] for cut in (segment, segment + 1))
+    keys = mix(lines.texts.hashes(starts, ends) + (lengths << 8 | segment).view(np.uint64))
+    return _Probes(rows, keys, lengths, (excess == 0) & (shift == 0))
+
+
+def _cut_segments(part: pa.RecordBatch, tolerance: _Tolerance) -> _Probes:
+    """Every probe of every posting within its crowd, for the segments between that crowd's `cuts`."""
+    lines, probes, lengths = _Characters(part["text"]), tolerance.probes(), part["length"].to_numpy()
+    edits, excess = tolerance.edits(lengths), lines.lengths - lengths
+    rows, kinds = np.nonzero((edits[:, None] == probes[:, 0]) & (excess[:, None] == probes[:, 1]))
+    segment, shift = probes[kinds, 2:].T
+    cuts, places = part["cuts"].values.to_numpy(), part["cuts"].offsets.to_numpy()[rows] + segment
+    starts, ends = (lines.starts[lines.firsts[rows] + shift + cuts[place]] for place in (places, places + 1))
+    keys = mix(lines.texts.hashes(starts, ends) + (part["segment"].to_numpy()[rows] + segment).view(np.uint64))
+    return _Probes(rows, keys, lengths[rows], part["indexed"].to_numpy(zero_copy_only=False)[rows] & (shift == 0))
+
+
+def _choose_cuts(crowds: DataFrame, tolerance: _Tolerance) -> DataFrame:
+    """New bounds of segments, as `cuts`, for each crowd that indexes a line.
+
+    A near copy leaves one segment intact wherever the cuts are, so the sample changes only the work.
+    """
 
-    bytes_per_key = 256 / len(tolerance.probes())
-    postings = map_with_counts(lines, _PLACE, keys_of, post, _POSTINGS, bytes_per_key)
-    own_block = F.pmod(F.xxhash64(*_PLACE), F.col("blocks"))
-    paired = postings.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    def choose(sample: pa.Table) -> pa.Table:
+        length, texts = sample["length"][0].as_py(), sample.sort_by("draw")["text"]
+        lines = (_Characters(texts[row : row + 1]).symbols()[:length] for row in range(len(texts)))
+        agreements = sum((one == other for one, other in itertools.pairwise(lines)), np.ones(length))
+        information = np.cumsum(np.log(len(texts) / agreements))
+        inner = np.arange(1, tolerance.edits(length) + 1)
+        wanted = np.searchsorted(information, information[-1] * inner / (len(inner) + 1)) + 1
+        # No segment may be empty.
+        cuts = np.maximum.accumulate(np.clip(wanted - inner, 0, length - len(inner) - 1)) + inner
+        return sample.select(["segment", "length"])[:1].append_column("cuts", pa.array([[0, *cuts.tolist(), length]]))
+
+    draw = F.xxhash64(*_PLACE)
+    drawn = crowds.where("indexed").groupBy("segment", "length", F.pmod(draw, F.lit(_SAMPLED_LINES)).alias("draw"))
+    samples = drawn.agg(F.min_by("text", draw).alias("text")).groupBy("segment", "length")
+    return samples.applyInArrow(choose, "segment long, length long, cuts array<long>")
+
+
+def _tiles(postings: DataFrame, block_lines: int) -> DataFrame:
+    """Deal each segment's lines to blocks and copy them to a `tile` for every two blocks, sorted by tile and place."""
+    tasks = shuffle_partitions(postings.sparkSession)
+    by_lines = F.least(F.col("crowd") / block_lines, F.lit(math.sqrt(tasks)))
+    by_size = F.col("crowd") * F.least(F.col("length") / BLOCK_CHARACTERS, F.lit(1))
+    blocks = F.ceil(F.greatest(by_lines, by_size))
+    own_block = F.pmod(F.xxhash64(*_PLACE), blocks)
+    paired = postings.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     tile = F.xxhash64("segment", F.least(own_block, "other"), F.greatest(own_block, "other"))
     tiled = paired.select(*_PLACE, "text", "indexed", tile.alias("tile"))
-    return tiled.repartition(tasks, "tile").sortWithinPartitions("tile", *_PLACE).mapInArrow(verify, _PLACES)
+    return tiled.repartition(tasks, "tile").sortWithinPartitions("tile", *_PLACE)
 
 
 def _has_earlier_partner(tiles: pa.RecordBatch, tolerance: _Tolerance) -> np.ndarray:

@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ringledger.llm import line_dedup
 from ringledger.llm.edit_distance import within_edits
 from ringledger.llm.line_dedup import drop_repeated_lines, remove_repeated_lines, repeated_lines
 from tests.llm.corpora import ODD_TEXTS, documents, mutated, prose, words_of
@@ -56,6 +57,30 @@ def test_a_segment_that_all_lines_share_loses_no_pair(spark):
     assert_same_rows(rows_of(result), compare_with_all_earlier_lines(rows, 2, 16))
 
 
+def test_lines_of_templates_are_cut_again_without_losing_a_pair(spark):
+    chance = random.Random(4)
+    templates = ["{} opens this line, which then goes on and on", "Größe {} für 日本語 pages", "A line that ends in {}"]
+    lines = [template.format(f"{chance.getrandbits(36):x}") for template in templates for _ in range(120)]
+    lines += [mutated(chance, chance.choice(lines), chance.randint(1, 4)) for _ in range(400)]
+    rows = list(zip(chance.sample(range(10_000), len(lines)), lines))
+    result = remove_repeated_lines(documents(spark, rows), characters_per_edit=14, block_lines=5).drop("text")
+    assert_same_rows(rows_of(result), compare_with_all_earlier_lines(rows, 2, 14))
+
+
+def test_lines_of_one_template_do_not_all_meet(spark, monkeypatch):
+    crowds, tiles = [], line_dedup._tiles
+
+    def measured(postings, block_lines):
+        crowds.extend(crowd for (crowd,) in rows_of(postings.select("crowd")))
+        return tiles(postings, block_lines)
+
+    monkeypatch.setattr(line_dedup, "_tiles", measured)
+    chance = random.Random(5)
+    rows = [(doc, f"This page was made for the request {chance.getrandbits(48):012x} today") for doc in range(5_000)]
+    assert remove_repeated_lines(documents(spark, rows)).where("n_removed > 0").isEmpty()
+    assert max(crowds) <= line_dedup.BLOCK_LINES
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.text("abé", max_size=14), st.text("abé", max_size=14), st.integers(0, 6))
 def test_banded_distance_equals_trying_every_edit(one, other, edits):
