@@ -8,16 +8,19 @@
    filter", 2017). The pairs that remain are decided by intersecting their sorted arrays.
 
 A tile returns a row per set, never per pair. Shingles are compared by their 64-bit hashes.
+
+Counting links takes every tile. Finding groups does not: a few tiles per block show which sets of a
+crowd are connected, and the blocks of such a *clan* need not meet each other.
 """
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringledger.llm.arrays import expand, list_column, mix, offsets_of, run_bounds, window_hashes
@@ -36,12 +39,17 @@ BLOCK_SHINGLES, BLOCK_GROWTH = 1 << 17, 8
 _SET_OVERHEAD = 256
 _BYTES_PER_WORD = 6
 _CROWDED_TILE = 16
+# Clans are looked for in shelves of this many blocks, along a tree in which a block has this many children.
+_CROWDED_SHELF, _FAN_OUT = 8, 16
+_NO_CLAN = 0
 
 _SETS = "doc long, variant long, copies long, n_shingles long, digest binary, family long, prefix array<long>, "
 _SETS += "shingles binary"
 _NODE = "struct<doc: long, variant: long>"
 _LINKS = f"node {_NODE}, root {_NODE}, partners long"
 
+_FindLinks = Callable[[DataFrame, Fraction, int, Store], DataFrame]
+
 
 def jaccard_join(
     documents: DataFrame, words: int = 5, threshold: float = 0.8, block_shingles: int = BLOCK_SHINGLES
@@ -58,7 +66,7 @@ def jaccard_join(
     given = Documents(documents)
     first = F.coalesce("first", F.struct(*KEY))
     return given.result(
-        given.joined(_classes(given.texts, words, threshold, block_shingles)),
+        given.joined(_classes(given.texts, words, threshold, block_shingles, _links)),
         "n_shingles",
         F.nullif(first["doc"], F.lit(MISSING_ID)).alias("component_id"),
         "n_links",
@@ -66,10 +74,15 @@ def jaccard_join(
     )
 
 
-def drop_near_duplicates(documents: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Keep one row of each component of `jaccard_join`, that with the smallest id. A repeated row stays once."""
+def drop_near_duplicates(
+    documents: DataFrame, words: int = 5, threshold: float = 0.8, block_shingles: int = BLOCK_SHINGLES
+) -> DataFrame:
+    """Keep one row of each component of `jaccard_join`, that with the smallest id. A repeated row stays once.
+
+    Links are not counted, so the work on a large group of near copies grows only with its size.
+    """
     given = Documents(documents)
-    classes = _classes(given.texts, words, threshold, BLOCK_SHINGLES)
+    classes = _classes(given.texts, words, threshold, block_shingles, _spanning_links)
     later = classes.where(F.col("first") != F.struct(*KEY))
     return given.result(given.rows.dropDuplicates(list(KEY)).join(later, list(KEY), "anti"))
 
@@ -80,22 +93,15 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join(documents, words=4, threshold=0.85).select("doc_id", "n_shingles", "component_id", "n_links")
 
 
-def _classes(texts: DataFrame, words: int, threshold: float, block_shingles: int) -> DataFrame:
-    """Each document's `n_shingles` and `n_links`, and the key of the `first` of its component unless it is alone."""
+def _classes(texts: DataFrame, words: int, threshold: float, block_shingles: int, find_links: _FindLinks) -> DataFrame:
+    """Each document's `n_shingles`, the `n_links` found, and the key of its component's `first` unless it is alone."""
     if words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need at least one word, and the threshold must be above 0 and at most 1")
     similarity = Fraction(threshold).limit_denominator(1_000_000)
     with interim_tables(texts.sparkSession) as store:
         profiles = store(_profiles(texts, words, similarity))
-        alike = [F.first(name).alias(name) for name in ("n_shingles", "family", "prefix", "shingles")]
-        sets = store(
-            profiles.where(F.isnotnull("digest"))
-            .groupBy("digest")
-            .agg(F.min(F.struct(*KEY)).alias("node"), F.sum("copies").alias("copies"), *alike)
-        )
-        blocks = store(_blocks(sets, similarity, block_shingles))
-        links = store(_link_tiles(_tiles(blocks, similarity), similarity))
-        groups = _groups(sets, links, store)
+        sets = store(_distinct_sets(profiles, similarity))
+        groups = _groups(sets, find_links(sets, similarity, block_shingles, store), store)
         # Each document without a digest gets one of its own, so that they do not all meet in one task.
         spread = profiles.withColumn("digest", F.coalesce("digest", F.xxhash64(*KEY).cast("string").cast("binary")))
         own_copies = F.when(F.col("n_shingles") > 0, F.col("copies") - 1).otherwise(0)
@@ -151,16 +157,63 @@ def _profiles(texts: DataFrame, width: int, similarity: Fraction) -> DataFrame:
     return map_with_counts(texts, KEY, shingles_of, profile, _SETS, _BYTES_PER_WORD)
 
 
-def _blocks(sets: DataFrame, similarity: Fraction, block_shingles: int) -> DataFrame:
-    """Gather the sets of each family and size band, salted into blocks of bounded size."""
+def _distinct_sets(profiles: DataFrame, similarity: Fraction) -> DataFrame:
+    """A `node` for each set that could have a link, on the `shelf` of its family and size band, and in no `clan`."""
+    alike = [F.first(name).alias(name) for name in ("n_shingles", "family", "prefix", "shingles")]
     band = F.floor(F.log("n_shingles") / math.log(max(1 / similarity, 1.05)))
-    banded = sets.withColumn("shelf", F.xxhash64("family", band))
-    filled = F.sum(F.col("n_shingles") + _SET_OVERHEAD) / block_shingles
-    enough = F.lit(2 * math.sqrt(shuffle_partitions(sets.sparkSession)))
+    return (
+        profiles.where(F.isnotnull("digest"))
+        .groupBy("digest")
+        .agg(F.min(F.struct(*KEY)).alias("node"), F.sum("copies").alias("copies"), *alike)
+        .withColumns({"shelf": F.xxhash64("family", band), "clan": F.lit(_NO_CLAN)})
+    )
+
+
+def _links(sets: DataFrame, similarity: Fraction, block_shingles: int, store: Store) -> DataFrame:
+    """All links but those within a clan, as `_link_tiles` reports them."""
+    blocks = store(_blocks(_with_salts(sets, block_shingles)))
+    return store(_link_tiles(_tiles(blocks, _block_pairs(blocks, similarity), store), similarity))
+
+
+def _spanning_links(sets: DataFrame, similarity: Fraction, block_shingles: int, store: Store) -> DataFrame:
+    """Enough links to connect every component.
+
+    Each block of a crowded shelf is a random part of it. It first meets only its parent, and the
+    shelves' root blocks meet each other. Sets that this connects, and that fill a block, are a clan.
+    """
+    blocks = store(_blocks(_with_salts(sets, block_shingles).where(F.col("salts") >= _CROWDED_SHELF)))
+    if blocks.isEmpty():
+        return _links(sets, similarity, block_shingles, store)
+    branches = blocks.where("block != parent").select("parent", "block")
+    pairs = _block_pairs(blocks.where("block = parent"), similarity).union(branches)
+    known = store(_link_tiles(_tiles(blocks, pairs, store), similarity))
+
+    members = store(sets.join(_components(known), "node").select("node", "n_shingles", "shelf", "component"))
+    large = members.groupBy("shelf", "component").agg(_filled(block_shingles).alias("filled")).where("filled >= 1")
+    clans = lookup_join(members, large, ["shelf", "component"], "semi").select("node", F.xxhash64("component"))
+    placed = sets.drop("clan").join(store(clans.toDF("node", "clan")), "node", "left").fillna({"clan": _NO_CLAN})
+    reshelved = placed.withColumn("shelf", F.xxhash64("shelf", "clan"))
+    return known.union(_links(reshelved, similarity, block_shingles, store))
+
+
+def _filled(block_shingles: int) -> Column:
+    """How many blocks the sets of a group fill."""
+    return F.sum(F.col("n_shingles") + _SET_OVERHEAD) / block_shingles
+
+
+def _with_salts(sets: DataFrame, block_shingles: int) -> DataFrame:
+    """Add the number of blocks that each set's shelf takes as `salts`, which is null if one will do."""
+    filled, enough = _filled(block_shingles), F.lit(2 * math.sqrt(shuffle_partitions(sets.sparkSession)))
     salts = F.ceil(F.greatest(F.least(filled, enough), filled / BLOCK_GROWTH)).alias("salts")
-    salted = lookup_join(banded, banded.groupBy("shelf").agg(salts).where("salts > 1"), ["shelf"])
-    block = F.xxhash64("shelf", F.pmod(F.xxhash64("digest"), F.col("salts")))
-    return salted.groupBy(block.alias("block")).agg(
+    return lookup_join(sets, sets.groupBy("shelf").agg(salts).where("salts > 1"), ["shelf"])
+
+
+def _blocks(salted: DataFrame) -> DataFrame:
+    """Gather each shelf's sets in blocks of bounded size. These form a tree, whose root is its own `parent`."""
+    salt = F.pmod(F.xxhash64("digest"), F.col("salts"))
+    block, parent = F.xxhash64("shelf", salt), F.xxhash64("shelf", F.floor(salt / _FAN_OUT))
+    return salted.groupBy(block.alias("block"), "clan").agg(
+        F.min(parent).alias("parent"),
         F.min("n_shingles").alias("smallest"),
         F.max("n_shingles").alias("largest"),
         F.count("*").alias("size"),
@@ -169,25 +222,44 @@ def _blocks(sets: DataFrame, similarity: Fraction, block_shingles: int) -> DataF
     )
 
 
-def _tiles(blocks: DataFrame, similarity: Fraction) -> DataFrame:
-    """The sets, `left` and `right`, of the pairs of blocks that may hold a link. Within a block, `right` is null."""
-    postings = blocks.select(F.explode("prefix").alias("shingle"), F.struct("block", "smallest", "largest"))
+def _block_pairs(blocks: DataFrame, similarity: Fraction) -> DataFrame:
+    """The blocks, `one` and `other`, that share a prefix shingle but no clan, and whose sizes allow a link."""
+    postings = blocks.select(F.explode("prefix").alias("shingle"), "clan", F.struct("block", "smallest", "largest"))
     one, other = F.col("one"), F.col("other")
     larger, smaller = F.greatest(one.smallest, other.smallest), F.least(one.largest, other.largest)
-    pairs = (
-        postings.toDF("shingle", "one")
-        .join(postings.toDF("shingle", "other"), "shingle")
+    return (
+        postings.toDF("shingle", "own_clan", "one")
+        # A block meets a shingle's clans before their blocks, so that pairs within a clan never arise.
+        .join(postings.select("shingle", "clan").distinct(), "shingle")
+        .where((F.col("clan") == _NO_CLAN) | (F.col("clan") != F.col("own_clan")))
+        .join(postings.toDF("shingle", "clan", "other"), ["shingle", "clan"])
         .where((one.block < other.block) & (smaller * similarity.denominator >= larger * similarity.numerator))
         .select(one.block.alias("one"), other.block.alias("other"))
         .distinct()
     )
-    contents = blocks.select("block", "sets")
+
+
+def _tiles(blocks: DataFrame, pairs: DataFrame, store: Store) -> DataFrame:
+    """The sets, `left` and `right`, of these pairs of blocks, and with a null `right` of each block without a clan.
+
+    A block that is in n tiles is copied to √n lanes, so no task has to meet all its partners.
+    """
+    pairs = store(pairs)
+    ends = pairs.select(F.explode(F.array("one", "other")).alias("block"))
+    busy = store(ends.groupBy("block").agg(F.floor(F.sqrt(F.count("*"))).alias("lanes")).where("lanes > 1"))
+    lanes = F.coalesce("lanes", F.lit(1))
+    copies = blocks.join(busy, "block", "left").select("block", F.explode(F.sequence(F.lit(0), lanes - 1)), "sets")
+    for side in ("one", "other"):
+        lane = F.pmod(F.xxhash64(F.lit(side), "one", "other"), lanes)
+        pairs = pairs.join(busy.toDF(side, "lanes"), side, "left").withColumn(f"{side}_lane", lane).drop("lanes")
     # Tiles are slow for their bytes, so the number of tasks is fixed where adaptive execution would lower it.
+    # Near copies compress so well that their blocks would pass for small enough to broadcast.
     tasks = shuffle_partitions(blocks.sparkSession)
-    halves = pairs.join(contents.toDF("one", "left"), "one").repartition(tasks, "other")
-    between = halves.join(contents.toDF("other", "right"), "other")
-    within = blocks.where("size > 1").select(F.col("sets").alias("left"))
-    return between.select("left", "right").unionByName(within, allowMissingColumns=True)
+    for side, contents in (("one", "left"), ("other", "right")):
+        route = [side, f"{side}_lane"]
+        pairs = pairs.repartition(tasks, *route).join(copies.toDF(*route, contents).hint("merge"), route)
+    within = blocks.where((F.col("size") > 1) & (F.col("clan") == _NO_CLAN)).select(F.col("sets").alias("left"))
+    return pairs.select("left", "right").unionByName(within, allowMissingColumns=True)
 
 
 def _link_tiles(tiles: DataFrame, similarity: Fraction) -> DataFrame:
@@ -207,7 +279,8 @@ def _link_tiles(tiles: DataFrame, similarity: Fraction) -> DataFrame:
                 for one, others in _linked_pairs(shingles, len(left), similarity):
                     partners[one] += copies[others].sum()
                     partners[others] += copies[one]
-                    if len(merged := np.union1d(roots[others], roots[one])) > 1:
+                    if (roots[others] != roots[one]).any():
+                        merged = np.union1d(roots[others], roots[one])
                         roots[np.isin(roots, merged)] = merged[0]
                 found += [(nodes[one], nodes[in_order[roots[one]]], partners[one]) for one in np.flatnonzero(partners)]
             if found:
@@ -228,14 +301,18 @@ def _linked_pairs(sets: list[np.ndarray], left: int, similarity: Fraction) -> It
         totals = sizes[one] + sizes[first:]
         needed = -(-totals * similarity.numerator // (similarity.numerator + similarity.denominator))
         at_most = totals - np.bitwise_count(bitmaps[:, first:] ^ bitmaps[:, one, None]).sum(axis=0, dtype=np.int32) >> 1
-        hopeful = np.flatnonzero(np.minimum(at_most, np.minimum(sizes[one], sizes[first:])) >= needed)
-        if len(hopeful):
-            owners, places = expand(starts[first + hopeful], counts[first + hopeful])
+        hopeful = np.minimum(at_most, np.minimum(sizes[one], sizes[first:])) >= needed
+        # Two sets that are both close to the majority link even if they deviate from it in different ways.
+        linked = totals - counts[one] - counts[first:] >= 2 * needed
+        if len(doubtful := np.flatnonzero(hopeful & ~linked)):
+            others = first + doubtful
+            owners, places = expand(starts[others], counts[others])
             theirs = members[places]
             common = sets[one].take(np.searchsorted(sets[one], theirs), mode="clip") == theirs if counts[one] else []
-            differing = counts[one] + counts[first + hopeful] - 2 * np.bincount(owners[common], minlength=len(hopeful))
-            if len(linked := hopeful[totals[hopeful] - differing >= 2 * needed[hopeful]]):
-                yield one, first + linked
+            differing = counts[one] + counts[others] - 2 * np.bincount(owners[common], minlength=len(others))
+            linked[doubtful] = totals[doubtful] - differing >= 2 * needed[doubtful]
+        if linked.any():
+            yield one, first + np.flatnonzero(linked)
 
 
 def _deviations(sets: list[np.ndarray]) -> list[np.ndarray]:
@@ -256,13 +333,16 @@ def bitmap_signatures(sets: list[np.ndarray]) -> np.ndarray:
     return np.packbits(bits, axis=1).view(np.uint64).T.copy()
 
 
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links.selectExpr("node AS a", "root AS b"))
+
+
 def _groups(sets: DataFrame, links: DataFrame, store: Store) -> DataFrame:
     """For each `digest`, the `first` document of its component and the `n_links` of each of its rows."""
-    components = connected_components(links.selectExpr("node AS a", "root AS b"))
     facts = (
         sets.select("node", "digest", (F.col("copies") - 1).alias("partners"))
         .unionByName(links.drop("root"), allowMissingColumns=True)
-        .unionByName(components, allowMissingColumns=True)
+        .unionByName(_components(links), allowMissingColumns=True)
     )
     members = store(
         facts.groupBy("node").agg(

@@ -4,6 +4,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from ringledger.llm import jaccard_join as module
 from ringledger.llm.jaccard_join import (
     NEAR_DUPLICATE_COMPONENTS_SQL,
     bitmap_signatures,
@@ -67,6 +68,40 @@ def test_one_row_of_each_group_stays(spark):
     assert_same_rows(rows_of(drop_near_duplicates(documents(spark, rows))), [rows[1], *rows[3:]])
 
 
+def variants(chance, words, count, most_edits):
+    for _ in range(count):
+        edited = list(words)
+        for place in chance.sample(range(len(words)), chance.randint(1, most_edits)):
+            edited[place] = f"new{chance.randrange(1 << 30)}"
+        yield " ".join(edited)
+
+
+def test_crowds_keep_the_same_documents_as_comparing_all_pairs(spark):
+    """Three crowds with outliers. A chain of single texts leads from the first to the second but not to the third."""
+    chance, words = random.Random(2), [f"w{number}" for number in range(100)]
+    texts = [text for start in (0, 20, 29) for text in variants(chance, words[start : start + 60], 130, 9)]
+    texts += [" ".join(words[start : start + 60]) for start in (4, 10, 16)]
+    rows = list(zip(chance.sample(range(10_000), len(texts)), texts))
+    firsts = [(doc_id,) for doc_id, *_, is_first in join_all_pairs(rows, 1, 0.8) if is_first]
+    kept = drop_near_duplicates(documents(spark, rows), words=1, block_shingles=300)
+    assert_same_rows(rows_of(kept.select("doc_id")), firsts)
+
+
+def test_a_crowd_of_near_copies_takes_only_a_few_tiles_per_block(spark, monkeypatch):
+    counts, link_tiles = [], module._link_tiles
+
+    def counted(tiles, similarity):
+        counts.append(tiles.count())
+        return link_tiles(tiles, similarity)
+
+    monkeypatch.setattr(module, "_link_tiles", counted)
+    # These fill about 130 blocks, which have over 8,000 pairs.
+    texts = variants(random.Random(3), [f"w{number}" for number in range(60)], 1_000, 2)
+    kept = drop_near_duplicates(documents(spark, list(enumerate(texts))), words=1, block_shingles=300)
+    assert rows_of(kept.select("doc_id")) == [(0,)]
+    assert sum(counts) < 1_500
+
+
 def test_bitmaps_never_overstate_a_difference():
     chance = np.random.default_rng(0)
     universe = chance.integers(0, 1 << 63, 300).astype(np.uint64)
