@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ringledger.llm.tables import Input, read_table
@@ -58,6 +58,8 @@ class TreeSettings:
 
 _URL = r"://([^/?#]*)([^?#]*)"
 _TALLIES = ("labelled", "bad")
+# Hashes of a host, and of a host with a path's shape. Segments carry these, so a deep path costs only its length.
+_LEAF = ("site", "leaf")
 
 
 def filter_urls(
@@ -78,16 +80,17 @@ def filter_urls(
     host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
     parsed = given.rows.withColumns({"host": host, "path": path})
     shape = F.regexp_replace("path", "[0-9]+", "{n}")
-    ruled = materialize(parsed.withColumns({"fitting": _longest_rule(rules), "shape": shape}))
+    hashes = {"site": F.xxhash64("host"), "leaf": F.unhex(F.sha2(F.concat("host", "shape"), 256))}
+    ruled = materialize(parsed.withColumns({"fitting": _longest_rule(rules), "shape": shape})).withColumns(hashes)
     is_bad = F.coalesce(F.col("fitting.verdict") == "block", F.col("label").cast("boolean"))
     tallies = [F.count("*").alias("pages"), F.count(is_bad).alias("labelled"), F.count_if(is_bad).alias("bad")]
     with interim_tables(pages.sparkSession) as store:
-        shapes = store(ruled.groupBy("host", "shape").agg(*tallies))
+        shapes = store(ruled.groupBy(*_LEAF, "shape").agg(*tallies))
         steps = store(_tree_steps(shapes, settings))
         templates = store(_templates(steps, store(_merged_branches(steps, settings, store))))
         judged = materialize(_judge_templates(templates, settings))
     verdict = F.coalesce("fitting.verdict", F.when(F.col("rejected"), "block").otherwise("allow")).alias("verdict")
-    rows = lookup_join(ruled, judged, ["host", "shape"])
+    rows = lookup_join(ruled, judged, _LEAF)
     return given.result(rows, "host", "path", "fitting.rule", verdict, "template", "bad_rate")
 
 
@@ -117,15 +120,16 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
 
 def _tree_steps(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     """A row for each segment of each path shape: its `name` or a wildcard, and hashes of its `node` and `parent`."""
-    segments = shapes.select("*", F.posexplode(F.split("shape", "/")).alias("depth", "segment"))
-    place = ["host", "depth", "segment"]
+    split = F.posexplode(F.split("shape", "/")).alias("depth", "segment")
+    segments = shapes.select(*_LEAF, "pages", *_TALLIES, split)
+    place = ["site", "depth", "segment"]
     common = segments.groupBy(*place).agg((F.sum("pages") >= settings.min_pages).alias("common")).where("common")
     name = F.when(F.col("common") | (F.col("segment") == ""), F.col("segment")).otherwise("*")
     named = lookup_join(segments, common, place).withColumn("name", name)
-    paths = named.groupBy("host", "shape", *_TALLIES).agg(_in_order("name").alias("names"))
-    steps = paths.select("*", F.posexplode("names").alias("depth", "name"))
-    parent = F.xxhash64("host", F.slice("names", 1, F.col("depth")))
-    return steps.withColumns({"parent": parent, "node": F.xxhash64(parent, "name")}).drop("names")
+    step = F.xxhash64("site", "depth", "name")
+    so_far = Window.partitionBy("leaf").orderBy("depth").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    node = F.bit_xor(step).over(so_far).bitwiseXOR(F.col("site")).alias("node")
+    return named.select(*_LEAF, *_TALLIES, "depth", "name", node).withColumn("parent", step.bitwiseXOR(F.col("node")))
 
 
 def _merged_branches(steps: DataFrame, settings: TreeSettings, store: Store) -> DataFrame:
@@ -144,7 +148,7 @@ def _merged_branches(steps: DataFrame, settings: TreeSettings, store: Store) ->
 
 def _templates(steps: DataFrame, merged: DataFrame) -> DataFrame:
     renamed = lookup_join(steps, merged, ["node"]).withColumn("name", F.coalesce("merged_name", "name"))
-    return renamed.groupBy("host", "shape", *_TALLIES).agg(F.array_join(_in_order("name"), "/").alias("template"))
+    return renamed.groupBy(*_LEAF, *_TALLIES).agg(F.array_join(_in_order("name"), "/").alias("template"))
 
 
 def _judge_templates(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
@@ -154,15 +158,15 @@ def _judge_templates(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
         return F.try_divide(F.sum("bad") + settings.smoothing * prior, F.sum("labelled") + settings.smoothing)
 
     overall = shapes.agg(F.try_divide(F.sum("bad"), F.sum("labelled"))).first()[0] or 0.0
-    hosts = shapes.groupBy("host").agg(smoothed(overall).alias("host_rate"))
+    hosts = shapes.groupBy("site").agg(smoothed(overall).alias("host_rate"))
     bad_rate = smoothed(F.max("host_rate"))
     rejected = (F.sum("labelled") >= settings.min_labels) & (bad_rate >= settings.max_bad_rate)
     verdicts = (
-        lookup_join(shapes, hosts, ["host"])
-        .groupBy("host", "template")
+        lookup_join(shapes, hosts, ["site"])
+        .groupBy("site", "template")
         .agg(bad_rate.alias("bad_rate"), rejected.alias("rejected"))
     )
-    return lookup_join(shapes.drop(*_TALLIES), verdicts, ["host", "template"])
+    return lookup_join(shapes.drop(*_TALLIES), verdicts, ["site", "template"])
 
 
 def _in_order(column: str) -> Column:

@@ -6,7 +6,7 @@ PAGES = "url string, is_bad boolean"
 
 
 def test_the_longest_fitting_rule_decides(spark):
-    deep = "/a" * 400
+    deep = "/a" * 100_000
     expected = [
         ("HTTP://WWW.Example.COM/en/A?x=/1#y", "www.example.com", "/en/A", "www.example.com/en/", "allow"),
         ("https://m.example.com/en/", "m.example.com", "/en/", "example.com/en/", "block"),
