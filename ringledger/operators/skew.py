@@ -95,6 +95,13 @@ def pair_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame
     return salted_join(left, right, on, "inner", hot_salts(left, on), hot_salts(right, on), by_value=True)
 
 
+def with_pair_salts(left: DataFrame, right: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a `pair_join` that is written in SQL, with a column `_salt` on which it must join as well."""
+    if fits_broadcast(left) or fits_broadcast(right) or not same_key_types(left, right, on):
+        return _salted_sides(left, right, None, None, by_value=True)
+    return _salted_sides(left, right, hot_salts(left, on), hot_salts(right, on), by_value=True)
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,
@@ -114,13 +121,7 @@ def salted_join(
     """
     if (left_salts is None and right_salts is None) or not same_key_types(left, right, on):
         return left.join(right, list(on), how)
-    origin = F.hash("*", F.spark_partition_id()) if by_value else F.spark_partition_id()
-    if left_salts is not None and right_salts is not None:
-        left_is_heavier = left_salts >= right_salts
-        left_salts = F.when(left_is_heavier, left_salts).otherwise(1)
-        right_salts = F.when(left_is_heavier, 1).otherwise(right_salts)
-    salted_left = _with_salt(left, origin, left_salts, right_salts)
-    salted_right = _with_salt(right, origin, right_salts, left_salts)
+    salted_left, salted_right = _salted_sides(left, right, left_salts, right_salts, by_value)
     return salted_left.join(salted_right, [*on, _SALT], how).drop(_SALT)
 
 
@@ -165,6 +166,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _salted_sides(
+    left: DataFrame, right: DataFrame, left_salts: Column | None, right_salts: Column | None, by_value: bool
+) -> tuple[DataFrame, DataFrame]:
+    origin = F.hash("*", F.spark_partition_id()) if by_value else F.spark_partition_id()
+    if left_salts is not None and right_salts is not None:
+        left_is_heavier = left_salts >= right_salts
+        left_salts = F.when(left_is_heavier, left_salts).otherwise(1)
+        right_salts = F.when(left_is_heavier, 1).otherwise(right_salts)
+    return _with_salt(left, origin, left_salts, right_salts), _with_salt(right, origin, right_salts, left_salts)
+
+
 def _with_salt(rows: DataFrame, origin: Column, scatter_over: Column | None, copy_to: Column | None) -> DataFrame:
     own = F.lit(0) if scatter_over is None else F.pmod(origin, scatter_over)
     salted = rows.withColumn(_SALT, own)

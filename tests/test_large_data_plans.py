@@ -1,6 +1,6 @@
 """How much the jobs read, copy and shuffle in a session that treats every table as huge."""
 
-from datetime import date, time
+from datetime import date, datetime, time
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,12 +11,12 @@ from ringledger.plans.exports.backfill import backfill_manifest
 from ringledger.plans.exports.daily_run import run_daily_exports
 from ringledger.plans.exports.manifests import MANIFESTS, PRIOR_DAY
 from ringledger.plans.exports.supplements import list_recordings_once
-from ringledger.plans.ingest.extract import parameterized_recording_search
+from ringledger.plans.ingest.extract import parameterized_recording_search, search_recordings
 from ringledger.plans.reports.contacts import find_callbacks, measure_repeat_calls
 from ringledger.schemas import MANIFEST_TABLES
 from ringledger.sources.tables import FrameSource, read_table
 from ringledger.storage.outbox import Outbox
-from tests.support import plan_of, rows_of
+from tests.support import frame, plan_of, rows_of
 
 
 class MeteredSource(FrameSource):
@@ -78,5 +78,16 @@ def test_keys_get_salts_by_their_weight(spark):
     assert rows_of(session.range(-2, 1).toDF("key").select(salts)) == [(4,), (128,), (1,)]
 
 
+def test_a_search_spreads_a_hot_account_code_over_tasks(strained):
+    noon = datetime(2024, 1, 15, 12)
+    call = {"accountcode": "hot", "calltype": "IN", "callstartdate": noon}
+    calls = frame(strained, "calls", [call | {"uniqueid": str(number)} for number in range(400)])
+    recordings = frame(strained, "recordings", [("hot", "one.wav", noon), ("hot", "two.wav", noon)])
+    source = FrameSource({"calls": calls, "recordings": recordings})
+    found = search_recordings(source, Period.of_days(noon.date()), ["IN"], "")
+    loads = [count for _, count in rows_of(found.groupBy(F.spark_partition_id()).count())]
+    assert sum(loads) == 800 and max(loads) < 500
+
+
 def test_a_search_gives_its_call_types_to_the_scan(spark, sample_dir):
     assert "In(calltype, [IN,TRANSFER])" in plan_of(parameterized_recording_search(spark, sample_dir))
