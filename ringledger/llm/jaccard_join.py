@@ -171,17 +171,17 @@ def _distinct_sets(profiles: DataFrame, similarity: Fraction) -> DataFrame:
 
 def _links(sets: DataFrame, similarity: Fraction, block_shingles: int, store: Store) -> DataFrame:
     """All links but those within a clan, as `_link_tiles` reports them."""
-    blocks = store(_blocks(_with_salts(sets, block_shingles)))
+    blocks = store(_blocks(_with_salts(sets, block_shingles, BLOCK_GROWTH)))
     return store(_link_tiles(_tiles(blocks, _block_pairs(blocks, similarity), store), similarity))
 
 
 def _spanning_links(sets: DataFrame, similarity: Fraction, block_shingles: int, store: Store) -> DataFrame:
     """Enough links to connect every component.
 
-    Each block of a crowded shelf is a random part of it. It first meets only its parent, and the
+    Each block of a crowded shelf is a small random part of it. It first meets only its parent, and the
     shelves' root blocks meet each other. Sets that this connects, and that fill a block, are a clan.
     """
-    blocks = store(_blocks(_with_salts(sets, block_shingles).where(F.col("salts") >= _CROWDED_SHELF)))
+    blocks = store(_blocks(_with_salts(sets, block_shingles, growth=1).where(F.col("salts") >= _CROWDED_SHELF)))
     if blocks.isEmpty():
         return _links(sets, similarity, block_shingles, store)
     branches = blocks.where("block != parent").select("parent", "block")
@@ -201,10 +201,10 @@ def _filled(block_shingles: int) -> Column:
     return F.sum(F.col("n_shingles") + _SET_OVERHEAD) / block_shingles
 
 
-def _with_salts(sets: DataFrame, block_shingles: int) -> DataFrame:
+def _with_salts(sets: DataFrame, block_shingles: int, growth: int) -> DataFrame:
     """Add the number of blocks that each set's shelf takes as `salts`, which is null if one will do."""
     filled, enough = _filled(block_shingles), F.lit(2 * math.sqrt(shuffle_partitions(sets.sparkSession)))
-    salts = F.ceil(F.greatest(F.least(filled, enough), filled / BLOCK_GROWTH)).alias("salts")
+    salts = F.ceil(F.greatest(F.least(filled, enough), filled / growth)).alias("salts")
     return lookup_join(sets, sets.groupBy("shelf").agg(salts).where("salts > 1"), ["shelf"])
 
 

@@ -1,3 +1,4 @@
+import math
 import random
 from fractions import Fraction
 
@@ -83,23 +84,22 @@ def test_crowds_keep_the_same_documents_as_comparing_all_pairs(spark):
     texts += [" ".join(words[start : start + 60]) for start in (4, 10, 16)]
     rows = list(zip(chance.sample(range(10_000), len(texts)), texts))
     firsts = [(doc_id,) for doc_id, *_, is_first in join_all_pairs(rows, 1, 0.8) if is_first]
-    kept = drop_near_duplicates(documents(spark, rows), words=1, block_shingles=300)
+    kept = drop_near_duplicates(documents(spark, rows), words=1, block_shingles=2_400)
     assert_same_rows(rows_of(kept.select("doc_id")), firsts)
 
 
-def test_a_crowd_of_near_copies_takes_only_a_few_tiles_per_block(spark, monkeypatch):
-    counts, link_tiles = [], module._link_tiles
+def test_most_pairs_of_a_crowd_of_near_copies_are_never_compared(spark, monkeypatch):
+    compared, link_tiles = [], module._link_tiles
 
     def counted(tiles, similarity):
-        counts.append(tiles.count())
+        compared.append(tiles.selectExpr("sum(size(`left`) * size(coalesce(`right`, `left`)))").first()[0])
         return link_tiles(tiles, similarity)
 
     monkeypatch.setattr(module, "_link_tiles", counted)
-    # These fill about 130 blocks, which have over 8,000 pairs.
     texts = variants(random.Random(3), [f"w{number}" for number in range(60)], 1_000, 2)
-    kept = drop_near_duplicates(documents(spark, list(enumerate(texts))), words=1, block_shingles=300)
+    kept = drop_near_duplicates(documents(spark, list(enumerate(texts))), words=1, block_shingles=2_400)
     assert rows_of(kept.select("doc_id")) == [(0,)]
-    assert sum(counts) < 1_500
+    assert sum(compared) < math.comb(1_000, 2) / 5
 
 
 def test_bitmaps_never_overstate_a_difference():
