@@ -30,16 +30,17 @@ def match_recordings(recordings: DataFrame, calls: DataFrame) -> DataFrame:
     return pair_join(with_report_day(calls, "callstartdate"), with_report_day(recordings, "eventdate"), ACCOUNT_DAY)
 
 
-def match_for_lookups(recordings: DataFrame, calls: DataFrame) -> Matched:
+def match_for_lookups(recordings: DataFrame, calls: DataFrame, omit: Sequence[str] = ()) -> Matched:
     """Like `match_recordings`, for pairs that go on to be joined by phone, agent or the like.
 
     Unless both tables are small the pairs are stored, so that a lookup's search for hot keys reads
-    one column of them rather than the calls.
+    one column of them rather than the calls. `omit` names columns of the recordings that are not
+    needed afterwards; they are neither shuffled nor stored.
     """
-    pairs = match_recordings(recordings, calls)
+    pairs = match_recordings(recordings, calls).drop(*omit)
     if fits_broadcast(calls) and fits_broadcast(recordings):
         return Matched(pairs, keys_from=calls)
-    stored = materialize(pairs)
+    stored = materialize(pairs, compression="zstd")
     return Matched(stored, keys_from=stored.select(*calls.columns))
 
 

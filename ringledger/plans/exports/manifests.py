@@ -1,6 +1,6 @@
 """The three daily manifests: which recordings each lists, what it adds to them and how it prints them."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, time, timedelta
 
@@ -15,6 +15,7 @@ from ringledger.operators.lookups import count_history_matches, lookup_agent, lo
 from ringledger.operators.matching import Matched, match_for_lookups
 from ringledger.operators.merchants import count_merchant_matches
 from ringledger.operators.relational import filter_in, filter_not_equal
+from ringledger.operators.skew import fits_broadcast
 from ringledger.plans.defaults import DAY_AFTER_REPORT, REPORT_DAY, RUN_TIME, VENDOR
 from ringledger.schemas import TIME_COLUMNS
 from ringledger.sources.tables import ParquetSource, Reading, Source
@@ -37,6 +38,8 @@ PRIOR_DAY_LAYOUT = Layout(
     order_by=["callstartdate"],
 )
 
+_NAME_LOOKUPS = {"agents": lookup_agent, "campaigns": lookup_campaign, "dispositions": lookup_disposition}
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -61,7 +64,7 @@ class Manifest:
     def entries(self, source: Source, period: Period | None = None) -> DataFrame:
         """The raw values of a period's records, or of all days', with their `report_day` and number of `copies`."""
         calls = self.listed(source.table("calls", period))
-        return self.enrich(match_for_lookups(source.table("recordings", period), calls), source)
+        return self.enrich(match_for_manifest(source.table("recordings", period), calls), source)
 
     def printed(self, vendor: str) -> Layout:
         """The layout that turns entries into this manifest's cells."""
@@ -72,6 +75,12 @@ class Manifest:
         return self.printed(vendor).project(self.entries(source, period))
 
 
+def match_for_manifest(recordings: DataFrame, calls: DataFrame) -> Matched:
+    """Pair recordings with calls, leaving behind a recording's folders and time, which no manifest prints."""
+    files = recordings.withColumn("recfilename", base_name(F.col("recfilename")))
+    return match_for_lookups(files, calls, omit=["eventdate"])
+
+
 def _shared_cells(vendor: str) -> dict[str, Column]:
     return {
         "ticketId": F.col("uniqueid"),
@@ -96,26 +105,49 @@ def _all_but_inbound(calls: DataFrame) -> DataFrame:
     return filter_not_equal(calls, "calltype", INBOUND)
 
 
-def _add_names_and_history(matched: Matched, source: Source) -> DataFrame:
+def _add_names_around(
+    add_history: Callable[[DataFrame], DataFrame], matched: Matched, source: Source, roles: Sequence[str]
+) -> DataFrame:
+    """Match a history and add the names from the tables `roles`. The order of the joins does not change the rows.
+
+    Names that are broadcast come after the history, so that its shuffle does not carry them. The others
+    come before it, since their shuffle would gather the copies that it has spread.
+    """
     rows, keys_from = matched
-    rows = lookup_agent(rows, source.table("agents"), keys_from)
-    rows = lookup_campaign(rows, source.table("campaigns"), keys_from)
-    return count_history_matches(rows, source.table("phone_history"), keys_from)
+    broadcast = []
+    for role in roles:
+        lookup, names = _NAME_LOOKUPS[role], source.table(role)
+        if fits_broadcast(names):
+            broadcast.append((lookup, names))
+        else:
+            rows = lookup(rows, names, keys_from)
+    rows = add_history(rows)
+    for lookup, names in broadcast:
+        rows = lookup(rows, names, keys_from)
+    return rows
+
+
+def _add_names_and_history(matched: Matched, source: Source) -> DataFrame:
+    def add_history(rows: DataFrame) -> DataFrame:
+        return count_history_matches(rows, source.table("phone_history"), matched.keys_from)
+
+    return _add_names_around(add_history, matched, source, ["agents", "campaigns"])
 
 
 def _add_agent_and_merchant(matched: Matched, source: Source) -> DataFrame:
-    rows, keys_from = matched
-    rows = lookup_agent(rows, source.table("agents"), keys_from)
-    history, tables = source.table("merchant_history"), source.family_size("merchant_history")
-    return count_merchant_matches(rows, history, tables, keys_from)
+    def add_history(rows: DataFrame) -> DataFrame:
+        history, tables = source.table("merchant_history"), source.family_size("merchant_history")
+        return count_merchant_matches(rows, history, tables, matched.keys_from)
+
+    return _add_names_around(add_history, matched, source, ["agents"])
 
 
 def _add_names_outcome_and_ticket(matched: Matched, source: Source) -> DataFrame:
-    rows, keys_from = matched
-    rows = lookup_agent(rows, source.table("agents"), keys_from)
-    rows = lookup_campaign(rows, source.table("campaigns"), keys_from)
-    rows = lookup_disposition(rows, source.table("dispositions"), keys_from)
-    rows = count_history_matches(rows, source.table("phone_history"), keys_from, source.table("crm_tickets"))
+    def add_history(rows: DataFrame) -> DataFrame:
+        history, tickets = source.table("phone_history"), source.table("crm_tickets")
+        return count_history_matches(rows, history, matched.keys_from, tickets)
+
+    rows = _add_names_around(add_history, matched, source, ["agents", "campaigns", "dispositions"])
     return rows.withColumn("seconds", parse_seconds(F.col("callduration")))
 
 

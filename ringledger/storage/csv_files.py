@@ -40,8 +40,8 @@ class Layout:
     """The columns of a CSV.
 
     `titles` renames columns in the header, and `order_by` names the columns of the rows that order
-    the records. `cells` computes the columns that the rows do not hold ready, and must accept nulls;
-    this happens after the sort, so that only raw values are sampled and shuffled. With `has_copies`,
+    the records. `cells` computes the columns that the rows do not hold ready; this happens before
+    the sort, since a finished record is smaller to shuffle than its separate values. With `has_copies`,
     the rows are pieces from `split_copies`, each of which stands for several records.
     """
 
@@ -151,10 +151,12 @@ def stage_csvs(
     by a task of its own. No record passes through the submitting process.
     """
     copies = F.col("copies") if layout.has_copies else F.lit(1)
-    # The digest puts tied rows in the same order in every run.
-    lines = rows.withColumns({"_slot": slot, "_copies": copies, "_digest": F.xxhash64("*")})
+    order = {f"_order{place}": F.col(name) for place, name in enumerate(layout.order_by)}
+    placed = rows.withColumns({"_slot": slot, "_copies": copies, **order})
+    cells = project_layout(placed, layout.all_cells(), keep=["_slot", "_copies", *order])
+    lines = cells.select(*order, "_slot", "_copies", csv_record(layout.columns).alias("_record"))
     if slots > 1 or layout.order_by or single_file:
-        lines = _arrange(lines, slots, layout.order_by, one_task_each=single_file and not staging.can_concatenate())
+        lines = _arrange(lines, slots, list(order), one_task_each=single_file and not staging.can_concatenate())
 
     # Counted after the sort, because range partitioning runs its input a second time to sample it.
     tally = _Tally(slots)
@@ -197,7 +199,8 @@ def _arrange(lines: DataFrame, slots: int, order_by: Sequence[str], one_task_eac
     """Bring each CSV's rows together in order, behind one row of no copies that stands for its header."""
     headers = lines.sparkSession.range(slots, numPartitions=1).selectExpr("int(id) AS _slot", "0 AS _copies")
     both = lines.unionByName(headers, allowMissingColumns=True)
-    keys = ["_slot", F.col("_copies") > 0, *map(F.asc_nulls_last, order_by), "_digest"]
+    # The digest puts tied records in the same order in every run.
+    keys = ["_slot", F.col("_copies") > 0, *map(F.asc_nulls_last, order_by), F.xxhash64("_record")]
     if one_task_each:
         return both.repartitionById(slots, "_slot").sortWithinPartitions(*keys)
     # The partition of origin lets a run of identical rows span several ranges.
@@ -211,9 +214,8 @@ def _arrange(lines: DataFrame, slots: int, order_by: Sequence[str], one_task_eac
 
 def _as_text(lines: DataFrame, layout: Layout, header_in_every_part: bool) -> DataFrame:
     """A part file begins where a CSV does or where a partition does, so those rows carry the header."""
-    cells = project_layout(lines, layout.all_cells(), keep=["_slot", "_copies"])
     # The id has a column of its own, because inside a branch it would count only the rows that reach it.
-    records = cells.withColumns({"_record": csv_record(layout.columns), "_id": F.monotonically_increasing_id()})
+    records = lines.withColumn("_id", F.monotonically_increasing_id())
     text = F.concat(F.repeat(F.concat("_record", F.lit(LINE_END)), F.col("_copies") - 1), "_record")
     text = F.when(F.col("_copies") == 1, F.col("_record")).otherwise(text)
     if header_in_every_part:

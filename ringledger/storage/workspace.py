@@ -21,12 +21,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return str(Location(spark, _shared_folder(spark)).temporary_folder(label))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute rows once into a scratch table and read them back.
 
     This cuts the lineage, survives the loss of executors and tells the planner the rows' true size.
     """
-    return _stored(rows, f"{scratch_folder(rows.sparkSession, 'rows')}/table")
+    return _stored(rows, f"{scratch_folder(rows.sparkSession, 'rows')}/table", compression)
 
 
 @contextmanager

@@ -10,11 +10,11 @@ from pyspark.sql.types import DateType
 from ringledger.functions.calls import is_connected
 from ringledger.functions.times import HOUR, neighbouring_days, plus_seconds, wall_clock
 from ringledger.operators.lookups import history_counts
-from ringledger.operators.matching import Matched, match_for_lookups, with_report_day
+from ringledger.operators.matching import Matched, with_report_day
 from ringledger.operators.ordered import as_of_join
 from ringledger.operators.relational import union_tables
 from ringledger.plans.defaults import VENDOR
-from ringledger.plans.exports.manifests import SAME_DAY
+from ringledger.plans.exports.manifests import SAME_DAY, match_for_manifest
 from ringledger.schemas import CALLS, RECORDINGS, TEXT, TIME, schema_of
 from ringledger.sources.streams import stream_table
 from ringledger.sources.tables import ParquetSource, Reading, Source
@@ -58,8 +58,8 @@ def start_live_manifest(
         arrivals.append(batch, label)
         new = arrivals.read_load(label)
         old = arrivals.read_except(label, arrivals.days(label), new.select("accountcode"))
-        by_new_call = match_for_lookups(old.union(new).select(*RECORDINGS.names), new.select(*CALLS.names))
-        by_new_recording = match_for_lookups(new.select(*RECORDINGS.names), old.select(*CALLS.names))
+        by_new_call = match_for_manifest(old.union(new).select(*RECORDINGS.names), new.select(*CALLS.names))
+        by_new_recording = match_for_manifest(new.select(*RECORDINGS.names), old.select(*CALLS.names))
         completed = Matched(*(one.union(other) for one, other in zip(by_new_call, by_new_recording)))
         entries = SAME_DAY.enrich(completed, lookups)
         append_to_days(layout.project(entries, keep=["report_day"]), manifest, "report_day", label)

@@ -1,8 +1,10 @@
 """How much the jobs read, copy and shuffle in a session that treats every table as huge."""
 
+import re
 from datetime import date, datetime, time
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ringledger.functions.times import Period
@@ -38,6 +40,30 @@ def source(strained, awkward_dir):
     return MeteredSource(strained, awkward_dir)
 
 
+@pytest.fixture
+def long_histories(spark):
+    """One recorded call, whose names are few enough to broadcast while its histories are not."""
+    session, noon = spark.newSession(), datetime(2024, 1, 15, 12)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "200")
+    numbers = session.range(5000)
+    return FrameSource({
+        "calls": frame(session, "calls", [("U1", "7", "OUT", 65, "7", noon, 1, 1, 1, "0100")]),
+        "recordings": frame(session, "recordings", [("7", f"/store/2024/{n}.wav", noon) for n in range(100)]),
+        "agents": frame(session, "agents", [(1, "Kim")]),
+        "campaigns": frame(session, "campaigns", [(1, "Help")]),
+        "dispositions": frame(session, "dispositions", [(1, "SUCCESS", "Done")]),
+        "crm_tickets": numbers.selectExpr("string(id) AS phone1", "'TK' || id AS ticketid"),
+        "phone_history": numbers.selectExpr("0 AS src", "string(id) AS t1"),
+        "merchant_history": numbers.selectExpr("0 AS src", "string(id) AS accountcode", "'M' || id AS merchantid"),
+    })
+
+
+def shuffled_columns(rows):
+    """The names of the columns in each shuffle of a plan, the last shuffle last."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(rows))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def test_a_daily_run_reads_the_calls_and_recordings_once(strained, source, tmp_path):
     run_daily_exports(strained, dict.fromkeys(MANIFESTS, source), date(2024, 1, 16), time(1), "V", str(tmp_path))
     assert source.scans("calls", "recordings", "crm_tickets", "merchant_history", "phone_history") == [1, 1, 1, 1, 2]
@@ -49,6 +75,33 @@ def test_a_backfill_pass_reads_the_calls_at_most_twice(strained, source, tmp_pat
     assert max(source.scans("calls", "recordings")) <= 2 and source.scans("phone_history", "crm_tickets") == [1, 1]
 
 
+@pytest.mark.parametrize("name", MANIFESTS)
+def test_a_recordings_folders_and_time_are_left_behind(long_histories, name):
+    entries = MANIFESTS[name].entries(long_histories)
+    assert sorted(rows_of(entries.select("recfilename"))) == sorted((f"{n}.wav",) for n in range(100))
+    assert "eventdate" not in entries.columns
+
+
+@pytest.mark.parametrize("name", MANIFESTS)
+def test_broadcast_names_are_not_shuffled_to_a_history(long_histories, name):
+    shuffled = set().union(*shuffled_columns(MANIFESTS[name].entries(long_histories)))
+    assert "recfilename" in shuffled
+    assert not shuffled & {"agent_name", "campaign_name", "disposition_type", "disposition_name"}
+
+
+def test_a_backfill_sorts_only_finished_records_and_their_places(spark, long_histories, tmp_path, monkeypatch):
+    write_text, sorts = DataFrameWriter.text, []
+
+    def note_and_write(writer, path):
+        sorts.append(shuffled_columns(writer._df)[-1])
+        write_text(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "text", note_and_write)
+    [delivery] = backfill_manifest(spark, PRIOR_DAY, long_histories, time(1), "V", Outbox(str(tmp_path), "m"))
+    assert delivery.records == 100
+    assert sorts == [{"_slot", "_order0", "_origin", "_copies", "_record"}]
+
+
 @pytest.mark.parametrize(
     "job, roles",
     [

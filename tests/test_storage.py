@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ringledger.operators.copies import COPIES_PER_PIECE, split_copies
 from ringledger.schemas import BIGINT, TEXT, TIME, schema_of
+from ringledger.storage import csv_files
 from ringledger.storage.csv_files import Layout, read_csv, write_csv
 from ringledger.storage.files import Location
 from ringledger.storage.outbox import Outbox, export_days, export_series
@@ -76,6 +77,30 @@ def test_tasks_that_die_half_way_leave_no_trace_in_file_or_count(strained, tmp_p
     assert read_delivery(tmp_path / "a.csv") == (["number"], [[str(number)] for number in range(8000)])
 
 
+def test_tasks_that_die_while_writing_sorted_records_leave_no_trace(strained, tmp_path, monkeypatch):
+    @F.udf("string")
+    def dies_on_first_attempt(text):
+        if text.endswith("999") and TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+        return text
+
+    def as_fragile_text(*args, **options):
+        return as_text(*args, **options).withColumn("text", dies_on_first_attempt("text"))
+
+    as_text = csv_files._as_text
+    monkeypatch.setattr(csv_files, "_as_text", as_fragile_text)
+    layout = Layout(["id"], order_by=["id"])
+    assert write_csv(strained.range(8000), str(tmp_path / "a.csv"), layout, single_file=True) == 8000
+    assert read_delivery(tmp_path / "a.csv") == (["id"], [[str(number)] for number in range(8000)])
+
+
+def test_tied_records_come_in_the_same_order_however_the_rows_are_dealt(strained, tmp_path):
+    rows, layout = strained.range(300).withColumn("place", F.col("id") % 3), Layout(["id"], order_by=["place"])
+    for partitions in (1, 7):
+        write_csv(rows.repartition(partitions), str(tmp_path / f"{partitions}.csv"), layout)
+    assert read_delivery(tmp_path / "1.csv") == read_delivery(tmp_path / "7.csv")
+
+
 def test_identical_records_are_spread_over_parts(strained, tmp_path):
     rows = strained.range(4000, numPartitions=8).select(F.lit("same").alias("cell"))
     write_csv(rows, str(tmp_path / "a.csv"), Layout(["cell"], order_by=["cell"]))
